@@ -12,3 +12,19 @@ Sub-packages:
 """
 
 __all__ = ["session"]
+
+
+def _ship_by_value() -> None:
+    """Serialise this package's functions by value inside Python UDFs.
+
+    Executors then need no copy of the package on their path: a pandas UDF
+    defined here carries its code with the task.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_by_value()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -11,8 +12,19 @@ def table_path(root: str, name: str) -> str:
 
 
 def load(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read table ``name`` stored as ``<root>/<name>.parquet``."""
-    return spark.read.parquet(table_path(root, name))
+    """Read table ``name`` stored as ``<root>/<name>.parquet``.
+
+    Tables with a declared schema are read with it (zone-less timestamps become
+    ``TIMESTAMP`` in the session's UTC zone, and the scan reads only declared
+    columns); other tables get their zone-less timestamps cast the same way.
+    """
+    if name in SCHEMAS:
+        return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
+    df = spark.read.parquet(table_path(root, name))
+    ntz = {f.name for f in df.schema.fields if isinstance(f.dataType, T.TimestampNTZType)}
+    if not ntz:
+        return df
+    return df.select([F.col(c).cast("timestamp").alias(c) if c in ntz else F.col(c) for c in df.columns])
 
 
 GAME_LOG_SCHEMA = T.StructType([
@@ -98,7 +110,57 @@ WEB_VISITS_SCHEMA = T.StructType([
     T.StructField("duration", T.IntegerType()),
 ])
 
+ACCOUNTS_SCHEMA = T.StructType([
+    T.StructField("account_id", T.LongType()),
+    T.StructField("owner_name", T.StringType()),
+    T.StructField("balance", T.DecimalType(18, 2)),
+    T.StructField("currency", T.StringType()),
+    T.StructField("opened_at", T.TimestampType()),
+    T.StructField("status", T.StringType()),
+])
+
+PAGE_LINKS_SCHEMA = T.StructType([
+    T.StructField("src_id", T.LongType()),
+    T.StructField("dst_id", T.LongType()),
+])
+
+CUSTOMER_SCHEMA = T.StructType([
+    T.StructField("c_custkey", T.LongType()),
+    T.StructField("c_name", T.StringType()),
+    T.StructField("c_nationkey", T.IntegerType()),
+    T.StructField("c_acctbal", T.DoubleType()),
+    T.StructField("c_mktsegment", T.StringType()),
+])
+
+ORDERS_SCHEMA = T.StructType([
+    T.StructField("o_orderkey", T.LongType()),
+    T.StructField("o_custkey", T.LongType()),
+    T.StructField("o_orderstatus", T.StringType()),
+    T.StructField("o_totalprice", T.DoubleType()),
+    T.StructField("o_orderdate", T.TimestampType()),
+    T.StructField("o_orderpriority", T.StringType()),
+])
+
+LINEITEM_SCHEMA = T.StructType([
+    T.StructField("l_orderkey", T.LongType()),
+    T.StructField("l_partkey", T.LongType()),
+    T.StructField("l_suppkey", T.LongType()),
+    T.StructField("l_linenumber", T.IntegerType()),
+    T.StructField("l_quantity", T.DoubleType()),
+    T.StructField("l_extendedprice", T.DoubleType()),
+    T.StructField("l_discount", T.DoubleType()),
+    T.StructField("l_tax", T.DoubleType()),
+    T.StructField("l_returnflag", T.StringType()),
+    T.StructField("l_linestatus", T.StringType()),
+    T.StructField("l_shipdate", T.TimestampType()),
+])
+
 SCHEMAS = {
+    "accounts": ACCOUNTS_SCHEMA,
+    "page_links": PAGE_LINKS_SCHEMA,
+    "customer": CUSTOMER_SCHEMA,
+    "orders": ORDERS_SCHEMA,
+    "lineitem": LINEITEM_SCHEMA,
     "game_log": GAME_LOG_SCHEMA,
     "text_files": TEXT_FILES_SCHEMA,
     "message_log": MESSAGE_LOG_SCHEMA,
