@@ -177,8 +177,8 @@ def team_integer_mean_score(spark: SparkSession, root: str) -> DataFrame:
     """Events and the truncated integer mean score per team."""
     agg = (game_events(spark, root).groupBy("team")
            .agg(F.count(F.lit(1)).alias("events"), F.sum(F.col("score").cast("long")).alias("_s")))
-    return agg.select("team", "events", (F.col("_s") / F.col("events")).cast("long").alias("mean_score")) \
-        if False else agg.select("team", "events", F.expr("_s div events").alias("mean_score"))
+    # ``div`` truncates toward zero, like integer division in Java.
+    return agg.select("team", "events", F.expr("_s div events").alias("mean_score"))
 
 
 TEAM_INTEGER_MEAN_SCORE_SQL = GAME_EVENTS_SQL + """
