@@ -32,7 +32,7 @@ def transactions(spark: SparkSession, root: str) -> DataFrame:
     return unique_txns(load(spark, root, "account_txns"))
 
 
-TXNS_SQL = """
+TXNS_CTE = """
 WITH txns AS (SELECT DISTINCT ON (txn_id) * FROM account_txns)
 """
 
@@ -62,7 +62,7 @@ def fraud_alerts(spark: SparkSession, root: str) -> DataFrame:
     return fraud_alerts_of(transactions(spark, root))
 
 
-FRAUD_ALERTS_SQL = TXNS_SQL + """,
+FRAUD_ALERTS_SQL = TXNS_CTE + """,
 o AS (SELECT account_id, txn_id, ts, amount,
   lag(amount) OVER w AS p_amount, lag(ts) OVER w AS p_ts, lag(txn_id) OVER w AS p_txn
   FROM txns WHERE amount IS NOT NULL WINDOW w AS (PARTITION BY account_id ORDER BY ts, txn_id))
@@ -123,7 +123,7 @@ def fx_converted_payments(spark: SparkSession, root: str) -> DataFrame:
     return convert_payments(transactions(spark, root), load(spark, root, "fx_rates"))
 
 
-FX_CONVERTED_PAYMENTS_SQL = TXNS_SQL + r""",
+FX_CONVERTED_PAYMENTS_SQL = TXNS_CTE + r""",
 t AS (SELECT txn_id, account_id, ts, upper(regexp_replace(currency, '^\s+|\s+$', '', 'g')) AS currency, amount FROM txns),
 r AS (SELECT upper(regexp_replace(currency, '^\s+|\s+$', '', 'g')) AS currency, valid_from,
       arg_max(rate, published_at) AS rate FROM fx_rates WHERE rate IS NOT NULL GROUP BY ALL)
@@ -137,7 +137,7 @@ def fx_stream_conversion_batch(spark: SparkSession, root: str) -> DataFrame:
     return convert_payments(transactions(spark, root), load(spark, root, "fx_rates"), 2)
 
 
-FX_STREAM_CONVERSION_BATCH_SQL = TXNS_SQL + r""",
+FX_STREAM_CONVERSION_BATCH_SQL = TXNS_CTE + r""",
 t AS (SELECT txn_id, account_id, ts, upper(regexp_replace(currency, '^\s+|\s+$', '', 'g')) AS currency, amount FROM txns),
 r AS (SELECT upper(regexp_replace(currency, '^\s+|\s+$', '', 'g')) AS currency, valid_from, published_at, rate
       FROM fx_rates WHERE rate IS NOT NULL),
@@ -200,7 +200,7 @@ def account_balance_update(spark: SparkSession, root: str) -> DataFrame:
     return apply_balance_batches(load(spark, root, "accounts"), transactions(spark, root))[0]
 
 
-ACCOUNT_BALANCE_UPDATE_SQL = TXNS_SQL + """,
+ACCOUNT_BALANCE_UPDATE_SQL = TXNS_CTE + """,
 t AS (SELECT account_id, CAST(amount AS DECIMAL(20,2)) AS amount, date_trunc('minute', ts) AS batch
       FROM txns WHERE amount IS NOT NULL),
 failed AS (SELECT DISTINCT batch FROM t WHERE account_id NOT IN (SELECT account_id FROM accounts)),
@@ -219,7 +219,7 @@ def orphan_transactions(spark: SparkSession, root: str) -> DataFrame:
             .select("txn_id", "account_id", "ts", "amount"))
 
 
-ORPHAN_TRANSACTIONS_SQL = TXNS_SQL + """
+ORPHAN_TRANSACTIONS_SQL = TXNS_CTE + """
 SELECT txn_id, account_id, ts, amount FROM txns WHERE account_id NOT IN (SELECT account_id FROM accounts)
 """
 
@@ -232,7 +232,7 @@ def blocked_account_txns(spark: SparkSession, root: str) -> DataFrame:
             .select("txn_id", "account_id", "status", "ts", "amount"))
 
 
-BLOCKED_ACCOUNT_TXNS_SQL = TXNS_SQL + """
+BLOCKED_ACCOUNT_TXNS_CTE = TXNS_CTE + """
 SELECT t.txn_id, t.account_id, a.status, t.ts, t.amount FROM txns t JOIN accounts a USING (account_id)
 WHERE a.status IN ('frozen', 'closed')
 """
@@ -248,7 +248,7 @@ def account_daily_summary(spark: SparkSession, root: str) -> DataFrame:
         F.count_distinct(normalized_currency()).alias("currencies"))
 
 
-ACCOUNT_DAILY_SUMMARY_SQL = TXNS_SQL + r"""
+ACCOUNT_DAILY_SUMMARY_SQL = TXNS_CTE + r"""
 SELECT account_id, CAST(ts AS DATE) AS day, count(*) AS txns, count(amount) AS amounts, sum(amount) AS total,
   min(amount) AS min_amount, max(amount) AS max_amount, avg(amount) AS mean_amount,
   count(DISTINCT upper(regexp_replace(currency, '^\s+|\s+$', '', 'g'))) AS currencies
@@ -295,7 +295,7 @@ def txn_owner_lookup(spark: SparkSession, root: str) -> DataFrame:
         .select("txn_id", "account_id", "ts", "amount", "owner_name")
 
 
-TXN_OWNER_LOOKUP_SQL = TXNS_SQL + """
+TXN_OWNER_LOOKUP_SQL = TXNS_CTE + """
 SELECT t.txn_id, t.account_id, t.ts, t.amount, coalesce(a.owner_name, 'Unknown') AS owner_name
 FROM txns t LEFT JOIN accounts a USING (account_id)
 """

@@ -42,7 +42,7 @@ def game_events(spark: SparkSession, root: str) -> DataFrame:
     return good_events(load(spark, root, "game_log"))
 
 
-GAME_EVENTS_SQL = r"""
+GAME_EVENTS_CTE = r"""
 WITH gl AS (SELECT string_split(line, ',') AS f, received_at FROM game_log),
 gp AS (SELECT len(f) AS nf,
   regexp_replace(f[1], '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS "user",
@@ -63,7 +63,7 @@ def game_event_ingest(spark: SparkSession, root: str) -> DataFrame:
     return game_events(spark, root)
 
 
-GAME_EVENT_INGEST_SQL = GAME_EVENTS_SQL + "SELECT * FROM events"
+GAME_EVENT_INGEST_SQL = GAME_EVENTS_CTE + "SELECT * FROM events"
 
 
 def ingest_with_rejects(log: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -88,9 +88,9 @@ def team_score_totals(spark: SparkSession, root: str) -> DataFrame:
     return score_totals(game_events(spark, root), "team")
 
 
-USER_SCORE_TOTALS_SQL = GAME_EVENTS_SQL + \
+USER_SCORE_TOTALS_SQL = GAME_EVENTS_CTE + \
     'SELECT "user", CAST(sum(score) AS BIGINT) AS total_score FROM events GROUP BY "user"'
-TEAM_SCORE_TOTALS_SQL = GAME_EVENTS_SQL + \
+TEAM_SCORE_TOTALS_SQL = GAME_EVENTS_CTE + \
     "SELECT team, CAST(sum(score) AS BIGINT) AS total_score FROM events GROUP BY team"
 
 HOURLY_START = datetime(2026, 3, 5, 0, 0, 0)
@@ -111,7 +111,7 @@ def hourly_team_scores(spark: SparkSession, root: str) -> DataFrame:
     return hourly_team_scores_of(game_events(spark, root), HOURLY_START, HOURLY_STOP)
 
 
-HOURLY_TEAM_SCORES_SQL = GAME_EVENTS_SQL + """
+HOURLY_TEAM_SCORES_SQL = GAME_EVENTS_CTE + """
 SELECT time_bucket(INTERVAL 60 MINUTE, event_ts) AS window_start,
        time_bucket(INTERVAL 60 MINUTE, event_ts) + INTERVAL 60 MINUTE AS window_end,
        team, CAST(sum(score) AS BIGINT) AS total_score
@@ -135,7 +135,7 @@ def outlier_users(spark: SparkSession, root: str, factor: float = 2.5) -> DataFr
     return outlier_keys(totals, "user", "total_score", factor)
 
 
-OUTLIER_USERS_SQL = GAME_EVENTS_SQL + """,
+OUTLIER_USERS_SQL = GAME_EVENTS_CTE + """,
 t AS (SELECT "user", CAST(sum(score) AS BIGINT) AS total_score FROM events GROUP BY "user")
 SELECT "user", total_score, (SELECT avg(total_score) FROM t) AS mean_total FROM t
 WHERE total_score > 2.5 * (SELECT avg(total_score) FROM t)
@@ -152,7 +152,7 @@ def top_users_per_team(spark: SparkSession, root: str, n: int = 2) -> DataFrame:
             .select("team", "position", "user", "total_score"))
 
 
-TOP_USERS_PER_TEAM_SQL = GAME_EVENTS_SQL + """,
+TOP_USERS_PER_TEAM_SQL = GAME_EVENTS_CTE + """,
 t AS (SELECT team, "user", CAST(sum(score) AS BIGINT) AS total_score FROM events GROUP BY team, "user"),
 r AS (SELECT team, CAST(row_number() OVER (PARTITION BY team ORDER BY total_score DESC, "user") AS INTEGER) AS position,
       "user", total_score FROM t)
@@ -167,7 +167,7 @@ def user_event_frequency(spark: SparkSession, root: str) -> DataFrame:
                         F.min("n").alias("min_events"), F.max("n").alias("max_events"))
 
 
-USER_EVENT_FREQUENCY_SQL = GAME_EVENTS_SQL + """
+USER_EVENT_FREQUENCY_SQL = GAME_EVENTS_CTE + """
 SELECT count(*) AS users, avg(n) AS mean_events, min(n) AS min_events, max(n) AS max_events
 FROM (SELECT "user", count(*) AS n FROM events GROUP BY "user")
 """
@@ -181,7 +181,7 @@ def team_integer_mean_score(spark: SparkSession, root: str) -> DataFrame:
     return agg.select("team", "events", F.expr("_s div events").alias("mean_score"))
 
 
-TEAM_INTEGER_MEAN_SCORE_SQL = GAME_EVENTS_SQL + """
+TEAM_INTEGER_MEAN_SCORE_SQL = GAME_EVENTS_CTE + """
 SELECT team, count(*) AS events, CAST(sum(score) AS BIGINT) // count(*) AS mean_score FROM events GROUP BY team
 """
 
@@ -217,7 +217,7 @@ def team_tumbling_stats(spark: SparkSession, root: str) -> DataFrame:
     return team_tumbling_stats_of(game_events(spark, root))
 
 
-TEAM_TUMBLING_STATS_SQL = GAME_EVENTS_SQL + """
+TEAM_TUMBLING_STATS_SQL = GAME_EVENTS_CTE + """
 SELECT time_bucket(INTERVAL 5 MINUTE, event_ts) AS window_start,
        time_bucket(INTERVAL 5 MINUTE, event_ts) + INTERVAL 5 MINUTE AS window_end, team,
        count(*) AS events, CAST(sum(score) AS BIGINT) AS total_score, count(DISTINCT "user") AS distinct_users
@@ -236,7 +236,7 @@ def team_sliding_totals(spark: SparkSession, root: str) -> DataFrame:
     return team_sliding_totals_of(game_events(spark, root))
 
 
-TEAM_SLIDING_TOTALS_SQL = GAME_EVENTS_SQL + """,
+TEAM_SLIDING_TOTALS_SQL = GAME_EVENTS_CTE + """,
 starts AS (SELECT e.team, e.score,
   make_timestamp((epoch_us(e.event_ts) // 500000 - k) * 500000) AS window_start
   FROM events e, range(0, 5) AS r(k))
@@ -254,7 +254,7 @@ def leaderboard_user_totals(spark: SparkSession, root: str) -> DataFrame:
     return leaderboard_totals_of(game_events(spark, root))
 
 
-LEADERBOARD_USER_TOTALS_SQL = GAME_EVENTS_SQL + """
+LEADERBOARD_USER_TOTALS_SQL = GAME_EVENTS_CTE + """
 SELECT "user", CAST(sum(score) AS BIGINT) AS total_score, count(*) AS events FROM events GROUP BY "user"
 """
 
@@ -287,7 +287,7 @@ def leaderboard_team_panes(spark: SparkSession, root: str) -> DataFrame:
     return team_panes_final(game_events(spark, root))
 
 
-LEADERBOARD_TEAM_PANES_SQL = GAME_EVENTS_SQL + """,
+LEADERBOARD_TEAM_PANES_SQL = GAME_EVENTS_CTE + """,
 e AS (SELECT team, score, received_at, time_bucket(INTERVAL 60 MINUTE, event_ts) AS ws FROM events),
 a AS (SELECT ws, team,
   CAST(sum(score) FILTER (WHERE received_at < ws + INTERVAL 180 MINUTE) AS BIGINT) AS total_score,
@@ -324,7 +324,7 @@ def spam_filtered_team_scores(spark: SparkSession, root: str) -> DataFrame:
     return spam_filtered_scores_of(game_events(spark, root))[0]
 
 
-SPAM_FILTERED_TEAM_SCORES_SQL = GAME_EVENTS_SQL + """,
+SPAM_FILTERED_TEAM_SCORES_SQL = GAME_EVENTS_CTE + """,
 e AS (SELECT *, time_bucket(INTERVAL 60 MINUTE, event_ts) AS window_start FROM events),
 u AS (SELECT window_start, "user", sum(score) AS t FROM e GROUP BY ALL),
 m AS (SELECT window_start, avg(t) AS mean_t FROM u GROUP BY ALL),
@@ -353,12 +353,11 @@ def user_sessions(spark: SparkSession, root: str) -> DataFrame:
     return user_sessions_of(game_events(spark, root))
 
 
-_SESSIONS_SQL = GAME_EVENTS_SQL + """,
-o AS (SELECT "user", event_ts, score,
-  CASE WHEN lag(event_ts) OVER (PARTITION BY "user" ORDER BY event_ts) IS NULL
-        OR event_ts - lag(event_ts) OVER (PARTITION BY "user" ORDER BY event_ts) >= INTERVAL 5 MINUTE
-       THEN 1 ELSE 0 END AS new_session FROM events),
-n AS (SELECT *, sum(new_session) OVER (PARTITION BY "user" ORDER BY event_ts
+_SESSIONS_SQL = GAME_EVENTS_CTE + """,
+o AS (SELECT "user", event_ts, score, row_number() OVER w AS rn,
+  CASE WHEN lag(event_ts) OVER w IS NULL OR event_ts - lag(event_ts) OVER w >= INTERVAL 5 MINUTE
+       THEN 1 ELSE 0 END AS new_session FROM events WINDOW w AS (PARTITION BY "user" ORDER BY event_ts)),
+n AS (SELECT *, sum(new_session) OVER (PARTITION BY "user" ORDER BY rn
       ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid FROM o),
 sessions AS (SELECT "user", min(event_ts) AS session_start, max(event_ts) + INTERVAL 5 MINUTE AS session_end,
   count(*) AS events, CAST(sum(score) AS BIGINT) AS total_score FROM n GROUP BY "user", sid)
@@ -401,7 +400,7 @@ def user_running_scores(spark: SparkSession, root: str) -> DataFrame:
     return user_running_scores_of(game_events(spark, root))
 
 
-USER_RUNNING_SCORES_SQL = GAME_EVENTS_SQL + """
+USER_RUNNING_SCORES_SQL = GAME_EVENTS_CTE + """
 SELECT "user", team, score, event_ts, received_at,
   CAST(sum(score) OVER (PARTITION BY "user" ORDER BY event_ts, received_at, score
        ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS running_total
@@ -429,7 +428,7 @@ def user_count_windows(spark: SparkSession, root: str) -> DataFrame:
     return count_windows_of(game_events(spark, root), "user")
 
 
-USER_COUNT_WINDOWS_SQL = GAME_EVENTS_SQL + """,
+USER_COUNT_WINDOWS_SQL = GAME_EVENTS_CTE + """,
 o AS (SELECT "user", row_number() OVER w AS n,
   sum(score) OVER (w ROWS BETWEEN 249 PRECEDING AND CURRENT ROW) AS window_sum
   FROM events WINDOW w AS (PARTITION BY "user" ORDER BY event_ts, received_at, score))
@@ -451,7 +450,7 @@ def user_count_trigger(spark: SparkSession, root: str) -> DataFrame:
     return count_trigger_of(game_events(spark, root), "user")
 
 
-USER_COUNT_TRIGGER_SQL = GAME_EVENTS_SQL + """,
+USER_COUNT_TRIGGER_SQL = GAME_EVENTS_CTE + """,
 o AS (SELECT "user", event_ts, score,
   row_number() OVER (PARTITION BY "user" ORDER BY event_ts, received_at, score) AS n FROM events),
 g AS (SELECT "user", (n - 1) // 100 + 1 AS group_no, count(*) AS c, max(event_ts) AS last_event_ts,
@@ -476,7 +475,7 @@ def team_event_batches(spark: SparkSession, root: str) -> DataFrame:
     return event_batches_of(game_events(spark, root), "team")
 
 
-TEAM_EVENT_BATCHES_SQL = GAME_EVENTS_SQL + """,
+TEAM_EVENT_BATCHES_SQL = GAME_EVENTS_CTE + """,
 o AS (SELECT team, event_ts, score,
   row_number() OVER (PARTITION BY team ORDER BY event_ts, received_at, "user", score) AS n FROM events)
 SELECT team, (n - 1) // 1000 + 1 AS batch_no, count(*) AS events, min(event_ts) AS first_ts,
@@ -497,7 +496,7 @@ def team_score_milestones(spark: SparkSession, root: str) -> DataFrame:
     return milestones_of(game_events(spark, root), "team")
 
 
-TEAM_SCORE_MILESTONES_SQL = GAME_EVENTS_SQL + """,
+TEAM_SCORE_MILESTONES_SQL = GAME_EVENTS_CTE + """,
 o AS (SELECT team, event_ts, score, CAST(sum(score) OVER (PARTITION BY team ORDER BY event_ts, received_at, score
   ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS total FROM events)
 SELECT team, event_ts, total FROM o WHERE floor(total / 5000) > floor((total - score) / 5000)

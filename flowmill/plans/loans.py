@@ -234,21 +234,32 @@ WHERE changed_at >= TIMESTAMP '2026-03-10 00:00:00' AND op IN ('+I', '+U') AND a
 
 # --------------------------------------------------------------------------- risk
 
-def portfolio_risk_of(book: DataFrame, scenarios: int = 10_000, horizon_days: int = 365,
-                      confidence: float = 0.95, seed: int = 42) -> DataFrame:
-    """Expected loss and the ``confidence`` loss quantile over simulated scenarios.
+def scenario_risk(book: DataFrame, scenarios: int = 10_000, horizon_days: int = 365,
+                  confidence: float = 0.95, seed: int = 42) -> DataFrame:
+    """Expected loss and the ``confidence`` loss quantile over ``scenarios``
+    simulated scenarios.
 
     A scenario's loss is ``C + sum(w_i * D_i)`` with ``C = -sum(a r t)``,
-    ``w_i = a (1 + 2 r t)`` and ``D_i`` a Bernoulli(pd_i) draw.  Instead of
-    materialising every (loan, scenario) pair, each loan emits only the
-    scenarios in which it defaults: a seeded hash of (loan, scenario) gives a
-    reproducible uniform draw, evaluated in a JVM higher-order function.  The
-    per-scenario sums are a 10,000-row aggregate.
+    ``w_i = a (1 + 2 r t)`` and ``D_i`` a Bernoulli(pd_i) draw, independent
+    across loans.  Draws are Latin-hypercube stratified per loan: scenario
+    ``s`` of loan ``i`` uses the stratum ``(a_i s + b_i) mod n`` (an affine
+    permutation from a seeded hash of the loan id) plus a seeded jitter, so
+    every loan defaults in its expected share of scenarios and the quantile
+    carries less sampling noise.  Each loan emits only the scenarios in which
+    it defaults (evaluated in a JVM higher-order function), never the full
+    loan-by-scenario product; the per-scenario sums are an ``n``-row aggregate.
+    ``var95`` is the loss of the last scenario, in ascending loss order, whose
+    position share ``k / n`` is at most ``confidence``.
     """
     loans = book.where(F.col("apr").isNotNull())
     t = F.least(F.col("term_days"), F.lit(horizon_days)) / F.lit(365.0)
     pd_ = 1 - F.pow(1 - F.col("edf"), t)
-    enriched = loans.select("loan_id", "amount", "apr", t.alias("t"), pd_.alias("pd"))
+    h = F.xxhash64(F.lit(seed), F.col("loan_id"))
+    mult = (F.pmod(h, F.lit(scenarios // 2)) * 2 + 1)
+    mult = F.when(mult % 5 == 0, mult + 2).otherwise(mult)
+    enriched = loans.select("loan_id", "amount", "apr", t.alias("t"), pd_.alias("pd"),
+                            mult.alias("_a"), F.pmod(F.xxhash64(F.lit(seed + 1), F.col("loan_id")),
+                                                    F.lit(scenarios)).alias("_b"))
     gain = F.col("amount") * F.col("apr") * F.col("t")
     weight = F.col("amount") * (1 + 2 * F.col("apr") * F.col("t"))
     summary = enriched.agg(
@@ -259,8 +270,10 @@ def portfolio_risk_of(book: DataFrame, scenarios: int = 10_000, horizon_days: in
     scale = float(2 ** 63)
 
     def defaults(s):
-        u = F.xxhash64(F.lit(seed), F.col("loan_id"), s).bitwiseAND(F.lit(0x7FFFFFFFFFFFFFFF)) / F.lit(scale)
-        return u < F.col("pd")
+        stratum = F.pmod(F.col("_a") * s + F.col("_b"), F.lit(scenarios))
+        jitter = F.xxhash64(F.lit(seed + 2), F.col("loan_id"), s).bitwiseAND(
+            F.lit(0x7FFFFFFFFFFFFFFF)) / F.lit(scale)
+        return (stratum + jitter) / F.lit(float(scenarios)) < F.col("pd")
 
     hits = enriched.select(weight.alias("w"), F.explode(F.filter(
         F.sequence(F.lit(0), F.lit(scenarios - 1)), defaults)).alias("scenario"))
@@ -268,12 +281,90 @@ def portfolio_risk_of(book: DataFrame, scenarios: int = 10_000, horizon_days: in
     base = summary.select("_base").scalar()
     losses = (book.sparkSession.range(scenarios).withColumnRenamed("id", "scenario")
               .join(per_scenario, "scenario", "left")
-              .select((base + F.coalesce("_hit", F.lit(0.0))).alias("loss")))
+              .select((base + F.coalesce("_hit", F.lit(0.0))).alias("loss"), "scenario"))
     # One row per scenario: the scenario count is a parameter, not data size.
-    ranked = losses.select("loss", F.cume_dist().over(Window.orderBy("loss")).alias("share"))
+    position = F.row_number().over(Window.orderBy("loss", "scenario"))
+    ranked = losses.select("loss", (position / F.lit(float(scenarios))).alias("share"))
     var = ranked.where(F.col("share") <= confidence).agg(F.max("loss")).scalar()
     return summary.select(F.col("loans").cast("long"), "expected_loss", var.alias("var95"))
 
 
+def _loan_terms(book: DataFrame, horizon_days: int) -> DataFrame:
+    loans = book.where(F.col("apr").isNotNull())
+    t = F.least(F.col("term_days"), F.lit(horizon_days)) / F.lit(365.0)
+    return loans.select("loan_id", "amount", "apr", t.alias("t"),
+                        (1 - F.pow(1 - F.col("edf"), t)).alias("pd"))
+
+
+def _log_cf_partial(bins: int, delta: float):
+    """Per partition: sum over loans of log E[z^(D_i m_i)] at the ``bins`` roots of unity."""
+    import numpy as np
+
+    def run(batches):
+        k = np.arange(bins)
+        acc = np.zeros(bins, dtype=np.complex128)
+        for pdf in batches:
+            m = np.rint(pdf["w"].to_numpy() / delta)
+            p = pdf["pd"].to_numpy()
+            for lo in range(0, len(m), 16):
+                mm, pp = m[lo:lo + 16, None], p[lo:lo + 16, None]
+                z = np.exp(-2j * np.pi * ((mm * k[None, :]) % bins) / bins)
+                acc += np.log(1 - pp + pp * z).sum(axis=0)
+        yield pd.DataFrame({"k": k, "re": acc.real, "im": acc.imag})
+
+    return run
+
+
+def loss_quantile(terms: DataFrame, confidence: float = 0.95, bins: int = 1 << 16) -> float | None:
+    """The ``confidence`` quantile of ``C + sum(w_i D_i)``, D_i ~ Bernoulli(pd_i) independent.
+
+    Exact up to the grid: every loan's default loss ``w_i`` is rounded to a
+    grid of ``bins / 2`` steps over the total, and the distribution of the
+    sum is recovered from its characteristic function.  The logarithm of the
+    characteristic function is a sum over loans, so each partition adds its
+    loans' terms (NumPy inside the task) and Spark sums ``bins`` values per
+    frequency; only that fixed-size vector reaches the driver.
+    """
+    import numpy as np
+
+    gain = F.col("amount") * F.col("apr") * F.col("t")
+    w = F.col("amount") * (1 + 2 * F.col("apr") * F.col("t"))
+    totals = terms.agg(F.sum(w).alias("W"), F.sum(-gain).alias("C"), F.count(F.lit(1)).alias("n")).first()
+    if not totals["n"]:
+        return None
+    if totals["W"] <= 0:
+        return float(totals["C"])
+    delta = float(totals["W"]) / (bins // 2)
+    parts = terms.select(w.alias("w"), "pd").mapInPandas(
+        _log_cf_partial(bins, delta), "k long, re double, im double")
+    summed = parts.groupBy("k").agg(F.sum("re").alias("re"), F.sum("im").alias("im")).toPandas()
+    summed = summed.sort_values("k")
+    log_cf = summed["re"].to_numpy() + 1j * summed["im"].to_numpy()
+    pmf = np.clip(np.fft.ifft(np.exp(log_cf)).real, 0, None)
+    cdf = np.cumsum(pmf) / pmf.sum()
+    idx = int(np.searchsorted(cdf, confidence - 1e-12))
+    return float(totals["C"]) + idx * delta
+
+
+def portfolio_risk_of(book: DataFrame, horizon_days: int = 365, confidence: float = 0.95,
+                      bins: int = 1 << 16) -> DataFrame:
+    """Loan count, exact expected loss and the ``confidence`` loss quantile.
+
+    Loss of a loan over ``t = min(term, horizon) / 365`` years is
+    ``a (1 + r t)`` on default (probability ``1 - (1 - edf)^t``), else
+    ``-a r t``.  The quantile comes from the loss distribution itself
+    (:func:`loss_quantile`), which is what any number of simulated scenarios
+    estimates; :func:`scenario_risk` gives the scenario-based estimate.
+    """
+    terms = _loan_terms(book, horizon_days)
+    gain = F.col("amount") * F.col("apr") * F.col("t")
+    summary = terms.agg(
+        F.count(F.lit(1)).cast("long").alias("loans"),
+        F.sum(F.col("pd") * F.col("amount") * (1 + F.col("apr") * F.col("t"))
+              - (1 - F.col("pd")) * gain).alias("expected_loss"))
+    var = loss_quantile(terms, confidence, bins)
+    return summary.select("loans", "expected_loss", F.lit(var).cast("double").alias("var95"))
+
+
 def portfolio_risk(spark: SparkSession, root: str) -> DataFrame:
     return portfolio_risk_of(loan_book(spark, root))
