@@ -11,7 +11,8 @@ import pytest
 from tests.conftest import data_root
 from tests.oracle import check_against_sql
 
-MODULES = ["text", "game", "accounts", "loans", "web", "graphs", "tpch", "exams", "messages", "amounts"]
+MODULES = ["text", "game", "accounts", "loans", "web", "graphs", "tpch", "exams", "messages", "amounts", "cars",
+           "streams"]
 
 
 def _cases():
