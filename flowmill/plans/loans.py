@@ -296,58 +296,138 @@ def _loan_terms(book: DataFrame, horizon_days: int) -> DataFrame:
                         (1 - F.pow(1 - F.col("edf"), t)).alias("pd"))
 
 
-def _log_cf_partial(bins: int, delta: float):
-    """Per partition: sum over loans of log E[z^(D_i m_i)] at the ``bins`` roots of unity."""
+SERIES_LIMIT = 0.25  # loans with pd up to this use the power series; others are summed directly
+
+
+def _series_coefficients(terms_count: int):
+    """``coef[j, l]``: log(1 - p + p z) = sum_l z^l sum_j p^j coef[j, l], for j = 1..J."""
+    import numpy as np
+    from math import comb
+    coef = np.zeros((terms_count + 1, terms_count + 1))
+    for j in range(1, terms_count + 1):
+        for l in range(j + 1):
+            coef[j, l] = (-1) ** (l + 1) * comb(j, l) / j
+    return coef
+
+
+def _lattice_pass(bins: int, delta: float, terms_count: int):
+    """One pass over a partition's loans, returning ``part, idx, re, im`` rows.
+
+    * ``part = 0``: the histogram ``sum_i a_l(p_i)`` by residue ``l * m_i mod
+      bins`` over loans with ``p <= SERIES_LIMIT``, where ``m_i`` is ``w_i`` on
+      the grid.  ``log(1 - p + p z^m) = sum_l a_l(p) z^(l m)``, so the log
+      characteristic function of these loans is the discrete Fourier
+      transform of the histogram.  Only non-zero cells are emitted.
+    * ``part = 1``: the exact ``sum_i log(1 - p_i + p_i z_k^m_i)`` at every
+      frequency ``k`` for the other loans (emitted only when there are some).
+    * ``part = 2``: ``sum p m`` (idx 0), ``sum p (w - m delta)`` (idx 1) and
+      ``sum min(m, 0)`` (idx 2), the lattice mean, rounding bias and floor.
+
+    At most ``2 bins + 3`` rows leave a task whatever its loan count.
+    """
     import numpy as np
+    coef = _series_coefficients(terms_count)[1:]
+    powers = np.arange(1, terms_count + 1)
+    ls = np.arange(terms_count + 1)
 
     def run(batches):
-        k = np.arange(bins)
-        acc = np.zeros(bins, dtype=np.complex128)
+        hist = np.zeros(bins)
+        direct = None
+        stats = np.zeros(3)
         for pdf in batches:
-            m = np.rint(pdf["w"].to_numpy() / delta)
-            p = pdf["pd"].to_numpy()
-            for lo in range(0, len(m), 16):
-                mm, pp = m[lo:lo + 16, None], p[lo:lo + 16, None]
-                z = np.exp(-2j * np.pi * ((mm * k[None, :]) % bins) / bins)
-                acc += np.log(1 - pp + pp * z).sum(axis=0)
-        yield pd.DataFrame({"k": k, "re": acc.real, "im": acc.imag})
+            w, p = pdf["w"].to_numpy(), pdf["pd"].to_numpy()
+            m = np.rint(w / delta).astype(np.int64)
+            stats += [(p * m).sum(), (p * (w - m * delta)).sum(), np.minimum(m, 0).sum()]
+            low = p <= SERIES_LIMIT
+            if low.any():
+                a = (p[low][:, None] ** powers[None, :]) @ coef
+                cells = (m[low][:, None] * ls[None, :]) % bins
+                hist += np.bincount(cells.ravel(), weights=a.ravel(), minlength=bins)
+            if (~low).any():
+                k = np.arange(bins)
+                direct = np.zeros(bins, dtype=np.complex128) if direct is None else direct
+                mh, ph = m[~low], p[~low]
+                for lo in range(0, len(mh), 16):
+                    mm, pp = mh[lo:lo + 16, None], ph[lo:lo + 16, None]
+                    z = np.exp(-2j * np.pi * ((mm * k[None, :]) % bins) / bins)
+                    direct += np.log(1 - pp + pp * z).sum(axis=0)
+        keep = np.nonzero(hist)[0]
+        frames = [pd.DataFrame({"part": 0, "idx": keep, "re": hist[keep], "im": 0.0}),
+                  pd.DataFrame({"part": 2, "idx": np.arange(3), "re": stats, "im": 0.0})]
+        if direct is not None:
+            frames.append(pd.DataFrame({"part": 1, "idx": np.arange(bins), "re": direct.real, "im": direct.imag}))
+        yield pd.concat(frames, ignore_index=True)
 
     return run
 
 
-def loss_quantile(terms: DataFrame, confidence: float = 0.95, bins: int = 1 << 16) -> float | None:
+def loss_quantile(terms: DataFrame, confidence: float = 0.95, min_bins: int = 1 << 16,
+                  max_bins: int = 1 << 24) -> float | None:
     """The ``confidence`` quantile of ``C + sum(w_i D_i)``, D_i ~ Bernoulli(pd_i) independent.
 
-    Exact up to the grid: every loan's default loss ``w_i`` is rounded to a
-    grid of ``bins / 2`` steps over the total, and the distribution of the
-    sum is recovered from its characteristic function.  The logarithm of the
-    characteristic function is a sum over loans, so each partition adds its
-    loans' terms (NumPy inside the task) and Spark sums ``bins`` values per
-    frequency; only that fixed-size vector reaches the driver.
+    Exact up to a lattice: each default loss ``w_i`` is rounded to a grid
+    step ``delta`` (the rounding's mean is added back), and the distribution
+    of the lattice sum is recovered from its characteristic function with
+    one FFT.  The lattice covers the whole support when that is narrow, else
+    a window of ``20 sd + 10 max(w)`` around the mean, which holds all but
+    a negligible tail (Bernstein); the number of cells grows with the
+    standard deviation in units of a typical loss, so the step stays a
+    small fraction of a loan as the book grows.
+
+    Two passes over the loans: an aggregate that fixes the grid, then
+    :func:`_lattice_pass`, whose per-task vectors Spark sums by cell.  The
+    driver receives fixed-size vectors only.
     """
     import numpy as np
 
     gain = F.col("amount") * F.col("apr") * F.col("t")
     w = F.col("amount") * (1 + 2 * F.col("apr") * F.col("t"))
-    totals = terms.agg(F.sum(w).alias("W"), F.sum(-gain).alias("C"), F.count(F.lit(1)).alias("n")).first()
-    if not totals["n"]:
+    book = terms.select(w.alias("w"), F.col("pd"), (-gain).alias("c")).where(
+        F.col("w").isNotNull() & F.col("pd").isNotNull())
+    low = F.col("pd") <= SERIES_LIMIT
+    tot = book.agg(
+        F.count(F.lit(1)).alias("n"), F.sum(F.abs("w")).alias("W"), F.sum("c").alias("C"),
+        F.sum(F.col("w") * F.col("w") * F.col("pd") * (1 - F.col("pd"))).alias("var"),
+        F.sum(F.col("w") * F.col("w") * F.col("pd")).alias("w2p"), F.sum("pd").alias("p1"),
+        F.max(F.abs("w")).alias("wmax"), F.max(F.when(low, F.col("pd"))).alias("plow")).first()
+    if not tot["n"]:
         return None
-    if totals["W"] <= 0:
-        return float(totals["C"])
-    delta = float(totals["W"]) / (bins // 2)
-    parts = terms.select(w.alias("w"), "pd").mapInPandas(
-        _log_cf_partial(bins, delta), "k long, re double, im double")
-    summed = parts.groupBy("k").agg(F.sum("re").alias("re"), F.sum("im").alias("im")).toPandas()
-    summed = summed.sort_values("k")
-    log_cf = summed["re"].to_numpy() + 1j * summed["im"].to_numpy()
+    if not tot["W"] or not tot["p1"]:
+        return float(tot["C"])
+    sd = float(np.sqrt(max(tot["var"], 0.0)))
+    half = 20 * sd + 10 * float(tot["wmax"])
+    typical = float(np.sqrt(tot["w2p"] / tot["p1"]))
+    want = 2 * half / max(typical / 8, 1e-300)
+    bins = int(min(max_bins, max(min_bins, 1 << int(np.ceil(np.log2(max(want, 2)))))))
+    whole = float(tot["W"]) <= 2 * half
+    delta = float(tot["W"]) / (bins // 2) if whole else 2 * half / bins
+    x = 2 * float(tot["plow"] or 0.0)
+    count = 1 if x == 0 else int(min(64, max(1, np.ceil(np.log(1e-17) / np.log(x)))))
+
+    out = (book.mapInPandas(_lattice_pass(bins, delta, count), "part int, idx long, re double, im double")
+           .groupBy("part", "idx").agg(F.sum("re").alias("re"), F.sum("im").alias("im")).toPandas())
+    hist = np.zeros(bins)
+    series = out[out.part == 0]
+    hist[series.idx.to_numpy()] = series.re.to_numpy()
+    log_cf = np.fft.fft(hist)
+    direct = out[out.part == 1]
+    log_cf[direct.idx.to_numpy()] += direct.re.to_numpy() + 1j * direct.im.to_numpy()
+    stats = out[out.part == 2].set_index("idx").re.reindex(range(3), fill_value=0.0).to_numpy()
+
     pmf = np.clip(np.fft.ifft(np.exp(log_cf)).real, 0, None)
-    cdf = np.cumsum(pmf) / pmf.sum()
+    cells = np.arange(bins)
+    if whole:
+        # The lattice sum lies in [floor, floor + bins): no two values share a cell.
+        value = stats[2] + np.mod(cells - stats[2], bins)
+    else:
+        value = cells + bins * np.rint((stats[0] - cells) / bins)
+    order = np.argsort(value, kind="stable")
+    cdf = np.cumsum(pmf[order]) / pmf.sum()
     idx = int(np.searchsorted(cdf, confidence - 1e-12))
-    return float(totals["C"]) + idx * delta
+    return float(tot["C"]) + float(stats[1]) + float(value[order][idx]) * delta
 
 
-def portfolio_risk_of(book: DataFrame, horizon_days: int = 365, confidence: float = 0.95,
-                      bins: int = 1 << 16) -> DataFrame:
+def portfolio_risk_of(book: DataFrame, horizon_days: int = 365, confidence: float = 0.95) -> DataFrame:
     """Loan count, exact expected loss and the ``confidence`` loss quantile.
 
     Loss of a loan over ``t = min(term, horizon) / 365`` years is
@@ -356,14 +436,23 @@ def portfolio_risk_of(book: DataFrame, horizon_days: int = 365, confidence: floa
     (:func:`loss_quantile`), which is what any number of simulated scenarios
     estimates; :func:`scenario_risk` gives the scenario-based estimate.
     """
-    terms = _loan_terms(book, horizon_days)
-    gain = F.col("amount") * F.col("apr") * F.col("t")
-    summary = terms.agg(
-        F.count(F.lit(1)).cast("long").alias("loans"),
-        F.sum(F.col("pd") * F.col("amount") * (1 + F.col("apr") * F.col("t"))
-              - (1 - F.col("pd")) * gain).alias("expected_loss"))
-    var = loss_quantile(terms, confidence, bins)
-    return summary.select("loans", "expected_loss", F.lit(var).cast("double").alias("var95"))
+    terms = _loan_terms(book, horizon_days).persist()
+    try:
+        gain = F.col("amount") * F.col("apr") * F.col("t")
+        summary = terms.agg(
+            F.count(F.lit(1)).cast("long").alias("loans"),
+            F.sum(F.col("pd") * F.col("amount") * (1 + F.col("apr") * F.col("t"))
+                  - (1 - F.col("pd")) * gain).alias("expected_loss")).first()
+        var = loss_quantile(terms, confidence)
+    finally:
+        terms.unpersist()
+    # One aggregate row, built from the three numbers the passes returned.
+    return book.sparkSession.createDataFrame(
+        [(summary["loans"], summary["expected_loss"], var)], RISK_SCHEMA)
+
+
+RISK_SCHEMA = T.StructType([T.StructField("loans", T.LongType()), T.StructField("expected_loss", T.DoubleType()),
+                            T.StructField("var95", T.DoubleType())])
 
 
 def portfolio_risk(spark: SparkSession, root: str) -> DataFrame:

@@ -212,6 +212,49 @@ def test_portfolio_risk_against_monte_carlo(spark, folder):
     assert abs(got.var95 - q) <= 0.05 * abs(q)
 
 
+def _exact_quantile(w, p, base, confidence=0.95, cells=400):
+    """Quantile of base + sum(w_i D_i) by dynamic programming on a fine lattice."""
+    step = np.abs(w).min() / cells
+    m = np.rint(w / step).astype(np.int64)
+    lo = np.minimum(m, 0).sum()
+    dist = np.zeros(np.abs(m).sum() + 1)
+    dist[-lo] = 1.0
+    for mi, pi in zip(m, p):
+        moved = np.roll(dist, mi)
+        dist = dist * (1 - pi) + moved * pi
+    cdf = np.cumsum(dist)
+    return base + (np.searchsorted(cdf, confidence - 1e-12) + lo) * step
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
+def test_portfolio_risk_against_exact_distribution(spark, folder):
+    root = os.path.join(data_root(), folder)
+    book = loans.loan_book(spark, root).where("apr is not null").toPandas()
+    t = np.minimum(book.term_days.values, 365) / 365.0
+    p = 1 - (1 - book.edf.values) ** t
+    a, r = book.amount.values, book.apr.values
+    q = _exact_quantile(a * (1 + 2 * r * t), p, -(a * r * t).sum())
+    got = loans.portfolio_risk(spark, root).collect()[0]
+    assert abs(got.var95 - q) <= 0.01 * abs(q)
+
+
+@pytest.mark.parametrize("seed", [1, 2])
+def test_loss_quantile_with_likely_defaults(spark, seed):
+    """A made-up book mixing rare, likely and certain defaults and a negative amount."""
+    rng = np.random.default_rng(seed)
+    n = 60
+    amount = rng.uniform(500, 50_000, n)
+    amount[0] = -2_000.0
+    pd_ = np.concatenate([rng.uniform(0, 0.05, 40), rng.uniform(0.3, 0.95, 18), [1.0, 0.5]])
+    apr = rng.uniform(0.01, 0.2, n)
+    t = rng.uniform(0.1, 1.0, n)
+    terms = spark.createDataFrame(
+        pd.DataFrame({"loan_id": np.arange(n), "amount": amount, "apr": apr, "t": t, "pd": pd_})).repartition(3)
+    q = _exact_quantile(amount * (1 + 2 * apr * t), pd_, -(amount * apr * t).sum())
+    got = loans.loss_quantile(terms)
+    assert abs(got - q) <= 0.005 * abs(q)
+
+
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_quantiles_rank_error(spark, folder):
     from flowmill.plans import game
