@@ -9,17 +9,16 @@ from flowmill.operators.sequences import keyed_scan
 
 
 def asof_join(facts: DataFrame, versions: DataFrame, key: str, fact_ts: str,
-              version_eff: Column, version_value: Column, value_name: str = "_version",
-              bucket_seconds: int = 86400) -> DataFrame:
+              version_eff: Column, version_value: Column, value_name: str = "_version") -> DataFrame:
     """Attach to every fact the greatest ``version_value`` among versions of
     the same key whose ``version_eff <= fact_ts``.
 
     ``version_value`` is a struct whose leading fields define "greatest"
     (for example ``(valid_from, published_at, rate)``).  Facts and versions
     are unioned and scanned per key in time order with a running maximum;
-    versions sort before facts at equal times.  The scan is split into time
-    buckets, so a key holding a large share of the facts is spread over many
-    tasks.  Facts with no visible version get a null value column.
+    versions sort before facts at equal times.  The scan is split into
+    row-balanced chunks (:func:`keyed_scan`), so a key holding a large share
+    of the facts is spread over many tasks.  Facts with no visible version get a null value column.
     """
     fact_cols = facts.columns
     f = facts.select(F.col(key).alias("_k"), F.col(fact_ts).alias("_t"), F.lit(1).alias("_kind"),
@@ -28,7 +27,7 @@ def asof_join(facts: DataFrame, versions: DataFrame, key: str, fact_ts: str,
     v = versions.select(F.col(key).alias("_k"), version_eff.alias("_t"), F.lit(0).alias("_kind"),
                         F.lit(None).cast(f.schema["_fact"].dataType).alias("_fact"),
                         version_value.alias("_ver"))
-    scanned = keyed_scan(f.unionByName(v), ["_k"], ["_t", "_kind"], "_t", bucket_seconds,
+    scanned = keyed_scan(f.unionByName(v), ["_k"], ["_t", "_kind"],
                          maxes={value_name: F.col("_ver")}, number_col=None)
     return scanned.where(F.col("_kind") == 1).select("_fact.*", value_name)
 

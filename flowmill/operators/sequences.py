@@ -1,16 +1,19 @@
 """Ordered per-key scans that stay balanced when one key is huge.
 
 A plain window ``partitionBy(key).orderBy(ts)`` sends every row of a key to
-one task.  ``keyed_scan`` instead splits each key into time buckets (a column
-derived from the data, so re-execution after a lost executor gives the same
-split), scans every (key, bucket) chunk with ordinary window functions, and
-stitches the chunks together from a small per-bucket summary table:
+one task.  ``keyed_scan`` instead range-partitions the rows on ``(key,
+order)``: the partition bounds come from a sample, so a key holding a large
+share of the rows is cut into many contiguous chunks of similar size, while
+small keys share chunks.  Every (key, chunk) is scanned with ordinary window
+functions, and the chunks are stitched together from a small per-chunk
+summary table:
 
-* prefix sums and row numbers get the totals of the key's earlier buckets;
-* ``lag`` values of a chunk's first row come from the previous bucket's last row.
+* prefix sums and row numbers get the totals of the key's earlier chunks;
+* ``lag`` values of a chunk's first row come from the previous chunk's last row.
 
-The summary table has one row per (key, bucket); its own window runs per key
-over at most ``time span / bucket`` rows.
+The chunk layout is materialised with a reliable checkpoint, so the chunk
+numbers, the summaries and the local scans all come from the same data even
+when tasks are retried.  The summary has at most one row per key and chunk.
 """
 
 from __future__ import annotations
@@ -18,33 +21,39 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from flowmill.session import checkpoint_root
+
 UNBOUNDED = Window.unboundedPreceding
 
 
-def keyed_scan(df: DataFrame, keys: list[str], order: list[str], time_col: str,
-               bucket_seconds: int = 3600, sums: dict[str, Column] | None = None,
+def keyed_scan(df: DataFrame, keys: list[str], order: list[str], sums: dict[str, Column] | None = None,
                lags: dict[str, Column] | None = None, number_col: str | None = "_n",
-               maxes: dict[str, Column] | None = None) -> DataFrame:
-    """Add running values in the order ``keys, order`` (ascending).
+               maxes: dict[str, Column] | None = None, partitions: int | None = None) -> DataFrame:
+    """Add running values in the order ``keys, order`` (ascending, nulls first).
 
-    ``order[0]`` must be ``time_col`` or ordered consistently with it.  For
-    each ``name: expr`` of ``sums`` the inclusive running sum is added as
+    For each ``name: expr`` of ``sums`` the inclusive running sum is added as
     ``name``; for each ``name: expr`` of ``lags`` the value of the previous row
     of the key as ``name`` (null on a key's first row); for each ``name: expr``
     of ``maxes`` the running maximum so far (nulls skipped; structs compare
     field by field); ``number_col`` is the 1-based position within the key.
+    ``partitions`` is the number of chunks (default: the shuffle partitions).
     """
     sums = sums or {}
     lags = lags or {}
     maxes = maxes or {}
-    bucket = F.floor(F.unix_micros(F.col(time_col)) / F.lit(bucket_seconds * 1_000_000))
-    base = df.withColumn("_bkt", bucket)
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    base = df
     for name, expr in sums.items():
         base = base.withColumn(f"_v_{name}", expr)
     for name, expr in lags.items():
         base = base.withColumn(f"_g_{name}", expr)
     for name, expr in maxes.items():
         base = base.withColumn(f"_m_{name}", expr)
+    base = (base.repartitionByRange(n, *[F.col(c) for c in [*keys, *order]])
+            .withColumn("_bkt", F.spark_partition_id())
+            .checkpoint(eager=True))
 
     w = Window.partitionBy(*keys, "_bkt").orderBy(*order)
     running = w.rowsBetween(UNBOUNDED, Window.currentRow)
@@ -72,7 +81,13 @@ def keyed_scan(df: DataFrame, keys: list[str], order: list[str], time_col: str,
         carry.append(F.lag("_last").over(wb).alias("_prev"))
     summary = summary.select(*keys, "_bkt", *carry)
 
-    out = local.join(summary, [*keys, "_bkt"], "left") if keys else local.join(summary, ["_bkt"])
+    # Null keys are a key of their own: match them null-safely.
+    summary = summary.select(*[F.col(k).alias(f"_sk_{k}") for k in keys], F.col("_bkt").alias("_sbkt"),
+                             *[c for c in summary.columns if c not in (*keys, "_bkt")])
+    cond = F.col("_bkt") == F.col("_sbkt")
+    for k in keys:
+        cond = cond & F.col(k).eqNullSafe(F.col(f"_sk_{k}"))
+    out = local.join(summary, cond, "left").drop(*[f"_sk_{k}" for k in keys], "_sbkt")
     for name in sums:
         out = out.withColumn(name, F.col(f"_s_{name}") + F.col(f"_off_{name}"))
     if number_col:

@@ -48,7 +48,7 @@ def fraud_alerts_of(txns: DataFrame, small: float = 1.0, large: float = 500.0,
     does not end up in one task.
     """
     t = txns.where(F.col("amount").isNotNull())
-    scanned = keyed_scan(t, ["account_id"], ["ts", "txn_id"], "ts", 3600,
+    scanned = keyed_scan(t, ["account_id"], ["ts", "txn_id"],
                          lags={"_p_amount": F.col("amount"), "_p_ts": F.col("ts"),
                                "_p_txn": F.col("txn_id")}, number_col=None)
     gap = F.unix_micros("ts") - F.unix_micros("_p_ts")

@@ -4,7 +4,7 @@ All jobs start from :func:`game_events`, which parses the raw log lines with
 JVM expressions.  Aggregates rely on partial aggregation, so the user who
 holds a large share of the log is combined map-side before any shuffle; the
 ordered per-key jobs use :func:`flowmill.operators.sequences.keyed_scan`,
-which splits a hot key into time buckets.
+which splits a hot key into row-balanced chunks.
 """
 
 from __future__ import annotations
@@ -391,7 +391,7 @@ FROM sessions GROUP BY 1
 # --------------------------------------------------------------------------- ordered per key
 
 def user_running_scores_of(events: DataFrame) -> DataFrame:
-    scanned = keyed_scan(events, ["user"], EVENT_ORDER, "event_ts",
+    scanned = keyed_scan(events, ["user"], EVENT_ORDER,
                          sums={"running_total": F.col("score").cast("long")}, number_col=None)
     return scanned.select(*EVENT_COLUMNS, "running_total")
 
@@ -414,7 +414,7 @@ def count_windows_of(events: DataFrame, key: str, size: int = 250, slide: int =
     The sum is a difference of two prefix sums, so no window of ``size`` rows
     is ever materialised.
     """
-    scanned = keyed_scan(events, [key], EVENT_ORDER, "event_ts",
+    scanned = keyed_scan(events, [key], EVENT_ORDER,
                          sums={"_cum": F.col("score").cast("long")}, number_col="n")
     fires = scanned.where(F.col("n") % slide == 0).select(key, "n", "_cum")
     before = (scanned.where((F.col("n") + size) % slide == 0)
@@ -438,7 +438,7 @@ SELECT "user", n, CAST(window_sum AS BIGINT) AS window_sum FROM o WHERE n % 150
 
 def count_trigger_of(events: DataFrame, key: str, n: int = 100) -> DataFrame:
     """Per key, one row per complete group of ``n`` consecutive events."""
-    scanned = keyed_scan(events, [key], EVENT_ORDER, "event_ts", number_col="_n")
+    scanned = keyed_scan(events, [key], EVENT_ORDER, number_col="_n")
     grouped = scanned.withColumn("group_no", F.expr(f"(_n - 1) div {n} + 1"))
     return (grouped.groupBy(key, "group_no").agg(
         F.count(F.lit(1)).alias("_size"), F.max_by("event_ts", "_n").alias("last_event_ts"),
@@ -461,7 +461,7 @@ SELECT "user", group_no, last_event_ts, group_score FROM g WHERE c = 100
 
 def event_batches_of(events: DataFrame, key: str, size: int = 1000) -> DataFrame:
     """Consecutive batches of at most ``size`` events per key."""
-    scanned = keyed_scan(events, [key], ["event_ts", "received_at", "user", "score"], "event_ts",
+    scanned = keyed_scan(events, [key], ["event_ts", "received_at", "user", "score"],
                          number_col="_n")
     return (scanned.withColumn("batch_no", F.expr(f"(_n - 1) div {size} + 1"))
             .groupBy(key, "batch_no").agg(
@@ -485,7 +485,7 @@ SELECT team, (n - 1) // 1000 + 1 AS batch_no, count(*) AS events, min(event_ts)
 
 def milestones_of(events: DataFrame, key: str, step: int = 5000) -> DataFrame:
     """Running total per key, emitted whenever ``total div step`` rises (floored)."""
-    scanned = keyed_scan(events, [key], EVENT_ORDER, "event_ts",
+    scanned = keyed_scan(events, [key], EVENT_ORDER,
                          sums={"total": F.col("score").cast("long")}, number_col=None)
     old = F.col("total") - F.col("score")
     return (scanned.where(F.floor(F.col("total") / step) > F.floor(old / step))
