@@ -340,13 +340,25 @@ GROUP BY ALL
 def user_sessions_of(events: DataFrame, gap: str = "5 minutes") -> DataFrame:
     """Per user and session: start, end (last event plus ``gap``), events, total.
 
-    Events less than ``gap`` apart share a session (Spark's session window).
+    Events less than ``gap`` apart share a session, as in Spark's session
+    window.  Spark merges batch sessions only after shuffling every event of
+    a user to one task, so a user holding a large share of the log would
+    meet in one task; instead two row-balanced keyed scans find each event's
+    predecessor and then the start of its session, and the sessions are an
+    ordinary aggregate by ``(user, session start)``, combined map-side.
     """
-    return (events.groupBy("user", F.session_window("event_ts", gap).alias("s"))
-            .agg(F.count(F.lit(1)).alias("events"),
-                 F.sum(F.col("score").cast("long")).alias("total_score"))
-            .select("user", F.col("s.start").alias("session_start"),
-                    F.col("s.end").alias("session_end"), "events", "total_score"))
+    interval = F.expr(f"INTERVAL {gap}")
+    ev = events.select("user", "event_ts", "score")
+    with_prev = keyed_scan(ev, ["user"], ["event_ts"], lags={"_before": F.col("event_ts")}, number_col=None)
+    opens = with_prev.withColumn("_open", F.when(
+        F.col("_before").isNull() | (F.col("event_ts") >= F.col("_before") + interval), F.col("event_ts")))
+    tagged = keyed_scan(opens.drop("_before"), ["user"], ["event_ts"], maxes={"_sid": F.col("_open")},
+                        number_col=None)
+    return (tagged.groupBy("user", "_sid")
+            .agg(F.count(F.lit(1)).alias("events"), F.sum(F.col("score").cast("long")).alias("total_score"),
+                 F.max("event_ts").alias("_last"))
+            .select("user", F.col("_sid").alias("session_start"), (F.col("_last") + interval).alias("session_end"),
+                    "events", "total_score"))
 
 
 def user_sessions(spark: SparkSession, root: str) -> DataFrame:
