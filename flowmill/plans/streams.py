@@ -10,8 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowmill.plans.cars import FIRE_SCHEMA
 from flowmill.plans.game import GAME_EVENTS_CTE
 from flowmill.session import scratch_path
+from flowmill.streaming import alerts as alert_streams
 from flowmill.streaming import game as game_streams
 from flowmill.streaming import words as word_streams
 from flowmill.streaming.runner import latest_per_key
@@ -66,3 +68,17 @@ def windowed_word_count_stream(spark: SparkSession, root: str) -> DataFrame:
 def message_discarding_panes_stream(spark: SparkSession, root: str) -> DataFrame:
     _, pub = _run(spark, "discarding", word_streams.discarding_panes_stream, word_streams.message_stream(spark, root))
     return latest_per_key(pub, ["fire_ts"]).select("fire_ts", "messages", "chars")
+
+
+def fraud_alerts_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Fraud alerts from the transaction stream, read back from the alert sink."""
+    base = scratch_path(spark, "fraud")
+    alert_streams.fraud_alert_stream(alert_streams.txn_stream(spark, root), f"{base}/out", f"{base}/checkpoint")
+    return spark.read.schema(alert_streams.ALERT_SCHEMA).parquet(f"{base}/out")
+
+
+def car_top_speed_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Top-speed firings from the car files read as a stream, read back from the sink."""
+    base = scratch_path(spark, "cars")
+    alert_streams.car_top_speed_stream(spark, root, f"{base}/out", f"{base}/checkpoint")
+    return spark.read.schema(FIRE_SCHEMA).parquet(f"{base}/out")

@@ -59,3 +59,53 @@ def test_ingest_survives_restart(spark):
     assert spark.read.parquet(f"{out}/rejected").count() == rejected.count()
     bad_dates = got.where(F.col("event_date") != F.to_date("event_ts")).count()
     assert bad_dates == 0
+
+
+def _split_by_time(spark, df, ts_col, path, parts=3):
+    """Write ``df`` as ``parts`` files in event-time order, one after another."""
+    cuts = df.approxQuantile(ts_col, [i / parts for i in range(1, parts)], 0.0) if parts > 1 else []
+    lo = None
+    for hi in cuts + [None]:
+        cond = F.lit(True)
+        if lo is not None:
+            cond = cond & (F.col(ts_col) > F.lit(lo))
+        if hi is not None:
+            cond = cond & (F.col(ts_col) <= F.lit(hi))
+        yield lambda c=cond: df.where(c).coalesce(1).write.mode("append").parquet(path)
+        lo = hi
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_fraud_alert_stream_across_batches_and_restart(spark, folder):
+    from flowmill.plans import accounts
+    from flowmill.sources.tables import ACCOUNT_TXNS_SCHEMA
+    from flowmill.streaming import alerts
+
+    root = os.path.join(data_root(), folder)
+    txns = load(spark, root, "account_txns").withColumn("_us", F.unix_micros("ts"))
+    base = scratch_path(spark, "fraud-test")
+    src, out, ck = f"{base}/src", f"{base}/out", f"{base}/checkpoint"
+    writes = list(_split_by_time(spark, txns.where(F.col("ts").isNotNull()), "_us", src))
+
+    def run():
+        stream = read_stream(spark, src, ACCOUNT_TXNS_SCHEMA, max_files_per_trigger=1)
+        alerts.fraud_alert_stream(stream, out, ck)
+
+    for w in writes[:2]:
+        w()
+    run()
+    writes[2]()
+    run()
+    run()
+    got = spark.read.schema(alerts.ALERT_SCHEMA).parquet(out)
+    want = accounts.fraud_alerts_of(accounts.unique_txns(txns.drop("_us").where(F.col("ts").isNotNull())))
+    cols = ["account_id", "small_txn_id", "txn_id", "ts", "amount"]
+    assert _rows(got, cols) == _rows(want, cols)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_car_stream_equals_batch(spark, folder):
+    from flowmill.plans import cars
+    root = os.path.join(data_root(), folder)
+    cols = ["car_id", "fire_ts_ms", "speed", "distance", "ts_ms"]
+    assert _rows(streams.car_top_speed_stream(spark, root), cols) == _rows(cars.car_top_speed(spark, root), cols)
