@@ -225,11 +225,27 @@ FROM events GROUP BY ALL
 """
 
 
-def team_sliding_totals_of(events: DataFrame, size: str = "2500 milliseconds",
-                           slide: str = "500 milliseconds") -> DataFrame:
-    return (events.groupBy(F.window("event_ts", size, slide).alias("w"), "team")
-            .agg(F.sum(F.col("score").cast("long")).alias("total_score"))
-            .select(F.col("w.start").alias("window_start"), "team", "total_score"))
+def team_sliding_totals_of(events: DataFrame, size_ms: int = 2500, slide_ms: int = 500) -> DataFrame:
+    """Team score sums in ``size_ms`` windows starting at every multiple of ``slide_ms``.
+
+    Events are first summed per team and ``slide_ms`` pane (partial
+    aggregation, one row per event in), and only the pane sums are copied into
+    the ``size_ms / slide_ms`` windows that contain them, so the per-event
+    work does not grow with the overlap.
+    """
+    if size_ms % slide_ms:
+        return (events.groupBy(F.window("event_ts", f"{size_ms} milliseconds", f"{slide_ms} milliseconds")
+                               .alias("w"), "team")
+                .agg(F.sum(F.col("score").cast("long")).alias("total_score"))
+                .select(F.col("w.start").alias("window_start"), "team", "total_score"))
+    per_window = size_ms // slide_ms
+    slide_us = slide_ms * 1000
+    pane = F.floor(F.unix_micros("event_ts") / F.lit(slide_us))
+    panes = events.groupBy("team", pane.alias("_pane")).agg(F.sum(F.col("score").cast("long")).alias("_s"))
+    starts = panes.select("team", "_s", F.explode(F.sequence(F.col("_pane") - (per_window - 1), F.col("_pane")))
+                          .alias("_start"))
+    return (starts.groupBy("_start", "team").agg(F.sum("_s").alias("total_score"))
+            .select(F.timestamp_micros(F.col("_start") * slide_us).alias("window_start"), "team", "total_score"))
 
 
 def team_sliding_totals(spark: SparkSession, root: str) -> DataFrame:
