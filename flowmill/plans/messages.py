@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 from flowmill.functions.binary import encode_le_int32_pair, le_int32_pair
 from flowmill.functions.parse import millis_to_timestamp
 from flowmill.functions.text import letter_tokens
+from flowmill.session import checkpoint_root
 from flowmill.sources.tables import load
 
 # Symbols a..g by ordinal 0..6.
@@ -148,16 +149,24 @@ def _chunk_alerts(pdf: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(out, columns=[f.name for f in ALERT_SCHEMA.fields])
 
 
-def fsm_alerts_of(events: DataFrame, chunk_seconds: int = 3600) -> DataFrame:
+def fsm_alerts_of(events: DataFrame, partitions: int | None = None) -> DataFrame:
     """Alerts for invalid events of each address's sequence.
 
     The automaton is a monoid of state-to-state maps, so each address is cut
-    into time chunks: (1) every chunk is summarised as its end state for each
+    into chunks: (1) every chunk is summarised as its end state for each
     start state, (2) the small per-address list of summaries is folded to get
     each chunk's start state, (3) chunks are replayed from their start state to
-    emit alerts.  No task ever holds more than one chunk.
+    emit alerts.  Chunks are the ranges of a range partitioning on the event
+    order, so an address holding a large share of the events is cut into
+    row-balanced chunks; the layout is checkpointed so every step sees the
+    same chunks.  No task ever holds more than one chunk.
     """
-    e = events.withColumn("chunk", F.floor(F.unix_micros("event_ts") / F.lit(chunk_seconds * 1_000_000)))
+    spark = events.sparkSession
+    checkpoint_root(spark)
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    e = (events.repartitionByRange(n, "address", "event_ts", "kpartition", "msg_offset")
+         .withColumn("chunk", F.spark_partition_id().cast("long"))
+         .checkpoint(eager=True))
     summary = e.groupBy("address", "chunk").applyInPandas(
         _chunk_summary, "address int, chunk long, ends array<string>")
     starts = summary.groupBy("address").applyInPandas(_chunk_starts, "address int, chunk long, start string")
