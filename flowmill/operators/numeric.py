@@ -1,4 +1,4 @@
-"""Numeric operators on vector columns: nearest center and Lloyd's k-means."""
+"""Numeric operators on vector columns: matrix projection, nearest center and Lloyd's k-means."""
 
 from __future__ import annotations
 
@@ -6,6 +6,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def project(vec: Column, matrix: list[list[float]]) -> Column:
+    """``matrix @ vec`` for every row: one dot product per matrix row.
+
+    The matrix is a small parameter inlined as literals and the products run
+    in JVM higher-order functions, so no row leaves the JVM.  A null vector
+    or element gives a null result.
+    """
+    rows = [F.array(*[F.lit(float(x)) for x in r]) for r in matrix]
+    dots = [F.aggregate(F.zip_with(vec, r, lambda a, b: a * b), F.lit(0.0), lambda acc, x: acc + x)
+            for r in rows]
+    width = len(matrix[0]) if matrix else 0
+    ok = vec.isNotNull() & (F.size(vec) == F.lit(width)) & ~F.exists(vec, lambda x: x.isNull())
+    return F.when(ok, F.array(*dots))
+
+
 def squared_distances(point: Column, centers: list[list[float]]) -> Column:
     """Array of squared Euclidean distances from ``point`` to each center.
 

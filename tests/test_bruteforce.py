@@ -309,3 +309,20 @@ def test_exam_json_round_trip(spark, folder):
         obj = json.loads(v)
         assert set(obj) == fields
         assert str(obj["dataId"]) == k
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_embedding_projection_matches_numpy(spark, folder):
+    root = os.path.join(data_root(), folder)
+    got = graphs.embedding_projection(spark, root).toPandas().set_index("vec_id").sort_index()
+    emb = _pq(folder, "embeddings").set_index("vec_id").sort_index()
+    assert len(got) == len(emb)
+    width = len(emb.sort_index().embedding.dropna().iloc[0])
+    m = np.array(graphs.random_projection(width))
+    for vid, row in emb.iterrows():
+        p = got.loc[vid, "projection"]
+        v = row.embedding
+        if v is None or len(v) != width or any(x is None or x != x for x in v):
+            assert p is None
+        else:
+            assert np.allclose(np.asarray(p), m @ np.asarray(v, dtype=float), rtol=1e-9, atol=1e-9)
