@@ -133,7 +133,8 @@ def test_fsm_alert_example(spark):
 
 
 @pytest.mark.parametrize("folder", FOLDERS)
-def test_car_top_speed_matches_sequential(spark, folder):
+@pytest.mark.parametrize("batch_rows", [None, 3])
+def test_car_top_speed_matches_sequential(spark, folder, batch_rows):
     root = os.path.join(data_root(), folder)
     tf = _pq(folder, "text_files")
     tf = tf[tf.dir == "cars"]
@@ -161,7 +162,14 @@ def test_car_top_speed_matches_sequential(spark, folder):
                 window = [x for x in rows[: i + 1] if r.ts_ms - 10_000 < x.ts_ms <= r.ts_ms]
                 best = max(window, key=lambda x: (x.speed, -x.ts_ms))
                 exp.append((car, r.ts_ms, best.speed, best.distance, best.ts_ms))
-    got = cars.car_top_speed(spark, root).toPandas()
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(key)
+    if batch_rows:
+        spark.conf.set(key, str(batch_rows))  # a car's fold then spans many Arrow batches
+    try:
+        got = cars.car_top_speed(spark, root).toPandas()
+    finally:
+        spark.conf.set(key, before)
     assert sorted(map(tuple, got.values.tolist())) == sorted(exp)
 
 
