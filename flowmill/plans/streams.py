@@ -12,9 +12,12 @@ from pyspark.sql import functions as F
 
 from flowmill.plans.cars import FIRE_SCHEMA
 from flowmill.plans.game import GAME_EVENTS_CTE
+from flowmill.plans.messages import CLASS_SCORE_TOTALS_STREAM_BATCH_SQL
 from flowmill.session import scratch_path
+from flowmill.sources.tables import load
 from flowmill.streaming import alerts as alert_streams
 from flowmill.streaming import game as game_streams
+from flowmill.streaming import notices as notice_streams
 from flowmill.streaming import words as word_streams
 from flowmill.streaming.runner import latest_per_key
 
@@ -82,3 +85,15 @@ def car_top_speed_stream(spark: SparkSession, root: str) -> DataFrame:
     base = scratch_path(spark, "cars")
     alert_streams.car_top_speed_stream(spark, root, f"{base}/out", f"{base}/checkpoint")
     return spark.read.schema(FIRE_SCHEMA).parquet(f"{base}/out")
+
+
+def class_score_totals_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Class and school score totals of the noticed classes, from the notice stream."""
+    base = scratch_path(spark, "notices")
+    notice_streams.class_score_totals_stream(notice_streams.notice_stream(spark, root),
+                                             load(spark, root, "exam_scores"), f"{base}/out", f"{base}/checkpoint")
+    return notice_streams.final_totals(spark, f"{base}/out")
+
+
+# The stream publishes exactly the totals of the batch job over the whole log.
+CLASS_SCORE_TOTALS_STREAM_SQL = CLASS_SCORE_TOTALS_STREAM_BATCH_SQL

@@ -109,3 +109,42 @@ def test_car_stream_equals_batch(spark, folder):
     root = os.path.join(data_root(), folder)
     cols = ["car_id", "fire_ts_ms", "speed", "distance", "ts_ms"]
     assert _rows(streams.car_top_speed_stream(spark, root), cols) == _rows(cars.car_top_speed(spark, root), cols)
+
+
+def test_notice_stream_batches_restart_and_latest(spark):
+    from flowmill.plans import messages
+    from flowmill.streaming import notices
+
+    root = os.path.join(data_root(), "odd")
+    log = load(spark, root, "message_log").where(F.col("msg_ts").isNotNull())
+    exam = load(spark, root, "exam_scores")
+    base = scratch_path(spark, "notice-test")
+    live = f"{base}/tables"
+    writes = list(_split_by_time(spark, log.withColumn("_us", F.unix_micros("msg_ts")), "_us",
+                                 f"{live}/message_log.parquet"))
+    cols = ["window_start", "level", "school_code", "class_code", "subject", "total_score", "scores"]
+
+    def expected(msgs):
+        good = messages.decode_notices(msgs.where(F.col("topic") == "school-class")).where("_good")
+        return messages.class_score_totals_of(good, exam)
+
+    def run(name, stream):
+        notices.class_score_totals_stream(stream, exam, f"{base}/{name}", f"{base}/{name}-ck")
+        return notices.final_totals(spark, f"{base}/{name}")
+
+    writes[0]()
+    writes[1]()
+    early = load(spark, live, "message_log").drop("_us")
+    ends = early.where(F.col("topic") == "school-class").groupBy("kpartition").agg(F.max("msg_offset").alias("_end"))
+    latest = notices.notice_stream(spark, live, "latest", max_files_per_trigger=1)
+    run("all", notices.notice_stream(spark, live, "earliest", max_files_per_trigger=1))
+    writes[2]()
+    run("all", notices.notice_stream(spark, live, "earliest", max_files_per_trigger=1))
+    got = run("all", notices.notice_stream(spark, live, "earliest", max_files_per_trigger=1))
+    assert _rows(got, cols) == _rows(expected(log), cols)
+
+    fresh = (log.join(ends, "kpartition", "left")
+             .where(F.col("_end").isNull() | (F.col("msg_offset") > F.col("_end"))).drop("_end"))
+    assert _rows(run("latest", latest), cols) == _rows(expected(fresh), cols)
+    rejected = spark.read.parquet(f"{base}/all/rejected").count()
+    assert rejected == messages.notice_rejects(log.where(F.col("topic") == "school-class")).count()
