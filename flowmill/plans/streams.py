@@ -90,9 +90,10 @@ def car_top_speed_stream(spark: SparkSession, root: str) -> DataFrame:
 def class_score_totals_stream(spark: SparkSession, root: str) -> DataFrame:
     """Class and school score totals of the noticed classes, from the notice stream."""
     base = scratch_path(spark, "notices")
-    notice_streams.class_score_totals_stream(notice_streams.notice_stream(spark, root),
-                                             load(spark, root, "exam_scores"), f"{base}/out", f"{base}/checkpoint")
-    return notice_streams.final_totals(spark, f"{base}/out")
+    exam = load(spark, root, "exam_scores")
+    notice_streams.class_score_totals_stream(notice_streams.notice_stream(spark, root), exam,
+                                             f"{base}/out", f"{base}/checkpoint")
+    return notice_streams.final_totals(spark, f"{base}/out", exam)
 
 
 # The stream publishes exactly the totals of the batch job over the whole log.

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from flowmill.plans.exams import valid_scores
 from flowmill.plans.messages import decode_notices
@@ -47,7 +48,13 @@ def class_subject_totals(exam: DataFrame) -> DataFrame:
     """Per school, class and subject: raw score sum and count of valid rows."""
     s = valid_scores(exam.dropDuplicates(["data_id"]))
     return s.groupBy("school_code", "class_code", "subject").agg(
-        F.sum("score").alias("_raw"), F.count(F.lit(1)).alias("scores"))
+        F.sum("score").cast(raw_type(exam)).alias("_raw"), F.count(F.lit(1)).alias("scores"))
+
+
+def raw_type(exam: DataFrame) -> T.DataType:
+    """One type for raw sums at every level: widest decimal of the score's scale, or double."""
+    score = exam.schema["score"].dataType
+    return T.DecimalType(38, score.scale) if isinstance(score, T.DecimalType) else T.DoubleType()
 
 
 def class_score_totals_stream(msgs: DataFrame, exam: DataFrame, out: str, checkpoint: str,
@@ -67,15 +74,22 @@ def class_score_totals_stream(msgs: DataFrame, exam: DataFrame, out: str, checkp
                .dropDuplicatesWithinWatermark(["window_start", "school_code", "class_code"]))
     totals = class_subject_totals(exam)
     spark = msgs.sparkSession
+    schemas = row_schemas(totals)
+    raw = raw_type(exam)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select("window_start", "school_code", "class_code").join(totals, ["school_code", "class_code"])
-        rows.write.mode("overwrite").parquet(f"{out}/class/batch_id={batch_id}")
+        (rows.withColumn("window_date", F.to_date("window_start"))
+         .write.mode("overwrite").partitionBy("window_date").parquet(f"{out}/class/batch_id={batch_id}"))
         touched = batch.select("window_start", "school_code").distinct()
-        published = spark.read.parquet(f"{out}/class").drop("batch_id")
+        # The days a micro-batch touches: a handful, so reading back prunes to them.
+        days = [r[0] for r in touched.select(F.to_date("window_start")).distinct().collect()]
+        published = (spark.read.schema(schemas["class"]).parquet(f"{out}/class")
+                     .where(F.col("window_date").isin(days))
+                     .drop("batch_id", "window_date"))
         school = (published.join(touched, ["window_start", "school_code"], "left_semi")
                   .groupBy("window_start", "school_code", "subject")
-                  .agg(F.sum("_raw").alias("_raw"), F.sum("scores").alias("scores")))
+                  .agg(F.sum("_raw").cast(raw).alias("_raw"), F.sum("scores").alias("scores")))
         school.write.mode("overwrite").parquet(f"{out}/school/batch_id={batch_id}")
 
     run_available(notices.writeStream.foreachBatch(publish).option("checkpointLocation", f"{checkpoint}/notices"))
@@ -85,15 +99,30 @@ TOTALS_SCHEMA = ("window_start timestamp, level string, school_code string, clas
                  "total_score decimal(15,1), scores long")
 
 
-def final_totals(spark: SparkSession, out: str) -> DataFrame:
+def row_schemas(totals: DataFrame) -> dict[str, T.StructType]:
+    """Schemas of the published class and school folders, partition columns included."""
+    raw = totals.schema["_raw"].dataType
+    common = [T.StructField("window_start", T.TimestampType()), T.StructField("school_code", T.StringType())]
+    tail = [T.StructField("_raw", raw), T.StructField("scores", T.LongType())]
+    return {
+        "class": T.StructType(common + [T.StructField("class_code", T.StringType()),
+                                        T.StructField("subject", T.StringType())] + tail
+                              + [T.StructField("batch_id", T.LongType()), T.StructField("window_date", T.DateType())]),
+        "school": T.StructType(common + [T.StructField("subject", T.StringType())] + tail
+                               + [T.StructField("batch_id", T.LongType())]),
+    }
+
+
+def final_totals(spark: SparkSession, out: str, exam: DataFrame) -> DataFrame:
     """Class rows and the last version of every school row, as one table."""
     if not path_exists(spark, f"{out}/class"):
         return spark.createDataFrame([], TOTALS_SCHEMA)
+    schemas = row_schemas(class_subject_totals(exam))
     total = F.col("_raw").cast("decimal(15,1)")
-    cls = spark.read.parquet(f"{out}/class").select(
+    cls = spark.read.schema(schemas["class"]).parquet(f"{out}/class").drop("window_date").select(
         "window_start", F.lit("class").alias("level"), "school_code", "class_code", "subject",
         total.alias("total_score"), "scores")
-    sch = spark.read.parquet(f"{out}/school")
+    sch = spark.read.schema(schemas["school"]).parquet(f"{out}/school")
     last = sch.groupBy("window_start", "school_code", "subject").agg(
         F.max_by(F.struct("_raw", "scores"), "batch_id").alias("_v"))
     school = last.select("window_start", F.lit("school").alias("level"), "school_code",

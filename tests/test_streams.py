@@ -130,7 +130,7 @@ def test_notice_stream_batches_restart_and_latest(spark):
 
     def run(name, stream):
         notices.class_score_totals_stream(stream, exam, f"{base}/{name}", f"{base}/{name}-ck")
-        return notices.final_totals(spark, f"{base}/{name}")
+        return notices.final_totals(spark, f"{base}/{name}", exam)
 
     writes[0]()
     writes[1]()
