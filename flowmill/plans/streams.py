@@ -98,3 +98,11 @@ def class_score_totals_stream(spark: SparkSession, root: str) -> DataFrame:
 
 # The stream publishes exactly the totals of the batch job over the whole log.
 CLASS_SCORE_TOTALS_STREAM_SQL = CLASS_SCORE_TOTALS_STREAM_BATCH_SQL
+
+
+def fsm_alerts_stream(spark: SparkSession, root: str) -> DataFrame:
+    """State-machine alerts from the ``fsm-events`` stream, read back from the alert sink."""
+    from flowmill.plans.messages import ALERT_SCHEMA as FSM_ALERTS
+    base = scratch_path(spark, "fsm")
+    alert_streams.fsm_alert_stream(alert_streams.fsm_events_stream(spark, root), f"{base}/out", f"{base}/checkpoint")
+    return spark.read.schema(FSM_ALERTS).parquet(f"{base}/out")

@@ -148,3 +148,31 @@ def test_notice_stream_batches_restart_and_latest(spark):
     assert _rows(run("latest", latest), cols) == _rows(expected(fresh), cols)
     rejected = spark.read.parquet(f"{base}/all/rejected").count()
     assert rejected == messages.notice_rejects(log.where(F.col("topic") == "school-class")).count()
+
+
+def test_fsm_alert_stream_keeps_state_across_restart(spark):
+    from flowmill.plans import messages
+    from flowmill.streaming import alerts
+
+    root = os.path.join(data_root(), "odd")
+    log = load(spark, root, "message_log").where(F.col("msg_ts").isNotNull())
+    base = scratch_path(spark, "fsm-test")
+    live = f"{base}/tables"
+    writes = list(_split_by_time(spark, log.withColumn("_us", F.unix_micros("msg_ts")), "_us",
+                                 f"{live}/message_log.parquet"))
+    out, ck = f"{base}/out", f"{base}/checkpoint"
+
+    def run():
+        alerts.fsm_alert_stream(alerts.fsm_events_stream(spark, live, max_files_per_trigger=1), out, ck)
+
+    writes[0]()
+    run()
+    writes[1]()
+    writes[2]()
+    run()
+    got = spark.read.schema(messages.ALERT_SCHEMA).parquet(out)
+    events = messages.decode_fsm(log.where(F.col("topic") == "fsm-events")).where("_good").select(
+        "kpartition", "msg_offset", "address", "symbol", F.col("msg_ts").alias("event_ts"))
+    want = messages.fsm_alerts_of(events)
+    cols = [f.name for f in messages.ALERT_SCHEMA.fields]
+    assert _rows(got, cols) == _rows(want, cols)
