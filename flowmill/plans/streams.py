@@ -8,7 +8,6 @@ as a batch frame; the results equal the batch jobs of the same name.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from flowmill.plans.cars import FIRE_SCHEMA
 from flowmill.plans.game import GAME_EVENTS_CTE
