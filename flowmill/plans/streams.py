@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from flowmill.plans.accounts import convert_payments, transactions
 from flowmill.plans.cars import FIRE_SCHEMA
 from flowmill.plans.game import GAME_EVENTS_CTE
 from flowmill.plans.messages import CLASS_SCORE_TOTALS_STREAM_BATCH_SQL
@@ -18,7 +19,7 @@ from flowmill.streaming import alerts as alert_streams
 from flowmill.streaming import game as game_streams
 from flowmill.streaming import notices as notice_streams
 from flowmill.streaming import words as word_streams
-from flowmill.streaming.runner import latest_per_key
+from flowmill.streaming.runner import latest_per_key, path_exists
 
 
 def _run(spark: SparkSession, name: str, job, source: DataFrame) -> tuple[str, DataFrame]:
@@ -105,3 +106,13 @@ def fsm_alerts_stream(spark: SparkSession, root: str) -> DataFrame:
     base = scratch_path(spark, "fsm")
     alert_streams.fsm_alert_stream(alert_streams.fsm_events_stream(spark, root), f"{base}/out", f"{base}/checkpoint")
     return spark.read.schema(FSM_ALERTS).parquet(f"{base}/out")
+
+
+def fx_stream_conversion_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Rate-converted transactions from the transaction and rate streams."""
+    base = scratch_path(spark, "fx")
+    alert_streams.fx_conversion_stream(spark, root, f"{base}/out", f"{base}/checkpoint")
+    converted = f"{base}/out/converted"
+    if not path_exists(spark, converted):
+        return convert_payments(transactions(spark, root).limit(0), load(spark, root, "fx_rates"), 2)
+    return spark.read.parquet(converted).drop("batch_id")

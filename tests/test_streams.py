@@ -176,3 +176,26 @@ def test_fsm_alert_stream_keeps_state_across_restart(spark):
     want = messages.fsm_alerts_of(events)
     cols = [f.name for f in messages.ALERT_SCHEMA.fields]
     assert _rows(got, cols) == _rows(want, cols)
+
+
+def test_fx_conversion_stream_survives_restart(spark):
+    from flowmill.plans import accounts
+    from flowmill.streaming import alerts
+
+    root = os.path.join(data_root(), "odd")
+    txns = load(spark, root, "account_txns").where(F.col("ts").isNotNull())
+    rates = load(spark, root, "fx_rates")
+    base = scratch_path(spark, "fx-test")
+    live = f"{base}/tables"
+    rates.write.parquet(f"{live}/fx_rates.parquet")
+    writes = list(_split_by_time(spark, txns.withColumn("_us", F.unix_micros("ts")), "_us",
+                                 f"{live}/account_txns.parquet"))
+    out, ck = f"{base}/out", f"{base}/checkpoint"
+    writes[0]()
+    alerts.fx_conversion_stream(spark, live, out, ck)
+    writes[1]()
+    writes[2]()
+    alerts.fx_conversion_stream(spark, live, out, ck)
+    got = spark.read.parquet(f"{out}/converted").drop("batch_id")
+    want = accounts.convert_payments(accounts.unique_txns(txns), rates, 2)
+    assert _rows(got, want.columns) == _rows(want, want.columns)
