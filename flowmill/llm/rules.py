@@ -32,6 +32,9 @@ THRESHOLDS = (
     ("stop_word_share", 0.02, None),
     ("dup_line_share", None, 0.5),
 )
+#: Columns that ``measures`` adds.
+MEASURES = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words", "n_stop_words",
+            "repeat_share", "mean_word_chars", "symbol_share", "stop_word_share", "dup_line_share")
 #: The first rules of the table, which a text fails before any other counts.
 BASE_RULES = ("n_words", "repeat_share")
 
@@ -41,29 +44,35 @@ def word_array(text: Column) -> Column:
     return F.filter(F.split(F.coalesce(text, F.lit("")), BLANK), lambda w: w != "")
 
 
-def repeated_words(words: Column, width: int = REPEAT_WORDS) -> Column:
-    """Words that lie in a window of ``width`` words found twice or more.
+def settled(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
+    """Add columns that are computed once, however often later expressions and filters use them.
 
-    Windows are compared by hash.  Sorted with their positions, equal windows
-    are neighbours; the positions found are sorted again, and each adds the
-    words up to the next one, a window's width at most.  ``words`` must be a
-    column, as each window reads it anew.
+    The optimizer copies a projection into what refers to it; it does not copy a generator.
     """
-    starts = F.sequence(F.lit(0), F.size(words) - width)
-    windows = F.array_sort(F.transform(starts, lambda i: F.struct(
-        F.xxhash64(F.slice(words, i + 1, width)).alias("h"), i.alias("i"))))
-    none = F.array().cast("array<int>")
+    return df.select("*", F.inline(F.array(F.struct(*[value.alias(name) for name, value in columns.items()]))))
+
+
+def repeated_words(hashes: Column, width: int = REPEAT_WORDS) -> Column:
+    """Words that lie in a window of ``width`` words found twice or more, from the words' hashes.
+
+    Sorted with their positions, equal windows are neighbours; the positions
+    found are sorted again, and each adds the words up to the next one, a
+    window's width at most.  ``hashes`` must be a column, as each window reads
+    it anew.
+    """
+    starts = F.sequence(F.lit(0), F.size(hashes) - width)
+    windows = F.sort_array(F.transform(starts, lambda i: F.struct(
+        F.xxhash64(F.slice(hashes, i + 1, width)).alias("h"), i.alias("i"))))
 
     def of_neighbours(ordered: Column) -> Column:
         later, earlier = F.slice(ordered, 2, F.size(ordered)), F.slice(ordered, 1, F.size(ordered) - 1)
         pairs = F.filter(F.arrays_zip(earlier.alias("x"), later.alias("y")), lambda p: p["x"]["h"] == p["y"]["h"])
-        return F.array_sort(F.array_distinct(F.concat(F.transform(pairs, lambda p: p["x"]["i"]),
+        return F.sort_array(F.array_distinct(F.concat(F.transform(pairs, lambda p: p["x"]["i"]),
                                                       F.transform(pairs, lambda p: p["y"]["i"]))))
 
-    bound = lambda value, body: F.element_at(F.transform(F.array(value), body), 1)
-    found = F.when(F.size(words) > width, bound(windows, of_neighbours)).otherwise(none)
-    last = F.struct(F.lit(0).alias("n"), F.lit(-width).alias("end"))
-    return F.aggregate(found, last, lambda s, i: F.struct(
+    found = F.when(F.size(hashes) > width, F.element_at(F.transform(F.array(windows), of_neighbours), 1)).otherwise(
+        F.array().cast("array<int>"))
+    return F.aggregate(found, F.struct(F.lit(0).alias("n"), F.lit(-width).alias("end")), lambda s, i: F.struct(
         (s["n"] + F.least(F.lit(width), i + width - s["end"])).alias("n"), (i + width).alias("end")),
         lambda s: s["n"]).cast("long")
 
@@ -71,24 +80,24 @@ def repeated_words(words: Column, width: int = REPEAT_WORDS) -> Column:
 def measures(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """Add the counts and ratios that the rules look at; a null text has no word."""
     text = F.coalesce(F.col(text_col), F.lit(""))
-    with_word = F.filter(F.split(text, "\n"), lambda line: F.length(F.regexp_replace(line, BLANK, "")) > 0)
+    with_word = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
     share = lambda part, whole: F.when(F.col(whole) > 0, F.col(part) / F.col(whole)).otherwise(F.lit(0.0))
-    return (
-        docs.withColumn("_words", word_array(F.col(text_col))).withColumn("_lines", with_word)
-        .withColumns({
-            "n_words": F.size("_words").cast("long"),
-            "word_chars": F.length(F.regexp_replace(text, BLANK, "")).cast("long"),
-            "n_symbols": F.regexp_count(text, F.lit(SYMBOLS)).cast("long"),
-            "n_lines": F.size("_lines").cast("long"),
-            "n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"),
-            "n_repeat_words": repeated_words(F.col("_words")),
-            "n_stop_words": F.size(F.filter("_words", lambda w: F.lower(w).isin(*STOP_WORDS))).cast("long"),
-        })
-        .withColumns({
-            "repeat_share": share("n_repeat_words", "n_words"), "mean_word_chars": share("word_chars", "n_words"),
-            "symbol_share": share("n_symbols", "word_chars"), "stop_word_share": share("n_stop_words", "n_words"),
-            "dup_line_share": share("n_dup_lines", "n_lines"),
-        }).drop("_words", "_lines"))
+    split = settled(docs.drop(*MEASURES), {"_words": word_array(F.col(text_col)), "_lines": with_word})
+    hashed = settled(split, {"_hashes": F.transform("_words", lambda w: F.xxhash64(w))})
+    counted = settled(hashed, {
+        "n_words": F.size("_words").cast("long"),
+        "word_chars": F.aggregate("_words", F.lit(0), lambda n, w: n + F.length(w)).cast("long"),
+        "n_symbols": F.regexp_count(text, F.lit(SYMBOLS)).cast("long"),
+        "n_lines": F.size("_lines").cast("long"),
+        "n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"),
+        "n_repeat_words": repeated_words(F.col("_hashes")),
+        "n_stop_words": F.size(F.filter("_words", lambda w: F.lower(w).isin(*STOP_WORDS))).cast("long"),
+    })
+    return counted.drop("_words", "_lines", "_hashes").withColumns({
+        "repeat_share": share("n_repeat_words", "n_words"), "mean_word_chars": share("word_chars", "n_words"),
+        "symbol_share": share("n_symbols", "word_chars"), "stop_word_share": share("n_stop_words", "n_words"),
+        "dup_line_share": share("n_dup_lines", "n_lines"),
+    })
 
 
 def failed(thresholds: tuple) -> Column:
@@ -111,9 +120,8 @@ def apply_rules(docs: DataFrame, text_col: str = "text", thresholds: tuple = THR
     and fail.  Repeated rows are judged alike and an empty table stays empty.
     Columns of ``docs`` that bear the name of a measure are replaced.
     """
-    names = {name for name, _, _ in thresholds}
-    if not names <= {name for name, _, _ in THRESHOLDS} | {"n_lines", "n_symbols", "word_chars"}:
-        raise ValueError(f"unknown measure in {sorted(names)}")
+    if unknown := {name for name, _, _ in thresholds}.difference(MEASURES):
+        raise ValueError(f"unknown measures: {sorted(unknown)}")
     base = tuple(t for t in thresholds if t[0] in BASE_RULES)
     rest = tuple(t for t in thresholds if t[0] not in BASE_RULES)
     return (measures(docs, text_col).withColumn("base_failed", failed(base))
