@@ -62,19 +62,20 @@ def bigrams(text: str) -> set[tuple[str, str]]:
 
 
 class Templates:
-    """Templates by size, with the sizes that can still reach the threshold."""
+    """Templates with their numbers of bigrams."""
 
     def __init__(self, templates=TEMPLATES, threshold: float = THRESHOLD):
         self.threshold = threshold
         self.known = sorted(((len(b), name, b) for name, b in ((n, bigrams(t)) for n, t in templates)), key=lambda x: x[:2])
-        room = (2 - threshold) / threshold  # of two sizes whose coefficient can be high enough
-        self.fits = lambda size: [(n, name, b) for n, name, b in self.known if n <= size * room and size <= n * room]
-        self.most = max((n for n, _, _ in self.known), default=0) * room
+
+    def fits(self, size: int) -> list[tuple[int, str, set]]:
+        """Templates that reach the threshold if the smaller of two sets lies within the other."""
+        return [x for x in self.known if 2 * min(size, x[0]) / (size + x[0]) >= self.threshold] if size else []
 
     def match(self, passage: str) -> tuple[float, str] | None:
         """The best template and its coefficient, if that is high enough."""
         own = bigrams(passage)
-        found = [(2 * len(own & b) / (len(own) + n), name) for n, name, b in self.fits(len(own)) if own]
+        found = [(2 * len(own & b) / (len(own) + n), name) for n, name, b in self.fits(len(own))]
         best = max(found, key=lambda x: (x[0], x[1]), default=(0.0, ""))
         return best if best[0] >= self.threshold else None
 

@@ -103,10 +103,13 @@ def cut_documents(docs: DataFrame, tokenizer_path: str | None = None, window: in
 
 
 def combinations(window: int, depth: int = DEPTH) -> list[tuple[int, ...]]:
-    """Lengths that fill a window exactly: one length up to ``depth`` times, and the piece that is left."""
+    """Lengths that fill a window exactly: one length up to ``depth`` times, and the piece that is left.
+
+    The shallowest come first, so that they take most of a histogram.
+    """
     found = {tuple(sorted((*[size] * times, window - times * size), reverse=True))
              for times in range(1, depth + 1) for size in range(1, window) if times * size < window}
-    return sorted(found, reverse=True)
+    return sorted(found, key=lambda c: (len(c), c))
 
 
 def repeat_counts(histogram: dict[int, int], combos: list[tuple[int, ...]], rounds: int = 60) -> np.ndarray:
