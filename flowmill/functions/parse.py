@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from flowmill.functions.text import java_trim
 
-SIGNED_DIGITS = r"^[+-]?[0-9]+$"
-NEG_DIGITS = r"^-?[0-9]+$"
-ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+# \z ends the text; $ would also match before a final line break.
+SIGNED_DIGITS = r"^[+-]?[0-9]+\z"
+NEG_DIGITS = r"^-?[0-9]+\z"
+ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def strict_int(c: Column, bits: int = 32, pattern: str = SIGNED_DIGITS) -> Column:
@@ -39,8 +40,8 @@ def parse_game_lines(df: DataFrame, line_col: str = "line") -> DataFrame:
     f = F.split(F.col(line_col), ",", -1)
     parsed = df.withColumn("_f", f).select(
         "*",
-        java_trim(F.col("_f")[0]).alias("user"),
-        java_trim(F.col("_f")[1]).alias("team"),
+        java_trim(F.get("_f", F.lit(0))).alias("user"),
+        java_trim(F.get("_f", F.lit(1))).alias("team"),
         strict_int(java_trim(F.try_element_at("_f", F.lit(3))), 32).alias("score"),
         strict_int(java_trim(F.try_element_at("_f", F.lit(4))), 64).alias("_ts_ms"),
     )
@@ -59,7 +60,7 @@ def parse_amount_lines(df: DataFrame, line_col: str = "line") -> DataFrame:
     f = F.split(F.col(line_col), ",", -1)
     p = df.withColumn("_f", f)
     n = F.size("_f")
-    date_text = F.when(n == 5, F.col("_f")[4])
+    date_text = F.when(n == 5, F.get("_f", F.lit(4)))
     create_date = F.when(date_text.rlike(ISO_DATE), F.try_to_date(date_text, "yyyy-MM-dd"))
     amount = strict_int(F.try_element_at("_f", F.lit(4)), 64, NEG_DIGITS)
     date_ok = date_text.isNull() | (date_text == "") | create_date.isNotNull()

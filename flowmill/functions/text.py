@@ -15,8 +15,10 @@ ASCII_WHITESPACE_RUN = r"[ \t\n\x0B\f\r]+"
 LETTER_RUN = r"\p{L}+"
 # Lower-cased word characters of the ASCII \w class.
 ASCII_WORD_SEPARATORS = r"[^a-z0-9_]+"
-# Letters or digits of any script.
-ALNUM_RUN = r"[\p{L}\p{Nd}\p{Nl}\p{No}]+"
+# Letters or decimal digits of any script.
+ALNUM_RUN = r"[\p{L}\p{Nd}]+"
+# All characters up to the blank.
+CONTROLS = "".join(map(chr, range(0x21)))
 
 
 def _drop_empty(tokens: Column) -> Column:
@@ -74,7 +76,7 @@ def is_blank(line: Column | str) -> Column:
 
 def java_trim(c: Column) -> Column:
     """Trim characters <= U+0020 from both ends, like ``String.trim``."""
-    return F.regexp_replace(c, r"^[\x00-\x20]+|[\x00-\x20]+$", "")
+    return F.btrim(c, F.lit(CONTROLS))
 
 
 def normalize_label_part(c: Column) -> Column:
@@ -83,8 +85,3 @@ def normalize_label_part(c: Column) -> Column:
     cleaned = F.regexp_replace(up, r"[^A-Za-z0-9_\s]", " ")
     collapsed = F.regexp_replace(cleaned, r"\s+", " ")
     return F.regexp_replace(collapsed, r"^ | $", "")
-
-
-def code_point_length(c: Column) -> Column:
-    """Length in Unicode code points (Spark's ``char_length`` counts code points)."""
-    return F.char_length(c)

@@ -35,14 +35,16 @@ def asof_join(facts: DataFrame, versions: DataFrame, key: str, fact_ts: str,
 def lookup(df: DataFrame, dim: DataFrame, on: str | list[str], default: dict | None = None) -> DataFrame:
     """Left join to a dimension, filling misses with ``default`` values.
 
+    A null of a matched dimension row stays null.
+
     No broadcast is forced: adaptive execution broadcasts the dimension when
     its measured size is under ``spark.sql.autoBroadcastJoinThreshold`` and
     falls back to a sort-merge join when it is not.
     """
-    out = df.join(dim, on, "left")
+    out = df.join(dim.withColumn("_matched", F.lit(True)), on, "left")
     for col, value in (default or {}).items():
-        out = out.withColumn(col, F.coalesce(F.col(col), F.lit(value)))
-    return out
+        out = out.withColumn(col, F.when(F.col("_matched"), F.col(col)).otherwise(F.lit(value)))
+    return out.drop("_matched")
 
 
 def save_bucketed(df: DataFrame, table: str, key: str, buckets: int, path: str | None = None) -> None:

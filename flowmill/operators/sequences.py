@@ -75,7 +75,7 @@ def keyed_scan(df: DataFrame, keys: list[str], order: list[str], sums: dict[str,
     wb = Window.partitionBy(*keys).orderBy("_bkt")
     before = wb.rowsBetween(UNBOUNDED, -1)
     carry = [F.coalesce(F.sum("_bn").over(before), F.lit(0)).alias("_n_off")]
-    carry += [F.coalesce(F.sum(f"_bt_{n}").over(before), F.lit(0)).alias(f"_off_{n}") for n in sums]
+    carry += [F.sum(f"_bt_{n}").over(before).alias(f"_off_{n}") for n in sums]
     carry += [F.max(f"_bm_{n}").over(before).alias(f"_mx_{n}") for n in maxes]
     if lags:
         carry.append(F.lag("_last").over(wb).alias("_prev"))
@@ -89,7 +89,8 @@ def keyed_scan(df: DataFrame, keys: list[str], order: list[str], sums: dict[str,
         cond = cond & F.col(k).eqNullSafe(F.col(f"_sk_{k}"))
     out = local.join(summary, cond, "left").drop(*[f"_sk_{k}" for k in keys], "_sbkt")
     for name in sums:
-        out = out.withColumn(name, F.col(f"_s_{name}") + F.col(f"_off_{name}"))
+        here, earlier = F.col(f"_s_{name}"), F.col(f"_off_{name}")  # null until a first value was seen
+        out = out.withColumn(name, F.coalesce(here + earlier, here, earlier))
     if number_col:
         out = out.withColumn(number_col, F.col("_rn") + F.col("_n_off"))
     for name in maxes:

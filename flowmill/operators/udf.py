@@ -4,9 +4,14 @@ batches (``mapInPandas``); Spark partitions the work."""
 
 from __future__ import annotations
 
+import queue
+import re
 import subprocess
+import threading
+import time
 from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor, wait
+from concurrent.futures import FIRST_COMPLETED, ThreadPoolExecutor, wait
+from itertools import islice
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -51,7 +56,7 @@ def enrich_async(df: DataFrame, key: str, lookup: Callable[[object], object], re
                  result_name: str = "enriched", capacity: int = 20, timeout_s: float = 10.0,
                  ordered: bool = True) -> DataFrame:
     """Add ``lookup(key)`` for every row with at most ``capacity`` calls in
-    flight per task and a ``timeout_s`` limit per batch of calls.
+    flight per task and a limit of ``timeout_s`` on each call.
 
     Errors and timeouts fail the task (and Spark retries it), they are never
     swallowed.  With ``ordered`` the output keeps the input order of each
@@ -66,23 +71,36 @@ def enrich_async(df: DataFrame, key: str, lookup: Callable[[object], object], re
             return [None if pd.isna(v) else int(v) for v in series.tolist()]
         return [None if v is None or (isinstance(v, float) and v != v) else v for v in series.tolist()]
 
+    def completed(pool, keys):
+        """Positions and results as calls end; a call starts when it is submitted."""
+        waiting, running = iter(enumerate(keys)), {}
+        while True:
+            for place, k in islice(waiting, capacity - len(running)):
+                running[pool.submit(lookup, k)] = place, time.monotonic() + timeout_s
+            if not running:
+                return
+            first = min(end for _, end in running.values())
+            done, _ = wait(running, timeout=max(0.0, first - time.monotonic()), return_when=FIRST_COMPLETED)
+            if not done:
+                raise TimeoutError(f"a lookup exceeded {timeout_s}s")
+            for f in done:
+                yield running.pop(f)[0], f.result()
+
+    def joined(pdf, results):
+        out = pdf.iloc[list(results)].copy()
+        out[result_name] = list(results.values())
+        return out
+
     def run(batches):
         with ThreadPoolExecutor(max_workers=capacity) as pool:
             for pdf in batches:
-                futures = {pool.submit(lookup, k): i for i, k in enumerate(keys_of(pdf[key]))}
-                done, pending = wait(futures, timeout=timeout_s)
-                if pending:
-                    for f in pending:
-                        f.cancel()
-                    raise TimeoutError(f"{len(pending)} lookups exceeded {timeout_s}s")
-                if ordered:
-                    out = pdf.copy()
-                    out[result_name] = [f.result() for f in futures]
-                else:
-                    order = [futures[f] for f in done]
-                    out = pdf.iloc[order].copy()
-                    out[result_name] = [f.result() for f in done]
-                yield out
+                results = {}
+                for place, value in completed(pool, keys_of(pdf[key])):
+                    results[place] = value
+                    if not ordered and len(results) == capacity:
+                        yield joined(pdf, results)
+                        results = {}
+                yield joined(pdf, dict(sorted(results.items())) if ordered else results)
 
     return df.mapInPandas(run, schema)
 
@@ -93,30 +111,35 @@ def pipe_external(df: DataFrame, key: str, text: str, argv: list[str]) -> DataFr
     """Stream ``key<TAB>text`` lines of each partition through one process.
 
     The program reads lines on stdin and writes lines on stdout that start
-    with the key and a tab; output lines keep that key.  Texts are single
-    lines.  A non-zero exit fails the task.
+    with the key and a tab; output lines keep that key.  Line breaks and
+    backslashes of a text reach the program as ``\\n``, ``\\r`` and ``\\\\`` and
+    are restored in its output.  Output is passed on while input is still
+    written.  A non-zero exit fails the task.
     """
     schema = T.StructType([T.StructField(key, T.StringType()), T.StructField("output", T.StringType())])
+    plain = {"\\": "\\\\", "\n": "\\n", "\r": "\\r"}
+    restored = {v: k for k, v in plain.items()}
 
     def run(batches):
         proc = subprocess.Popen(argv, stdin=subprocess.PIPE, stdout=subprocess.PIPE)
-        import threading
-        chunks: list[bytes] = []
-        reader = threading.Thread(target=lambda: chunks.append(proc.stdout.read()))
+        lines: queue.Queue = queue.Queue()
+        reader = threading.Thread(target=lambda: [lines.put(line) for line in proc.stdout], daemon=True)
         reader.start()
+
+        def ready():
+            parts = [lines.get().decode("utf-8").rstrip("\n").partition("\t") for _ in range(lines.qsize())]
+            return pd.DataFrame([(k, re.sub(r"\\[\\nr]", lambda m: restored[m[0]], rest)) for k, _, rest in parts],
+                                columns=[key, "output"])
+
         for pdf in batches:
-            payload = "".join(f"{k}\t{t}\n" for k, t in zip(pdf[key].astype(str), pdf[text].astype(str)))
-            proc.stdin.write(payload.encode("utf-8"))
+            texts = pdf[text].astype(str).map(lambda t: re.sub(r"[\\\n\r]", lambda m: plain[m[0]], t))
+            proc.stdin.write("".join(f"{k}\t{t}\n" for k, t in zip(pdf[key].astype(str), texts)).encode("utf-8"))
+            yield ready()
         proc.stdin.close()
         reader.join()
         if proc.wait() != 0:
             raise RuntimeError(f"{argv[0]} exited with {proc.returncode}")
-        rows = []
-        for line in b"".join(chunks).decode("utf-8").split("\n"):
-            if line:
-                k, _, rest = line.partition("\t")
-                rows.append((k, rest))
-        yield pd.DataFrame(rows, columns=[key, "output"])
+        yield ready()
 
     return df.select(F.col(key).cast("string").alias(key), text).mapInPandas(run, schema)
 
@@ -134,7 +157,6 @@ def _uri(path: str) -> str:
 
 def list_files(spark, root: str) -> DataFrame:
     """Recursive inventory ``path, rel_path, bytes``; file contents are not read."""
-    import re
     listing = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
                .select("path", F.col("length").alias("bytes")))
     root_norm = re.sub(r"^file:/+", "/", root.rstrip("/"))

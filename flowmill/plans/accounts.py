@@ -230,7 +230,7 @@ def blocked_account_txns(spark: SparkSession, root: str) -> DataFrame:
             .select("txn_id", "account_id", "status", "ts", "amount"))
 
 
-BLOCKED_ACCOUNT_TXNS_CTE = TXNS_CTE + """
+BLOCKED_ACCOUNT_TXNS_SQL = TXNS_CTE + """
 SELECT t.txn_id, t.account_id, a.status, t.ts, t.amount FROM txns t JOIN accounts a USING (account_id)
 WHERE a.status IN ('frozen', 'closed')
 """

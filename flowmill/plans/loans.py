@@ -23,14 +23,16 @@ def unique_changes(changes: DataFrame) -> DataFrame:
     return changes.dropDuplicates(["seq"])
 
 
+def last_changes(changes: DataFrame) -> DataFrame:
+    """Per loan its last ``+I``/``+U``/``-D`` change; re-delivered changes are equal and change nothing."""
+    return (changes.where(F.col("op").isin("+I", "+U", "-D")).groupBy("loan_id")
+            .agg(F.max_by(F.struct("op", *IMAGE, "seq", "changed_at"), "seq").alias("c")).select("loan_id", "c.*"))
+
+
 def live_loans(changes: DataFrame) -> DataFrame:
-    """Current loan table: per loan its last ``+I``/``+U``/``-D`` change, unless a delete."""
-    last = (unique_changes(changes).where(F.col("op").isin("+I", "+U", "-D"))
-            .groupBy("loan_id")
-            .agg(F.max_by(F.struct("op", *IMAGE, "seq", "changed_at"), "seq").alias("c")))
-    return (last.where(F.col("c.op") != "-D")
-            .select("loan_id", *[F.col(f"c.{c}").alias(c) for c in IMAGE],
-                    F.col("c.seq").alias("last_seq"), F.col("c.changed_at").alias("changed_at")))
+    """Current loan table: the loans whose last change is not a delete."""
+    return last_changes(changes).where(F.col("op") != "-D").select(
+        "loan_id", *IMAGE, F.col("seq").alias("last_seq"), "changed_at")
 
 
 def loan_book(spark: SparkSession, root: str) -> DataFrame:
@@ -60,27 +62,14 @@ def write_snapshot(df: DataFrame, base: str) -> str:
     return path
 
 
-def refresh_loan_book(spark: SparkSession, previous: DataFrame | None, new_changes: DataFrame) -> DataFrame:
-    """Incremental rebuild: fold only the new changes into the previous table.
+def refresh_last_changes(previous: DataFrame, new_changes: DataFrame) -> DataFrame:
+    """Fold new changes into a stored result of :func:`last_changes`.
 
-    Equals a full rebuild because a loan's state depends only on its change
-    with the greatest ``seq``: loans untouched by the new changes keep their
-    row, touched loans take their newest change.
+    Deleted loans stay in the stored table with the ``seq`` of their delete, so
+    an older change that arrives later does not bring a loan back;
+    :func:`live_loans` of the result is the loan table.
     """
-    latest = live_loans(new_changes)
-    touched = unique_changes(new_changes).select("loan_id").distinct()
-    if previous is None:
-        return latest
-    prev_last = previous.select("loan_id", "last_seq")
-    newest = (unique_changes(new_changes).where(F.col("op").isin("+I", "+U", "-D"))
-              .groupBy("loan_id").agg(F.max("seq").alias("_new_seq")))
-    kept = (previous.join(newest, "loan_id", "left")
-            .where(F.col("_new_seq").isNull() | (F.col("_new_seq") < F.col("last_seq")))
-            .drop("_new_seq"))
-    fresh = latest.join(prev_last.withColumnRenamed("last_seq", "_old"), "loan_id", "left") \
-        .where(F.col("_old").isNull() | (F.col("last_seq") > F.col("_old"))).drop("_old")
-    del touched
-    return kept.unionByName(fresh)
+    return last_changes(previous.unionByName(new_changes.select(previous.columns)))
 
 
 def loan_changelog_bag(spark: SparkSession, root: str) -> DataFrame:

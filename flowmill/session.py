@@ -3,7 +3,7 @@
 Checkpoints and intermediate tables are written below the folder the cluster
 names in ``spark.checkpoint.dir``.  The library never picks a machine-local
 temporary folder: when the setting is absent it falls back to a folder inside
-the SQL warehouse, which on a cluster is shared storage as well.
+the SQL warehouse, and on a cluster refuses one on a local disk.
 """
 
 from __future__ import annotations
@@ -48,6 +48,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not configured:
         warehouse = spark.conf.get("spark.sql.warehouse.dir", "spark-warehouse")
         configured = warehouse.rstrip("/") + "/_flowmill_checkpoints"
+        if not sc.master.startswith("local") and configured.startswith(("file:", "/")):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     sc.setCheckpointDir(configured)
     return (sc.getCheckpointDir() or configured).rstrip("/")
 

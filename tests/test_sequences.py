@@ -38,3 +38,10 @@ def test_hot_key_split_across_chunks(spark):
     assert np.allclose(got.run.astype(float).values, exp.run.values, equal_nan=True)
     assert np.allclose(got.prev.astype(float).values, exp.prev.values, equal_nan=True)
     assert np.allclose(got.top.astype(float).values, exp.top.values, equal_nan=True)
+
+
+def test_running_sum_carries_over_null_values(spark):
+    rows = [(1, i, None if i < 5 or 20 <= i < 70 else 1) for i in range(100)]
+    df = spark.createDataFrame(rows, "k int, t int, v int")
+    got = {r.t: r.s for r in keyed_scan(df, ["k"], ["t"], sums={"s": F.col("v")}, partitions=8).collect()}
+    assert [got[i] for i in (0, 4, 5, 19, 20, 69, 70, 99)] == [None, None, 1, 15, 15, 15, 16, 45]

@@ -33,7 +33,7 @@ def test_external_program_filter_matches_python(spark):
     got = sorted(tuple(r) for r in text.external_program_filter(spark, root).collect())
     rows = spark.read.parquet(os.path.join(root, "text_files.parquet")).collect()
     want = sorted((f"{r.dir}/{r.file_name}:{r.line_no}", r.line) for r in rows
-                  if r.line is not None and "qua" in r.line and "\n" not in r.line)
+                  if r.line is not None and "qua" in r.line)
     assert got == want
 
 
@@ -70,3 +70,17 @@ def test_copy_files_round_trip(spark):
     after = {(r.rel_path, r.bytes) for r in list_files(spark, f"{base}/dst").collect()}
     assert before == copied == after
     assert sum(b for _, b in after) == sum(len(r.line) + 1 for r in df.collect())
+
+
+def test_enrich_async_limits_each_call(spark):
+    def slow(k):
+        time.sleep(0.05)
+        return "x"
+    df = spark.range(0, 60).select(F.col("id").alias("k")).coalesce(1)
+    assert enrich_async(df, "k", slow, T.StringType(), capacity=2, timeout_s=1.0).count() == 60
+
+
+def test_pipe_external_keeps_line_breaks(spark):
+    rows = [("a", "two\nlines\r\\n"), ("b", "back\\slash")]
+    got = pipe_external(spark.createDataFrame(rows, "key string, line string"), "key", "line", ["cat"]).collect()
+    assert sorted(map(tuple, got)) == rows
