@@ -316,28 +316,29 @@ SELECT ws AS window_start, team, total_score, on_time_score, total_score - on_ti
 """
 
 
-def spam_filtered_scores_of(events: DataFrame, factor: float = 2.5,
-                            size: str = "60 minutes") -> tuple[DataFrame, DataFrame]:
-    """``(team totals without spammers, spammers)`` per tumbling window.
+def window_user_totals(events: DataFrame, size: str = "60 minutes") -> DataFrame:
+    """Score per tumbling window, team and user; totals of parts of a log add up."""
+    return (events.groupBy(F.window("event_ts", size).start.alias("window_start"), "team", "user")
+            .agg(F.sum(F.col("score").cast("long")).alias("score")))
+
+
+def spam_filtered_scores_of(totals: DataFrame, factor: float = 2.5) -> tuple[DataFrame, DataFrame]:
+    """``(team totals without spammers, spammers)`` per window, from :func:`window_user_totals`.
 
     A spammer's total in a window exceeds ``factor`` times that window's mean
     user total.  The per-window means form a table of one row per window.
     """
-    e = events.withColumn("window_start", F.window("event_ts", size).start)
-    user_totals = e.groupBy("window_start", "user").agg(
-        F.sum(F.col("score").cast("long")).alias("user_total"))
+    user_totals = totals.groupBy("window_start", "user").agg(F.sum("score").alias("user_total"))
     means = user_totals.groupBy("window_start").agg(F.avg("user_total").alias("mean_total"))
     spammers = (user_totals.join(means, "window_start")
                 .where(F.col("user_total") > F.lit(factor) * F.col("mean_total"))
                 .select("window_start", "user", "user_total", "mean_total"))
-    kept = e.join(spammers.select("window_start", "user"), ["window_start", "user"], "left_anti")
-    totals = kept.groupBy("window_start", "team").agg(
-        F.sum(F.col("score").cast("long")).alias("total_score"))
-    return totals, spammers
+    kept = totals.join(spammers.select("window_start", "user"), ["window_start", "user"], "left_anti")
+    return kept.groupBy("window_start", "team").agg(F.sum("score").alias("total_score")), spammers
 
 
 def spam_filtered_team_scores(spark: SparkSession, root: str) -> DataFrame:
-    return spam_filtered_scores_of(game_events(spark, root))[0]
+    return spam_filtered_scores_of(window_user_totals(game_events(spark, root)))[0]
 
 
 SPAM_FILTERED_TEAM_SCORES_SQL = GAME_EVENTS_CTE + """,
@@ -353,32 +354,35 @@ GROUP BY ALL
 
 # --------------------------------------------------------------------------- sessions
 
-def user_sessions_of(events: DataFrame, gap: str = "5 minutes") -> DataFrame:
-    """Per user and session: start, end (last event plus ``gap``), events, total.
+def activity_cells(events: DataFrame, gap_seconds: int = 300) -> DataFrame:
+    """First and last event, count and score of each user in cells as long as the gap.
+
+    Events in one cell are less than the gap apart, so they always share a
+    session.  A busy user has no more cells than the log's time span holds, and
+    cells of parts of a log can be merged.
+    """
+    cell = F.floor(F.unix_micros("event_ts") / F.lit(gap_seconds * 1_000_000))
+    return events.groupBy("user", cell.alias("cell")).agg(
+        F.min("event_ts").alias("first"), F.max("event_ts").alias("last"), F.count(F.lit(1)).alias("events"),
+        F.sum(F.col("score").cast("long")).alias("total_score"))
+
+
+def user_sessions_of(cells: DataFrame, gap_seconds: int = 300) -> DataFrame:
+    """Per user and session: start, end (last event plus the gap), events, total, from merged :func:`activity_cells`.
 
-    Events less than ``gap`` apart share a session, as in Spark's session
-    window.  Spark merges batch sessions only after shuffling every event of
-    a user to one task, so a user holding a large share of the log would
-    meet in one task; instead two row-balanced keyed scans find each event's
-    predecessor and then the start of its session, and the sessions are an
-    ordinary aggregate by ``(user, session start)``, combined map-side.
+    Events less than the gap apart share a session.
     """
-    interval = F.expr(f"INTERVAL {gap}")
-    ev = events.select("user", "event_ts", "score")
-    with_prev = keyed_scan(ev, ["user"], ["event_ts"], lags={"_before": F.col("event_ts")}, number_col=None)
-    opens = with_prev.withColumn("_open", F.when(
-        F.col("_before").isNull() | (F.col("event_ts") >= F.col("_before") + interval), F.col("event_ts")))
-    tagged = keyed_scan(opens.drop("_before"), ["user"], ["event_ts"], maxes={"_sid": F.col("_open")},
-                        number_col=None)
-    return (tagged.groupBy("user", "_sid")
-            .agg(F.count(F.lit(1)).alias("events"), F.sum(F.col("score").cast("long")).alias("total_score"),
-                 F.max("event_ts").alias("_last"))
-            .select("user", F.col("_sid").alias("session_start"), (F.col("_last") + interval).alias("session_end"),
-                    "events", "total_score"))
+    gap = F.make_dt_interval(secs=F.lit(gap_seconds))
+    w = Window.partitionBy("user").orderBy("cell")
+    before = F.lag("last").over(w)
+    opened = cells.withColumn("_open", F.when(before.isNull() | (F.col("first") >= before + gap), F.col("first")))
+    return (opened.withColumn("session_start", F.last("_open", ignorenulls=True).over(w)).groupBy("user", "session_start")
+            .agg((F.max("last") + gap).alias("session_end"), F.sum("events").alias("events"),
+                 F.sum("total_score").alias("total_score")))
 
 
 def user_sessions(spark: SparkSession, root: str) -> DataFrame:
-    return user_sessions_of(game_events(spark, root))
+    return user_sessions_of(activity_cells(game_events(spark, root)))
 
 
 _SESSIONS_SQL = GAME_EVENTS_CTE + """,
@@ -405,7 +409,7 @@ def session_lengths_of(sessions: DataFrame, report: str = "30 minutes") -> DataF
 
 
 def user_session_lengths(spark: SparkSession, root: str) -> DataFrame:
-    return session_lengths_of(user_sessions_of(game_events(spark, root)))
+    return session_lengths_of(user_sessions_of(activity_cells(game_events(spark, root))))
 
 
 USER_SESSION_LENGTHS_SQL = _SESSIONS_SQL + """

@@ -39,7 +39,7 @@ def publish_score_buckets(spark: SparkSession, root: str, out: str) -> None:
 
 def publish_spam_filtered_team_scores(spark: SparkSession, root: str, out: str) -> None:
     """Team totals without spammers in ``totals``; the spammers per window in ``spammers``."""
-    totals, spammers = game.spam_filtered_scores_of(game.game_events(spark, root))
+    totals, spammers = game.spam_filtered_scores_of(game.window_user_totals(game.game_events(spark, root)))
     totals.write.mode("overwrite").parquet(f"{out}/totals")
     spammers.write.mode("overwrite").parquet(f"{out}/spammers")
 

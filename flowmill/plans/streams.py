@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flowmill.plans.accounts import convert_payments, transactions
 from flowmill.plans.cars import FIRE_SCHEMA
-from flowmill.plans.game import GAME_EVENTS_CTE
+from flowmill.plans.game import GAME_EVENTS_CTE, session_lengths_of
 from flowmill.plans.messages import CLASS_SCORE_TOTALS_STREAM_BATCH_SQL
 from flowmill.session import scratch_path
 from flowmill.sources.tables import load
@@ -19,34 +19,52 @@ from flowmill.streaming import alerts as alert_streams
 from flowmill.streaming import game as game_streams
 from flowmill.streaming import notices as notice_streams
 from flowmill.streaming import words as word_streams
-from flowmill.streaming.runner import latest_per_key, path_exists
+from flowmill.streaming.runner import path_exists
 
 
-def _run(spark: SparkSession, name: str, job, source: DataFrame) -> tuple[str, DataFrame]:
+def _published(spark: SparkSession, name: str, job, source: DataFrame) -> DataFrame:
+    """Run a job to the end of its input and read what it published."""
     base = scratch_path(spark, name)
     job(source, f"{base}/out", f"{base}/checkpoint")
-    return base, spark.read.parquet(f"{base}/out")
+    return spark.read.parquet(f"{base}/out")
 
 
 def leaderboard_user_totals_stream(spark: SparkSession, root: str) -> DataFrame:
-    _, pub = _run(spark, "leaderboard", game_streams.leaderboard_stream, game_streams.game_log_stream(spark, root))
-    return latest_per_key(pub, ["user"]).select("user", "total_score", "events")
+    return game_streams.leaderboard(_published(
+        spark, "leaderboard", game_streams.leaderboard_stream, game_streams.game_log_stream(spark, root)))
 
 
 def leaderboard_team_panes_stream(spark: SparkSession, root: str) -> DataFrame:
-    _, pub = _run(spark, "team-panes", game_streams.team_panes_stream, game_streams.game_log_stream(spark, root))
-    return game_streams.final_team_panes(pub)
+    panes = game_streams.team_panes(_published(
+        spark, "team-panes", game_streams.team_panes_stream, game_streams.game_log_stream(spark, root)))
+    return panes.select("window_start", "team", "total_score", "on_time_score", "late_score", "dropped_rows")
 
 
 def team_tumbling_stats_stream(spark: SparkSession, root: str) -> DataFrame:
-    _, pub = _run(spark, "tumbling", game_streams.tumbling_stats_stream, game_streams.game_log_stream(spark, root))
-    return latest_per_key(pub, ["window_start", "team"]).select(
-        "window_start", "window_end", "team", "events", "total_score", "distinct_users")
+    return game_streams.tumbling_stats(_published(
+        spark, "tumbling", game_streams.tumbling_stats_stream, game_streams.game_log_stream(spark, root)))
 
 
 def team_sliding_totals_stream(spark: SparkSession, root: str) -> DataFrame:
-    _, pub = _run(spark, "sliding", game_streams.sliding_totals_stream, game_streams.game_log_stream(spark, root))
-    return latest_per_key(pub, ["window_start", "team"]).select("window_start", "team", "total_score")
+    return game_streams.sliding_totals(_published(
+        spark, "sliding", game_streams.sliding_totals_stream, game_streams.game_log_stream(spark, root)))
+
+
+def user_sessions_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Sessions of the live game log, those still open at its end included."""
+    return game_streams.sessions(_published(
+        spark, "sessions", game_streams.sessions_stream, game_streams.game_log_stream(spark, root)))
+
+
+def user_session_lengths_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Mean session length per half hour, from the sessions of the live game log."""
+    return session_lengths_of(user_sessions_stream(spark, root))
+
+
+def spam_filtered_team_scores_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly team totals without spammers, from the live game log."""
+    return game_streams.spam_filtered_scores(_published(
+        spark, "spam-filter", game_streams.spam_filter_stream, game_streams.game_log_stream(spark, root)))
 
 
 def game_log_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
@@ -63,21 +81,20 @@ GAME_LOG_STREAM_INGEST_SQL = GAME_EVENTS_CTE + \
 
 
 def windowed_word_count_stream(spark: SparkSession, root: str) -> DataFrame:
-    _, pub = _run(spark, "window-words", word_streams.windowed_word_count_stream,
-                  word_streams.message_stream(spark, root))
-    return latest_per_key(pub, ["window_start", "word"]).select("window_start", "window_end", "word", "count")
+    return word_streams.windowed_word_count(_published(
+        spark, "window-words", word_streams.windowed_word_count_stream, word_streams.message_stream(spark, root)))
 
 
 def message_discarding_panes_stream(spark: SparkSession, root: str) -> DataFrame:
-    _, pub = _run(spark, "discarding", word_streams.discarding_panes_stream, word_streams.message_stream(spark, root))
-    return latest_per_key(pub, ["fire_ts"]).select("fire_ts", "messages", "chars")
+    return word_streams.discarding_panes(_published(
+        spark, "discarding", word_streams.discarding_panes_stream, word_streams.message_stream(spark, root)))
 
 
 def fraud_alerts_stream(spark: SparkSession, root: str) -> DataFrame:
     """Fraud alerts from the transaction stream, read back from the alert sink."""
     base = scratch_path(spark, "fraud")
     alert_streams.fraud_alert_stream(alert_streams.txn_stream(spark, root), f"{base}/out", f"{base}/checkpoint")
-    return spark.read.schema(alert_streams.ALERT_SCHEMA).parquet(f"{base}/out")
+    return alert_streams.fraud_alerts_so_far(spark, f"{base}/out")
 
 
 def car_top_speed_stream(spark: SparkSession, root: str) -> DataFrame:

@@ -172,17 +172,3 @@ SCHEMAS = {
     "web_ranks": WEB_RANKS_SCHEMA,
     "web_visits": WEB_VISITS_SCHEMA,
 }
-
-
-def load_typed(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read a table with its declared schema instead of the footer's."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
-
-
-def load_stream(spark: SparkSession, root: str, name: str,
-                max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read a table folder or file as a stream with its declared schema."""
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(table_path(root, name))

@@ -1,11 +1,9 @@
 """Streaming forms of the game-log jobs.
 
 Each job reads the raw log as a file stream with a declared schema, parses it
-with the same expressions as the batch jobs, and keeps its state in the
-checkpoint folder.  Totals that must count every event however late use
-update mode without a watermark (their state is one row per key); windowed
-aggregates carry a watermark on event time whose delay exceeds the longest
-expected arrival delay, so closed windows are dropped from the state.
+with the same expressions as the batch jobs, and publishes the totals of every
+micro-batch.  The function beside it adds the published parts up, so every event
+counts however late it arrives, and no state grows with the stream.
 """
 
 from __future__ import annotations
@@ -13,11 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowmill.plans import game
 from flowmill.plans.game import EVENT_COLUMNS, parse_game_log
 from flowmill.sources.tables import GAME_LOG_SCHEMA, table_path
-from flowmill.streaming.runner import (append_files, latest_per_key, publish_updates, read_stream)
-
-DEFAULT_DELAY = "4 days"
+from flowmill.streaming.runner import add_up, append_files, publish_parts, read_stream
 
 
 def game_log_stream(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -34,73 +31,90 @@ def ingest_stream(log: DataFrame, out: str, checkpoint: str) -> None:
     append_files(bad, f"{out}/rejected", f"{checkpoint}/rejected")
 
 
+def _parts(log: DataFrame, totals, out: str, checkpoint: str) -> None:
+    publish_parts(parse_game_log(log).where("_good"), totals, out, checkpoint)
+
+
 def leaderboard_stream(log: DataFrame, out: str, checkpoint: str) -> None:
-    """All-time score total and event count per user, re-published as they change."""
-    events = parse_game_log(log).where("_good")
-    totals = events.groupBy("user").agg(F.sum(F.col("score").cast("long")).alias("total_score"),
-                                        F.count(F.lit(1)).alias("events"))
-    publish_updates(totals, out, checkpoint)
+    """All-time score total and event count per user."""
+    _parts(log, game.leaderboard_totals_of, out, checkpoint)
+
+
+def leaderboard(published: DataFrame) -> DataFrame:
+    return add_up(published, ["user"], ["total_score", "events"])
 
 
 def team_panes_stream(log: DataFrame, out: str, checkpoint: str, size_minutes: int = 60,
                       lateness_minutes: int = 120) -> None:
-    """Accumulating hourly team panes, labelled early, on time or late.
+    """Accumulating hourly team panes.
 
     Arrival time is the clock: a row counts while it arrives before the
-    window end plus the allowed lateness.  A pane is ``early`` while the
-    latest counted arrival is before the window end, ``late`` once it
-    carries late score, and ``on_time`` otherwise.
+    window end plus the allowed lateness, and every other row is counted as
+    dropped, however late it is.
     """
-    events = parse_game_log(log).where("_good")
-    w = F.window("event_ts", f"{size_minutes} minutes")
-    e = events.withColumn("w", w)
     end = F.col("w.end")
     counted = F.col("received_at") < end + F.expr(f"INTERVAL {lateness_minutes} MINUTES")
-    on_time = F.col("received_at") < end
     score = F.col("score").cast("long")
-    agg = (e.withWatermark("event_ts", DEFAULT_DELAY).groupBy("w", "team").agg(
-        F.sum(F.when(counted, score)).alias("total_score"),
-        F.sum(F.when(counted & on_time, score)).alias("on_time_score"),
-        F.count_if(counted).alias("counted_rows"),
-        F.count_if(~counted).alias("dropped_rows"),
-        F.max(F.when(counted, F.col("received_at"))).alias("last_arrival")))
-    panes = agg.select(
-        F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "team",
-        "total_score", F.coalesce("on_time_score", F.lit(0)).alias("on_time_score"),
-        (F.col("total_score") - F.coalesce("on_time_score", F.lit(0))).alias("late_score"),
-        "dropped_rows", "counted_rows", "last_arrival")
-    labelled = panes.withColumn(
-        "timing", F.when(F.col("last_arrival") < F.col("window_end"), "early")
-        .when(F.col("late_score") > 0, "late").otherwise("on_time"))
-    publish_updates(labelled, out, checkpoint)
-
-
-def final_team_panes(published: DataFrame) -> DataFrame:
-    last = latest_per_key(published, ["window_start", "team"])
-    return last.where(F.col("counted_rows") > 0).select(
-        "window_start", "team", "total_score", "on_time_score", "late_score", "dropped_rows")
+
+    def totals(events: DataFrame) -> DataFrame:
+        return (events.withColumn("w", F.window("event_ts", f"{size_minutes} minutes")).groupBy("w", "team").agg(
+            F.sum(F.when(counted, score)).alias("total_score"),
+            F.sum(F.when(counted & (F.col("received_at") < end), score)).alias("on_time_score"),
+            F.count_if(counted).alias("counted_rows"), F.count_if(~counted).alias("dropped_rows"),
+            F.max(F.when(counted, F.col("received_at"))).alias("last_arrival"))
+            .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "team", "total_score",
+                    "on_time_score", "counted_rows", "dropped_rows", "last_arrival"))
+
+    _parts(log, totals, out, checkpoint)
+
+
+def team_panes(published: DataFrame) -> DataFrame:
+    """Panes so far, each ``early`` until its window ends, ``late`` once it holds late score, else ``on_time``."""
+    panes = add_up(published, ["window_start", "window_end", "team"],
+                   ["total_score", "on_time_score", "counted_rows", "dropped_rows"], most=("last_arrival",))
+    on_time = F.coalesce("on_time_score", F.lit(0))
+    return (panes.where(F.col("counted_rows") > 0)
+            .withColumns({"on_time_score": on_time, "late_score": F.col("total_score") - on_time})
+            .withColumn("timing", F.when(F.col("last_arrival") < F.col("window_end"), "early")
+                        .when(F.col("late_score") > 0, "late").otherwise("on_time")))
 
 
 def tumbling_stats_stream(log: DataFrame, out: str, checkpoint: str, size: str = "5 minutes") -> None:
-    """Events, score and exact distinct users per team and tumbling window.
+    """Events and score per window, team and user, so that distinct users can be counted on reading."""
+    _parts(log, lambda events: events.groupBy(F.window("event_ts", size).alias("w"), "team", "user").agg(
+        F.count(F.lit(1)).alias("events"), F.sum(F.col("score").cast("long")).alias("total_score"))
+        .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "team", "user", "events",
+                "total_score"), out, checkpoint)
 
-    Distinct aggregates are not available on streams, so distinct users are
-    the size of a per-window set, whose state is bounded by the users of one
-    team and window.
-    """
-    events = parse_game_log(log).where("_good").withWatermark("event_ts", DEFAULT_DELAY)
-    agg = (events.groupBy(F.window("event_ts", size).alias("w"), "team")
-           .agg(F.count(F.lit(1)).alias("events"), F.sum(F.col("score").cast("long")).alias("total_score"),
-                F.size(F.collect_set("user")).cast("long").alias("distinct_users"))
-           .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                   "team", "events", "total_score", "distinct_users"))
-    publish_updates(agg, out, checkpoint)
-
-
-def sliding_totals_stream(log: DataFrame, out: str, checkpoint: str, size: str = "2500 milliseconds",
-                          slide: str = "500 milliseconds") -> None:
-    events = parse_game_log(log).where("_good").withWatermark("event_ts", DEFAULT_DELAY)
-    agg = (events.groupBy(F.window("event_ts", size, slide).alias("w"), "team")
-           .agg(F.sum(F.col("score").cast("long")).alias("total_score"))
-           .select(F.col("w.start").alias("window_start"), "team", "total_score"))
-    publish_updates(agg, out, checkpoint)
+
+def tumbling_stats(published: DataFrame) -> DataFrame:
+    return published.groupBy("window_start", "window_end", "team").agg(
+        F.sum("events").alias("events"), F.sum("total_score").alias("total_score"),
+        F.countDistinct("user").alias("distinct_users"))
+
+
+def sliding_totals_stream(log: DataFrame, out: str, checkpoint: str) -> None:
+    _parts(log, game.team_sliding_totals_of, out, checkpoint)
+
+
+def sliding_totals(published: DataFrame) -> DataFrame:
+    return add_up(published, ["window_start", "team"], ["total_score"])
+
+
+def sessions_stream(log: DataFrame, out: str, checkpoint: str) -> None:
+    """Activity of each user, from which sessions are joined on reading."""
+    _parts(log, game.activity_cells, out, checkpoint)
+
+
+def sessions(published: DataFrame) -> DataFrame:
+    """Every session so far, open ones included; a late event lengthens or joins sessions."""
+    return game.user_sessions_of(add_up(published, ["user", "cell"], ["events", "total_score"], ("first",), ("last",)))
+
+
+def spam_filter_stream(log: DataFrame, out: str, checkpoint: str) -> None:
+    """Score per hour, team and user; who counts as a spammer is decided on reading."""
+    _parts(log, game.window_user_totals, out, checkpoint)
+
+
+def spam_filtered_scores(published: DataFrame) -> DataFrame:
+    return game.spam_filtered_scores_of(add_up(published, ["window_start", "team", "user"], ["score"]))[0]

@@ -2,8 +2,7 @@
 
 Notices arrive as JSON on the ``school-class`` topic.  Invalid JSON goes to a
 quarantine folder; valid notices are reduced to one per (1-minute window,
-school, class) by a streaming de-duplication whose state is bounded by the
-watermark.  Each newly noticed class contributes its score totals per
+school, class), compared with all noticed before.  Each newly noticed class contributes its score totals per
 subject straight away (a stream-to-static join against the score table
 summarised per class), and the school rows of every window a micro-batch
 touched are recomputed from the published class rows of those windows, so
@@ -19,29 +18,16 @@ from pyspark.sql import types as T
 
 from flowmill.plans.exams import valid_scores
 from flowmill.plans.messages import decode_notices
-from flowmill.sources.tables import MESSAGE_LOG_SCHEMA, load, table_path
-from flowmill.streaming.runner import append_files, path_exists, read_stream, run_available
+from flowmill.streaming.runner import append_files, path_exists, run_available, topic_stream
 
-DEFAULT_DELAY = "4 days"
+#: Classes noticed so far, by window and micro-batch.
+NOTICED = "window_start timestamp, school_code string, class_code string, batch_id long"
 
 
-def notice_stream(spark: SparkSession, root: str, start: str = "earliest",
-                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """The ``school-class`` topic as a stream.
-
-    ``start="latest"`` skips the messages already in the log when the stream
-    is defined: only offsets above each partition's current maximum pass.
-    """
-    msgs = read_stream(spark, table_path(root, "message_log"), MESSAGE_LOG_SCHEMA, max_files_per_trigger)
-    msgs = msgs.where(F.col("topic") == "school-class")
-    if start == "latest":
-        ends = (load(spark, root, "message_log").where(F.col("topic") == "school-class")
-                .groupBy("kpartition").agg(F.max("msg_offset").alias("_end")))
-        msgs = (msgs.join(ends, "kpartition", "left")
-                .where(F.col("_end").isNull() | (F.col("msg_offset") > F.col("_end"))).drop("_end"))
-    elif start != "earliest":
-        raise ValueError("start must be 'earliest' or 'latest'")
-    return msgs
+def notice_stream(spark: SparkSession, root: str, start: str = "earliest", max_files_per_trigger: int | None = None,
+                  offsets: str | None = None) -> DataFrame:
+    """The ``school-class`` topic as a stream, from its start or from the latest offsets."""
+    return topic_stream(spark, root, "school-class", start, offsets, max_files_per_trigger)
 
 
 def class_subject_totals(exam: DataFrame) -> DataFrame:
@@ -69,16 +55,21 @@ def class_score_totals_stream(msgs: DataFrame, exam: DataFrame, out: str, checkp
     append_files(decoded.where(~F.col("_good")).select("kpartition", "msg_offset", "msg_value", "msg_ts"),
                  f"{out}/rejected", f"{checkpoint}/rejected")
     notices = (decoded.where(F.col("_good") & F.col("school_code").isNotNull() & F.col("class_code").isNotNull())
-               .select(F.window("msg_ts", size).start.alias("window_start"), "school_code", "class_code", "msg_ts")
-               .withWatermark("msg_ts", DEFAULT_DELAY)
-               .dropDuplicatesWithinWatermark(["window_start", "school_code", "class_code"]))
+               .select(F.window("msg_ts", size).start.alias("window_start"), "school_code", "class_code"))
     totals = class_subject_totals(exam)
     spark = msgs.sparkSession
     schemas = row_schemas(totals)
     raw = raw_type(exam)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select("window_start", "school_code", "class_code").join(totals, ["school_code", "class_code"])
+        keys = ["window_start", "school_code", "class_code"]
+        batch = batch.distinct()
+        if path_exists(spark, f"{out}/noticed"):
+            noticed = spark.read.schema(NOTICED).parquet(f"{out}/noticed").where(F.col("batch_id") < batch_id)
+            batch = batch.join(noticed, keys, "left_anti")
+        batch.write.mode("overwrite").parquet(f"{out}/noticed/batch_id={batch_id}")
+        batch = spark.read.schema(NOTICED).parquet(f"{out}/noticed").where(F.col("batch_id") == batch_id).select(keys)
+        rows = batch.join(totals, ["school_code", "class_code"])
         (rows.withColumn("window_date", F.to_date("window_start"))
          .write.mode("overwrite").partitionBy("window_date").parquet(f"{out}/class/batch_id={batch_id}"))
         touched = batch.select("window_start", "school_code").distinct()

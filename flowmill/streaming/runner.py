@@ -8,11 +8,15 @@ folder: a restarted job resumes after the last committed batch.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from flowmill.sources.tables import MESSAGE_LOG_SCHEMA, load, table_path
+
 
 def source_path(spark: SparkSession, path: str) -> str:
     """A path the file stream source accepts: folders as they are, a single
@@ -57,28 +61,47 @@ def append_files(df: DataFrame, path: str, checkpoint: str, partition_by: list[s
     return run_available(writer)
 
 
-def publish_updates(df: DataFrame, path: str, checkpoint: str, output_mode: str = "update") -> StreamingQuery:
-    """Append every micro-batch's changed rows to a results folder.
+def publish_parts(df: DataFrame, totals: Callable[[DataFrame], DataFrame], path: str, checkpoint: str) -> StreamingQuery:
+    """Write the totals of every micro-batch on their own; readers add them up.
 
-    Each batch lands in ``batch_id=<n>`` with its processing time; a replayed
-    batch overwrites its own folder, so a restart never duplicates rows.
+    Nothing is kept in memory between micro-batches, so no watermark is needed
+    and a row counts however late it arrives.  A replayed batch overwrites its
+    own folder.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("processed_at", F.current_timestamp())
-         .write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}"))
+        totals(batch).write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
 
-    return run_available(df.writeStream.outputMode(output_mode).foreachBatch(write)
-                         .option("checkpointLocation", checkpoint))
+    return run_available(df.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint))
 
 
-def latest_per_key(published: DataFrame, keys: list[str]) -> DataFrame:
-    """The last published version of every key of an update log."""
-    cols = [c for c in published.columns if c not in ("batch_id", "processed_at")]
-    last = F.max_by(F.struct(*[F.col(c) for c in cols if c not in keys]), "batch_id")
-    return published.groupBy(*keys).agg(last.alias("_r")).select(*keys, "_r.*")
+def add_up(parts: DataFrame, keys: list[str], sums: list[str], least: tuple[str, ...] = (),
+           most: tuple[str, ...] = ()) -> DataFrame:
+    """Totals over all published parts."""
+    return parts.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in sums], *[F.min(c).alias(c) for c in least],
+                                    *[F.max(c).alias(c) for c in most])
 
 
-def with_panes(published: DataFrame, keys: list[str]) -> DataFrame:
-    """Number the published versions of every key in publication order."""
-    w = Window.partitionBy(*keys).orderBy("batch_id")
-    return published.withColumn("pane", F.row_number().over(w))
+def topic_stream(spark: SparkSession, root: str, topic: str, start: str = "earliest", offsets: str | None = None,
+                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """One topic of the message log as a stream.
+
+    ``start="latest"`` passes only messages above each partition's offset at the
+    first start.  Those offsets are kept in the folder ``offsets``; a stream that
+    starts again with the same folder finds what arrived while it was stopped.
+    Without a folder the offsets are read anew each time.
+    """
+    if start not in ("earliest", "latest"):
+        raise ValueError("start must be 'earliest' or 'latest'")
+    path = table_path(root, "message_log")
+    msgs = read_stream(spark, path, MESSAGE_LOG_SCHEMA, max_files_per_trigger).where(F.col("topic") == topic)
+    if start == "earliest":
+        return msgs
+    if not offsets or not path_exists(spark, f"{offsets}/_SUCCESS"):
+        ends = (load(spark, root, "message_log").where(F.col("topic") == topic)
+                .groupBy("kpartition").agg(F.max("msg_offset").alias("_end")))
+        if offsets:
+            ends.write.mode("overwrite").parquet(offsets)
+    if offsets:
+        ends = spark.read.schema("kpartition int, _end long").parquet(offsets)
+    return msgs.join(ends, "kpartition", "left").where(
+        F.col("_end").isNull() | (F.col("msg_offset") > F.col("_end"))).drop("_end")

@@ -1,36 +1,36 @@
-"""Streaming jobs over the word topic of the message log."""
+"""Streaming jobs over the word topic of the message log.
+
+Each publishes the counts of every micro-batch; the function beside it adds them up.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowmill.functions.text import letter_tokens
-from flowmill.sources.tables import MESSAGE_LOG_SCHEMA, table_path
-from flowmill.streaming.runner import publish_updates, read_stream
-
-DEFAULT_DELAY = "4 days"
+from flowmill.plans.messages import discarding_panes_of, windowed_word_count_of
+from flowmill.streaming.runner import add_up, publish_parts, topic_stream
 
 
-def message_stream(spark: SparkSession, root: str, topic: str = "words",
-                   max_files_per_trigger: int | None = None) -> DataFrame:
+def message_stream(spark: SparkSession, root: str, topic: str = "words", start: str = "earliest",
+                   offsets: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """One topic of the message log as a stream: ``text`` decoded as UTF-8, time ``msg_ts``."""
-    s = read_stream(spark, table_path(root, "message_log"), MESSAGE_LOG_SCHEMA, max_files_per_trigger)
-    return (s.where(F.col("topic") == topic)
-            .select(F.col("msg_value").cast("string").alias("text"), "msg_ts", "kpartition", "msg_offset"))
+    return topic_stream(spark, root, topic, start, offsets, max_files_per_trigger).select(
+        F.col("msg_value").cast("string").alias("text"), "msg_ts", "kpartition", "msg_offset")
 
 
 def windowed_word_count_stream(msgs: DataFrame, out: str, checkpoint: str, size: str = "10 minutes") -> None:
-    tokens = (msgs.withWatermark("msg_ts", DEFAULT_DELAY)
-              .select(F.window("msg_ts", size).alias("w"), F.explode(letter_tokens(F.col("text"))).alias("word")))
-    counts = (tokens.groupBy("w", "word").agg(F.count(F.lit(1)).alias("count"))
-              .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "word", "count"))
-    publish_updates(counts, out, checkpoint)
+    publish_parts(msgs, lambda batch: windowed_word_count_of(batch, size), out, checkpoint)
+
 
+def windowed_word_count(published: DataFrame) -> DataFrame:
+    return add_up(published, ["window_start", "window_end", "word"], ["count"])
 
-def discarding_panes_stream(msgs: DataFrame, out: str, checkpoint: str, every_s: int = 30) -> None:
+
+def discarding_panes_stream(msgs: DataFrame, out: str, checkpoint: str) -> None:
     """Per firing time, only the messages since the previous firing."""
-    fired = (msgs.withWatermark("msg_ts", DEFAULT_DELAY)
-             .groupBy(F.window("msg_ts", f"{every_s} seconds").end.alias("fire_ts"))
-             .agg(F.count(F.lit(1)).alias("messages"), F.sum(F.char_length("text")).cast("long").alias("chars")))
-    publish_updates(fired, out, checkpoint)
+    publish_parts(msgs, discarding_panes_of, out, checkpoint)
+
+
+def discarding_panes(published: DataFrame) -> DataFrame:
+    return add_up(published, ["fire_ts"], ["messages", "chars"])

@@ -28,6 +28,10 @@ def _rows(df, cols):
      ["window_start", "team", "events", "total_score", "distinct_users"]),
     (streams.team_sliding_totals_stream, game.team_sliding_totals, ["window_start", "team", "total_score"]),
     (streams.windowed_word_count_stream, messages.windowed_word_count, ["window_start", "word", "count"]),
+    (streams.message_discarding_panes_stream, messages.message_discarding_panes, ["fire_ts", "messages", "chars"]),
+    (streams.user_sessions_stream, game.user_sessions, ["user", "session_start", "session_end", "events", "total_score"]),
+    (streams.user_session_lengths_stream, game.user_session_lengths, ["window_start", "sessions", "mean_minutes"]),
+    (streams.spam_filtered_team_scores_stream, game.spam_filtered_team_scores, ["window_start", "team", "total_score"]),
 ])
 def test_stream_equals_batch(spark, folder, stream_fn, batch_fn, cols):
     root = os.path.join(data_root(), folder)
@@ -97,7 +101,7 @@ def test_fraud_alert_stream_across_batches_and_restart(spark, folder):
     writes[2]()
     run()
     run()
-    got = spark.read.schema(alerts.ALERT_SCHEMA).parquet(out)
+    got = alerts.fraud_alerts_so_far(spark, out)
     want = accounts.fraud_alerts_of(accounts.unique_txns(txns.drop("_us").where(F.col("ts").isNotNull())))
     cols = ["account_id", "small_txn_id", "txn_id", "ts", "amount"]
     assert _rows(got, cols) == _rows(want, cols)
@@ -199,3 +203,46 @@ def test_fx_conversion_stream_survives_restart(spark):
     got = spark.read.parquet(f"{out}/converted").drop("batch_id")
     want = accounts.convert_payments(accounts.unique_txns(txns), rates, 2)
     assert _rows(got, want.columns) == _rows(want, want.columns)
+
+
+def test_late_lines_count_after_a_restart(spark):
+    """Three made-up deliveries, the last one with events a month old; the job stops in between."""
+    base = scratch_path(spark, "late-test")
+    at = lambda day, s: f"{1_772_323_200_000 + day * 86_400_000 + s * 1000}"
+    deliveries = [[f"u{i % 3}_a,a,{i},{at(31, 40 * i)},x" for i in range(20)], [f"u1_a,a,7,{at(33, 0)},x"],
+                  [f"u{i % 3}_a,a,{i},{at(1, 40 * i)},x" for i in range(9)] + [f"u1_a,a,5,{at(31, 900)},x"]]
+    jobs = [(game_streams.leaderboard_stream, game_streams.leaderboard, game.leaderboard_totals_of),
+            (game_streams.tumbling_stats_stream, game_streams.tumbling_stats, game.team_tumbling_stats_of),
+            (game_streams.sliding_totals_stream, game_streams.sliding_totals, game.team_sliding_totals_of),
+            (game_streams.sessions_stream, game_streams.sessions, lambda e: game.user_sessions_of(game.activity_cells(e))),
+            (game_streams.spam_filter_stream, game_streams.spam_filtered_scores,
+             lambda e: game.spam_filtered_scores_of(game.window_user_totals(e))[0])]
+    for lines in deliveries:
+        rows = spark.createDataFrame([(x,) for x in lines], "line string").withColumn("received_at", F.current_timestamp())
+        rows.coalesce(1).write.mode("append").parquet(f"{base}/log")
+        for n, (stream, _, _) in enumerate(jobs):
+            stream(read_stream(spark, f"{base}/log", GAME_LOG_SCHEMA), f"{base}/out{n}", f"{base}/checkpoint{n}")
+    events = game.parse_game_log(spark.read.parquet(f"{base}/log")).where("_good")
+    for n, (_, result, batch) in enumerate(jobs):
+        want = batch(events)
+        assert _rows(result(spark.read.parquet(f"{base}/out{n}")), want.columns) == _rows(want, want.columns)
+
+
+def test_latest_finds_what_arrived_during_a_stop(spark):
+    from flowmill.streaming import words
+
+    base = scratch_path(spark, "latest-test")
+    schema = "topic string, kpartition int, msg_offset long, msg_key binary, msg_value binary, msg_ts timestamp"
+
+    def deliver(offset, text):
+        row = spark.createDataFrame([("words", 0, offset, None, text.encode(), None)], schema)
+        row.withColumn("msg_ts", F.timestamp_seconds(F.lit(1_772_323_200))).coalesce(1).write.mode("append").parquet(
+            f"{base}/message_log.parquet")
+        msgs = words.message_stream(spark, base, start="latest", offsets=f"{base}/offsets")
+        if text != "stopped":
+            words.windowed_word_count_stream(msgs, f"{base}/out", f"{base}/checkpoint")
+
+    for offset, text in enumerate(["old", "new", "stopped", "again"]):
+        deliver(offset, text)
+    got = words.windowed_word_count(spark.read.parquet(f"{base}/out")).select("word").collect()
+    assert sorted(r.word for r in got) == ["again", "new", "stopped"]
