@@ -11,10 +11,11 @@ place by their rank among the pieces of the same length.
 
 from __future__ import annotations
 
+import json
 import os
+import re
 import zlib
 from collections import Counter
-from itertools import accumulate, chain
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -36,8 +37,24 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
 
 
+#: Words whose normal form is their lower case, with one mark behind them at most.
+_PLAIN = re.compile("([A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f\u0131-\u0148\u014a-\u024f]+)([.,]?)")
+
+
+def byte_letters() -> dict[str, int]:
+    """The letters that stand for bytes in a byte-level vocabulary: printable ones for themselves, then from U+0100 on."""
+    own = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    other = [b for b in range(256) if b not in own]
+    return {chr(b): b for b in own} | {chr(256 + at): b for at, b in enumerate(other)}
+
+
 class WordTokenizer:
-    """A tokenizer that drops white space: words between blanks are encoded once and remembered."""
+    """A tokenizer that drops white space: words between blanks are encoded once and remembered.
+
+    Its vocabulary marks the last letter of a word.  Plain words are merged
+    together in one call, each with a line break in that mark's place; all other
+    words go through the tokenizer itself.
+    """
 
     def __init__(self, definition: str):
         self.definition = definition
@@ -46,13 +63,43 @@ class WordTokenizer:
     def __getstate__(self):
         return {"definition": self.definition, "inner": None}
 
+    def _open(self) -> None:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        import tiktoken
+        from tokenizers import Tokenizer
+
+        self.inner, self.words = Tokenizer.from_str(self.definition), {}
+        model, letters = json.loads(self.definition)["model"], byte_letters()
+        suffix = model["end_of_word_suffix"]
+        special = {t["content"] for t in json.loads(self.definition)["added_tokens"]}
+        ranks = {bytes(map(letters.__getitem__, t.removesuffix(suffix))) + b"\n" * t.endswith(suffix): i
+                 for t, i in model["vocab"].items() if t not in special}
+        self.merger = tiktoken.Encoding("words", pat_str=r"[^\n]+\n", mergeable_ranks=ranks, special_tokens={})
+        self.last = np.zeros(max(ranks.values()) + 1, bool)
+        self.last[[i for t, i in ranks.items() if t.endswith(b"\n")]] = True
+
+    def _learn(self, words: list[bytes]) -> None:
+        plain, parts, rest = [], [], []
+        for word in words:
+            if found := _PLAIN.fullmatch(text := word.decode()):
+                plain.append(word)
+                parts.append(found[1] + "\n" + (found[2] and found[2] + "\n"))
+            else:
+                rest.append((word, text))
+        if plain:
+            ids = self.merger.encode_to_numpy("".join(parts).lower()).astype("<u4")
+            stops = np.flatnonzero(self.last[ids]) + 1
+            ends = stops[np.cumsum([p.count("\n") for p in parts]) - 1].tolist()
+            packed = ids.tobytes()
+            self.words.update({w: packed[4 * s:4 * e] for w, s, e in zip(plain, [0, *ends], ends)})
+        if rest:
+            found = self.inner.encode_batch_fast([text for _, text in rest], add_special_tokens=False)
+            self.words.update({w: np.array(e.ids, "<u4").tobytes() for (w, _), e in zip(rest, found)})
+
     def encode(self, text: str) -> bytes:
         """The ids of a text as little-endian unsigned 32-bit integers."""
         if self.inner is None:
-            os.environ["TOKENIZERS_PARALLELISM"] = "false"
-            from tokenizers import Tokenizer
-
-            self.inner, self.words = Tokenizer.from_str(self.definition), {}
+            self._open()
         parts = text.encode().split()
         known = list(map(self.words.get, parts))
         if None in known:
@@ -60,10 +107,7 @@ class WordTokenizer:
             if len(self.words) + len(unseen) > WORDS_KEPT:
                 self.words.clear()
                 unseen = list(set(parts))
-            found = [e.ids for e in self.inner.encode_batch_fast([w.decode() for w in unseen], add_special_tokens=False)]
-            packed = np.fromiter(chain.from_iterable(found), "<u4").tobytes()
-            ends = list(accumulate(map(len, found)))
-            self.words.update({w: packed[4 * s:4 * e] for w, s, e in zip(unseen, [0, *ends], ends)})
+            self._learn(unseen)
             known = map(self.words.__getitem__, parts)
         return b"".join(known)
 

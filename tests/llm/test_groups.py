@@ -105,6 +105,19 @@ def test_packing_places_every_id_once(docs, rows, empty):
     assert packing.pack_documents(empty).count() == 0
 
 
+def test_words_are_encoded_as_by_the_tokenizer():
+    from tokenizers import Tokenizer
+
+    with open(packing.default_tokenizer(), encoding="utf-8") as file:
+        definition = file.read()
+    own, library = packing.WordTokenizer(definition), Tokenizer.from_str(definition)
+    latin = "".join(map(chr, range(0xC0, 0x250)))
+    texts = [prose(1, 500), "It's 3.14, WORLD... naïve Öl. İstanbul ŉ ǅ <|endoftext|> x\u00a0y a\x1cb", latin, " ".join(latin), ",", "a,. b.,",
+             " ".join(latin[i:i + 3] + "." for i in range(0, len(latin), 3)), "the quick brown fox's jumps over-under lazy dogs"]
+    for text in texts:
+        assert np.frombuffer(own.encode(text), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
+
+
 def test_plan_wastes_little():
     rng = random.Random(5)
     sizes = Counter(rng.randrange(1, 2048) for _ in range(60000))
