@@ -1,8 +1,9 @@
 """Removal of passages that repeat anywhere in a corpus.
 
-From every sentence on, a run takes as many consecutive sentences as it needs to
-hold enough words.  All runs are hashed and grouped over the whole corpus; a
-sentence goes when a run that covers it has an equal one before it.
+From every sentence on, and back from every sentence, a run takes as many
+consecutive sentences as it needs to hold enough words.  All runs are hashed and
+grouped over the whole corpus; a sentence goes when a run that covers it has an
+equal one before it.  Looking both ways covers a passage up to its last sentence.
 """
 
 from __future__ import annotations
@@ -19,13 +20,16 @@ from flowmill.llm.batches import map_batches, materialize
 
 #: Words that a run of sentences holds at least.
 RUN_WORDS = 40
-#: A sentence ends after a full stop, question or exclamation mark before white space, or with the line.
-_SENTENCE = re.compile(r"[^\n]*?(?:[.!?。！？]+(?=\s)|\n|$)\s*")
+#: A sentence ends after a full stop, question or exclamation mark and white space, or with the line.
+_BREAK = re.compile(r"(?<=[.!?。！？])\s+|\n\s*")
 
 
 def sentences(text: str) -> list[tuple[int, int]]:
     """Start and end of every sentence, white space after it included."""
-    return [m.span() for m in _SENTENCE.finditer(text) if m.end() > m.start()]
+    ends = [m.end() for m in _BREAK.finditer(text)]
+    if not ends or ends[-1] < len(text):
+        ends.append(len(text))
+    return list(zip([0, *ends], ends)) if text else []
 
 
 def runs(text: str, words: int = RUN_WORDS) -> list[tuple[int, int, int]]:
@@ -34,15 +38,14 @@ def runs(text: str, words: int = RUN_WORDS) -> list[tuple[int, int, int]]:
     Runs are equal when their words are, whatever the white space between them.
     """
     parts = [text[s:e].split() for s, e in sentences(text)]
-    sizes = np.concatenate(([0], np.cumsum([len(p) for p in parts], dtype=np.int64)))
-    found = []
-    for first, part in enumerate(parts):
-        if part:
-            after = int(np.searchsorted(sizes, sizes[first] + words))
-            if after < len(sizes):
-                joined = " ".join(w for p in parts[first:after] for w in p)
-                found.append((first, after, xxhash.xxh64_intdigest(joined.encode())))
-    return found
+    sizes = np.cumsum([0, *map(len, parts)])
+    plain = [(" ".join(p) + " ").encode() if p else b"" for p in parts]
+    places, whole, digest = np.cumsum([0, *map(len, plain)]).tolist(), b"".join(plain), xxhash.xxh64_intdigest
+    onward = np.searchsorted(sizes, sizes[:-1] + words)
+    back = np.searchsorted(sizes, sizes[1:] - words, "right") - 1
+    found = {(first, after) for first, after in enumerate(onward.tolist()) if parts[first] and after < len(sizes)}
+    found.update((first, after) for after, first in enumerate(back.tolist(), 1) if parts[after - 1] and first >= 0)
+    return [(first, after, digest(whole[places[first]:places[after] - 1])) for first, after in sorted(found)]
 
 
 def _cut(text: str, spans: list[dict]) -> str:
@@ -78,11 +81,11 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     every = materialize(map_batches(keyed.select(F.col(id_col).cast("long").alias("id"), "_text_key", text_col), hashes,
                                     {"id": "long", "text_key": "long", "first": "int", "after": "int", "run": "long"}), "spans-runs")
+    doubled = materialize(every.groupBy("run").count().where("count > 1").select("run"), "spans-doubled")
+    shared = materialize(every.join(doubled, "run", "left_semi"), "spans-shared")
     place = F.struct(F.col("id").isNull().alias("last"), "id", "text_key", "first")
-    repeated = (every.groupBy("run").agg(F.min(place).alias("origin"), F.max(place).alias("end"))
-                .where(F.col("origin") != F.col("end")))
-    later = (every.join(repeated, "run").where(place != F.col("origin")).groupBy("text_key")
-             .agg(F.collect_set(F.struct("first", "after")).alias("_spans")))
+    later = (shared.join(shared.groupBy("run").agg(F.min(place).alias("origin")), "run").where(place != F.col("origin"))
+             .groupBy("text_key").agg(F.collect_set(F.struct("first", "after")).alias("_spans")))
     found = keyed.join(later.withColumnRenamed("text_key", "_text_key"), "_text_key", "left")
     rest = docs.drop("removed_chars")
     schema = T.StructType([*rest.schema, T.StructField("removed_chars", T.LongType())])

@@ -78,6 +78,14 @@ def test_repeated_passage_stays_once(spark):
     assert got[2].startswith(prose(62, 30)) and got[2].endswith(prose(92, 30) + ".") and got[4].strip() == "Short end."
 
 
+def test_passages_go_up_to_their_last_sentence(spark):
+    sentence = lambda seed, words: prose(seed, words).replace(".", "") + "."
+    passage = " ".join(sentence(*x) for x in ((400, 30), (440, 10), (460, 20)))
+    rows = [(i, f"{sentence(i, 25)} {passage} {sentence(900 + i, 25)}", None, None, None, None, None) for i in range(3)]
+    got = {r.doc_id: r.text for r in spans.remove_repeats(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert got == {0: rows[0][1]} | {i: f"{sentence(i, 25)} {sentence(900 + i, 25)}" for i in (1, 2)}
+
+
 def test_texts_without_repeats_stay(docs, rows, empty):
     got = spans.remove_repeats(docs)
     assert got.count() == len(rows) and got.columns == [*docs.columns, "removed_chars"]
