@@ -84,7 +84,8 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     doubled = materialize(every.groupBy("run").count().where("count > 1").select("run"), "spans-doubled")
     shared = materialize(every.join(doubled, "run", "left_semi"), "spans-shared")
     place = F.struct(F.col("id").isNull().alias("last"), "id", "text_key", "first")
-    later = (shared.join(shared.groupBy("run").agg(F.min(place).alias("origin")), "run").where(place != F.col("origin"))
+    origins = materialize(shared.groupBy("run").agg(F.min(place).alias("origin")), "spans-origins")
+    later = (shared.join(origins, "run").where(place != F.col("origin"))
              .groupBy("text_key").agg(F.collect_set(F.struct("first", "after")).alias("_spans")))
     found = keyed.join(later.withColumnRenamed("text_key", "_text_key"), "_text_key", "left")
     rest = docs.drop("removed_chars")
