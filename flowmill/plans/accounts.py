@@ -8,9 +8,12 @@ measured size of the account side is under the threshold.
 
 from __future__ import annotations
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from flowmill.functions import sql
 from flowmill.functions.text import normalize_label_part
 from flowmill.operators.joins import asof_join, lookup
 from flowmill.operators.sequences import keyed_scan
@@ -360,3 +363,64 @@ l AS (SELECT account_id, list_sort(list(loan_id)) AS loan_ids FROM last WHERE op
 SELECT account_id, coalesce(t.txn_ids, []::BIGINT[]) AS txn_ids, coalesce(l.loan_ids, []::BIGINT[]) AS loan_ids
 FROM t FULL OUTER JOIN l USING (account_id)
 """
+
+
+# --------------------------------------------------------------------------- daily reports
+
+def daily_balances_of(accounts: DataFrame, txns: DataFrame, first_day: date, last_day: date) -> DataFrame:
+    """Closing balance of every account on every day, quiet days included.
+
+    Transactions are totalled by account and day first, those before
+    ``first_day`` as one day, so a window holds no more rows than the period has days.
+    """
+    before = first_day - timedelta(days=1)
+    cents = F.round(F.col("amount").cast("string").cast("decimal(38,18)"), 2).cast("decimal(20,2)")
+    finite = F.col("amount").isNotNull() & ~F.isnan("amount") & (F.abs("amount") != float("inf"))
+    moved = (txns.where(finite & (F.col("ts") < F.lit(last_day + timedelta(days=1)).cast("timestamp")))
+             .groupBy("account_id", F.greatest(F.to_date("ts"), F.lit(before)).alias("day"))
+             .agg(F.count("*").alias("n"), F.sum(cents).alias("change")))
+    days = accounts.select("account_id", "balance", F.explode(F.sequence(F.lit(before), F.lit(last_day))).alias("day"))
+    upto = Window.partitionBy("account_id").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (days.join(moved, ["account_id", "day"], "left")
+            .select("account_id", "day", F.coalesce("n", F.lit(0)).alias("transactions"),
+                    (F.col("balance") + F.coalesce(F.sum("change").over(upto), F.lit(0))).cast("decimal(20,2)").alias("closing_balance"))
+            .where(F.col("day") >= F.lit(first_day)))
+
+
+def account_daily_balances(spark: SparkSession, root: str, first_day: date = date(2026, 3, 1),
+                           last_day: date = date(2026, 3, 31)) -> DataFrame:
+    return daily_balances_of(load(spark, root, "accounts"), transactions(spark, root), first_day, last_day)
+
+
+ACCOUNT_DAILY_BALANCES_SQL = TXNS_CTE + """,
+t AS (SELECT account_id, ts, CAST(CAST(CAST(amount AS VARCHAR) AS DECIMAL(38,18)) AS DECIMAL(20,2)) AS amount FROM txns WHERE isfinite(amount)),
+d AS (SELECT account_id, balance, CAST(unnest(generate_series(DATE '2026-03-01', DATE '2026-03-31', INTERVAL 1 DAY)) AS DATE) AS day FROM accounts)
+SELECT d.account_id, d.day, count(CASE WHEN CAST(ts AS DATE) = day THEN 1 END) AS transactions,
+  CAST(any_value(balance) + coalesce(sum(amount), 0) AS DECIMAL(20,2)) AS closing_balance
+FROM d LEFT JOIN t ON t.account_id = d.account_id AND ts < day + INTERVAL 1 DAY GROUP BY d.account_id, d.day
+"""
+
+
+def currency_daily_bars(spark: SparkSession, root: str) -> DataFrame:
+    """Opening, highest, lowest and closing rate by currency and day, in SQL with the library's own aggregate."""
+    sql.register(spark)
+    return spark.sql("""
+        WITH versions AS (
+          SELECT currency, valid_from, max_by(rate, struct(published_at, rate)) AS rate FROM {rates}
+          WHERE rate IS NOT NULL AND NOT isnan(rate) GROUP BY currency, valid_from),
+        bars AS (
+          SELECT currency, to_date(valid_from) AS day, count(*) AS versions, min_by(rate, valid_from) AS open_rate,
+                 max(rate) AS high_rate, min(rate) AS low_rate FROM versions GROUP BY ALL),
+        closes AS (
+          SELECT currency, to_date(valid_from) AS day, latest_value(rate, valid_from) AS last FROM versions
+          GROUP BY currency, to_date(valid_from))
+        SELECT b.*, c.last.value AS close_rate, c.last.at AS closed_at
+        FROM bars b JOIN closes c ON b.currency <=> c.currency AND b.day <=> c.day""", rates=load(spark, root, "fx_rates"))
+
+
+CURRENCY_DAILY_BARS_SQL = """
+WITH v AS (SELECT DISTINCT ON (currency, valid_from) currency, valid_from, rate FROM fx_rates
+  WHERE rate IS NOT NULL AND NOT isnan(rate) ORDER BY currency, valid_from, published_at DESC NULLS LAST, rate DESC)
+SELECT currency, CAST(valid_from AS DATE) AS day, count(*) AS versions, arg_min(rate, valid_from) AS open_rate, max(rate) AS high_rate,
+  min(rate) AS low_rate, arg_max(rate, valid_from) AS close_rate, max(valid_from) AS closed_at FROM v GROUP BY ALL
+"""

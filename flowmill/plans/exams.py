@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import argparse
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flowmill.functions.decimal import mean_round_up
@@ -83,6 +83,40 @@ FROM exam_scores WHERE score IS NOT NULL GROUP BY ALL
 """
 
 
+def student_rankings_of(df: DataFrame) -> DataFrame:
+    """Place of every student in class and school, by subject and latest score.
+
+    Equal scores share a place.  Places come from counts by score, so a window
+    holds the distinct scores of a school and never its students.
+    """
+    latest = (df.where(F.col("score").isNotNull()).groupBy("student_code", F.lower("subject").alias("subject"))
+              .agg(F.max_by(F.struct("school_code", "class_code", "score"), F.struct("event_ts", -F.col("data_id"))).alias("r"))
+              .select("student_code", "subject", "r.*"))
+
+    def ranked(result: DataFrame, keys: list[str], name: str) -> DataFrame:
+        better = Window.partitionBy(*keys).orderBy(F.desc("score")).rowsBetween(Window.unboundedPreceding, -1)
+        places = latest.groupBy(*keys, "score").agg(F.count("*").alias("_n")).select(
+            *[F.col(k).alias(f"_{k}") for k in (*keys, "score")], (F.coalesce(F.sum("_n").over(better), F.lit(0)) + 1).alias(name))
+        same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in (*keys, "score")]
+        return result.join(places, same).drop(*[f"_{k}" for k in (*keys, "score")])
+
+    by_class = ranked(latest, ["subject", "school_code", "class_code"], "class_rank")
+    return ranked(by_class, ["subject", "school_code"], "school_rank").select(
+        "student_code", "subject", "school_code", "class_code", "score", "class_rank", "school_rank")
+
+
+def student_rankings(spark: SparkSession, root: str) -> DataFrame:
+    return student_rankings_of(scores(spark, root))
+
+
+STUDENT_RANKINGS_SQL = """
+WITH l AS (SELECT DISTINCT ON (student_code, lower(subject)) student_code, lower(subject) AS subject, school_code, class_code, score
+  FROM exam_scores WHERE score IS NOT NULL ORDER BY student_code, lower(subject), event_ts DESC NULLS LAST, data_id)
+SELECT *, rank() OVER (PARTITION BY subject, school_code, class_code ORDER BY score DESC) AS class_rank,
+  rank() OVER (PARTITION BY subject, school_code ORDER BY score DESC) AS school_rank FROM l
+"""
+
+
 def student_score_lists(spark: SparkSession, root: str) -> DataFrame:
     """Sorted non-null scores and row count per student and subject, one row per ``data_id``."""
     s = scores(spark, root).dropDuplicates(["data_id"])

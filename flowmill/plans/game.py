@@ -43,17 +43,17 @@ def game_events(spark: SparkSession, root: str) -> DataFrame:
 
 
 GAME_EVENTS_CTE = r"""
-WITH gl AS (SELECT string_split(line, ',') AS f, received_at FROM game_log),
+WITH gl AS (SELECT string_split(line, ',') AS f, received_at, line FROM game_log),
 gp AS (SELECT len(f) AS nf,
   regexp_replace(f[1], '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS "user",
   regexp_replace(f[2], '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS team,
   regexp_replace(f[3], '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS s3,
-  regexp_replace(f[4], '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS s4, received_at FROM gl),
+  regexp_replace(f[4], '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS s4, received_at, line FROM gl),
 gt AS (SELECT "user", team, nf,
   CASE WHEN regexp_full_match(s3, '[+-]?[0-9]+') THEN TRY_CAST(s3 AS INTEGER) END AS score,
   CASE WHEN regexp_full_match(s4, '[+-]?[0-9]+') THEN TRY_CAST(s4 AS BIGINT) END AS ts_ms,
-  received_at FROM gp),
-events AS (SELECT "user", team, score, make_timestamp(ts_ms * 1000) AS event_ts, received_at
+  received_at, line FROM gp),
+events AS (SELECT "user", team, score, make_timestamp(ts_ms * 1000) AS event_ts, received_at, line
   FROM gt WHERE nf >= 4 AND score IS NOT NULL AND ts_ms IS NOT NULL)
 """
 
@@ -63,7 +63,7 @@ def game_event_ingest(spark: SparkSession, root: str) -> DataFrame:
     return game_events(spark, root)
 
 
-GAME_EVENT_INGEST_SQL = GAME_EVENTS_CTE + "SELECT * FROM events"
+GAME_EVENT_INGEST_SQL = GAME_EVENTS_CTE + "SELECT * EXCLUDE (line) FROM events"
 
 
 def ingest_with_rejects(log: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -537,6 +537,94 @@ SELECT team, event_ts, total FROM o WHERE floor(total / 5000) > floor((total - s
 
 # --------------------------------------------------------------------------- CLI
 
+# --------------------------------------------------------------------------- retention, lateness, keyed load
+
+def user_retention_of(events: DataFrame, zone: str = "America/Los_Angeles") -> DataFrame:
+    """Share of the users who began on a day that came back on each later day, by the dates of a time zone."""
+    day = F.to_date(F.from_utc_timestamp("event_ts", zone))
+    days = events.select("user", day.alias("day")).where("day is not null").distinct()
+    active = (days.withColumn("cohort_day", F.min("day").over(Window.partitionBy("user")))
+              .groupBy("cohort_day", F.date_diff("day", "cohort_day").alias("day_number")).agg(F.count("*").alias("active_users")))
+    users = F.max(F.when(F.col("day_number") == 0, F.col("active_users"))).over(Window.partitionBy("cohort_day"))
+    return active.select("cohort_day", "day_number", users.alias("cohort_users"), "active_users",
+                         (F.col("active_users") / users).alias("retention"))
+
+
+def user_retention(spark: SparkSession, root: str) -> DataFrame:
+    return user_retention_of(game_events(spark, root))
+
+
+USER_RETENTION_SQL = GAME_EVENTS_CTE + """,
+d AS (SELECT DISTINCT "user", CAST((event_ts AT TIME ZONE 'UTC') AT TIME ZONE 'America/Los_Angeles' AS DATE) AS day FROM events),
+c AS (SELECT *, min(day) OVER (PARTITION BY "user") AS cohort_day FROM d),
+s AS (SELECT cohort_day, count(DISTINCT "user") AS cohort_users FROM c GROUP BY ALL)
+SELECT cohort_day, CAST(day - cohort_day AS INTEGER) AS day_number, cohort_users, count(*) AS active_users,
+  count(*) / cohort_users AS retention FROM c JOIN s USING (cohort_day) GROUP BY cohort_day, day, cohort_users
+"""
+
+
+def lateness_of(events: DataFrame, allowed_minutes: int = 120, percents: tuple[int, ...] = (50, 95, 99)) -> DataFrame:
+    """Exact percentiles of the delay between event and arrival, by date of the event.
+
+    Equal delays are counted first; an ordered scan that splits busy dates then
+    finds the delay at which each share of the date's events is reached.
+    """
+    delay = F.unix_micros("received_at") - F.unix_micros("event_ts")
+    counts = (events.groupBy(F.to_date("event_ts").alias("event_date"), F.floor(delay / 1000).cast("long").alias("delay_ms"))
+              .agg(F.count("*").alias("n"), F.count(F.when(delay > allowed_minutes * 60_000_000, 1)).alias("late")))
+    known = F.when(F.col("delay_ms").isNotNull(), F.col("n")).otherwise(0)
+    totals = counts.groupBy(F.col("event_date").alias("_date")).agg(
+        F.sum("n").alias("events"), F.sum(known).alias("_known"), F.max("delay_ms").alias("max_ms"), F.sum("late").alias("over_two_hours"))
+    scanned = keyed_scan(counts, ["event_date"], ["delay_ms"], sums={"upto": known}, number_col=None)
+    reached = lambda p: F.min(F.when(F.col("upto") * 100 >= F.col("_known") * p, F.col("delay_ms"))).alias(f"p{p}_ms")
+    return (scanned.join(totals, F.col("event_date").eqNullSafe(F.col("_date")))
+            .groupBy("event_date", "events", "max_ms", "over_two_hours").agg(*[reached(p) for p in percents])
+            .select("event_date", "events", *[f"p{p}_ms" for p in percents], "max_ms", "over_two_hours"))
+
+
+def event_lateness_report(spark: SparkSession, root: str) -> DataFrame:
+    return lateness_of(game_events(spark, root))
+
+
+EVENT_LATENESS_REPORT_SQL = GAME_EVENTS_CTE + """,
+d AS (SELECT CAST(event_ts AS DATE) AS event_date, epoch_us(received_at) - epoch_us(event_ts) AS us FROM events),
+r AS (SELECT event_date, us, CAST(floor(us / 1000.0) AS BIGINT) AS ms, row_number() OVER (PARTITION BY event_date ORDER BY us) AS i,
+  count(*) OVER (PARTITION BY event_date) AS n FROM d)
+SELECT event_date, count(*) AS events, min(CASE WHEN i * 100 >= 50 * n THEN ms END) AS p50_ms,
+  min(CASE WHEN i * 100 >= 95 * n THEN ms END) AS p95_ms, min(CASE WHEN i * 100 >= 99 * n THEN ms END) AS p99_ms,
+  max(ms) AS max_ms, count(CASE WHEN us > 7200000000 THEN 1 END) AS over_two_hours FROM r GROUP BY event_date
+"""
+
+
+def load_new_keys(log: DataFrame, stored: DataFrame | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """``(added, refused, rejected)`` for log lines loaded into a table keyed by user and event time.
+
+    The first line of a key, by arrival and then by its text, is added unless
+    ``stored`` has the key already.  All other good lines are refused; lines
+    that cannot be parsed are rejected unchanged.
+    """
+    key = ["user", "event_ts"]
+    good = parse_game_log(log).where("_good")
+    columns = ["team", "score", "received_at"]
+    first = (good.groupBy(*key).agg(F.min_by(F.struct(*columns, "line"), F.struct("received_at", "line")).alias("r"))
+             .select(*key, "r.*"))
+    added = first if stored is None else first.join(stored.select(*key), key, "left_anti")
+    kept = added.select(*key, "received_at", "line", F.lit(1).alias("_kept"))
+    again = good.groupBy(*key, "received_at", "line").agg(F.count("*").alias("copies")).join(
+        kept, [*key, "received_at", "line"], "left").withColumn("copies", F.col("copies") - F.coalesce("_kept", F.lit(0)))
+    return added.select(*key, *columns), again.where("copies > 0").select("line", "received_at", "copies"), rejected_lines(log)
+
+
+def game_event_keyed_load(spark: SparkSession, root: str) -> DataFrame:
+    return load_new_keys(load(spark, root, "game_log"))[0]
+
+
+GAME_EVENT_KEYED_LOAD_SQL = GAME_EVENTS_CTE + """
+SELECT DISTINCT ON ("user", event_ts) "user", event_ts, team, score, received_at FROM events
+ORDER BY "user", event_ts, received_at, line
+"""
+
+
 def _main(argv: list[str] | None = None) -> None:
     from flowmill.session import build_session
     from flowmill.sources.files import read_text, write_formatted

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from flowmill.operators.sequences import keyed_scan
 from flowmill.sources.tables import load
 
 IMAGE = ["account_id", "amount", "apr", "edf", "term_days"]
@@ -446,3 +447,34 @@ RISK_SCHEMA = T.StructType([T.StructField("loans", T.LongType()), T.StructField(
 
 def portfolio_risk(spark: SparkSession, root: str) -> DataFrame:
     return portfolio_risk_of(loan_book(spark, root))
+
+
+# --------------------------------------------------------------------------- history
+
+def loan_versions_of(changes: DataFrame) -> DataFrame:
+    """Every version of every loan, valid from its change to the loan's next one.
+
+    The changes are scanned backwards, so each sees the change after it; a
+    version's number is what remains of the loan's versions at that point.
+    """
+    kept = unique_changes(changes.where(F.col("op").isin("+I", "+U", "-D")))
+    opens = F.when(F.col("op") != "-D", 1).otherwise(0)
+    totals = kept.groupBy(F.col("loan_id").alias("_loan")).agg(F.sum(opens).alias("_versions"))
+    scanned = keyed_scan(kept.withColumn("_back", -F.col("seq")), ["loan_id"], ["_back"], sums={"_from_end": opens},
+                         lags={"valid_to": F.col("changed_at")}, number_col=None)
+    return (scanned.where(F.col("op") != "-D").join(totals, F.col("loan_id").eqNullSafe(F.col("_loan")))
+            .select("loan_id", (F.col("_versions") - F.col("_from_end") + 1).cast("int").alias("version"), *IMAGE,
+                    F.col("changed_at").alias("valid_from"), "valid_to"))
+
+
+def loan_versions(spark: SparkSession, root: str) -> DataFrame:
+    return loan_versions_of(load(spark, root, "loan_changes"))
+
+
+LOAN_VERSIONS_SQL = """
+WITH c AS (SELECT DISTINCT ON (seq) * FROM loan_changes WHERE op IN ('+I', '+U', '-D')),
+n AS (SELECT *, lead(changed_at) OVER w AS valid_to, sum(CASE WHEN op = '-D' THEN 0 ELSE 1 END) OVER w AS version
+  FROM c WINDOW w AS (PARTITION BY loan_id ORDER BY seq))
+SELECT loan_id, CAST(version AS INTEGER) AS version, account_id, amount, apr, edf, term_days, changed_at AS valid_from, valid_to
+FROM n WHERE op <> '-D'
+"""

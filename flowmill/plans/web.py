@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from flowmill.functions import sql
 from flowmill.functions.text import alnum_tokens
 from flowmill.operators.joins import join_colocated, save_bucketed
 from flowmill.operators.ranking import top_k
@@ -238,3 +239,30 @@ SELECT url, CAST(count(*) AS INTEGER) AS sources FROM (
   SELECT DISTINCT url, 0 AS s FROM web_docs UNION ALL SELECT DISTINCT url, 1 FROM web_ranks
   UNION ALL SELECT DISTINCT url, 2 FROM web_visits) GROUP BY url
 """
+
+
+def page_keywords(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+    """The ``k`` words of every page that are frequent there and rare on other pages, in SQL with the library's tokenizer."""
+    sql.register(spark)
+    docs = load(spark, root, "web_docs").select("page_id", "body")
+    return spark.sql("""
+        WITH counts AS (
+          SELECT page_id, word, count(*) AS occurrences FROM {docs}, LATERAL page_words(body) GROUP BY page_id, word),
+        lengths AS (SELECT page_id, sum(occurrences) AS tokens FROM counts GROUP BY page_id),
+        spread AS (SELECT word, count(*) AS pages FROM counts GROUP BY word),
+        scored AS (
+          SELECT page_id, word, occurrences, pages, occurrences / tokens * ln((SELECT count(*) FROM {docs}) / pages) AS score
+          FROM counts JOIN lengths USING (page_id) JOIN spread USING (word))
+        SELECT page_id, row_number() OVER (PARTITION BY page_id ORDER BY round(score, 9) DESC, word) AS position,
+               word, occurrences, pages, score
+        FROM scored""", docs=docs).where(F.col("position") <= k)
+
+
+PAGE_KEYWORDS_SQL = r"""
+WITH t AS (SELECT page_id, lower(unnest(regexp_extract_all(body, '[\p{L}\p{Nd}]+'))) AS word FROM web_docs),
+c AS (SELECT page_id, word, count(*) AS occurrences FROM t GROUP BY ALL),
+s AS (SELECT *, count(*) OVER (PARTITION BY word) AS pages, sum(occurrences) OVER (PARTITION BY page_id) AS tokens FROM c),
+x AS (SELECT *, occurrences / tokens * ln((SELECT count(*) FROM web_docs) / pages) AS score FROM s)
+SELECT page_id, row_number() OVER (PARTITION BY page_id ORDER BY round(score, 9) DESC, word) AS position, word, occurrences, pages, score
+FROM x QUALIFY position <= 5
+"""

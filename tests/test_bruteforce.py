@@ -334,3 +334,17 @@ def test_embedding_projection_matches_numpy(spark, folder):
             assert p is None
         else:
             assert np.allclose(np.asarray(p), m @ np.asarray(v, dtype=float), rtol=1e-9, atol=1e-9)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_click_distance_matches_breadth_first_search(spark, folder):
+    root = os.path.join(data_root(), folder)
+    pages = set(_pq(folder, "web_docs").page_id)
+    links = {(int(s), int(d)) for s, d in _pq(folder, "page_links").dropna().itertuples(index=False) if s in pages and d in pages}
+    want, ring = {min(pages): (0, None)}, {min(pages)}
+    while ring:
+        found = {s for s, d in links if d in ring and s not in want}
+        want |= {p: (want[min(ring)][0] + 1, min(d for s, d in links if s == p and d in ring)) for p in found}
+        ring = found
+    got = {r.page_id: (r.clicks, r.next_page) for r in graphs.page_click_distance(spark, root).collect()}
+    assert got == {p: want.get(p, (None, None)) for p in pages}
