@@ -6,6 +6,8 @@ single pass can route good rows onward and bad rows to a quarantine.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -75,3 +77,25 @@ def parse_amount_lines(df: DataFrame, line_col: str = "line") -> DataFrame:
         create_date.alias("create_date"),
         F.coalesce(good, F.lit(False)).alias("_good"),
     ).drop("_f")
+
+
+#: Words for the kinds of change in text lines, and their short forms.
+CHANGE_KINDS = {"INSERT": "+I", "UPDATE_BEFORE": "-U", "UPDATE_AFTER": "+U", "DELETE": "-D"}
+
+
+def parse_change_lines(df: DataFrame, fields: dict[str, str], sep: str = "|", optional: tuple[str, ...] = (),
+                       line_col: str = "line") -> DataFrame:
+    """Parse lines of a change kind and then ``fields`` (name: type), adding ``op``, the fields and ``_good``.
+
+    A line is good with exactly these fields, a known kind in upper case and a
+    value of its type in every field; only ``optional`` ones may be empty.
+    """
+    parsed = df.withColumn("_f", F.split(F.col(line_col), re.escape(sep), -1))
+    kinds = F.create_map(*[F.lit(x) for pair in CHANGE_KINDS.items() for x in pair])
+    text = {name: F.get("_f", F.lit(at)) for at, name in enumerate(fields, 1)}
+    parsed = parsed.select("*", F.try_element_at(kinds, F.get("_f", F.lit(0))).alias("op"),
+                           *[text[name].try_cast(kind).alias(name) for name, kind in fields.items()])
+    good = (F.size("_f") == len(fields) + 1) & F.col("op").isNotNull()
+    for name in fields:
+        good = good & (F.col(name).isNotNull() | ((text[name] == "") if name in optional else F.lit(False)))
+    return parsed.withColumn("_good", F.coalesce(good, F.lit(False))).drop("_f")

@@ -1,8 +1,9 @@
 """Functions of the library that SQL text can call by name.
 
 ``register`` adds them to a session: ``page_words(text)``, a table function with
-the words of a text, and ``latest_value(value, at)``, an aggregate with the last
-value that is not null and its time.
+the words of a text, ``dotted_quad(address)``, the text of a 32-bit address, and
+``latest_value(value, at)``, an aggregate with the last value that is not null and
+its time.
 """
 
 from __future__ import annotations
@@ -17,6 +18,11 @@ CREATE OR REPLACE TEMPORARY FUNCTION page_words(text STRING) RETURNS TABLE (word
 RETURN SELECT lower(run) FROM explode(regexp_extract_all(text, r'{ALNUM_RUN}', 0)) AS runs(run)
 """
 
+DOTTED_QUAD = """
+CREATE OR REPLACE TEMPORARY FUNCTION dotted_quad(address INT) RETURNS STRING
+RETURN concat_ws('.', transform(array(24, 16, 8, 0), bits -> CAST(shiftright(address, bits) & 255 AS STRING)))
+"""
+
 
 def _latest_value():
     def latest_value(value, at):
@@ -38,6 +44,7 @@ def register(spark: SparkSession) -> None:
     from pyspark.sql.functions import arrow_udf
 
     spark.sql(PAGE_WORDS)
+    spark.sql(DOTTED_QUAD)
     latest = _latest_value()
     latest.__annotations__ = {"value": pa.Array, "at": pa.Array, "return": pa.Scalar}
     spark.udf.register("latest_value", arrow_udf(latest, "struct<value: double, at: timestamp>"))

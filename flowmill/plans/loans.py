@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from flowmill.functions.parse import parse_change_lines
 from flowmill.operators.sequences import keyed_scan
 from flowmill.sources.tables import load
 
@@ -478,3 +479,15 @@ n AS (SELECT *, lead(changed_at) OVER w AS valid_to, sum(CASE WHEN op = '-D' THE
 SELECT loan_id, CAST(version AS INTEGER) AS version, account_id, amount, apr, edf, term_days, changed_at AS valid_from, valid_to
 FROM n WHERE op <> '-D'
 """
+
+
+#: Fields of a change line after its kind.
+CHANGE_LINE_FIELDS = {"seq": "long", "loan_id": "long", "account_id": "long", "amount": "double", "apr": "double", "edf": "double",
+                      "term_days": "int", "changed_at": "timestamp"}
+
+
+def ingest_change_lines(lines: DataFrame, fields: dict[str, str] = CHANGE_LINE_FIELDS, sep: str = "|",
+                        optional: tuple[str, ...] = ("apr",)) -> tuple[DataFrame, DataFrame]:
+    """``(changes, rejected)``: the typed change feed of delimited lines, and the lines that are none, unchanged."""
+    parsed = parse_change_lines(lines, fields, sep, optional)
+    return parsed.where("_good").select("op", *fields), parsed.where("NOT _good").select(*lines.columns)

@@ -18,6 +18,7 @@ from flowmill.sources.tables import load
 from flowmill.streaming import alerts as alert_streams
 from flowmill.streaming import game as game_streams
 from flowmill.streaming import notices as notice_streams
+from flowmill.streaming import states as state_streams
 from flowmill.streaming import words as word_streams
 from flowmill.streaming.runner import path_exists
 
@@ -125,6 +126,13 @@ def fsm_alerts_stream(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(FSM_ALERTS).parquet(f"{base}/out")
 
 
+def fsm_address_states_stream(spark: SparkSession, root: str) -> DataFrame:
+    """State, last event and alerts of every address of the ``fsm-events`` stream."""
+    base = scratch_path(spark, "fsm-states")
+    state_streams.address_state_stream(alert_streams.fsm_events_stream(spark, root), f"{base}/out", f"{base}/checkpoint")
+    return state_streams.address_states(spark, f"{base}/out")
+
+
 def fx_stream_conversion_stream(spark: SparkSession, root: str) -> DataFrame:
     """Rate-converted transactions from the transaction and rate streams."""
     base = scratch_path(spark, "fx")

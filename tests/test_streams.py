@@ -246,3 +246,22 @@ def test_latest_finds_what_arrived_during_a_stop(spark):
         deliver(offset, text)
     got = words.windowed_word_count(spark.read.parquet(f"{base}/out")).select("word").collect()
     assert sorted(r.word for r in got) == ["again", "new", "stopped"]
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_address_states_over_batches_match_a_plain_walk(spark, folder):
+    from flowmill.streaming import states
+
+    events = messages.fsm_event_decode(spark, os.path.join(data_root(), folder)).dropna().cache()
+    rows = sorted(events.collect(), key=lambda r: (r.event_ts, r.kpartition, r.msg_offset))
+    want = {}
+    for r in rows:
+        state, done, alerts, n, _ = want.get(r.address, ("Initial", 0, 0, 0, None))
+        after = messages.TRANSITIONS[state].get(r.symbol)
+        end = after == "Terminal"
+        want[r.address] = "Initial" if end else after or state, done + end, alerts + (after is None), n + 1, r.event_ts
+    cut, found = rows[len(rows) // 2].event_ts, {}
+    first = states.advance(events.where(F.col("event_ts") < cut))
+    for part in (first, states.advance(events.where(F.col("event_ts") >= cut), first)):  # later standings replace earlier ones
+        found |= {r.address: (messages.STATES[r.state], r.completed, r.alerts, r.events, r.last_ts) for r in part.collect()}
+    assert found == want
