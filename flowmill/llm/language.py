@@ -39,11 +39,29 @@ def _letters_only(word: str) -> str:
     return word if word.isalpha() else "".join(filter(str.isalpha, word))
 
 
+def prefix_steps(pieces: dict[str, int]) -> tuple[np.ndarray, np.ndarray]:
+    """Steps from one beginning of a piece to the next, by letter, and the piece that ends there (-1: none).
+
+    A step is the number of the beginning so far, 0 for none, and the letter's
+    code point in the lowest 21 bits.  The steps are in order, and the step at
+    place i leads to the beginning numbered i + 1.
+    """
+    steps, ends, level = [], [], {"": 0}
+    for length in range(1, LONGEST_PIECE + 1):
+        begun = {p[:length] for p in pieces if length <= len(p) <= LONGEST_PIECE}
+        ordered = sorted((level[b[:-1]] << 21 | ord(b[-1]), b) for b in begun)
+        level = {b: at for at, (_, b) in enumerate(ordered, len(steps) + 1)}
+        steps += [step for step, _ in ordered]
+        ends += [pieces.get(b, -1) for _, b in ordered]
+    return np.array(steps, np.int64), np.array(ends, np.int64)
+
+
 class PieceModel:
     """Piece probabilities of several languages over one vocabulary."""
 
     def __init__(self, pieces: dict[str, int], languages: list[str], chance: np.ndarray):
         self.pieces, self.languages, self.chance = pieces, languages, chance
+        self.steps, self.ends = prefix_steps(pieces)
         self.known: dict[str, int] = {}
         self.scores = np.zeros((1024, len(languages)))
 
@@ -52,12 +70,18 @@ class PieceModel:
 
     def lattice(self, words: list[str]) -> np.ndarray:
         """Piece ids by word, start and length, for marked words of one length; -1 where no piece fits."""
-        size, other, get = len(words[0]), len(self.pieces), self.pieces.get
-        spans = [(s, e) for s in range(size) for e in range(s + 1, min(size, s + LONGEST_PIECE) + 1)]
-        found = np.array([[get(w[s:e], -1) for s, e in spans] for w in words])
+        size, other = len(words[0]), len(self.pieces)
+        letters = np.array(words, f"<U{size}").view(np.uint32).reshape(len(words), size).astype(np.int64)
         out = np.full((len(words), size, min(size, LONGEST_PIECE) + 1), -1)
-        starts, ends = np.array(spans).T
-        out[:, starts, ends - starts] = found
+        row, start = np.divmod(np.arange(letters.size), size)
+        prefix = np.zeros(letters.size, np.int64)
+        for length in range(1, out.shape[2]):  # only beginnings of pieces go on to the next letter
+            step = prefix << 21 | letters[row, start + length - 1]
+            at = np.minimum(np.searchsorted(self.steps, step), len(self.steps) - 1)
+            fits = self.steps[at] == step
+            out[row[fits], start[fits], length] = self.ends[at[fits]]
+            fits &= start + length < size
+            row, start, prefix = row[fits], start[fits], at[fits] + 1
         out[:, :, 1] = np.where(out[:, :, 1] < 0, other, out[:, :, 1])  # a letter without a piece
         return out
 
