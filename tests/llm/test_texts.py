@@ -119,6 +119,20 @@ def test_forward_sums_every_segmentation():
     assert math.isclose(got, .1 * .15 * .25 + .1 * .05 + .2 * .25 + .05)
 
 
+def test_pieces_are_found_wherever_they_fit():
+    pieces = ["▁", "▁a", "a", "b", "ab", "abab", "ba", "bab", "é", "éa", "日本", "𐐀a", "ab" * 8, "ab" * 8 + "a"]
+    vocabulary = {piece: at for at, piece in enumerate(pieces)}
+    model = language.PieceModel(vocabulary, ["x"], np.ones((len(pieces) + 1, 1)))
+    for words in (["▁abab", "▁éabz", "▁日本ab", "▁𐐀aba", "zzzzz"], ["b"], ["▁" + "ab" * 10, "▁" + "a" * 20]):
+        found = model.lattice(words)
+        for row, word in enumerate(words):
+            for start in range(len(word)):
+                for length in range(1, found.shape[2]):
+                    piece = word[start:start + length]
+                    fits = vocabulary.get(piece, -1) if len(piece) == length else -1
+                    assert found[row, start, length] == (len(pieces) if length == 1 and fits < 0 else fits)
+
+
 def test_quality_of_held_out_texts(spark, docs, empty):
     rows = [(i, prose(i, 80) if i % 2 else f"{prose(i, 2)} " * 40 + "| ### $$$", i % 2) for i in range(200)]
     frame = spark.createDataFrame(rows, "doc_id long, text string, label int")
