@@ -1,12 +1,13 @@
-"""Language-model scores by a weighted backoff automaton.
-
-All words of the training texts are counted.  Words and word sequences that make
-up a fixed share of the corpus become arcs of an automaton; since shares add up
-to one, its size is bounded whatever the size of the corpus.  A state is the
-longest known context.  Where a state has no arc for a word, its failure arc
-leads to the next shorter context and adds the backoff weight.  Each text is
-read once from left to right.  The counts of rarer words, which the automaton
-does not hold, are joined to the texts afterwards.
+"""Language-model scores by backoff over words, pairs and triples.
+
+All words of the training texts are counted, and every pair and triple that
+occurs more than once is kept with its chance, in tables that grow with the
+corpus.  A word that was not seen after its context gets the chance after the
+next shorter context, times the backoff weight of the longer one.  The path of a
+text through these contexts is a sum over the words, pairs and triples in it:
+each has one weight, the difference it makes to the shorter sequence.  So the
+weights are joined to the texts in any order.  Sequences that make up a fixed
+share of the corpus, whose number is bounded, are held in memory.
 """
 
 from __future__ import annotations
@@ -20,12 +21,15 @@ from pyspark.sql import functions as F
 
 from flowmill.llm.batches import map_batches, materialize
 
-#: Share of all tokens from which a word is kept in memory, and a word sequence becomes an arc.
+#: Share of all tokens from which a word or a word sequence is held in memory; the scores do not depend on it.
 WORD_SHARE = 2e-6
-SEQUENCE_SHARE = 5e-5
+SEQUENCE_SHARE = 2e-6
+#: Times a pair or triple must occur to be kept.
+LEAST = 2
 #: Taken off the count of every kept sequence for those not kept.
 DISCOUNT = 0.5
 _HELD = 2_000_000
+_MIX = np.uint64(0x9E3779B97F4A7C15)
 END = xxhash.xxh64_intdigest(b"\n")  # no word holds white space
 
 
@@ -66,7 +70,7 @@ class Unigrams:
 
 @dataclass
 class Automaton:
-    """Contexts of up to two words.
+    """The model over counts in memory, read word by word, with contexts of up to two words.
 
     ``arcs`` maps state * size + word to a log-chance and the next state; state 0
     has no context.  ``word_state`` is the context after a word read there.
@@ -153,35 +157,78 @@ def count_words(texts: DataFrame) -> DataFrame:
     return map_batches(texts, run, {"key": "long", "n": "long"}).groupBy("key").agg(F.sum("n").alias("n"))
 
 
-def count_sequences(texts: DataFrame, words: np.ndarray, least: float) -> tuple[dict, dict]:
-    """Counts of the pairs and triples, at least ``least`` times found, of the given words (sorted hashes).
+def joined(context: np.ndarray, shorter: np.ndarray) -> np.ndarray:
+    """Keys of sequences from the keys of all but their last word and all but their first."""
+    return (context * _MIX) ^ (shorter >> np.uint64(32)) ^ (shorter << np.uint64(32))
 
-    A sequence is no more frequent than its rarest word, so only frequent words
-    need be looked at.  Each text begins after an end.
-    """
-    shared, base = texts.sparkSession.sparkContext.broadcast(words), len(words) + 1
+
+def sequences(found: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A text's words with an end before them, and the keys of its pairs and triples."""
+    words = np.concatenate((found[-1:], found))
+    pairs = joined(words[:-1], words[1:])
+    return words, pairs, joined(pairs[:-1], pairs[1:])
+
+
+def count_sequences(texts: DataFrame) -> DataFrame:
+    """All pairs and triples (``long``) that occur ``LEAST`` times: ``key``, ``context``, ``shorter`` and ``n``."""
+    def counted(held, long):
+        context, shorter = (np.concatenate(part) for part in zip(*held))
+        _, first, n = np.unique(joined(context, shorter), return_index=True, return_counts=True)
+        return {"long": np.full(len(n), long), "context": context[first].view(np.int64),
+                "shorter": shorter[first].view(np.int64), "n": n}
 
     def run(batches):
-        known, held, size = shared.value, [], 0
+        pairs, triples, size = [], [], 0
         for batch in batches:
             for text in batch.column(0).to_pylist():
-                found = tokens(text)
-                at = _number(known, np.concatenate((found[-1:], found)))
-                pair = (at[:-1] < len(known)) & (at[1:] < len(known))
-                held.append((at[:-1] * base + at[1:])[pair])
-                held.append(((at[:-2] * base + at[1:-1] + base) * base + at[2:])[pair[:-1] & pair[1:]])
-                size += len(held[-1]) + len(held[-2])
+                words, two, _ = sequences(tokens(text))
+                pairs.append((words[:-1], words[1:]))
+                triples.append((two[:-1], two[1:]))
+                size += len(words)
                 if size > _HELD:
-                    yield _counted(held)
-                    held, size = [], 0
-        if held:
-            yield _counted(held)
+                    yield counted(pairs, False)
+                    yield counted(triples, True)
+                    pairs, triples, size = [], [], 0
+        if pairs:
+            yield counted(pairs, False)
+            yield counted(triples, True)
+
+    def keyed(batches):
+        for batch in batches:
+            context, shorter = (batch.column(c).to_numpy().view(np.uint64) for c in ("context", "shorter"))
+            yield {"key": joined(context, shorter).view(np.int64), **{c: batch.column(c) for c in batch.schema.names}}
+
+    names = {"long": "boolean", "context": "long", "shorter": "long", "n": "long"}
+    kept = map_batches(texts, run, names).groupBy("long", "context", "shorter").agg(F.sum("n").alias("n")).where(F.col("n") >= LEAST)
+    return map_batches(kept, keyed, {"key": "long", **names})
 
-    rows = (map_batches(texts, run, {"key": "long", "n": "long"}).groupBy("key").agg(F.sum("n").alias("n"))
-            .where(F.col("n") >= least).collect())
-    pairs = {divmod(r.key, base): r.n for r in rows if r.key < base * base}
-    triples = {(*divmod(r.key // base - base, base), r.key % base): r.n for r in rows if r.key >= base * base}
-    return pairs, {k: n for k, n in triples.items() if k[:2] in pairs}
+
+def weigh(counts: DataFrame, found: DataFrame, single: Unigrams) -> DataFrame:
+    """``key``, ``n`` (0 for sequences), ``seen`` and ``weight`` of every word and kept sequence.
+
+    The weight is what the sequence adds to the log-chance of a text in which all
+    words are unseen.  ``seen`` is how often it occurs.
+    """
+    def chances(long: bool, contexts: DataFrame, lower: DataFrame) -> DataFrame:
+        return (found.where(F.col("long") == long)
+                .join(contexts.select(F.col("key").alias("context"), F.col("n").alias("whole")), "context")
+                .join(lower.select(F.col("key").alias("shorter"), F.col("own").alias("lower")), "shorter")
+                .select("key", "context", "n", "lower", F.log10((F.col("n") - DISCOUNT) / F.col("whole")).alias("own")))
+
+    def backoffs(level: DataFrame) -> DataFrame:
+        left = lambda name: F.greatest(F.lit(1e-12), 1 - F.sum(F.pow(F.lit(10.0), name)))
+        return level.groupBy("context").agg(F.log10(left("own") / left("lower")).alias("backoff"))
+
+    words = counts.select("key", "n", single.log_chance(F.col("n")).alias("own"))
+    pairs = chances(False, words, words)
+    triples = chances(True, pairs, pairs)
+    after_word, after_pair = backoffs(pairs), backoffs(triples)
+    later = lambda table: table.select(F.col("context").alias("key"), F.col("backoff").alias("later"))
+    more, gain = F.coalesce("later", F.lit(0.0)), F.col("own") - F.col("lower") - F.col("backoff")
+    row = lambda n, weight: ("key", n.cast("long").alias("n"), F.col("n").alias("seen"), weight.alias("weight"))
+    return (words.join(later(after_word), "key", "left").select(*row(F.col("n"), F.col("own") + more - float(np.log10(single.unseen))))
+            .unionByName(pairs.join(after_word, "context").join(later(after_pair), "key", "left").select(*row(F.lit(0), gain + more)))
+            .unionByName(triples.join(after_pair, "context").select(*row(F.lit(0), gain))))
 
 
 def _number(known: np.ndarray, found: np.ndarray) -> np.ndarray:
@@ -196,7 +243,7 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
 
     Returns ``doc_id``, ``n_tokens`` (words and one end), ``n_known`` (those
     found in training), ``train_tokens``, ``base_score`` (add-one smoothed single
-    words) and ``score``, the automaton's log-chance; both to base 10.  A null or
+    words) and ``score``, the log-chance by backoff; both to base 10.  A null or
     empty text is its end alone.  Repeated rows and null ids are scored like
     others, an empty table gives an empty result, and without training texts
     both scores are 0.  Words are told apart by 64-bit hashes.
@@ -207,35 +254,33 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
     counts = materialize(count_words(learned), "lm-words")
     sums = counts.agg(F.sum("n"), F.count("*"), *[F.count(F.when(F.col("n") == k, 1)) for k in (1, 2, 3, 4)]).first()
     single = Unigrams.of(sums[0] or 0, *sums[1:])
-    common = counts.where(F.col("n") >= word_share * single.total).toPandas()
-    keys, n = common["key"].to_numpy(np.int64).view(np.uint64), common["n"].to_numpy(np.int64)
-    keys, n = keys[order := np.argsort(keys)], n[order]
-    often = np.flatnonzero(n >= sequence_share * single.total)
-    pairs, triples = count_sequences(learned, keys[often], sequence_share * single.total)
-    automaton = Automaton.build(n[often], single.chance(n[often]), pairs, triples)
-    number = np.full(len(keys) + 1, len(often))
-    number[often] = np.arange(len(often))
-    shared = spark.sparkContext.broadcast((automaton, keys, number, np.append(np.log10(n + 1), 0.0),
-                                           np.append(np.log10(single.chance(n)), 0.0)))
+    weights = materialize(weigh(counts, materialize(count_sequences(learned), "lm-sequences"), single), "lm-weights")
+    share = F.when(F.col("n") > 0, word_share).otherwise(sequence_share)
+    common = weights.where(F.col("seen") >= share * single.total).toPandas()
+    keys = common["key"].to_numpy(np.int64).view(np.uint64)
+    order = np.argsort(keys)
+    shared = spark.sparkContext.broadcast((keys[order], np.append(np.log10(common["n"].to_numpy(float)[order] + 1), 0.0),
+                                           np.append(common["weight"].to_numpy(float)[order], 0.0)))
+    unseen = float(np.log10(single.unseen))
     names = {"key": "long", "row": "long", "times": "int", "doc_id": "long", "tokens": "long", "known": "long",
              "base": "double", "found": "double"}
 
     def run(batches):
         from pyspark import TaskContext
 
-        automaton, keys, number, base, chance = shared.value
+        keys, base, weight = shared.value
         row = TaskContext.get().partitionId() << 40
-        start = automaton.word_state[number[_number(keys, np.array([END], np.uint64))[0]]]
         for batch in batches:
             for at in range(0, batch.num_rows, 512):
                 heads, rare = [], []
                 for doc_id, text in zip(*(c.to_pylist() for c in batch.slice(at, 512).columns)):
-                    found, row = tokens(text), row + 1
+                    words, row = tokens(text), row + 1
+                    found = np.concatenate((words, *sequences(words)[1:]))
                     place = _number(keys, found)
                     other, times = np.unique(found[place == len(keys)], return_counts=True)
-                    total, _ = automaton.walk(number[place].tolist(), start, chance[place].tolist())
-                    heads.append((row * 0x9E3779B97F4A7C1 % (1 << 63), row, 0, doc_id, len(found),
-                                  len(found) - int(times.sum()), float(base[place].sum()), total))
+                    heads.append((row * 0x9E3779B97F4A7C1 % (1 << 63), row, 0, doc_id, len(words),
+                                  int((place[:len(words)] < len(keys)).sum()), float(base[place].sum()),
+                                  float(weight[place].sum()) + len(words) * unseen))
                     rare.append((other.view(np.int64), np.full(len(other), row), times))
                 yield dict(zip(names, zip(*heads)))
                 other, rows, times = map(np.concatenate, zip(*rare))
@@ -246,11 +291,11 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
     parts = map_batches(docs.select(F.col(id_col).cast("long").alias("doc_id"), text), run, names)
     count, times = F.coalesce("n", F.lit(0)), F.col("times")
     rare = lambda value: F.when(times > 0, times * value).otherwise(F.lit(0))
-    return (parts.join(counts, "key", "left").groupBy("row").agg(
+    return (parts.join(weights.drop("seen"), "key", "left").groupBy("row").agg(
         F.max("doc_id").alias("doc_id"), F.sum("tokens").alias("n_tokens"),
         F.sum(F.col("known") + rare((count > 0).cast("long"))).alias("n_known"),
         F.sum(F.col("base") + rare(F.log10(count + 1))).alias("base"),
-        F.sum(F.col("found") + rare(single.log_chance(count))).alias("score"))
+        F.sum(F.col("found") + rare(F.coalesce("weight", F.lit(0.0)))).alias("score"))
         .select("doc_id", "n_tokens", "n_known", F.lit(single.total).cast("long").alias("train_tokens"),
                 (F.col("base") - F.col("n_tokens") * float(np.log10(single.total + single.kinds + 1))).alias("base_score"),
                 "score"))

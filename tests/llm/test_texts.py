@@ -178,6 +178,28 @@ def test_sequences_raise_the_score_of_familiar_texts(spark):
     assert got[100] > got[101] + 3
 
 
+@pytest.mark.parametrize("share", [2e-6, 0.01, 1.1])
+def test_every_repeated_sequence_counts(spark, share):
+    """Whatever is held in memory, scores equal those of an automaton that has all pairs and triples seen twice."""
+    rows = [(i, prose(i, 150, "ta re mi")) for i in range(40)]
+    got = lm.score_texts(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") < 30,
+                         word_share=share, sequence_share=share).collect()
+    texts = [["\n", *t.lower().split(), "\n"] for _, t in rows]
+    words = Counter(w for t in texts[:30] for w in t[1:])
+    number = {w: i for i, w in enumerate(words)}
+    coded = [[number.get(w, len(number)) for w in t] for t in texts]
+    pairs, triples = ({k: n for k, n in Counter(s for t in coded[:30] for s in zip(*(t[i:] for i in range(size)))).items() if n > 1}
+                      for size in (2, 3))
+    kinds = Counter(words.values())
+    single = lm.Unigrams.of(sum(words.values()), len(words), *(kinds[k] for k in (1, 2, 3, 4)))
+    chance = single.chance(np.array([*words.values(), 0]))
+    automaton = lm.Automaton.build(np.array([*words.values()]), chance, pairs, triples)
+    for r in got:
+        text = coded[r.doc_id]
+        want, _ = automaton.walk(text[1:], automaton.word_state[text[0]], np.log10(chance[text[1:]]).tolist())
+        assert math.isclose(r.score, want, abs_tol=1e-6)
+
+
 def test_license_notices(spark, docs, empty):
     rows = [(1, f"{prose(1, 50)}\nLicensed under the Apache License, Version 2.0.\nAll rights reserved."),
             (2, dict(licenses.TEMPLATES)["MIT"]), (3, "the license of this text is unknown"), (4, "RELEASED under the MIT licence")]
