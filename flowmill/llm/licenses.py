@@ -1,14 +1,16 @@
 """Licence notices in documents, by their likeness to templates.
 
-Texts and templates are reduced to lower-case words.  A passage matches a
-template when the Dice coefficient of their word bigrams is high enough; a
-template whose size rules that out is not compared.
+Texts and templates are reduced to lower-case words.  A run of words anywhere in
+a text matches a template when the Dice coefficient of their word bigrams is high
+enough; a template that shares too few bigrams with the text is not looked for.
 """
 
 from __future__ import annotations
 
 import re
+from itertools import repeat
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -66,32 +68,95 @@ class Templates:
 
     def __init__(self, templates=TEMPLATES, threshold: float = THRESHOLD):
         self.threshold = threshold
-        self.known = sorted(((len(b), name, b) for name, b in ((n, bigrams(t)) for n, t in templates)), key=lambda x: x[:2])
-
-    def fits(self, size: int) -> list[tuple[int, str, set]]:
-        """Templates that reach the threshold if the smaller of two sets lies within the other."""
-        return [x for x in self.known if 2 * min(size, x[0]) / (size + x[0]) >= self.threshold] if size else []
+        texts = sorted(((len(b := bigrams(t)), name, b, len(_WORD.findall(t.lower())) - 1) for name, t in templates), key=lambda x: x[:2])
+        self.known = [x[:3] for x in texts]
+        self.lengths = [x[3] for x in texts]
+        #: Fewest shared bigrams, reached if the run has no others.
+        self.least = np.array([n * threshold / (2 - threshold) - 1e-9 for n, *_ in texts])
+        pairs = set().union(*(b for *_, b in self.known))
+        self.words = {w: i for i, w in enumerate(sorted({w for pair in pairs for w in pair}), 1)}
+        code = {self.words[a] * (len(self.words) + 1) + self.words[b]: (a, b) for a, b in pairs}
+        self.codes = np.array(sorted(code), np.int64)
+        #: Which template has which bigram; the last row is for all others.
+        self.has = np.array([[code[c] in b for *_, b in self.known] for c in self.codes.tolist()] + [[False] * len(texts)])
 
     def match(self, passage: str) -> tuple[float, str] | None:
         """The best template and its coefficient, if that is high enough."""
-        own = bigrams(passage)
-        found = [(2 * len(own & b) / (len(own) + n), name) for n, name, b in self.fits(len(own))]
-        best = max(found, key=lambda x: (x[0], x[1]), default=(0.0, ""))
-        return best if best[0] >= self.threshold else None
+        return max(self.scan(passage), default=None)
 
     def scan(self, text: str) -> list[tuple[float, str]]:
-        """Matches of each line, of each block of lines between blank ones, and of the whole text."""
-        blocks = re.split(r"\n\s*\n", text)
-        passages = dict.fromkeys(p for block in blocks for p in (*block.split("\n"), block))
-        passages[text] = None
-        return [m for p in passages if p and (m := self.match(p))]
+        """The best match of each template, unless a better one of another covers most of it."""
+        words = _WORD.findall(text.lower())
+        if len(words) < 2 or not self.known:
+            return []
+        number = np.fromiter(map(self.words.get, words, repeat(0)), np.int64, len(words))
+        code = number[:-1] * (len(self.words) + 1) + number[1:]
+        at = np.minimum(np.searchsorted(self.codes, code), len(self.codes) - 1)
+        at = np.where(self.codes[at] == code, at, len(self.codes))
+        likely = np.flatnonzero(self.has[np.unique(at)].sum(0) >= self.least)
+        if not len(likely):
+            return []
+        run = Bigrams(words)
+        found = [(*run.best(self.has[at, t], self.known[t][0], self.lengths[t]), self.known[t][1]) for t in likely]
+        kept: list[tuple[float, int, int, str]] = []
+        for score, start, end, name in sorted((f for f in found if f[0] >= self.threshold), key=lambda f: (f[0], f[2] - f[1], f[3]), reverse=True):
+            if all(other == name or 2 * (min(end, b) - max(start, a)) <= end - start for _, a, b, other in kept):
+                kept.append((score, start, end, name))
+        return [(score, name) for score, _, _, name in kept]
+
+
+class Bigrams:
+    """The bigrams of a text in order, with the places where each occurs before and after."""
+
+    def __init__(self, words: list[str]):
+        seen: dict[tuple[str, str], int] = {}
+        ids = np.array([seen.setdefault(pair, len(seen)) for pair in zip(words, words[1:])])
+        order = np.argsort(ids, kind="stable")
+        same = ids[order[1:]] == ids[order[:-1]]
+        self.before, self.after = np.full(len(ids), -1), np.full(len(ids), len(ids))
+        self.before[order[1:][same]] = order[:-1][same]
+        self.after[order[:-1][same]] = order[1:][same]
+
+    def best(self, shared: np.ndarray, count: int, length: int) -> tuple[float, int, int]:
+        """Coefficient, start and end of the run most like a template of ``count`` bigrams, ``length`` with repeats.
+
+        Windows of three sizes slide over the text; the best of each is then
+        fitted at both ends.
+        """
+        return max(self._fit(self._slide(shared, count, size), shared, count, 2 * length)
+                   for size in (max(1, 2 * length // 3), length, 3 * length // 2))
+
+    def _slide(self, shared: np.ndarray, count: int, size: int) -> int:
+        """Start of the best window.  A bigram counts where it is the first of its kind in the window."""
+        place, whole = np.arange(len(shared)), len(shared) + 1
+        first = np.maximum(self.before + 1, place - size + 1)
+        kinds = lambda which: np.cumsum(np.bincount(first[which], minlength=whole) - np.bincount(place[which] + 1, minlength=whole))[:-1]
+        return int(np.argmax(kinds(shared) / (kinds(slice(None)) + count)))
+
+    def _fit(self, start: int, shared: np.ndarray, count: int, reach: int) -> tuple[float, int, int]:
+        """Move the end, then the start, to where the coefficient is highest, until it no longer rises."""
+        def highest(new, hit):
+            scores = 2 * np.cumsum(new & hit) / (np.cumsum(new) + count)
+            return float(scores[at := int(np.argmax(scores))]), at + 1
+
+        score = -1.0
+        while True:
+            part = slice(start, start + reach)
+            _, size = highest(self.before[part] < start, shared[part])
+            end = start + size
+            part = slice(max(0, end - reach), end)
+            now, size = highest((self.after[part] >= end)[::-1], shared[part][::-1])
+            start = end - size
+            if now <= score:
+                return now, start, end
+            score = now
 
 
 def scan_licenses(docs: DataFrame, templates=TEMPLATES, threshold: float = THRESHOLD, id_col: str = "doc_id",
                   text_col: str = "text") -> DataFrame:
     """Return ``doc_id``, ``licenses``, ``license`` and ``score`` of every row.
 
-    ``licenses`` lists all that match some passage, in alphabetical order;
+    ``licenses`` lists all that match some run of words, in alphabetical order;
     ``license`` is the one with the highest coefficient, ``score``, and of
     equals the last in the alphabet.  Without a match, as for null and empty
     texts, the list is empty, ``license`` null and ``score`` 0.  Repeated rows

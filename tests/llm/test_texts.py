@@ -210,6 +210,17 @@ def test_license_notices(spark, docs, empty):
     assert licenses.scan_licenses(empty).count() == 0
 
 
+def test_notices_within_other_text():
+    """Notices with blank lines, and with other words on their line; the names are made up for the test."""
+    known, notices = licenses.Templates(), [("MIT", "Copyright (c) 2021 Jane Roe. Released under the MIT License.")]
+    for name, text in licenses.TEMPLATES:
+        words = text.split()
+        notices.append((name, "\n\n".join(" ".join(words[i:i + 25]) for i in range(0, len(words), 25))))
+    for name, notice in notices:
+        found = known.scan(f"{prose(1, 300)} {notice} {prose(2, 300)}")
+        assert (1.0, name) in found and {n for _, n in found} <= {name, "all-rights-reserved"}
+
+
 def test_size_bounds_never_hide_a_match():
     known = licenses.Templates()
     for _, text in licenses.TEMPLATES:
