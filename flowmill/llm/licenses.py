@@ -7,6 +7,7 @@ enough; a template that shares too few bigrams with the text is not looked for.
 
 from __future__ import annotations
 
+import pkgutil
 import re
 from itertools import repeat
 
@@ -18,7 +19,15 @@ from flowmill.llm.batches import map_batches
 
 THRESHOLD = 0.8
 
-#: Wording of common licence notices, by SPDX identifier where there is one.
+
+
+def _texts() -> list[tuple[str, str]]:
+    """Longer notices and full texts; in the file, each follows a line with its identifier."""
+    parts = re.split(r"^=== (.+)\n", pkgutil.get_data(__package__, "licenses.txt").decode(), flags=re.M)
+    return list(zip(parts[1::2], parts[2::2]))
+
+
+#: Wording of common licences and their notices, by SPDX identifier where there is one.
 TEMPLATES = (
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in "
@@ -53,6 +62,7 @@ TEMPLATES = (
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work."),
     ("all-rights-reserved", "All rights reserved."),
+    *_texts(),
 )
 _WORD = re.compile(r"\w+")
 

@@ -221,6 +221,21 @@ def test_notices_within_other_text():
         assert (1.0, name) in found and {n for _, n in found} <= {name, "all-rights-reserved"}
 
 
+@pytest.mark.parametrize("name, begins", [
+    ("BSD-2-Clause", "Redistribution and use in source"), ("BSD-3-Clause", "Redistribution and use in source"),
+    ("GPL-2.0", "This program is free software"), ("LGPL-2.1", "This library is free software"),
+    ("AGPL-3.0", "This program is free software"), ("EPL-2.0", "This program and the accompanying"),
+    ("Unlicense", "This is free and unencumbered"), ("Apache-2.0", "Apache License Version 2.0, January 2004"),
+    ("GPL-2.0", "GNU GENERAL PUBLIC LICENSE Version 2"), ("GPL-3.0", "GNU GENERAL PUBLIC LICENSE Version 3"),
+    ("AGPL-3.0", "GNU AFFERO GENERAL PUBLIC LICENSE Version 3")])
+def test_common_licences_are_told_apart(name, begins):
+    """Each with a few words changed, in the middle of a longer document."""
+    text = next(t for n, t in licenses.TEMPLATES if n == name and " ".join(t.split()).startswith(begins)).split()
+    text[len(text) // 2] = "another"
+    found = licenses.Templates().scan(f"{prose(3, 200)}\n\n{' '.join(text)}\n\n{prose(4, 200)}")
+    assert {n for _, n in found} == {name}
+
+
 def test_size_bounds_never_hide_a_match():
     known = licenses.Templates()
     for _, text in licenses.TEMPLATES:
