@@ -13,7 +13,6 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from flowmill.functions import sql
 from flowmill.functions.text import normalize_label_part
 from flowmill.operators.joins import asof_join, lookup
 from flowmill.operators.sequences import keyed_scan
@@ -402,20 +401,14 @@ FROM d LEFT JOIN t ON t.account_id = d.account_id AND ts < day + INTERVAL 1 DAY
 
 
 def currency_daily_bars(spark: SparkSession, root: str) -> DataFrame:
-    """Opening, highest, lowest and closing rate by currency and day, in SQL with the library's own aggregate."""
-    sql.register(spark)
+    """Opening, highest, lowest and closing rate by currency and day, by aggregates that merge partial results."""
     return spark.sql("""
         WITH versions AS (
           SELECT currency, valid_from, max_by(rate, struct(published_at, rate)) AS rate FROM {rates}
-          WHERE rate IS NOT NULL AND NOT isnan(rate) GROUP BY currency, valid_from),
-        bars AS (
-          SELECT currency, to_date(valid_from) AS day, count(*) AS versions, min_by(rate, valid_from) AS open_rate,
-                 max(rate) AS high_rate, min(rate) AS low_rate FROM versions GROUP BY ALL),
-        closes AS (
-          SELECT currency, to_date(valid_from) AS day, latest_value(rate, valid_from) AS last FROM versions
-          GROUP BY currency, to_date(valid_from))
-        SELECT b.*, c.last.value AS close_rate, c.last.at AS closed_at
-        FROM bars b JOIN closes c ON b.currency <=> c.currency AND b.day <=> c.day""", rates=load(spark, root, "fx_rates"))
+          WHERE rate IS NOT NULL AND NOT isnan(rate) GROUP BY currency, valid_from)
+        SELECT currency, to_date(valid_from) AS day, count(*) AS versions, min_by(rate, valid_from) AS open_rate,
+               max(rate) AS high_rate, min(rate) AS low_rate, max_by(rate, valid_from) AS close_rate, max(valid_from) AS closed_at
+        FROM versions GROUP BY ALL""", rates=load(spark, root, "fx_rates"))
 
 
 CURRENCY_DAILY_BARS_SQL = """

@@ -42,3 +42,11 @@ def test_feature_arrays_round_trip(spark):
     got = sorted((r.label, tuple(r.features)) for r in feature_arrays(spark, path).collect())
     want = sorted((r.label, tuple(r.v)) for r in ints.collect())
     assert got == want
+
+
+def test_daily_bars_merge_partial_results(spark, sf_small):
+    """No aggregate needs all rates of a currency's day in one Python array."""
+    from flowmill.plans.accounts import currency_daily_bars
+
+    plan = currency_daily_bars(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
+    assert "partial_max_by" in plan and "latest_value" not in plan
