@@ -56,6 +56,12 @@ def prefix_steps(pieces: dict[str, int]) -> tuple[np.ndarray, np.ndarray]:
     return np.array(steps, np.int64), np.array(ends, np.int64)
 
 
+def _stretches(word: str) -> list[str]:
+    """A word's letters in stretches of limited length, the first one marked."""
+    letters = _letters_only(word)
+    return [(MARK if not start else "") + letters[start:start + LONGEST_WORD] for start in range(0, len(letters), LONGEST_WORD)]
+
+
 class PieceModel:
     """Piece probabilities of several languages over one vocabulary."""
 
@@ -102,9 +108,7 @@ class PieceModel:
         first = len(self.known)
         for at, word in enumerate(words, first):
             self.known[word] = at
-            letters = _letters_only(word)
-            for start in range(0, len(letters), LONGEST_WORD):
-                part = (MARK if not start else "") + letters[start:start + LONGEST_WORD]
+            for part in _stretches(word):
                 stretches.setdefault(len(part), []).append((part, at))
         if len(self.known) > len(self.scores):
             self.scores = np.concatenate((self.scores[:first], np.zeros((len(self.known) + 65536 - first, self.scores.shape[1]))))
@@ -166,8 +170,8 @@ def fit(docs: DataFrame, training: Column, model_path: str | None = None, texts:
         for batch in batches:
             for lang, text in zip(*(c.to_pylist() for c in batch.columns)):
                 for word, n in Counter(words_of(text)).items():
-                    if word := _letters_only(word):
-                        seen[index[lang], word[:LONGEST_WORD]] += n
+                    for part in _stretches(word):
+                        seen[index[lang], part] += n
             yield {"lang": [k[0] for k in seen], "word": [k[1] for k in seen], "n": list(seen.values())}
             seen.clear()
 
@@ -197,7 +201,7 @@ def _expect(shared):
                 group = np.flatnonzero(sizes == size)
                 for at in range(0, len(group), 4096):
                     rows = group[at:at + 4096]
-                    lang, ids = langs[rows], model.lattice([MARK + w for w in words[rows]])
+                    lang, ids = langs[rows], model.lattice(words[rows].tolist())
                     own = lambda i, r=slice(None): model.chance[i, lang[r]]
                     ahead = model.forward(ids, own)
                     back = np.zeros_like(ahead)

@@ -133,6 +133,14 @@ def test_pieces_are_found_wherever_they_fit():
                     assert found[row, start, length] == (len(pieces) if length == 1 and fits < 0 else fits)
 
 
+def test_long_runs_of_letters_are_learned_to_their_end(spark):
+    """Made-up languages whose runs of letters begin alike."""
+    rows = [(i, "ab" * 16 + ("the" if i % 2 else "und") * 12, "aa" if i % 2 else "bb") for i in range(40)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    got = language.identify(frame, language.fit(frame, F.lit(True)))
+    assert got.where("lang = lang_pred and score > 0.9").count() == len(rows)
+
+
 def test_quality_of_held_out_texts(spark, docs, empty):
     rows = [(i, prose(i, 80) if i % 2 else f"{prose(i, 2)} " * 40 + "| ### $$$", i % 2) for i in range(200)]
     frame = spark.createDataFrame(rows, "doc_id long, text string, label int")
