@@ -37,11 +37,15 @@ def passing_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of every near-duplicate group.
 
-    Documents without an id are kept, as nothing tells them from each other;
-    of rows that repeat an id one stays.
+    Documents without an id are kept, as nothing tells them from each other.
+    Rows are told apart by id and text, so different texts under one id each stay.
     """
-    first = simhash.near_duplicates(docs).where("doc_id = component_id").select("doc_id").distinct()
-    known = docs.where("doc_id is not null").join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    rows = docs.withColumn("row_key", F.xxhash64("doc_id", "text"))
+    known = rows.where("doc_id is not null")
+    groups = simhash.near_duplicates(rows, "row_key").select(F.col("doc_id").alias("row_key"), "component_id").distinct()
+    first = (groups.join(known.select("row_key", "doc_id").distinct(), "row_key").groupBy("component_id")
+             .agg(F.min(F.struct("doc_id", "row_key")).alias("first")).select("first.row_key"))
+    known = known.join(first, "row_key", "left_semi").dropDuplicates(["row_key"])
     return known.select(docs.columns).unionByName(docs.where("doc_id is null"))
 
 
