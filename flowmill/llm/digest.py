@@ -28,12 +28,14 @@ _FACTORS = (2654435761, 2246822519, 3266489917)
 def fingerprint(text: bytes) -> bytes:
     """Digest of a text: one byte of length, then two bits for each bucket.
 
-    A text too short for a triplet has empty buckets and is told by its length.
+    In a text so short that triplets with gaps would pass over some bytes, they
+    are of adjacent bytes; one or two bytes are filled up with zeros.
     """
-    data = np.frombuffer(text, np.uint8).astype(np.uint32)
-    size = max(0, len(data) - REACH[1])
+    data = np.frombuffer(text.ljust(3, b"\0") if text else text, np.uint8).astype(np.uint32)
+    reach = REACH if len(data) > sum(REACH) else (1, 2)
+    size = max(0, len(data) - reach[1])
     mixed = np.zeros(size, np.uint32)
-    for place, factor in zip((0, *REACH), _FACTORS):
+    for place, factor in zip((0, *reach), _FACTORS):
         mixed += data[place:place + size] * np.uint32(factor)
     mixed = (mixed ^ (mixed >> np.uint32(15))) * np.uint32(_FACTORS[0])
     counts = np.bincount(mixed >> np.uint32(32 - BUCKETS.bit_length() + 1), minlength=BUCKETS)

@@ -77,6 +77,12 @@ def test_an_only_document_follows_itself(spark):
     assert row.near_next == 1 and row.edited_sha256 == hashlib.sha256(b"abcdab").digest()
 
 
+def test_short_texts_have_digests_of_their_own():
+    texts = [b"", b"a", b"b", b"ab", b"ba", b"cat", b"dog", b"ninebytes", b"ninebytez", b"tenletters", b"tinletters"]
+    assert len({digest.fingerprint(t) for t in texts}) == len(texts)
+    assert digest.likeness(digest.fingerprint(b"ninebytes"), digest.fingerprint(b"ninebytez")) < 1
+
+
 def plain_measures(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", text or "")
     places, lines = defaultdict(list), [x for x in (text or "").split("\n") if re.search(r"[^\x20\x09-\x0D]", x)]
