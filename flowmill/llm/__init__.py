@@ -12,7 +12,10 @@ Every module holds one operator on a table of documents:
 * ``packing``    - packing of token sequences into training windows.
 * ``spans``      - removal of passages repeated anywhere in the corpus.
 * ``licenses``   - licence notices found by bigram likeness to templates.
+* ``alignment``  - linked tokens of two tokenizers, by common ends of bytes.
+* ``mixing``     - mixes of sources to target weights, by blocks of words.
+* ``centroids``  - clusters of vectors by Orchard's neighbour search.
 
-``jobs`` applies each of them to the table ``documents`` of a folder;
-``batches``, ``components`` and ``tokens`` are helpers.
+``jobs`` applies each of them to the tables of a folder; ``batches`` and
+``components`` are helpers.
 """

@@ -1,4 +1,4 @@
-"""The corpus operators applied to the table ``documents`` of a folder.
+"""The corpus operators applied to the tables of a folder.
 
 Each job takes a session and a folder of Parquet tables, reads every document
 whole and returns one row for each document, or for each piece of one.  Models
@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowmill.llm import digest, language, licenses, lm, packing, pieces, quality, rules, simhash, spans
+from flowmill.llm import alignment, centroids, digest, language, licenses, lm, mixing, packing, pieces, quality, rules, simhash, spans
 from flowmill.llm.batches import crc_fold, materialize
 from flowmill.sources.tables import load
 
@@ -77,3 +77,18 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
 def license_notices(spark: SparkSession, root: str) -> DataFrame:
     """Licence notices of every document."""
     return licenses.scan_licenses(load(spark, root, "documents"))
+
+
+def tokenizer_alignment(spark: SparkSession, root: str) -> DataFrame:
+    """Linked tokens of two tokenizers in every document, and how usual the links are in the corpus."""
+    return alignment.align_tokenizers(load(spark, root, "documents"))
+
+
+def source_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Words that a mix of all sources takes from every document."""
+    return mixing.words_taken(load(spark, root, "documents")).select("doc_id", "size", "source_size", "target", "taken", "source")
+
+
+def vector_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Cluster of every embedding and its distance from the centroid."""
+    return centroids.cluster_vectors(load(spark, root, "embeddings"))
