@@ -15,6 +15,7 @@ import json
 import os
 import re
 from collections.abc import Iterator
+from itertools import accumulate, chain
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +34,12 @@ HELD_SHARE = 2e-6
 _TEXT, _PAIRS, _WORDS = 1 << 20, 1 << 21, 1 << 26
 _MARK = "▁"
 _BREAK = re.compile(r"(?<=\S)(?= )")
-_BLANKS = re.compile(r"\s (?!\Z)| \Z")
+#: Texts in which a blank follows white space, or ends the text; RE2 has no class for all white space.
+_BLANKS = r"^ |[\s\x0b\x1c-\x1f\x{85}\p{Z}] | $"
+#: Words of letters, digits and marks whose classes are the same in every version of Unicode.
+_PLAIN = re.compile("[!-~\u00a1-\u024f]+")
+#: How byte-level merges cut a text before they join bytes.
+_CUTS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
 class TokenPair:
@@ -51,6 +57,7 @@ class TokenPair:
     def open(self) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         import sentencepiece
+        import tiktoken
         from tokenizers import Tokenizer
 
         self.merges = Tokenizer.from_str(self.first)
@@ -58,44 +65,69 @@ class TokenPair:
         self.pieces = sentencepiece.SentencePieceProcessor(model_proto=self.second)
         self.blank = self.pieces.piece_to_id(_MARK)
         definition, letters = json.loads(self.first), byte_letters()
-        ids = definition["model"]["vocab"] | {t["content"]: t["id"] for t in definition["added_tokens"]}
-        entries = [b""] * (max(ids.values()) + 1)
-        for token, i in ids.items():
-            entries[i] = bytes(letters[c] for c in token) if all(c in letters for c in token) else token.encode()
+        special = {t["content"]: t["id"] for t in definition["added_tokens"]}
+        ranks = {bytes(map(letters.__getitem__, t)): i for t, i in definition["model"]["vocab"].items() if t not in special}
+        self.plain_merges = tiktoken.Encoding("plain", pat_str=_CUTS, mergeable_ranks=ranks, special_tokens={})
+        names = {i: t for t, i in ranks.items()} | {i: t.encode() for t, i in special.items()}
+        entries = [names.get(i, b"") for i in range(max(names) + 1)]
         shown = [self.pieces.id_to_piece(i) for i in range(self.pieces.get_piece_size())]
         pieces = [bytes([int(p[3:5], 16)]) if self.pieces.is_byte(i) else p.replace(_MARK, " ").encode() for i, p in enumerate(shown)]
         #: Bytes of every token, and what the text form of groups shows for it within and at the end of its side of a group.
         self.surfaces = pa.array(entries, pa.binary()), pa.array(pieces, pa.binary())
         self.labels = pa.array([f"{i}{mark}" for n, marks in ((len(entries), ",|"), (len(pieces), ",;")) for mark in marks for i in range(n)])
+        self.sizes = [pc.binary_length(s).to_numpy() for s in self.surfaces]
         self.words: dict[str, tuple[bytes, bytes]] = {}
         self.room = _WORDS
         self.ready = True
 
+    def _merged(self, words: list[str]) -> list[bytes]:
+        """Packed ids of words with a blank before them, by the byte-level merges."""
+        plain = [w for w in words if _PLAIN.fullmatch(w)]
+        ids = self.plain_merges.encode_to_numpy("".join(" " + w for w in plain)).astype("<u4") if plain else np.zeros(0, "<u4")
+        edges = np.searchsorted(np.cumsum(self.sizes[0][ids]), np.cumsum([len(w.encode()) + 1 for w in plain])) + 1 if plain else []
+        packed = ids.tobytes()
+        found = {w: packed[4 * s:4 * e] for w, s, e in zip(plain, [0, *edges], edges)}
+        rest = [w for w in words if w not in found]
+        for word, ids in zip(rest, self.merges.encode_batch_fast([" " + w for w in rest], add_special_tokens=False) if rest else ()):
+            found[word] = np.array(ids.ids, "<u4").tobytes()
+        return [found[w] for w in words]
+
     def _learn(self, words: list[str]) -> None:
-        first = self.merges.encode_batch_fast([" " + w for w in words], add_special_tokens=False)
-        for word, a, b in zip(words, first, self.pieces.encode(words, num_threads=1)):
-            self.words[word] = np.array(a.ids, "<u4").tobytes(), np.array(b if word else [self.blank], "<u4").tobytes()
-
-    def encode(self, text: str) -> tuple[bytes, bytes]:
-        """Packed ids of both tokenizers."""
-        whole = " " + text
-        words = [w[1:] for w in _BREAK.split(whole)] if _BLANKS.search(whole) else text.split(" ")
-        known = list(map(self.words.get, words))
+        pieces = [ids if word else [self.blank] for word, ids in zip(words, self.pieces.encode(words, num_threads=1))]
+        packed, edges = np.fromiter(chain.from_iterable(pieces), "<u4").tobytes(), list(accumulate(map(len, pieces)))
+        self.words.update(zip(words, zip(self._merged(words), (packed[4 * s:4 * e] for s, e in zip([0, *edges], edges)))))
+
+    def encode(self, texts: list[str]) -> list[pa.ListArray]:
+        """Ids of every text by both tokenizers; an empty text has none."""
+        column = pa.array(texts, pa.string())
+        odd = pc.match_substring_regex(column, _BLANKS).to_numpy(zero_copy_only=False)
+        words = pc.split_pattern(column.filter(pa.array(~odd)), " ")
+        broken = pa.array([[w[1:] for w in _BREAK.split(" " + texts[i])] for i in np.flatnonzero(odd)], words.type)
+        words = pa.concat_arrays([words, broken]).take(pa.array(np.argsort(np.argsort(odd, kind="stable"))))
+        coded = words.flatten().dictionary_encode()
+        different = coded.dictionary.to_pylist()
+        known = list(map(self.words.get, different))
         if None in known:
-            unseen = list({w for w, k in zip(words, known) if k is None})
+            unseen = [w for w, k in zip(different, known) if k is None]
             self.room -= sum(map(len, unseen)) + 100 * len(unseen)
             if self.room < 0:
-                self.words, self.room = {}, _WORDS
-                unseen = list(set(words))
+                self.words, self.room, unseen = {}, _WORDS, different
             self._learn(unseen)
-            known = map(self.words.__getitem__, words)
-        first, second = zip(*known)
-        return b"".join(first), b"".join(second)
+            known = list(map(self.words.__getitem__, different))
+        full = pc.binary_length(column).to_numpy() > 0
+        found = []
+        for packed in zip(*known) if known else ((), ()):
+            ids = pa.array(packed, pa.large_binary()).take(coded.indices)
+            edges = np.frombuffer(ids.buffers()[1], np.int64, len(ids) + 1)[words.offsets.to_numpy()] // 4 if len(ids) else np.zeros(len(texts) + 1)
+            data = np.frombuffer(ids.buffers()[2] or b"", np.int32) if len(ids) else np.zeros(0, np.int32)
+            lists = pa.ListArray.from_arrays(pa.array(edges.astype(np.int32)), pa.array(data[:int(edges[-1])]))
+            found.append(lists if full.all() else _where(full, lists))
+        return found
 
 
-def _lists(packed: list[bytes]) -> pa.ListArray:
-    ends = np.cumsum([0, *(len(p) // 4 for p in packed)]).astype(np.int32)
-    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(packed), np.int32)))
+def _where(kept: np.ndarray, lists: pa.ListArray) -> pa.ListArray:
+    """The lists, emptied where they are not kept."""
+    return pc.if_else(pa.array(kept), lists, pa.scalar([], lists.type))
 
 
 def _joined_bytes(lists: pa.ListArray, surfaces: pa.Array) -> list[memoryview]:
@@ -124,17 +156,20 @@ def align(first: pa.ListArray, second: pa.ListArray, first_sizes: np.ndarray, se
     """Group of every token, and linked pairs of ids with their number of links, by document.
 
     A pair is the first id in the high 32 bits and the second in the low ones.
-    Equal ids within a group are counted before the join, so a long group gives
-    at most one row for each pair of different ids.
+    Where both sides of a group have several tokens, equal ids are counted before
+    the join, so a long group gives at most one row for each pair of different ids.
     """
     ends = token_ends(first, first_sizes), token_ends(second, second_sizes)
     here, there = (pa.table({"end": e}) for e in ends)
     borders = np.sort(here.join(there, "end", join_type="inner", use_threads=False)["end"].to_numpy())
     groups = [np.searchsorted(borders, e) for e in ends]
+    wide = np.logical_and(*(np.bincount(g, minlength=len(borders)) > 1 for g in groups))
     sides = []
     for name, ids, group in zip("ab", (first, second), groups):
-        side = pa.table({"group": group, name: ids.flatten()})
-        sides.append(side.group_by(["group", name], use_threads=False).aggregate([([], "count_all")]).rename_columns(["group", name, f"n_{name}"]))
+        many, columns = wide[group], ["group", name, f"n_{name}"]
+        side = pa.table([pa.array(group), ids.flatten(), pa.array(np.ones(len(group), np.int64))], columns)
+        counted = side.filter(pa.array(many)).group_by(columns[:2], use_threads=False).aggregate([([], "count_all")])
+        sides.append(pa.concat_tables([side.filter(pa.array(~many)), counted.rename_columns(columns)]))
     linked = sides[0].join(sides[1], "group", join_type="inner", use_threads=False)
     a, b, n_a, n_b, group = (linked[c].to_numpy().astype(np.int64) for c in ("a", "b", "n_a", "n_b", "group"))
     pairs = (pa.table({"document": borders[group] >> 40, "pair": (a << 32) + b, "links": n_a * n_b})
@@ -167,13 +202,13 @@ def aligned_documents(docs: DataFrame, first_path: str | None = None, second_pat
         shared = docs.sparkSession.sparkContext.broadcast(TokenPair(one.read(), other.read()))
 
     def measured(tokens: TokenPair, row: int, ids: list, texts: list[str]) -> dict:
-        lists = [_lists(list(packed)) for packed in zip(*(tokens.encode(t) if t else (b"", b"") for t in texts))]
+        lists = tokens.encode(texts)
         plain = [(" " + t).encode() if t else b"" for t in texts]
         joined = [_joined_bytes(side, surface) for side, surface in zip(lists, tokens.surfaces)]
-        if odd := [i for i, (p, a, b) in enumerate(zip(plain, *joined)) if not a == p == b]:
-            kept = pa.array(np.isin(np.arange(len(texts)), odd, invert=True))
-            lists = [pc.if_else(kept, side, pa.scalar([], side.type)) for side in lists]
-        found = align(*lists, *(pc.binary_length(s).to_numpy() for s in tokens.surfaces))
+        same = np.array([a == p == b for p, a, b in zip(plain, *joined)])
+        if not same.all():
+            lists = [_where(same, side) for side in lists]
+        found = align(*lists, *tokens.sizes)
         count = len(texts)
         pairs = found["pairs"]
         edges = np.searchsorted(pairs["document"].to_numpy(), np.arange(count + 1)).astype(np.int32)

@@ -27,8 +27,8 @@ SHARE = Fraction(3, 2)
 REPEATS = 2
 BLOCK = 128
 SHARDS = 256
-#: Documents whose places in their source are counted in one task.
-_RUN = 50_000
+#: Documents of a source whose words are summed up together, about.
+_RUN = 2_000
 #: Places drawn at a time.
 _DRAWN = 1 << 16
 
