@@ -48,9 +48,17 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def crc_fold(column: str, folds: int) -> Column:
-    """The fold of a row: CRC-32 of the id's decimal text, modulo ``folds``."""
-    return F.crc32(F.col(column).cast("string").cast("binary")) % folds
+def free_names(df: DataFrame, *names: str) -> list[str]:
+    """Names for columns that a step adds for its own use, made longer until ``df`` has none of them."""
+    taken = {c.lower() for c in df.columns}
+    while taken.intersection(n.lower() for n in names):
+        names = tuple(n + "_" for n in names)
+    return list(names)
+
+
+def in_fold(column: str, folds: int, fold: int) -> Column:
+    """Whether CRC-32 of the id's decimal text, modulo ``folds``, is ``fold``; a null id is in none."""
+    return F.coalesce(F.crc32(F.col(column).cast("string").cast("binary")) % folds == fold, F.lit(False))
 
 
 def scale_partitions(spark: SparkSession) -> int:

@@ -11,13 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowmill.llm import alignment, centroids, digest, language, licenses, lm, mixing, packing, pieces, quality, rules, simhash, spans
-from flowmill.llm.batches import crc_fold, materialize
+from flowmill.llm.batches import in_fold, materialize
 from flowmill.sources.tables import load
 
 
 def language_id(spark: SparkSession, root: str) -> DataFrame:
     """Language of every document, learned from three quarters of the labelled ones."""
-    docs, held_out = load(spark, root, "documents"), crc_fold("doc_id", 4) == 2
+    docs, held_out = load(spark, root, "documents"), in_fold("doc_id", 4, 2)
     model = language.fit(docs, ~held_out)
     return language.identify(docs.select("doc_id", "text"), model).select(
         "doc_id", held_out.alias("held_out"), "lang_pred", "score")
@@ -30,7 +30,7 @@ def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, root: str) -> DataFrame:
     """Quality of every document, learned from four fifths of the labelled ones."""
-    held_out = crc_fold("doc_id", 5) == 0
+    held_out = in_fold("doc_id", 5, 0)
     measured = materialize(quality.measure(load(spark, root, "documents")), "quality-stats")
     labels = load(spark, root, "labels").select("doc_id", F.col("quality").alias("label"))
     model = quality.fit(measured.where(~held_out).join(labels, "doc_id"))
@@ -59,7 +59,7 @@ def quality_rules(spark: SparkSession, root: str) -> DataFrame:
 
 def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
     """Log-probability of every document, learned from six sevenths of them."""
-    held_out = F.coalesce(crc_fold("doc_id", 7) == 2, F.lit(False))
+    held_out = in_fold("doc_id", 7, 2)
     found = lm.score_texts(load(spark, root, "documents"), ~held_out)
     return found.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
 

@@ -117,7 +117,7 @@ class PieceModel:
             for at in range(0, len(group), 4096):
                 part, rows = zip(*group[at:at + 4096])
                 last = self.forward(self.lattice(part), lambda i, rows=None: self.chance[i])[:, -1]
-                np.add.at(self.scores, list(rows), np.log(last))
+                np.add.at(self.scores, list(rows), np.log(np.maximum(last, np.finfo(float).tiny)))  # a product may vanish
 
     def predict(self, texts: list[str | None]) -> list[tuple[str, float]]:
         """Each text's likeliest language and its probability among those learned."""

@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flowmill.llm.batches import free_names
+
 #: White space between words, and characters that count as symbols.
 BLANK = r"[\x20\x09-\x0D]+"
 SYMBOLS = r"[#*$%&|<>]"
@@ -82,18 +84,19 @@ def measures(docs: DataFrame, text_col: str = "text") -> DataFrame:
     text = F.coalesce(F.col(text_col), F.lit(""))
     with_word = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
     share = lambda part, whole: F.when(F.col(whole) > 0, F.col(part) / F.col(whole)).otherwise(F.lit(0.0))
-    split = settled(docs.drop(*MEASURES), {"_words": word_array(F.col(text_col)), "_lines": with_word})
-    hashed = settled(split, {"_hashes": F.transform("_words", lambda w: F.xxhash64(w))})
+    words, lines, hashes = free_names(docs, "_words", "_lines", "_hashes")
+    split = settled(docs.drop(*MEASURES), {words: word_array(F.col(text_col)), lines: with_word})
+    hashed = settled(split, {hashes: F.transform(words, lambda w: F.xxhash64(w))})
     counted = settled(hashed, {
-        "n_words": F.size("_words").cast("long"),
-        "word_chars": F.aggregate("_words", F.lit(0), lambda n, w: n + F.length(w)).cast("long"),
+        "n_words": F.size(words).cast("long"),
+        "word_chars": F.aggregate(words, F.lit(0), lambda n, w: n + F.length(w)).cast("long"),
         "n_symbols": F.regexp_count(text, F.lit(SYMBOLS)).cast("long"),
-        "n_lines": F.size("_lines").cast("long"),
-        "n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"),
-        "n_repeat_words": repeated_words(F.col("_hashes")),
-        "n_stop_words": F.size(F.filter("_words", lambda w: F.lower(w).isin(*STOP_WORDS))).cast("long"),
+        "n_lines": F.size(lines).cast("long"),
+        "n_dup_lines": (F.size(lines) - F.size(F.array_distinct(lines))).cast("long"),
+        "n_repeat_words": repeated_words(F.col(hashes)),
+        "n_stop_words": F.size(F.filter(words, lambda w: F.lower(w).isin(*STOP_WORDS))).cast("long"),
     })
-    return counted.drop("_words", "_lines", "_hashes").withColumns({
+    return counted.drop(words, lines, hashes).withColumns({
         "repeat_share": share("n_repeat_words", "n_words"), "mean_word_chars": share("word_chars", "n_words"),
         "symbol_share": share("n_symbols", "word_chars"), "stop_word_share": share("n_stop_words", "n_words"),
         "dup_line_share": share("n_dup_lines", "n_lines"),

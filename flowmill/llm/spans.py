@@ -1,9 +1,10 @@
 """Removal of passages that repeat anywhere in a corpus.
 
-From every sentence on, and back from every sentence, a run takes as many
-consecutive sentences as it needs to hold enough words.  All runs are hashed and
-grouped over the whole corpus; a sentence goes when a run that covers it has an
-equal one before it.  Looking both ways covers a passage up to its last sentence.
+Texts are cut into sentences and their clauses.  From each one on, and back from
+each one, a run takes as many in a row as it needs to hold enough words.  All runs
+are hashed and grouped over the whole corpus; a clause goes when a run that covers
+it has an equal one before it.  Looking both ways covers a passage up to its last
+clause, and clauses catch passages that begin or end inside a sentence.
 """
 
 from __future__ import annotations
@@ -16,16 +17,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from flowmill.llm.batches import map_batches, materialize
+from flowmill.llm.batches import free_names, map_batches, materialize
 
-#: Words that a run of sentences holds at least.
-RUN_WORDS = 40
-#: A sentence ends after a full stop, question or exclamation mark and white space, or with the line.
-_BREAK = re.compile(r"(?<=[.!?。！？])\s+|\n\s*")
+#: Words that a run holds at least: half a passage of 50, as parts of its first and last clause may be cut off.
+RUN_WORDS = 25
+#: A clause ends after a punctuation mark and white space, or with the line.
+_BREAK = re.compile(r"(?<=[.!?,;:。！？，；：、])\s+|\n\s*")
 
 
-def sentences(text: str) -> list[tuple[int, int]]:
-    """Start and end of every sentence, white space after it included."""
+def clauses(text: str) -> list[tuple[int, int]]:
+    """Start and end of every clause, white space after it included."""
     ends = [m.end() for m in _BREAK.finditer(text)]
     if not ends or ends[-1] < len(text):
         ends.append(len(text))
@@ -33,11 +34,11 @@ def sentences(text: str) -> list[tuple[int, int]]:
 
 
 def runs(text: str, words: int = RUN_WORDS) -> list[tuple[int, int, int]]:
-    """First sentence, sentence after the last, and hash of every run of ``words`` words or more.
+    """First clause, clause after the last, and hash of every run of ``words`` words or more.
 
     Runs are equal when their words are, whatever the white space between them.
     """
-    parts = [text[s:e].split() for s, e in sentences(text)]
+    parts = [text[s:e].split() for s, e in clauses(text)]
     sizes = np.cumsum([0, *map(len, parts)])
     plain = [(" ".join(p) + " ").encode() if p else b"" for p in parts]
     places, whole, digest = np.cumsum([0, *map(len, plain)]).tolist(), b"".join(plain), xxhash.xxh64_intdigest
@@ -49,8 +50,8 @@ def runs(text: str, words: int = RUN_WORDS) -> list[tuple[int, int, int]]:
 
 
 def _cut(text: str, spans: list[dict]) -> str:
-    """The text without the sentences of the given runs."""
-    places = sentences(text)
+    """The text without the clauses of the given runs."""
+    places = clauses(text)
     gone = np.zeros(len(places), bool)
     for span in spans:
         gone[span["first"]:span["after"]] = True
@@ -67,7 +68,8 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     stay as they are, an empty table gives an empty result, and a column named
     like the result is replaced.
     """
-    keyed = docs.drop("removed_chars").withColumn("_text_key", F.xxhash64(text_col, F.col(id_col).cast("string")))
+    text_key, spans = free_names(docs, "_text_key", "_spans")
+    keyed = docs.drop("removed_chars").withColumn(text_key, F.xxhash64(text_col, F.col(id_col).cast("string")))
 
     def hashes(batches):
         for batch in batches:
@@ -79,15 +81,15 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                     yield {"id": ids, "text_key": keys, "first": first, "after": after,
                            "run": np.array(found, np.uint64).view(np.int64)}
 
-    every = materialize(map_batches(keyed.select(F.col(id_col).cast("long").alias("id"), "_text_key", text_col), hashes,
+    every = materialize(map_batches(keyed.select(F.col(id_col).cast("long").alias("id"), text_key, text_col), hashes,
                                     {"id": "long", "text_key": "long", "first": "int", "after": "int", "run": "long"}), "spans-runs")
     doubled = materialize(every.groupBy("run").count().where("count > 1").select("run"), "spans-doubled")
     shared = materialize(every.join(doubled, "run", "left_semi"), "spans-shared")
     place = F.struct(F.col("id").isNull().alias("last"), "id", "text_key", "first")
     origins = materialize(shared.groupBy("run").agg(F.min(place).alias("origin")), "spans-origins")
     later = (shared.join(origins, "run").where(place != F.col("origin"))
-             .groupBy("text_key").agg(F.collect_set(F.struct("first", "after")).alias("_spans")))
-    found = keyed.join(later.withColumnRenamed("text_key", "_text_key"), "_text_key", "left")
+             .groupBy("text_key").agg(F.collect_set(F.struct("first", "after")).alias(spans)))
+    found = keyed.join(later.withColumnRenamed("text_key", text_key), text_key, "left")
     rest = docs.drop("removed_chars")
     schema = T.StructType([*rest.schema, T.StructField("removed_chars", T.LongType())])
 
@@ -97,11 +99,11 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         import pyarrow as pa
 
         for batch in batches:
-            texts, spans = batch.column(at).to_pylist(), batch.column("_spans").to_pylist()
-            new = [_cut(t, s) if t and s else t for t, s in zip(texts, spans)]
+            texts, found = batch.column(at).to_pylist(), batch.column(spans).to_pylist()
+            new = [_cut(t, s) if t and s else t for t, s in zip(texts, found)]
             columns = list(batch.columns[:len(names)])
             columns[at] = pa.array(new, pa.string())
             columns.append(pa.array([len(t or "") - len(n or "") for t, n in zip(texts, new)], pa.int64()))
             yield pa.RecordBatch.from_arrays(columns, names=[*names, "removed_chars"])
 
-    return found.select(*names, "_spans").mapInArrow(cut, schema)
+    return found.select(*names, spans).mapInArrow(cut, schema)

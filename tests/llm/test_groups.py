@@ -10,7 +10,8 @@ import numpy as np
 import pytest
 import xxhash
 
-from flowmill.llm import components, packing, simhash, spans
+import corpus_pipeline
+from flowmill.llm import components, packing, rules, simhash, spans
 from tests.llm.conftest import SCHEMA, prose
 
 
@@ -86,6 +87,20 @@ def test_passages_go_up_to_their_last_sentence(spark):
     assert got == {0: rows[0][1]} | {i: f"{sentence(i, 25)} {sentence(900 + i, 25)}" for i in (1, 2)}
 
 
+def test_passages_at_any_word_are_caught(spark):
+    rng, rows, places = random.Random(8), [], {}
+    texts = [[w + "," * (rng.random() < 0.15) for w in prose(7000 + i, 300).split()] for i in range(120)]
+    for i, words in enumerate(texts[:60]):
+        size, at, to = rng.randint(51, 90), rng.randrange(200), rng.randrange(1, 299)
+        places[60 + i] = words[at:at + size]
+        rows += [(i, " ".join(words)), (60 + i, " ".join(texts[60 + i][:to] + words[at:at + size] + texts[60 + i][to:]))]
+    got = {r.doc_id: r for r in spans.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    left = lambda i: sum(" ".join(places[i][k:k + 25]) in got[i].text for k in range(len(places[i]) - 24))
+    assert sum(left(i) == 0 for i in places) >= 0.95 * len(places)
+    assert all(len(got[i].text) == len(dict(rows)[i]) for i in range(60))
+    assert all(got[i].removed_chars <= len(" ".join(places[i])) + 1 for i in places)
+
+
 def test_texts_without_repeats_stay(docs, rows, empty):
     got = spans.remove_repeats(docs)
     assert got.count() == len(rows) and got.columns == [*docs.columns, "removed_chars"]
@@ -94,6 +109,14 @@ def test_texts_without_repeats_stay(docs, rows, empty):
     assert spans.remove_repeats(empty).count() == 0
 
 
+def test_clashing_columns_stay_as_they_are(spark):
+    rows = [(i, prose(2, 90), "kept", "too", "here", 1, "and", i) for i in range(3)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, _spans string, _text_key string, _words string, _lines int, _hashes string, row_key int")
+    for found in (spans.remove_repeats(frame), rules.apply_rules(frame), corpus_pipeline.one_of_each_group(spark, frame, "")):
+        assert {(r._spans, r._text_key, r._words, r._lines, r._hashes, r.row_key == r.doc_id) for r in found.collect()} == {
+            ("kept", "too", "here", 1, "and", True)}
+
+
 def test_packing_places_every_id_once(docs, rows, empty):
     from tokenizers import Tokenizer
 

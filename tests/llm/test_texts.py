@@ -117,6 +117,11 @@ def test_language_of_held_out_texts(spark, docs, empty):
     assert {r.lang_pred for r in language.identify(docs, unlearned).collect()} == {"und"}
 
 
+def test_long_words_of_unknown_letters_have_a_score():
+    model = language.PieceModel({"a": 0}, ["aa", "bb"], np.full((2, 2), 1e-12))
+    assert model.predict(["ж" * 300]) == [("aa", 0.5)]
+
+
 def test_forward_sums_every_segmentation():
     vocabulary = {"▁": 0, "▁a": 1, "a": 2, "b": 3, "ab": 4, "▁ab": 5}
     chance = np.array([.1, .2, .15, .25, .05, .05, .2])[:, None]
