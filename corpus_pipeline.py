@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowmill.llm import language, packing, rules, simhash, spans
-from flowmill.llm.batches import materialize
+from flowmill.llm.batches import free_names, materialize
 from flowmill.sources.tables import load
 
 #: Least probability of a document's language.
@@ -40,12 +40,13 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     Documents without an id are kept, as nothing tells them from each other.
     Rows are told apart by id and text, so different texts under one id each stay.
     """
-    rows = docs.withColumn("row_key", F.xxhash64("doc_id", "text"))
+    row_key, = free_names(docs, "row_key")
+    rows = docs.withColumn(row_key, F.xxhash64("doc_id", "text"))
     known = rows.where("doc_id is not null")
-    groups = simhash.near_duplicates(rows, "row_key").select(F.col("doc_id").alias("row_key"), "component_id").distinct()
-    first = (groups.join(known.select("row_key", "doc_id").distinct(), "row_key").groupBy("component_id")
-             .agg(F.min(F.struct("doc_id", "row_key")).alias("first")).select("first.row_key"))
-    known = known.join(first, "row_key", "left_semi").dropDuplicates(["row_key"])
+    groups = simhash.near_duplicates(rows, row_key).select(F.col("doc_id").alias(row_key), "component_id").distinct()
+    first = (groups.join(known.select(row_key, "doc_id").distinct(), row_key).groupBy("component_id")
+             .agg(F.min(F.struct("doc_id", row_key)).alias("first")).select(f"first.{row_key}"))
+    known = known.join(first, row_key, "left_semi").dropDuplicates([row_key])
     return known.select(docs.columns).unionByName(docs.where("doc_id is null"))
 
 
