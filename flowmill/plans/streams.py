@@ -12,15 +12,18 @@ from pyspark.sql import DataFrame, SparkSession
 from flowmill.plans.accounts import convert_payments, transactions
 from flowmill.plans.cars import FIRE_SCHEMA
 from flowmill.plans.game import GAME_EVENTS_CTE, session_lengths_of
-from flowmill.plans.messages import CLASS_SCORE_TOTALS_STREAM_BATCH_SQL
+from flowmill.plans.messages import CLASS_SCORE_TOTALS_STREAM_BATCH_SQL, decode_notices
 from flowmill.session import scratch_path
-from flowmill.sources.tables import load
+from flowmill.sources.tables import EXAM_SCORES_SCHEMA, load, table_path
 from flowmill.streaming import alerts as alert_streams
 from flowmill.streaming import game as game_streams
+from flowmill.streaming import joins as join_streams
+from flowmill.streaming import loans as loan_streams
 from flowmill.streaming import notices as notice_streams
+from flowmill.streaming import running as running_streams
 from flowmill.streaming import states as state_streams
 from flowmill.streaming import words as word_streams
-from flowmill.streaming.runner import path_exists
+from flowmill.streaming.runner import path_exists, read_stream
 
 
 def _published(spark: SparkSession, name: str, job, source: DataFrame) -> DataFrame:
@@ -141,3 +144,61 @@ def fx_stream_conversion_stream(spark: SparkSession, root: str) -> DataFrame:
     if not path_exists(spark, converted):
         return convert_payments(transactions(spark, root).limit(0), load(spark, root, "fx_rates"), 2)
     return spark.read.parquet(converted).drop("batch_id")
+
+
+def team_score_milestones_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Running team totals at each new multiple of 5,000 points, from the live game log."""
+    base = scratch_path(spark, "milestones")
+    running_streams.running_rows_stream(game_streams.game_log_stream(spark, root), "team", running_streams.passes(), base, f"{base}/checkpoint")
+    return running_streams.milestones(spark, base)
+
+
+def user_count_windows_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Score of each user's last 250 events at every 150th, from the live game log."""
+    base = scratch_path(spark, "count-windows")
+    running_streams.running_rows_stream(game_streams.game_log_stream(spark, root), "user", running_streams.window_ends(), base, f"{base}/checkpoint")
+    return running_streams.count_windows(spark, base)
+
+
+def user_count_trigger_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Score of every hundred events of a user, from the live game log."""
+    base = scratch_path(spark, "count-trigger")
+    running_streams.running_rows_stream(game_streams.game_log_stream(spark, root), "user", "n % 100 = 0", base, f"{base}/checkpoint")
+    return running_streams.count_groups(spark, base)
+
+
+def notice_score_pairs(notices: DataFrame, scores: DataFrame, out: str, checkpoint: str) -> None:
+    """Pair class notices and scores of the same class and day, both read as streams."""
+    keys = ["school_code", "class_code"]
+    decoded = decode_notices(notices).where("_good").select(*keys, "msg_ts", "kpartition", "msg_offset")
+    join_streams.window_join_stream(decoded, scores.select(*keys, "event_ts", "data_id", "score"), keys, "msg_ts", "event_ts", out, checkpoint)
+
+
+def notice_score_window_join_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of class notices and scores from both live logs."""
+    base = scratch_path(spark, "window-join")
+    scores = read_stream(spark, table_path(root, "exam_scores"), EXAM_SCORES_SCHEMA)
+    notice_score_pairs(notice_streams.notice_stream(spark, root), scores, base, f"{base}/checkpoint")
+    return spark.read.parquet(f"{base}/pairs").select(
+        "window_start", "school_code", "class_code", "kpartition", "msg_offset", "data_id", "score")
+
+
+def account_loan_totals_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Number and sum of each account's live loans, kept from the change feed."""
+    base = scratch_path(spark, "loan-totals")
+    loan_streams.loan_totals_stream(loan_streams.loan_change_stream(spark, root), base, f"{base}/checkpoint")
+    return loan_streams.loan_totals(spark, base)
+
+
+def top_loans_per_account_stream(spark: SparkSession, root: str) -> DataFrame:
+    """The two largest live loans of each account, replayed from the published changelog."""
+    base = scratch_path(spark, "top-loans")
+    loan_streams.top_loans_stream(loan_streams.loan_change_stream(spark, root), base, f"{base}/checkpoint")
+    return loan_streams.top_loans(spark, base)
+
+
+def large_loan_watch_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Large loans of a snapshot, then each later change that makes a loan large."""
+    base = scratch_path(spark, "loan-watch")
+    loan_streams.loan_watch_stream(loan_streams.loan_change_stream(spark, root), base, f"{base}/checkpoint")
+    return loan_streams.loan_watch(spark, base)

@@ -74,6 +74,11 @@ def publish_parts(df: DataFrame, totals: Callable[[DataFrame], DataFrame], path:
     return run_available(df.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint))
 
 
+def stored_rows(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+    """The rows that all micro-batches so far stored in a folder; none if it does not exist yet."""
+    return spark.read.schema(schema).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], schema)
+
+
 def add_up(parts: DataFrame, keys: list[str], sums: list[str], least: tuple[str, ...] = (),
            most: tuple[str, ...] = ()) -> DataFrame:
     """Totals over all published parts."""
