@@ -10,7 +10,6 @@ import subprocess
 import threading
 import time
 from collections.abc import Callable
-from concurrent.futures import FIRST_COMPLETED, ThreadPoolExecutor, wait
 from itertools import islice
 
 import pandas as pd
@@ -59,7 +58,7 @@ def enrich_async(df: DataFrame, key: str, lookup: Callable[[object], object], re
     flight per task and a limit of ``timeout_s`` on each call.
 
     Errors and timeouts fail the task (and Spark retries it), they are never
-    swallowed.  With ``ordered`` the output keeps the input order of each
+    swallowed; a call that never returns is left behind in its own thread.  With ``ordered`` the output keeps the input order of each
     batch; otherwise rows are emitted as their calls complete.
     """
     schema = T.StructType(df.schema.fields + [T.StructField(result_name, result_type)])
@@ -71,20 +70,30 @@ def enrich_async(df: DataFrame, key: str, lookup: Callable[[object], object], re
             return [None if pd.isna(v) else int(v) for v in series.tolist()]
         return [None if v is None or (isinstance(v, float) and v != v) else v for v in series.tolist()]
 
-    def completed(pool, keys):
-        """Positions and results as calls end; a call starts when it is submitted."""
-        waiting, running = iter(enumerate(keys)), {}
+    def serve(calls, ended):
+        while call := calls.get():
+            try:
+                ended.put((call[0], lookup(call[1]), None))
+            except Exception as error:
+                ended.put((call[0], None, error))
+
+    def completed(calls, ended, keys):
+        """Positions and results as calls end; a free thread starts each call at once."""
+        waiting, limits = iter(enumerate(keys)), {}
         while True:
-            for place, k in islice(waiting, capacity - len(running)):
-                running[pool.submit(lookup, k)] = place, time.monotonic() + timeout_s
-            if not running:
+            for call in islice(waiting, capacity - len(limits)):
+                limits[call[0]] = time.monotonic() + timeout_s
+                calls.put(call)
+            if not limits:
                 return
-            first = min(end for _, end in running.values())
-            done, _ = wait(running, timeout=max(0.0, first - time.monotonic()), return_when=FIRST_COMPLETED)
-            if not done:
-                raise TimeoutError(f"a lookup exceeded {timeout_s}s")
-            for f in done:
-                yield running.pop(f)[0], f.result()
+            try:
+                place, value, error = ended.get(timeout=max(0.001, min(limits.values()) - time.monotonic()))
+            except queue.Empty:
+                raise TimeoutError(f"a lookup exceeded {timeout_s}s") from None
+            if error:
+                raise error
+            del limits[place]
+            yield place, value
 
     def joined(pdf, results):
         out = pdf.iloc[list(results)].copy()
@@ -92,15 +101,21 @@ def enrich_async(df: DataFrame, key: str, lookup: Callable[[object], object], re
         return out
 
     def run(batches):
-        with ThreadPoolExecutor(max_workers=capacity) as pool:
+        calls, ended = queue.SimpleQueue(), queue.SimpleQueue()
+        for _ in range(capacity):
+            threading.Thread(target=serve, args=(calls, ended), daemon=True).start()
+        try:
             for pdf in batches:
                 results = {}
-                for place, value in completed(pool, keys_of(pdf[key])):
+                for place, value in completed(calls, ended, keys_of(pdf[key])):
                     results[place] = value
                     if not ordered and len(results) == capacity:
                         yield joined(pdf, results)
                         results = {}
                 yield joined(pdf, dict(sorted(results.items())) if ordered else results)
+        finally:
+            for _ in range(capacity):
+                calls.put(None)
 
     return df.mapInPandas(run, schema)
 
@@ -114,7 +129,8 @@ def pipe_external(df: DataFrame, key: str, text: str, argv: list[str]) -> DataFr
     with the key and a tab; output lines keep that key.  Line breaks and
     backslashes of a text reach the program as ``\\n``, ``\\r`` and ``\\\\`` and
     are restored in its output.  Output is passed on while input is still
-    written.  A non-zero exit fails the task.
+    written.  Rows with a null key or text are not passed on and give no
+    output.  A non-zero exit fails the task.
     """
     schema = T.StructType([T.StructField(key, T.StringType()), T.StructField("output", T.StringType())])
     plain = {"\\": "\\\\", "\n": "\\n", "\r": "\\r"}
@@ -141,7 +157,7 @@ def pipe_external(df: DataFrame, key: str, text: str, argv: list[str]) -> DataFr
             raise RuntimeError(f"{argv[0]} exited with {proc.returncode}")
         yield ready()
 
-    return df.select(F.col(key).cast("string").alias(key), text).mapInPandas(run, schema)
+    return df.dropna(subset=[key, text]).select(F.col(key).cast("string").alias(key), text).mapInPandas(run, schema)
 
 
 # --------------------------------------------------------------------------- files

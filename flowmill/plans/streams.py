@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flowmill.plans.accounts import convert_payments, transactions
 from flowmill.plans.cars import FIRE_SCHEMA
 from flowmill.plans.game import GAME_EVENTS_CTE, session_lengths_of
 from flowmill.plans.messages import CLASS_SCORE_TOTALS_STREAM_BATCH_SQL, decode_notices
@@ -23,7 +22,7 @@ from flowmill.streaming import notices as notice_streams
 from flowmill.streaming import running as running_streams
 from flowmill.streaming import states as state_streams
 from flowmill.streaming import words as word_streams
-from flowmill.streaming.runner import path_exists, read_stream
+from flowmill.streaming.runner import read_stream
 
 
 def _published(spark: SparkSession, name: str, job, source: DataFrame) -> DataFrame:
@@ -140,10 +139,7 @@ def fx_stream_conversion_stream(spark: SparkSession, root: str) -> DataFrame:
     """Rate-converted transactions from the transaction and rate streams."""
     base = scratch_path(spark, "fx")
     alert_streams.fx_conversion_stream(spark, root, f"{base}/out", f"{base}/checkpoint")
-    converted = f"{base}/out/converted"
-    if not path_exists(spark, converted):
-        return convert_payments(transactions(spark, root).limit(0), load(spark, root, "fx_rates"), 2)
-    return spark.read.parquet(converted).drop("batch_id")
+    return alert_streams.fx_conversions_so_far(spark, f"{base}/out")
 
 
 def team_score_milestones_stream(spark: SparkSession, root: str) -> DataFrame:

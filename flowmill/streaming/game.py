@@ -69,14 +69,14 @@ def team_panes_stream(log: DataFrame, out: str, checkpoint: str, size_minutes: i
 
 
 def team_panes(published: DataFrame) -> DataFrame:
-    """Panes so far, each ``early`` until its window ends, ``late`` once it holds late score, else ``on_time``."""
+    """Panes so far, each ``late`` once it holds a late row, else ``early`` until arrivals pass its window's end, then ``on_time``."""
     panes = add_up(published, ["window_start", "window_end", "team"],
                    ["total_score", "on_time_score", "counted_rows", "dropped_rows"], most=("last_arrival",))
-    on_time = F.coalesce("on_time_score", F.lit(0))
+    on_time, now = F.coalesce("on_time_score", F.lit(0)), published.agg(F.max("last_arrival")).scalar()
     return (panes.where(F.col("counted_rows") > 0)
             .withColumns({"on_time_score": on_time, "late_score": F.col("total_score") - on_time})
-            .withColumn("timing", F.when(F.col("last_arrival") < F.col("window_end"), "early")
-                        .when(F.col("late_score") > 0, "late").otherwise("on_time")))
+            .withColumn("timing", F.when(F.col("last_arrival") >= F.col("window_end"), "late")
+                        .when(now < F.col("window_end"), "early").otherwise("on_time")))
 
 
 def tumbling_stats_stream(log: DataFrame, out: str, checkpoint: str, size: str = "5 minutes") -> None:

@@ -182,27 +182,40 @@ def test_fsm_alert_stream_keeps_state_across_restart(spark):
     assert _rows(got, cols) == _rows(want, cols)
 
 
-def test_fx_conversion_stream_survives_restart(spark):
+def test_conversions_wait_for_their_rates(spark):
+    """Each delivery of transactions comes before the rates of its time, and the job stops after each."""
     from flowmill.plans import accounts
     from flowmill.streaming import alerts
 
     root = os.path.join(data_root(), "odd")
     txns = load(spark, root, "account_txns").where(F.col("ts").isNotNull())
-    rates = load(spark, root, "fx_rates")
+    rates = load(spark, root, "fx_rates").where(F.col("published_at").isNotNull())
     base = scratch_path(spark, "fx-test")
     live = f"{base}/tables"
-    rates.write.parquet(f"{live}/fx_rates.parquet")
-    writes = list(_split_by_time(spark, txns.withColumn("_us", F.unix_micros("ts")), "_us",
-                                 f"{live}/account_txns.parquet"))
+    timed = lambda df, ts: df.withColumn("_us", F.unix_micros(ts))
+    sent = list(_split_by_time(spark, timed(txns, "ts"), "_us", f"{live}/account_txns.parquet"))
+    known = list(_split_by_time(spark, timed(rates, "published_at"), "_us", f"{live}/fx_rates.parquet", 4))
     out, ck = f"{base}/out", f"{base}/checkpoint"
-    writes[0]()
-    alerts.fx_conversion_stream(spark, live, out, ck)
-    writes[1]()
-    writes[2]()
+    known[0]()
+    for more_txns, more_rates in zip(sent, known[1:]):
+        more_txns()
+        alerts.fx_conversion_stream(spark, live, out, ck)
+        assert alerts.waiting_txns(spark, out).count() > 0
+        more_rates()
     alerts.fx_conversion_stream(spark, live, out, ck)
-    got = spark.read.parquet(f"{out}/converted").drop("batch_id")
     want = accounts.convert_payments(accounts.unique_txns(txns), rates, 2)
-    assert _rows(got, want.columns) == _rows(want, want.columns)
+    assert _rows(alerts.fx_conversions_so_far(spark, out), want.columns) == _rows(want, want.columns)
+
+
+def test_panes_with_late_rows_are_late_whatever_their_score(spark):
+    """Made-up lines: a late row with a negative score, a pane without late rows and one still open."""
+    base, hour = scratch_path(spark, "panes-test"), 1_772_323_200
+    lines = [("a", 5, hour, hour + 9), ("a", -2, hour + 60, hour + 3700), ("b", 1, hour, hour + 5), ("c", 1, hour + 3700, hour + 3705)]
+    log = spark.createDataFrame([(f"u_{t},{t},{s},{at * 1000},x", got) for t, s, at, got in lines], "line string, got long")
+    log.select("line", F.timestamp_seconds("got").alias("received_at")).coalesce(1).write.parquet(f"{base}/log")
+    game_streams.team_panes_stream(read_stream(spark, f"{base}/log", GAME_LOG_SCHEMA), f"{base}/out", f"{base}/checkpoint")
+    panes = game_streams.team_panes(spark.read.parquet(f"{base}/out"))
+    assert {r.team: r.timing for r in panes.collect()} == {"a": "late", "b": "on_time", "c": "early"}
 
 
 def test_late_lines_count_after_a_restart(spark):

@@ -84,3 +84,18 @@ def test_pipe_external_keeps_line_breaks(spark):
     rows = [("a", "two\nlines\r\\n"), ("b", "back\\slash")]
     got = pipe_external(spark.createDataFrame(rows, "key string, line string"), "key", "line", ["cat"]).collect()
     assert sorted(map(tuple, got)) == rows
+
+
+def test_a_call_that_never_returns_fails_in_time(spark):
+    def stuck(k):
+        time.sleep(60)
+    start = time.monotonic()
+    with pytest.raises(Exception, match="exceeded"):
+        enrich_async(spark.range(1).withColumnRenamed("id", "k").coalesce(1), "k", stuck, T.StringType(), timeout_s=0.5).collect()
+    assert time.monotonic() - start < 30
+
+
+def test_pipe_external_leaves_out_nulls(spark):
+    rows = [("a", None), (None, "x"), ("b", "None")]
+    got = pipe_external(spark.createDataFrame(rows, "key string, line string"), "key", "line", ["cat"]).collect()
+    assert list(map(tuple, got)) == [("b", "None")]
