@@ -3,11 +3,16 @@
 from __future__ import annotations
 
 import argparse
+import math
+from collections import Counter
+from decimal import Decimal
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flowmill.functions.decimal import mean_round_up
+from flowmill.operators.aggregates import Aggregate, aggregate_by
 from flowmill.sources.tables import load
 
 # The five subject names, matched exactly (case included).
@@ -83,15 +88,20 @@ FROM exam_scores WHERE score IS NOT NULL GROUP BY ALL
 """
 
 
+def latest_scores_of(df: DataFrame) -> DataFrame:
+    """Each student's latest score by subject in lower case, with the school and class it was made in."""
+    return (df.where(F.col("score").isNotNull()).groupBy("student_code", F.lower("subject").alias("subject"))
+            .agg(F.max_by(F.struct("school_code", "class_code", "score"), F.struct("event_ts", -F.col("data_id"))).alias("r"))
+            .select("student_code", "subject", "r.*"))
+
+
 def student_rankings_of(df: DataFrame) -> DataFrame:
     """Place of every student in class and school, by subject and latest score.
 
     Equal scores share a place.  Places come from counts by score, so a window
     holds the distinct scores of a school and never its students.
     """
-    latest = (df.where(F.col("score").isNotNull()).groupBy("student_code", F.lower("subject").alias("subject"))
-              .agg(F.max_by(F.struct("school_code", "class_code", "score"), F.struct("event_ts", -F.col("data_id"))).alias("r"))
-              .select("student_code", "subject", "r.*"))
+    latest = latest_scores_of(df)
 
     def ranked(result: DataFrame, keys: list[str], name: str) -> DataFrame:
         better = Window.partitionBy(*keys).orderBy(F.desc("score")).rowsBetween(Window.unboundedPreceding, -1)
@@ -117,6 +127,55 @@ SELECT *, rank() OVER (PARTITION BY subject, school_code, class_code ORDER BY sc
 """
 
 
+def _add_scores(state: tuple, rows: pd.DataFrame) -> tuple:
+    counts = Counter(int(score * 10) for score in rows["score"])
+    return _merge_scores(state, (list(counts), list(counts.values())))
+
+
+def _merge_scores(one: tuple, other: tuple) -> tuple:
+    counts = Counter(dict(zip(*one)))
+    counts.update(dict(zip(*other)))
+    return list(counts), list(counts.values())
+
+
+def _finish_scores(state: tuple) -> tuple:
+    counts = sorted((int(tenths), int(n)) for tenths, n in zip(*state))
+    students, total = sum(n for _, n in counts), sum(t * n for t, n in counts)
+    spread = students * sum(t * t * n for t, n in counts) - total * total
+    reached = 0
+    for tenths, n in counts:
+        reached += n
+        if 2 * reached >= students:
+            break
+    return students, total / students / 10, math.sqrt(spread) / students / 10, Decimal(tenths) / 10
+
+
+#: Size, mean, spread and median of ``score``.  A state counts equal scores, so it is exact and never longer than the scale.
+SCORE_STATISTICS = Aggregate(
+    create=lambda: ([], []), add=_add_scores, merge=_merge_scores, finish=_finish_scores, state="tenths array<long>, counts array<long>",
+    result="students long, mean_score double, stddev_score double, median_score decimal(5,1)")
+
+
+def exam_statistics(spark: SparkSession, root: str) -> DataFrame:
+    """Statistics of the students' latest scores by subject, for every class, every school and all schools together."""
+    latest, none = latest_scores_of(scores(spark, root)), F.lit(None).cast("string")
+    group = lambda level, school, student_class: F.struct(
+        F.lit(level).alias("level"), school.alias("school_code"), student_class.alias("class_code"))
+    levels = F.array(group("class", F.col("school_code"), F.col("class_code")), group("school", F.col("school_code"), none), group("all", none, none))
+    return aggregate_by(latest.select(F.explode(levels).alias("g"), "subject", "score").select("g.*", "subject", "score"),
+                        ["level", "school_code", "class_code", "subject"], SCORE_STATISTICS)
+
+
+EXAM_STATISTICS_SQL = """
+WITH l AS (SELECT DISTINCT ON (student_code, lower(subject)) lower(subject) AS subject, school_code, class_code, score
+  FROM exam_scores WHERE score IS NOT NULL ORDER BY student_code, lower(subject), event_ts DESC NULLS LAST, data_id),
+g AS (SELECT 'class' AS level, school_code, class_code, subject, score FROM l
+  UNION ALL SELECT 'school', school_code, NULL, subject, score FROM l UNION ALL SELECT 'all', NULL, NULL, subject, score FROM l)
+SELECT level, school_code, class_code, subject, count(*) AS students, avg(CAST(score AS DOUBLE)) AS mean_score,
+  stddev_pop(CAST(score AS DOUBLE)) AS stddev_score, quantile_disc(score, 0.5) AS median_score FROM g GROUP BY ALL
+"""
+
+
 def student_score_lists(spark: SparkSession, root: str) -> DataFrame:
     """Sorted non-null scores and row count per student and subject, one row per ``data_id``."""
     s = scores(spark, root).dropDuplicates(["data_id"])

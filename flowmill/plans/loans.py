@@ -52,18 +52,6 @@ book AS (SELECT loan_id, account_id, amount, apr, edf, term_days, last_seq, chan
 LOAN_BOOK_SQL = LOAN_BOOK_CTE + "SELECT * FROM book"
 
 
-def write_snapshot(df: DataFrame, base: str) -> str:
-    """Write ``df`` as a new snapshot folder below ``base`` and return its path.
-
-    Snapshots are never overwritten, so a reader of the previous snapshot is
-    never disturbed; readers switch by reading the returned path.
-    """
-    import uuid
-    path = f"{base.rstrip('/')}/snapshot-{datetime.utcnow():%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-    df.write.mode("errorifexists").parquet(path)
-    return path
-
-
 def refresh_last_changes(previous: DataFrame, new_changes: DataFrame) -> DataFrame:
     """Fold new changes into a stored result of :func:`last_changes`.
 

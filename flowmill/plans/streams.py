@@ -7,14 +7,17 @@ as a batch frame; the results equal the batch jobs of the same name.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from flowmill.plans.cars import FIRE_SCHEMA
 from flowmill.plans.game import GAME_EVENTS_CTE, session_lengths_of
 from flowmill.plans.messages import CLASS_SCORE_TOTALS_STREAM_BATCH_SQL, decode_notices
 from flowmill.session import scratch_path
-from flowmill.sources.tables import EXAM_SCORES_SCHEMA, load, table_path
+from flowmill.sources.tables import EXAM_SCORES_SCHEMA, MESSAGE_LOG_SCHEMA, load, table_path
 from flowmill.streaming import alerts as alert_streams
+from flowmill.streaming import digests as digest_streams
 from flowmill.streaming import game as game_streams
 from flowmill.streaming import joins as join_streams
 from flowmill.streaming import loans as loan_streams
@@ -22,7 +25,7 @@ from flowmill.streaming import notices as notice_streams
 from flowmill.streaming import running as running_streams
 from flowmill.streaming import states as state_streams
 from flowmill.streaming import words as word_streams
-from flowmill.streaming.runner import read_stream
+from flowmill.streaming.runner import read_stream, replay_bounds, replay_topic, stored_rows
 
 
 def _published(spark: SparkSession, name: str, job, source: DataFrame) -> DataFrame:
@@ -198,3 +201,29 @@ def large_loan_watch_stream(spark: SparkSession, root: str) -> DataFrame:
     base = scratch_path(spark, "loan-watch")
     loan_streams.loan_watch_stream(loan_streams.loan_change_stream(spark, root), base, f"{base}/checkpoint")
     return loan_streams.loan_watch(spark, base)
+
+
+def team_score_digests(spark: SparkSession, root: str) -> DataFrame:
+    """A digest of each team's new scores after twenty events or half an hour, from the live game log."""
+    base = scratch_path(spark, "digests")
+    digest_streams.score_digest_stream(game_streams.game_log_stream(spark, root), base, f"{base}/checkpoint")
+    return digest_streams.score_digests(spark, base)
+
+
+REPLAY_FROM, REPLAY_TO = datetime(2026, 3, 8, 15), datetime(2026, 3, 12, 16)
+
+
+def topic_replay(spark: SparkSession, root: str, topic: str = "fsm-events", start: datetime = REPLAY_FROM, end: datetime = REPLAY_TO) -> DataFrame:
+    """The messages of a topic that arrived between two moments, once more."""
+    base = scratch_path(spark, "replay")
+    replay_topic(spark, root, topic, replay_bounds(load(spark, root, "message_log"), topic, start, end), base, f"{base}/checkpoint")
+    return stored_rows(spark, f"{base}/messages", MESSAGE_LOG_SCHEMA).drop("topic")
+
+
+TOPIC_REPLAY_SQL = """
+WITH m AS (SELECT * FROM message_log WHERE topic = 'fsm-events'),
+b AS (SELECT kpartition, min(msg_offset) FILTER (WHERE msg_ts >= TIMESTAMP '2026-03-08 15:00:00') AS a,
+  min(msg_offset) FILTER (WHERE msg_ts >= TIMESTAMP '2026-03-12 16:00:00') AS z FROM m GROUP BY kpartition)
+SELECT kpartition, msg_offset, msg_key, msg_value, msg_ts FROM m JOIN b USING (kpartition)
+WHERE msg_offset >= a AND (z IS NULL OR msg_offset < z)
+"""

@@ -9,6 +9,7 @@ folder: a restarted job resumes after the last committed batch.
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -110,3 +111,26 @@ def topic_stream(spark: SparkSession, root: str, topic: str, start: str = "earli
         ends = spark.read.schema("kpartition int, _end long").parquet(offsets)
     return msgs.join(ends, "kpartition", "left").where(
         F.col("_end").isNull() | (F.col("msg_offset") > F.col("_end"))).drop("_end")
+
+
+def replay_bounds(log: DataFrame, topic: str, start: datetime, end: datetime) -> DataFrame:
+    """Offsets of each partition between two moments: from the first message at or after ``start`` up to the first at or after ``end``."""
+    first = lambda moment: F.min(F.when(F.col("msg_ts") >= F.lit(moment), F.col("msg_offset")))
+    return (log.where(F.col("topic") == topic).groupBy("kpartition").agg(first(start).alias("from_offset"), first(end).alias("to_offset"))
+            .where("from_offset is not null"))
+
+
+def replay_topic(spark: SparkSession, root: str, topic: str, bounds: DataFrame, out: str, checkpoint: str,
+                 max_files_per_trigger: int | None = None) -> None:
+    """Append the messages within ``bounds`` to ``{out}/messages`` as they are stored, each once.
+
+    ``bounds`` has ``kpartition``, ``from_offset`` and ``to_offset`` (exclusive,
+    null for no end).  They are stored at the first start, so a replay that is
+    started again goes on with the same ones and reads new files only.
+    """
+    if not path_exists(spark, f"{out}/bounds/_SUCCESS"):
+        bounds.select("kpartition", "from_offset", "to_offset").write.mode("overwrite").parquet(f"{out}/bounds")
+    kept = spark.read.schema("kpartition int, from_offset long, to_offset long").parquet(f"{out}/bounds")
+    found = topic_stream(spark, root, topic, max_files_per_trigger=max_files_per_trigger).join(F.broadcast(kept), "kpartition").where(
+        (F.col("msg_offset") >= F.col("from_offset")) & (F.col("to_offset").isNull() | (F.col("msg_offset") < F.col("to_offset"))))
+    append_files(found.select(*MESSAGE_LOG_SCHEMA.names[1:]), f"{out}/messages", checkpoint)

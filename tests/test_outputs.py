@@ -8,8 +8,9 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from flowmill.plans import exams, game, graphs, outputs, tpch, web
+from flowmill.plans import accounts, exams, game, graphs, loans, messages, outputs, text, tpch, web
 from flowmill.session import scratch_path
+from flowmill.sources.keyed import KeyedTable
 from flowmill.sources.tables import load
 from tests.conftest import data_root
 
@@ -74,3 +75,52 @@ def test_messages_and_delimited(spark, odd_root):
     complete = spark.read.parquet(f"{out}/visits/complete")
     visits = load(spark, odd_root, "web_visits")
     assert _rows(complete, visits.columns) == _rows(web.rows_without_empty_fields(visits), visits.columns)
+
+
+def test_a_keyed_table_from_creation_to_end(spark):
+    path = scratch_path(spark, "keyed")
+    row = lambda *rows: spark.createDataFrame(rows, "id long, at int, name string")
+    table = KeyedTable.create(spark, path, row((1, 1, "a")).schema, ["id"])
+    assert table.read().count() == 0
+    with pytest.raises(FileExistsError):
+        KeyedTable.create(spark, path, table.schema, ["id"])
+    refused = table.load(row((1, 2, "later"), (1, 1, "first"), (2, 5, "b"), (2, 5, "b"), (None, 0, "no key")), ["at"])
+    assert _rows(refused, ["name"]) == {("later",): 1, ("b",): 1, ("no key",): 1}
+    before = table.read()
+    assert _rows(table.load(row((2, 0, "taken"), (3, 0, "c")), ["at"]), ["id", "name"]) == {(2, "taken"): 1}
+    again = KeyedTable(spark, path)
+    again.replace(again.read().where("id > 1"))
+    assert _rows(table.read(), ["name"]) == {("b",): 1, ("c",): 1} and _rows(before, ["name"]) == {("first",): 1, ("b",): 1}
+    again.drop()
+    with pytest.raises(FileNotFoundError):
+        KeyedTable(spark, path)
+    assert KeyedTable.create(spark, path, table.schema, ["id"]).read().count() == 0 and before.count() == 2
+
+
+def test_keyed_tables_and_what_they_refuse(spark, odd_root):
+    out = scratch_path(spark, "tables")
+    for job in ("account_dml", "account_balance_update", "loan_book", "loan_compare_and_set", "game_event_keyed_load", "game_event_keyed_load"):
+        outputs.PUBLISHERS[job](spark, odd_root, f"{out}/{job}")
+    for name, want in (("account_dml/accounts", accounts.account_dml), ("account_balance_update/balances", accounts.account_balance_update),
+                       ("loan_book/loans", loans.loan_book), ("loan_compare_and_set/loans", loans.loan_compare_and_set),
+                       ("game_event_keyed_load/events", game.game_event_keyed_load)):
+        want = want(spark, odd_root)
+        assert _rows(KeyedTable(spark, f"{out}/{name}").read(), want.columns) == _rows(want, want.columns)
+    failed = accounts.apply_balance_batches(load(spark, odd_root, "accounts"), accounts.transactions(spark, odd_root))[1]
+    assert spark.read.parquet(f"{out}/account_balance_update/failed_batches").count() == failed.count() > 0
+    rejected = loans.compare_and_set(load(spark, odd_root, "loan_changes")).where("kind = 'rejected'")
+    assert _rows(spark.read.parquet(f"{out}/loan_compare_and_set/rejected"), ["seq"]) == _rows(rejected, ["seq"])
+    lines = spark.read.parquet(f"{out}/game_event_keyed_load/refused", f"{out}/game_event_keyed_load/rejected")
+    assert lines.agg(F.sum(F.coalesce("copies", F.lit(1)))).first()[0] == load(spark, odd_root, "game_log").count()
+
+
+def test_quarantines_and_side_outputs(spark, odd_root):
+    out = scratch_path(spark, "quarantines")
+    outputs.publish_ingested(spark, odd_root, out)
+    outputs.publish_long_tokens(spark, odd_root, out)
+    count = lambda name: spark.read.parquet(f"{out}/{name}").count()
+    assert count("game_events") + count("game_events_rejected") == load(spark, odd_root, "game_log").count()
+    for name, topic in (("class_notices", "school-class"), ("fsm_events", "fsm-events")):
+        assert count(name) + count(f"{name}_rejected") == messages.topic(spark, odd_root, topic).count()
+    assert count("counted") + count("rejected") == text.long_token_side_output(spark, odd_root).count()
+    assert spark.read.parquet(f"{out}/rejected").where("length(word) <= 5").count() == 0

@@ -4,16 +4,18 @@ from __future__ import annotations
 
 import os
 from collections import Counter
+from datetime import timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
+from flowmill.operators.aggregates import Aggregate, aggregate_by
 from flowmill.plans import game, loans, messages, streams
 from flowmill.session import scratch_path
 from flowmill.sources.tables import EXAM_SCORES_SCHEMA, GAME_LOG_SCHEMA, LOAN_CHANGES_SCHEMA, MESSAGE_LOG_SCHEMA, load
 from flowmill.streaming import loans as loan_streams
-from flowmill.streaming import running
-from flowmill.streaming.runner import read_stream
+from flowmill.streaming import digests, running
+from flowmill.streaming.runner import read_stream, replay_bounds, replay_topic
 from tests.conftest import data_root
 
 LOAN_VIEWS = [
@@ -102,3 +104,54 @@ def test_window_join_pairs_each_row_once(spark, folder):
     run()
     want = messages.notice_score_window_join(spark, root)
     assert want.count() > 0 and rows(spark.read.parquet(f"{base}/out/pairs"), want.columns) == rows(want, want.columns)
+
+
+def plain_digests(rows, count, wait):
+    found, open_ = [], {}
+    for r in rows:
+        d = open_.get(r.team)
+        if d and r.received_at >= d[2] + wait:
+            found.append((*open_.pop(r.team)[:3], d[2] + wait, "wait", *d[3:]))
+            d = None
+        if not d:
+            number = 1 + max((f[1] for f in found if f[0] == r.team), default=0)
+            d = open_[r.team] = [r.team, number, r.received_at, 0, 0]
+        d[3] += 1
+        d[4] += r.score
+        if d[3] == count:
+            found.append((*open_.pop(r.team)[:3], r.received_at, "count", *d[3:]))
+    return Counter(found + [(*d[:3], d[2] + wait, "wait", *d[3:]) for d in open_.values()])
+
+
+def test_digests_stay_open_over_a_restart(spark):
+    base, root = scratch_path(spark, "digests"), os.path.join(data_root(), "odd")
+    log, count, wait = load(spark, root, "game_log"), 7, timedelta(minutes=20)
+    cuts = log.withColumn("us", F.unix_micros("received_at")).approxQuantile("us", [0.3, 0.6], 0.0)
+    for low, high in zip([0, *cuts], [*cuts, 1e18]):
+        at = F.unix_micros("received_at")
+        log.where((at > low) & (at <= high)).coalesce(1).write.mode("append").parquet(f"{base}/log")
+        digests.score_digest_stream(read_stream(spark, f"{base}/log", GAME_LOG_SCHEMA), f"{base}/out", f"{base}/checkpoint", count, wait)
+    rows = game.game_events(spark, root).where("received_at is not null").orderBy("received_at", "event_ts", "user", "score").collect()
+    assert Counter(map(tuple, digests.score_digests(spark, f"{base}/out", wait).collect())) == plain_digests(rows, count, wait)
+
+
+def test_a_replay_goes_on_where_it_stopped(spark):
+    base, root = scratch_path(spark, "replay"), os.path.join(data_root(), "sf0.001")
+    log = load(spark, root, "message_log")
+    bounds = replay_bounds(log, "fsm-events", streams.REPLAY_FROM, streams.REPLAY_TO)
+    deliver(spark, log, f"{base}/message_log.parquet", 3, lambda: replay_topic(spark, base, "fsm-events", bounds, f"{base}/out", f"{base}/checkpoint"))
+    want = streams.topic_replay(spark, root)
+    assert want.count() > 0 and rows(spark.read.parquet(f"{base}/out/messages"), want.columns) == rows(want, want.columns)
+
+
+def test_a_mergeable_aggregate_sums_up_in_many_tasks(spark):
+    tasks = spark.sparkContext.accumulator(0)
+
+    def create():
+        tasks.add(1)
+        return (0,)
+
+    total = Aggregate(create, lambda s, rows: (s[0] + int(rows["v"].sum()),), lambda a, b: (a[0] + b[0],), lambda s: (s[0],), "part long", "total long")
+    frame = spark.range(4000).select(F.when(F.col("id") % 3 > 0, F.lit("hot")).alias("k"), F.col("id").alias("v")).repartition(6)
+    got = aggregate_by(frame, ["k"], total).collect()
+    assert {r.k: r.total for r in got} == {"hot": sum(i for i in range(4000) if i % 3), None: sum(range(0, 4000, 3))} and tasks.value >= 12
