@@ -92,59 +92,51 @@ CAS_SCHEMA = T.StructType([
 ])
 
 
-def _same(a, b) -> bool:
-    return all((x is None and y is None) or (x is not None and y is not None and x == y)
-               for x, y in zip(a, b))
-
-
-def _cas_fold(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Apply one loan's changes in ``seq`` order; emit the final row and rejects."""
-    pdf = pdf.sort_values("seq")
-    current = None
-    expected = None
-    out = []
-
-    def image(r):
-        return tuple(None if pd.isna(r[c]) else r[c] for c in IMAGE)
-
-    for r in pdf.itertuples(index=False):
-        r = r._asdict()
-        img = image(r)
-        op = r["op"]
-        if op == "+I":
-            if current is None:
-                current = img
-            else:
-                out.append(("rejected", r["loan_id"], r["seq"], *img))
-        elif op == "-U":
-            expected = (r["seq"], img)
-        elif op == "+U":
-            if expected is not None and current is not None and _same(current, expected[1]):
-                current = img
-            else:
-                if expected is not None:
-                    out.append(("rejected", r["loan_id"], expected[0], *expected[1]))
-                out.append(("rejected", r["loan_id"], r["seq"], *img))
-            expected = None
-        elif op == "-D":
-            if current is not None and _same(current, img):
-                current = None
-            else:
-                out.append(("rejected", r["loan_id"], r["seq"], *img))
-    if current is not None:
-        out.append(("live", pdf["loan_id"].iloc[0], None, *current))
-    return pd.DataFrame(out, columns=[f.name for f in CAS_SCHEMA.fields])
+def _conditional_writes(batches):
+    """Apply changes in the order of loan and ``seq``; only the loan at hand is remembered from batch to batch."""
+    def ended(loan, current):
+        return [("live", loan, None, *current)] if current else []
+
+    loan = current = expected = None
+    for pdf in batches:
+        out = []
+        for row in pdf.astype(object).where(pdf.notna(), None).itertuples(index=False, name=None):
+            changed, op, seq, image = row[0], row[1], row[2], row[3:]
+            refused = ("rejected", changed, seq, *image)
+            if changed != loan:
+                out += ended(loan, current)
+                loan, current, expected = changed, None, None
+            if op == "+I":
+                if current is None:
+                    current = image
+                else:
+                    out.append(refused)
+            elif op == "-U":
+                expected = refused
+            elif op == "+U":
+                if expected and current == expected[3:]:
+                    current = image
+                else:
+                    out += [expected, refused] if expected else [refused]
+                expected = None
+            elif op == "-D":
+                if current == image:
+                    current = None
+                else:
+                    out.append(refused)
+        yield pd.DataFrame(out, columns=CAS_SCHEMA.names)
+    yield pd.DataFrame(ended(loan, current), columns=CAS_SCHEMA.names)
 
 
 def compare_and_set(changes: DataFrame) -> DataFrame:
     """Conditional application of the feed, per loan in ``seq`` order.
 
     Returns ``kind`` = ``live`` rows (final table) and ``rejected`` rows (with
-    their ``seq``).  Each loan's changes are folded by one pandas call; the
-    groups are single loans, whose change count is small.
+    their ``seq``).  A task reads its loans one after the other as a stream of
+    Arrow batches.
     """
     c = unique_changes(changes).select("loan_id", "op", "seq", *IMAGE)
-    return c.groupBy("loan_id").applyInPandas(_cas_fold, CAS_SCHEMA)
+    return c.repartition("loan_id").sortWithinPartitions("loan_id", "seq").mapInPandas(_conditional_writes, CAS_SCHEMA)
 
 
 def loan_compare_and_set(spark: SparkSession, root: str) -> DataFrame:

@@ -107,15 +107,15 @@ def test_window_join_pairs_each_row_once(spark, folder):
 
 
 def plain_digests(rows, count, wait):
-    found, open_ = [], {}
+    found, open_, numbers = [], {}, Counter()
     for r in rows:
         d = open_.get(r.team)
         if d and r.received_at >= d[2] + wait:
             found.append((*open_.pop(r.team)[:3], d[2] + wait, "wait", *d[3:]))
             d = None
         if not d:
-            number = 1 + max((f[1] for f in found if f[0] == r.team), default=0)
-            d = open_[r.team] = [r.team, number, r.received_at, 0, 0]
+            numbers[r.team] += 1
+            d = open_[r.team] = [r.team, numbers[r.team], r.received_at, 0, 0]
         d[3] += 1
         d[4] += r.score
         if d[3] == count:
