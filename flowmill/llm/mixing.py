@@ -159,7 +159,8 @@ def mix_pieces(placed: DataFrame, plan: list[dict], block: int = BLOCK, shards:
               .select("doc_id", "number", "first", "block", (F.col("begin") - F.col("first")).alias("start"),
                       (F.least(last, (F.col("block") + 1) * block) - F.col("begin")).alias("length"),
                       (F.col("begin") - F.col("block") * block).alias("offset")))
-    return drawn_blocks(placed.sparkSession, plan, shards, seed).join(pieces, ["number", "block"]).select(
+    # The places grow with the corpus, though Spark takes them for as few as the rows they are drawn from.
+    return drawn_blocks(placed.sparkSession, plan, shards, seed).hint("merge").join(pieces, ["number", "block"]).select(
         "shard", "slot", "offset", "doc_id", "start", "length", "number", "first")
 
 
