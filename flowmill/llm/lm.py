@@ -7,11 +7,14 @@ next shorter context, times the backoff weight of the longer one.  The path of a
 text through these contexts is a sum over the words, pairs and triples in it:
 each has one weight, the difference it makes to the shorter sequence.  So the
 weights are joined to the texts in any order.  Sequences that make up a fixed
-share of the corpus, whose number is bounded, are held in memory.
+share of the corpus, whose number is bounded, are held in memory.  Filters of a
+fixed size keep most sequences that occur once out of the shuffles; they let some
+of them through, but never stop one that is kept.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -22,13 +25,15 @@ from pyspark.sql import functions as F
 from flowmill.llm.batches import map_batches, materialize
 
 #: Share of all tokens from which a word or a word sequence is held in memory; the scores do not depend on it.
-WORD_SHARE = 2e-6
-SEQUENCE_SHARE = 2e-6
+WORD_SHARE = 5e-7
+SEQUENCE_SHARE = 5e-7
 #: Times a pair or triple must occur to be kept.
 LEAST = 2
 #: Taken off the count of every kept sequence for those not kept.
 DISCOUNT = 0.5
 _HELD = 2_000_000
+#: Bits of a filter.
+_FILTER = 1 << 27
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 END = xxhash.xxh64_intdigest(b"\n")  # no word holds white space
 
@@ -140,13 +145,13 @@ def _counted(held: list[np.ndarray]) -> dict:
     return {"key": keys.view(np.int64), "n": n}
 
 
-def count_words(texts: DataFrame) -> DataFrame:
-    """``key`` and ``n`` of every token hash in a table of binary texts."""
+def _count_keys(texts: DataFrame, keys: Callable[[bytes], np.ndarray]) -> DataFrame:
+    """``key`` and ``n`` of all keys that a table of binary texts has."""
     def run(batches):
         held, size = [], 0
         for batch in batches:
             for text in batch.column(0).to_pylist():
-                held.append(tokens(text))
+                held.append(keys(text))
                 size += len(held[-1])
                 if size > _HELD:
                     yield _counted(held)
@@ -157,6 +162,11 @@ def count_words(texts: DataFrame) -> DataFrame:
     return map_batches(texts, run, {"key": "long", "n": "long"}).groupBy("key").agg(F.sum("n").alias("n"))
 
 
+def count_words(texts: DataFrame) -> DataFrame:
+    """``key`` and ``n`` of every token hash in a table of binary texts."""
+    return _count_keys(texts, tokens)
+
+
 def joined(context: np.ndarray, shorter: np.ndarray) -> np.ndarray:
     """Keys of sequences from the keys of all but their last word and all but their first."""
     return (context * _MIX) ^ (shorter >> np.uint64(32)) ^ (shorter << np.uint64(32))
@@ -169,8 +179,32 @@ def sequences(found: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return words, pairs, joined(pairs[:-1], pairs[1:])
 
 
+def key_filter(keys: DataFrame) -> np.ndarray:
+    """One bit for each ``key``, by its last bits, in whole numbers of 64 bits."""
+    bits = keys.selectExpr(f"shiftright(key & {_FILTER - 1}, 6) AS at", "shiftleft(1L, CAST(key & 63 AS INT)) AS bit")
+    found = bits.groupBy("at").agg(F.bit_or("bit").alias("bits")).toPandas()  # as many rows as the filter has numbers at most
+    table = np.zeros(_FILTER // 64, np.uint64)
+    table[found["at"].to_numpy(np.int64)] = found["bits"].to_numpy(np.int64).view(np.uint64)
+    return table
+
+
+def passes(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """False for keys that are not in a filter; others may pass too."""
+    return (table[(keys & np.uint64(_FILTER - 1)) >> np.uint64(6)] >> (keys & np.uint64(63)) & np.uint64(1)).astype(bool)
+
+
+def repeated_pairs(texts: DataFrame) -> DataFrame:
+    """``key`` of every pair that occurs ``LEAST`` times."""
+    return _count_keys(texts, lambda text: sequences(tokens(text))[1]).where(F.col("n") >= LEAST).select("key")
+
+
 def count_sequences(texts: DataFrame) -> DataFrame:
-    """All pairs and triples (``long``) that occur ``LEAST`` times: ``key``, ``context``, ``shorter`` and ``n``."""
+    """All pairs and triples (``long``) that occur ``LEAST`` times: ``key``, ``context``, ``shorter`` and ``n``.
+
+    A triple is counted only where both of its pairs occur that often.
+    """
+    shared = texts.sparkSession.sparkContext.broadcast(key_filter(repeated_pairs(texts)))
+
     def counted(held, long):
         context, shorter = (np.concatenate(part) for part in zip(*held))
         _, first, n = np.unique(joined(context, shorter), return_index=True, return_counts=True)
@@ -182,9 +216,11 @@ def count_sequences(texts: DataFrame) -> DataFrame:
         for batch in batches:
             for text in batch.column(0).to_pylist():
                 words, two, _ = sequences(tokens(text))
-                pairs.append((words[:-1], words[1:]))
-                triples.append((two[:-1], two[1:]))
-                size += len(words)
+                again = passes(shared.value, two)
+                both = again[:-1] & again[1:]
+                pairs.append((words[:-1][again], words[1:][again]))
+                triples.append((two[:-1][both], two[1:][both]))
+                size += int(again.sum())
                 if size > _HELD:
                     yield counted(pairs, False)
                     yield counted(triples, True)
@@ -259,6 +295,7 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
     common = weights.where(F.col("seen") >= share * single.total).toPandas()
     keys = common["key"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(keys)
+    known = spark.sparkContext.broadcast(key_filter(weights.select("key")))
     shared = spark.sparkContext.broadcast((keys[order], np.append(np.log10(common["n"].to_numpy(float)[order] + 1), 0.0),
                                            np.append(common["weight"].to_numpy(float)[order], 0.0)))
     unseen = float(np.log10(single.unseen))
@@ -277,7 +314,8 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
                     words, row = tokens(text), row + 1
                     found = np.concatenate((words, *sequences(words)[1:]))
                     place = _number(keys, found)
-                    other, times = np.unique(found[place == len(keys)], return_counts=True)
+                    other = found[place == len(keys)]
+                    other, times = np.unique(other[passes(known.value, other)], return_counts=True)
                     heads.append((row * 0x9E3779B97F4A7C1 % (1 << 63), row, 0, doc_id, len(words),
                                   int((place[:len(words)] < len(keys)).sum()), float(base[place].sum()),
                                   float(weight[place].sum()) + len(words) * unseen))
