@@ -25,8 +25,8 @@ from pyspark.sql import functions as F
 from flowmill.llm.batches import map_batches, materialize
 
 #: Share of all tokens from which a word or a word sequence is held in memory; the scores do not depend on it.
-WORD_SHARE = 5e-7
-SEQUENCE_SHARE = 5e-7
+WORD_SHARE = 1e-6
+SEQUENCE_SHARE = 1e-6
 #: Times a pair or triple must occur to be kept.
 LEAST = 2
 #: Taken off the count of every kept sequence for those not kept.
@@ -182,9 +182,9 @@ def sequences(found: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 def key_filter(keys: DataFrame) -> np.ndarray:
     """One bit for each ``key``, by its last bits, in whole numbers of 64 bits."""
     bits = keys.selectExpr(f"shiftright(key & {_FILTER - 1}, 6) AS at", "shiftleft(1L, CAST(key & 63 AS INT)) AS bit")
-    found = bits.groupBy("at").agg(F.bit_or("bit").alias("bits")).toPandas()  # as many rows as the filter has numbers at most
+    found = bits.groupBy("at").agg(F.bit_or("bit").alias("bits")).toArrow()  # as many rows as the filter has numbers at most
     table = np.zeros(_FILTER // 64, np.uint64)
-    table[found["at"].to_numpy(np.int64)] = found["bits"].to_numpy(np.int64).view(np.uint64)
+    table[found["at"].to_numpy()] = found["bits"].to_numpy().view(np.uint64)
     return table
 
 
@@ -292,12 +292,12 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
     single = Unigrams.of(sums[0] or 0, *sums[1:])
     weights = materialize(weigh(counts, materialize(count_sequences(learned), "lm-sequences"), single), "lm-weights")
     share = F.when(F.col("n") > 0, word_share).otherwise(sequence_share)
-    common = weights.where(F.col("seen") >= share * single.total).toPandas()
-    keys = common["key"].to_numpy(np.int64).view(np.uint64)
+    common = weights.where(F.col("seen") >= share * single.total).select("key", "n", "weight").toArrow()
+    keys = common["key"].to_numpy().view(np.uint64)
     order = np.argsort(keys)
     known = spark.sparkContext.broadcast(key_filter(weights.select("key")))
-    shared = spark.sparkContext.broadcast((keys[order], np.append(np.log10(common["n"].to_numpy(float)[order] + 1), 0.0),
-                                           np.append(common["weight"].to_numpy(float)[order], 0.0)))
+    shared = spark.sparkContext.broadcast((keys[order], np.append(np.log10(common["n"].to_numpy()[order] + 1), 0.0),
+                                           np.append(common["weight"].to_numpy()[order], 0.0)))
     unseen = float(np.log10(single.unseen))
     names = {"key": "long", "row": "long", "times": "int", "doc_id": "long", "tokens": "long", "known": "long",
              "base": "double", "found": "double"}
