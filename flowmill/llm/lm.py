@@ -256,9 +256,9 @@ def weigh(counts: DataFrame, found: DataFrame, single: Unigrams) -> DataFrame:
         return level.groupBy("context").agg(F.log10(left("own") / left("lower")).alias("backoff"))
 
     words = counts.select("key", "n", single.log_chance(F.col("n")).alias("own"))
-    pairs = chances(False, words, words)
-    triples = chances(True, pairs, pairs)
-    after_word, after_pair = backoffs(pairs), backoffs(triples)
+    pairs = materialize(chances(False, words, words), "lm-pairs")
+    triples = materialize(chances(True, pairs, pairs), "lm-triples")
+    after_word, after_pair = (materialize(backoffs(level), "lm-backoffs") for level in (pairs, triples))
     later = lambda table: table.select(F.col("context").alias("key"), F.col("backoff").alias("later"))
     more, gain = F.coalesce("later", F.lit(0.0)), F.col("own") - F.col("lower") - F.col("backoff")
     row = lambda n, weight: ("key", n.cast("long").alias("n"), F.col("n").alias("seen"), weight.alias("weight"))
