@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from weakref import WeakKeyDictionary
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,6 +18,9 @@ ARROW = {
     "array<int>": pa.list_(pa.int32()), "array<float>": pa.list_(pa.float32()),
 }
 
+#: Where the tables of this process lie that ``materialize`` wrote.
+_written: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def map_batches(df: DataFrame, step: Callable[[Iterator[pa.RecordBatch]], Iterator[dict]],
                 schema: dict[str, str]) -> DataFrame:
@@ -45,7 +49,16 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     spark: SparkSession = df.sparkSession
     path = scratch_path(spark, name)
     df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    table = spark.read.schema(df.schema).parquet(path)
+    _written[table] = path
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Delete the files of tables from ``materialize`` that nothing reads any more."""
+    for table in tables:
+        place = table.sparkSession.sparkContext._jvm.org.apache.hadoop.fs.Path(_written.pop(table))
+        place.getFileSystem(table.sparkSession.sparkContext._jsc.hadoopConfiguration()).delete(place, True)
 
 
 def free_names(df: DataFrame, *names: str) -> list[str]:

@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowmill.llm.batches import map_batches, materialize
+from flowmill.llm.batches import discard, map_batches, materialize
 
 #: Share of all tokens from which a word or a word sequence is held in memory; the scores do not depend on it.
 WORD_SHARE = 1e-6
@@ -240,7 +240,7 @@ def count_sequences(texts: DataFrame) -> DataFrame:
 
 
 def weigh(counts: DataFrame, found: DataFrame, single: Unigrams) -> DataFrame:
-    """``key``, ``n`` (0 for sequences), ``seen`` and ``weight`` of every word and kept sequence.
+    """A written table with ``key``, ``n`` (0 for sequences), ``seen`` and ``weight`` of every word and kept sequence.
 
     The weight is what the sequence adds to the log-chance of a text in which all
     words are unseen.  ``seen`` is how often it occurs.
@@ -262,9 +262,11 @@ def weigh(counts: DataFrame, found: DataFrame, single: Unigrams) -> DataFrame:
     later = lambda table: table.select(F.col("context").alias("key"), F.col("backoff").alias("later"))
     more, gain = F.coalesce("later", F.lit(0.0)), F.col("own") - F.col("lower") - F.col("backoff")
     row = lambda n, weight: ("key", n.cast("long").alias("n"), F.col("n").alias("seen"), weight.alias("weight"))
-    return (words.join(later(after_word), "key", "left").select(*row(F.col("n"), F.col("own") + more - float(np.log10(single.unseen))))
+    weights = materialize(words.join(later(after_word), "key", "left").select(*row(F.col("n"), F.col("own") + more - float(np.log10(single.unseen))))
             .unionByName(pairs.join(after_word, "context").join(later(after_pair), "key", "left").select(*row(F.lit(0), gain + more)))
-            .unionByName(triples.join(after_pair, "context").select(*row(F.lit(0), gain))))
+            .unionByName(triples.join(after_pair, "context").select(*row(F.lit(0), gain))), "lm-weights")
+    discard(pairs, triples, after_word, after_pair)
+    return weights
 
 
 def _number(known: np.ndarray, found: np.ndarray) -> np.ndarray:
@@ -290,7 +292,9 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
     counts = materialize(count_words(learned), "lm-words")
     sums = counts.agg(F.sum("n"), F.count("*"), *[F.count(F.when(F.col("n") == k, 1)) for k in (1, 2, 3, 4)]).first()
     single = Unigrams.of(sums[0] or 0, *sums[1:])
-    weights = materialize(weigh(counts, materialize(count_sequences(learned), "lm-sequences"), single), "lm-weights")
+    found = materialize(count_sequences(learned), "lm-sequences")
+    weights = weigh(counts, found, single)
+    discard(counts, found)
     share = F.when(F.col("n") > 0, word_share).otherwise(sequence_share)
     common = weights.where(F.col("seen") >= share * single.total).select("key", "n", "weight").toArrow()
     keys = common["key"].to_numpy().view(np.uint64)
