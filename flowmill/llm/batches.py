@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from weakref import WeakKeyDictionary
 
 import pyarrow as pa
@@ -40,6 +41,24 @@ def map_batches(df: DataFrame, step: Callable[[Iterator[pa.RecordBatch]], Iterat
     return df.mapInArrow(run, ", ".join(f"`{name}` {kind}" for name, kind in schema.items()))
 
 
+@contextmanager
+def _shuffles_removed(spark: SparkSession) -> Iterator[None]:
+    """What runs here deletes its shuffle files when it ends, instead of when Python forgets the table."""
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
+def collected(df: DataFrame) -> pa.Table:
+    """The rows of a small table."""
+    with _shuffles_removed(df.sparkSession):
+        return df.select("*").toArrow()
+
+
 def materialize(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once below the shared checkpoint folder and read it back.
 
@@ -48,7 +67,8 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     """
     spark: SparkSession = df.sparkSession
     path = scratch_path(spark, name)
-    df.write.parquet(path)
+    with _shuffles_removed(spark):
+        df.select("*").write.parquet(path)
     table = spark.read.schema(df.schema).parquet(path)
     _written[table] = path
     return table

@@ -1,47 +1,108 @@
-"""Language-model scores by backoff over words, pairs and triples.
-
-All words of the training texts are counted, and every pair and triple that
-occurs more than once is kept with its chance, in tables that grow with the
-corpus.  A word that was not seen after its context gets the chance after the
-next shorter context, times the backoff weight of the longer one.  The path of a
-text through these contexts is a sum over the words, pairs and triples in it:
-each has one weight, the difference it makes to the shorter sequence.  So the
-weights are joined to the texts in any order.  Sequences that make up a fixed
-share of the corpus, whose number is bounded, are held in memory.  Filters of a
-fixed size keep most sequences that occur once out of the shuffles; they let some
-of them through, but never stop one that is kept.
+"""Language-model scores by a backoff automaton over words, pairs and triples.
+
+Every pair and triple that occurs more than once in the training texts is kept,
+in a table that grows with the corpus.  A word or pair that kept sequences go on
+from is a state of the automaton.  A state has an arc for each word that follows
+it and a failure arc to the state of its last word, or to the start, which has an
+arc for every word.  The chance on an arc is the discounted share of the sequence
+plus what the failure arc carries, so the chances after every state sum to one.
+
+Texts are dealt into chunks.  Each chunk asks for the arcs that its own texts need,
+once each, and the texts are then walked from left to right.  Sequences that make
+up a fixed share of the corpus, whose number is bounded, are held in memory.
+Filters of a fixed size keep most sequences that occur once out of the shuffles;
+they let some of them through, but never stop one that is kept.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowmill.llm.batches import discard, map_batches, materialize
+from flowmill.llm.batches import collected, discard, map_batches, materialize
 
-#: Share of all tokens from which a word or a word sequence is held in memory; the scores do not depend on it.
-WORD_SHARE = 1e-6
-SEQUENCE_SHARE = 1e-6
+#: Share of all tokens from which a word or a sequence is held in memory; the scores do not depend on it.
+SHARE = 1e-6
 #: Times a pair or triple must occur to be kept.
 LEAST = 2
 #: Taken off the count of every kept sequence for those not kept.
 DISCOUNT = 0.5
-_HELD = 2_000_000
+#: Bytes of text walked together.
+CHUNK = 8 << 20
+#: Tokens counted together before they are shuffled.
+_HELD = 4_000_000
 #: Bits of a filter.
 _FILTER = 1 << 27
 _MIX = np.uint64(0x9E3779B97F4A7C15)
-END = xxhash.xxh64_intdigest(b"\n")  # no word holds white space
+END = np.uint64(xxhash.xxh64_intdigest(b"\n"))  # no word holds white space
 
+_BLOCK = 1 << 19
+_SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
+_LETTERS = np.array([xxhash.xxh64_intdigest(bytes([b]).lower()) for b in range(256)], np.uint64)
 
-def tokens(text: bytes | None) -> np.ndarray:
-    """Hashes of a text's words, ASCII letters in lower case, and of its end."""
-    digest = xxhash.xxh64_intdigest
-    return np.array([*map(digest, (text or b"").lower().split()), END], np.uint64)
+
+def _powers(base: int) -> np.ndarray:
+    steps = np.full(2 * _BLOCK + 1, base, np.uint64)
+    steps[0] = 1
+    return np.cumprod(steps)
+
+
+_POWERS = _powers(0xD6E8FEB86659FD93)
+_INVERSES = _powers(pow(0xD6E8FEB86659FD93, -1, 1 << 64))
+
+
+def _hash_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A polynomial hash of every word, from running sums over blocks of text."""
+    found = np.empty(len(starts), np.uint64)
+    cuts = [*np.searchsorted(starts, np.arange(0, len(data), _BLOCK)), len(starts)]
+    for first, last in zip(cuts, cuts[1:]):
+        if first < last:
+            low = starts[first]
+            here, stop = starts[first:last] - low, np.minimum(ends[first:last] - low, 2 * _BLOCK)
+            sums = np.zeros(stop[-1] + 1, np.uint64)
+            np.cumsum(_LETTERS[data[low:low + stop[-1]]] * _POWERS[:stop[-1]], out=sums[1:])
+            found[first:last] = (sums[stop] - sums[here]) * _INVERSES[here]
+    for at in np.flatnonzero(ends - starts > _BLOCK):
+        found[at] = xxhash.xxh64_intdigest(data[starts[at]:ends[at]].tobytes().lower())
+    found = (found ^ (found >> np.uint64(32))) * _MIX
+    return found ^ (found >> np.uint64(29))
+
+
+def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the words of all texts, ASCII letters in lower case, each text followed by an end; and the places of the ends."""
+    texts = texts.cast(pa.large_binary()).fill_null(b"")
+    offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
+    data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[offsets[0]:offsets[-1]]
+    offsets = offsets - offsets[0]
+    border = np.zeros(len(data) + 1, bool)
+    border[offsets] = True
+    letter = ~_SPACE[data]
+    starts = np.flatnonzero(letter & (border[:-1] | ~np.concatenate(([False], letter))[:-1]))
+    ends = np.flatnonzero(letter & (border[1:] | ~np.concatenate((letter, [False]))[1:])) + 1
+    at = np.searchsorted(starts, offsets[1:])
+    return np.insert(_hash_words(data, starts, ends), at, END), at + np.arange(len(at))
+
+
+def joined(context: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """Keys of sequences from the keys of their contexts and their last words."""
+    return (context * _MIX) ^ (word >> np.uint64(32)) ^ (word << np.uint64(32))
+
+
+def sequences(words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The word before each token, and the keys of the pair and the triple that end there.
+
+    An end comes before every text.  A first word ends no triple; its key there is that of its pair.
+    """
+    before = np.concatenate(([END], words[:-1]))
+    pairs = joined(before, words)
+    triples = joined(np.concatenate((pairs[:1], pairs[:-1])), words)
+    return before, pairs, np.where(before == END, pairs, triples)
 
 
 @dataclass
@@ -63,126 +124,38 @@ class Unigrams:
         return cls(total, kinds, cut, freed / total if total else 1.0)
 
     def chance(self, count: np.ndarray) -> np.ndarray:
-        cut = np.array([0, *self.discounts])[np.minimum(count, 3)]
+        cut = np.array([0, *self.discounts])[np.minimum(count, 3).astype(int)]
         return np.where(count > 0, (count - cut) / max(1, self.total), self.unseen)
 
-    def log_chance(self, count: Column) -> Column:
-        """The same as a Spark column, as a logarithm to base 10."""
-        one, two, more = self.discounts
-        cut = F.when(count == 1, one).when(count == 2, two).otherwise(more)
-        return F.log10(F.when(count > 0, (count - cut) / max(1, self.total)).otherwise(F.lit(self.unseen)))
-
-
-@dataclass
-class Automaton:
-    """The model over counts in memory, read word by word, with contexts of up to two words.
-
-    ``arcs`` maps state * size + word to a log-chance and the next state; state 0
-    has no context.  ``word_state`` is the context after a word read there.
-    """
-
-    size: int
-    arcs: dict[int, tuple[float, int]] = field(default_factory=dict)
-    failure: list[int] = field(default_factory=lambda: [0])
-    backoff: list[float] = field(default_factory=lambda: [0.0])
-    word_state: list[int] = field(default_factory=list)
-
-    @classmethod
-    def build(cls, counts: np.ndarray, chance: np.ndarray, pairs: dict, triples: dict) -> Automaton:
-        """From counts and chances of single words and counts of kept sequences, by word number."""
-        found = cls(len(counts) + 1, word_state=[0] * (len(counts) + 1))
-        follow: dict[tuple, dict[int, int]] = {}
-        for words, n in (*pairs.items(), *triples.items()):
-            follow.setdefault(words[:-1], {})[words[-1]] = n
-        states = {context: at for at, context in enumerate(sorted(follow, key=lambda c: (len(c), c)), 1)}
-        longest = lambda words: next((states[words[i:]] for i in range(len(words)) if words[i:] in states), 0)
-        for (word, *more), state in states.items():
-            if not more:
-                found.word_state[word] = state
-        for context, state in states.items():
-            shorter = longest(context[1:])
-            whole = counts[context[0]] if len(context) == 1 else pairs[context]
-            lower = {w: 10 ** found.step(shorter, w, chance)[0] for w in follow[context]}
-            own = {w: (n - DISCOUNT) / whole for w, n in follow[context].items()}
-            found.failure.append(shorter)
-            found.backoff.append(float(np.log10(max(1e-12, 1 - sum(own.values())) / max(1e-12, 1 - sum(lower.values())))))
-            for w, p in own.items():
-                found.arcs[state * found.size + w] = float(np.log10(p)), longest((*context, w)[-2:])
-        return found
-
-    def step(self, state: int, word: int, chance: np.ndarray) -> tuple[float, int]:
-        """Log-chance of one word after a context, and the next state."""
-        total, at = self.walk([word], state)
-        return (total + float(np.log10(chance[word])) if self.rooted(state, word) else total), at
-
-    def rooted(self, state: int, word: int) -> bool:
-        while state and state * self.size + word not in self.arcs:
-            state = self.failure[state]
-        return not state
-
-    def walk(self, words: list[int], state: int, single: list[float] | None = None) -> tuple[float, int]:
-        """Follow a text; ``single`` has the log-chances used where no context is left.  Other words have the last number."""
-        arcs, size, failure, backoff, after = self.arcs, self.size, self.failure, self.backoff, self.word_state
-        total = 0.0
-        for at, word in enumerate(words):
-            while state:
-                if arc := arcs.get(state * size + word):
-                    total += arc[0]
-                    state = arc[1]
-                    break
-                total += backoff[state]
-                state = failure[state]
-            else:
-                if single is not None:
-                    total += single[at]
-                state = after[word]
-                continue
-        return total, state
-
 
-def _counted(held: list[np.ndarray]) -> dict:
-    keys, n = np.unique(np.concatenate(held), return_counts=True)
-    return {"key": keys.view(np.int64), "n": n}
+def _count_keys(texts: DataFrame, step: Callable[[np.ndarray], dict[str, np.ndarray]], least: int = 1) -> DataFrame:
+    """``n`` for all different values of ``key`` that ``step`` finds in the tokens of texts; other columns go with the key."""
+    def counted(held):
+        whole = {name: np.concatenate([part[name] for part in held]) for name in held[0]}
+        _, first, n = np.unique(whole["key"], return_index=True, return_counts=True)
+        return {**{name: values[first].view(np.int64) for name, values in whole.items()}, "n": n}
 
-
-def _count_keys(texts: DataFrame, keys: Callable[[bytes], np.ndarray]) -> DataFrame:
-    """``key`` and ``n`` of all keys that a table of binary texts has."""
     def run(batches):
         held, size = [], 0
         for batch in batches:
-            for text in batch.column(0).to_pylist():
-                held.append(keys(text))
-                size += len(held[-1])
+            for at in range(0, batch.num_rows, 1024):
+                held.append(step(tokens(batch.column(0).slice(at, 1024))[0]))
+                size += len(held[-1]["key"])
                 if size > _HELD:
-                    yield _counted(held)
+                    yield counted(held)
                     held, size = [], 0
         if held:
-            yield _counted(held)
-
-    return map_batches(texts, run, {"key": "long", "n": "long"}).groupBy("key").agg(F.sum("n").alias("n"))
-
-
-def count_words(texts: DataFrame) -> DataFrame:
-    """``key`` and ``n`` of every token hash in a table of binary texts."""
-    return _count_keys(texts, tokens)
-
-
-def joined(context: np.ndarray, shorter: np.ndarray) -> np.ndarray:
-    """Keys of sequences from the keys of all but their last word and all but their first."""
-    return (context * _MIX) ^ (shorter >> np.uint64(32)) ^ (shorter << np.uint64(32))
+            yield counted(held)
 
-
-def sequences(found: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """A text's words with an end before them, and the keys of its pairs and triples."""
-    words = np.concatenate((found[-1:], found))
-    pairs = joined(words[:-1], words[1:])
-    return words, pairs, joined(pairs[:-1], pairs[1:])
+    names = list(step(np.array([END])))
+    return (map_batches(texts, run, {**dict.fromkeys(names, "long"), "n": "long"})
+            .groupBy(*names).agg(F.sum("n").alias("n")).where(F.col("n") >= least))
 
 
 def key_filter(keys: DataFrame) -> np.ndarray:
     """One bit for each ``key``, by its last bits, in whole numbers of 64 bits."""
     bits = keys.selectExpr(f"shiftright(key & {_FILTER - 1}, 6) AS at", "shiftleft(1L, CAST(key & 63 AS INT)) AS bit")
-    found = bits.groupBy("at").agg(F.bit_or("bit").alias("bits")).toArrow()  # as many rows as the filter has numbers at most
+    found = collected(bits.groupBy("at").agg(F.bit_or("bit").alias("bits")))  # as many rows as the filter has numbers at most
     table = np.zeros(_FILTER // 64, np.uint64)
     table[found["at"].to_numpy()] = found["bits"].to_numpy().view(np.uint64)
     return table
@@ -193,151 +166,166 @@ def passes(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return (table[(keys & np.uint64(_FILTER - 1)) >> np.uint64(6)] >> (keys & np.uint64(63)) & np.uint64(1)).astype(bool)
 
 
-def repeated_pairs(texts: DataFrame) -> DataFrame:
-    """``key`` of every pair that occurs ``LEAST`` times."""
-    return _count_keys(texts, lambda text: sequences(tokens(text))[1]).where(F.col("n") >= LEAST).select("key")
+def count_sequences(texts: DataFrame) -> list[DataFrame]:
+    """Written tables of the pairs and of the triples that occur ``LEAST`` times: ``key``, ``context`` and ``n``.
 
+    The keys alone are counted first, so that contexts travel only with those that may be kept.
+    """
+    share = texts.sparkSession.sparkContext.broadcast
 
-def count_sequences(texts: DataFrame) -> DataFrame:
-    """All pairs and triples (``long``) that occur ``LEAST`` times: ``key``, ``context``, ``shorter`` and ``n``.
+    def pair_keys(words):
+        return {"key": sequences(words)[1]}
 
-    A triple is counted only where both of its pairs occur that often.
-    """
-    shared = texts.sparkSession.sparkContext.broadcast(key_filter(repeated_pairs(texts)))
+    twice = share(key_filter(_count_keys(texts, pair_keys, LEAST)))
 
-    def counted(held, long):
-        context, shorter = (np.concatenate(part) for part in zip(*held))
-        _, first, n = np.unique(joined(context, shorter), return_index=True, return_counts=True)
-        return {"long": np.full(len(n), long), "context": context[first].view(np.int64),
-                "shorter": shorter[first].view(np.int64), "n": n}
+    def pairs(words):
+        before, two, _ = sequences(words)
+        kept = passes(twice.value, two)
+        return {"key": two[kept], "context": before[kept]}
 
-    def run(batches):
-        pairs, triples, size = [], [], 0
-        for batch in batches:
-            for text in batch.column(0).to_pylist():
-                words, two, _ = sequences(tokens(text))
-                again = passes(shared.value, two)
-                both = again[:-1] & again[1:]
-                pairs.append((words[:-1][again], words[1:][again]))
-                triples.append((two[:-1][both], two[1:][both]))
-                size += int(again.sum())
-                if size > _HELD:
-                    yield counted(pairs, False)
-                    yield counted(triples, True)
-                    pairs, triples, size = [], [], 0
-        if pairs:
-            yield counted(pairs, False)
-            yield counted(triples, True)
-
-    def keyed(batches):
-        for batch in batches:
-            context, shorter = (batch.column(c).to_numpy().view(np.uint64) for c in ("context", "shorter"))
-            yield {"key": joined(context, shorter).view(np.int64), **{c: batch.column(c) for c in batch.schema.names}}
+    def maybe(words):
+        before, two, three = sequences(words)
+        kept = passes(twice.value, two)
+        kept[1:] &= kept[:-1]
+        return two, three, np.flatnonzero(kept & (before != END))
+
+    def triple_keys(words):
+        _, three, at = maybe(words)
+        return {"key": three[at]}
+
+    again = share(key_filter(_count_keys(texts, triple_keys, LEAST)))
 
-    names = {"long": "boolean", "context": "long", "shorter": "long", "n": "long"}
-    kept = map_batches(texts, run, names).groupBy("long", "context", "shorter").agg(F.sum("n").alias("n")).where(F.col("n") >= LEAST)
-    return map_batches(kept, keyed, {"key": "long", **names})
+    def triples(words):
+        two, three, at = maybe(words)
+        at = at[passes(again.value, three[at])]
+        return {"key": three[at], "context": two[at - 1]}
 
+    return [materialize(_count_keys(texts, step, LEAST), "lm-sequences") for step in (pairs, triples)]
 
-def weigh(counts: DataFrame, found: DataFrame, single: Unigrams) -> DataFrame:
-    """A written table with ``key``, ``n`` (0 for sequences), ``seen`` and ``weight`` of every word and kept sequence.
 
-    The weight is what the sequence adds to the log-chance of a text in which all
-    words are unseen.  ``seen`` is how often it occurs.
+def learn(texts: DataFrame) -> tuple[DataFrame, Unigrams]:
+    """The automaton as a written table, and the chances of single words.
+
+    ``n`` is how often the word or sequence ``key`` occurs.  ``after`` is the sum of
+    the discounted counts of the kept sequences that go on from it: above 0, it is a state.
+    """
+    words = materialize(_count_keys(texts, lambda words: {"key": words}), "lm-words")
+    sums = words.agg(F.sum("n"), F.count("*"), *[F.count(F.when(F.col("n") == k, 1)) for k in (1, 2, 3, 4)]).first()
+    pairs, triples = count_sequences(texts)
+    after = lambda table: table.groupBy(F.col("context").alias("key")).agg(F.sum(F.col("n") - DISCOUNT).alias("after"))
+    row = ("key", "n", F.coalesce("after", F.lit(0.0)).alias("after"))
+    arcs = materialize(words.join(after(pairs), "key", "left").select(*row)
+                       .unionByName(pairs.join(after(triples), "key", "left").select(*row))
+                       .unionByName(triples.select("key", "n", F.lit(0.0).alias("after"))), "lm-arcs")
+    discard(words, pairs, triples)
+    return arcs, Unigrams.of(sums[0] or 0, *sums[1:])
+
+
+def _arcs(known: np.ndarray, words: np.ndarray, keys: np.ndarray, n: np.ndarray, after: np.ndarray,
+          single: Unigrams) -> tuple[np.ndarray, list[np.ndarray]]:
+    """How often each word occurs, and what a walk needs at each token.
+
+    These are the log-chances on the arcs from the start, from the word before and
+    from the pair before (NaN where there is none), those on the failure arcs of that
+    word and pair, and how many words the state after the token stands for.
     """
-    def chances(long: bool, contexts: DataFrame, lower: DataFrame) -> DataFrame:
-        return (found.where(F.col("long") == long)
-                .join(contexts.select(F.col("key").alias("context"), F.col("n").alias("whole")), "context")
-                .join(lower.select(F.col("key").alias("shorter"), F.col("own").alias("lower")), "shorter")
-                .select("key", "context", "n", "lower", F.log10((F.col("n") - DISCOUNT) / F.col("whole")).alias("own")))
-
-    def backoffs(level: DataFrame) -> DataFrame:
-        left = lambda name: F.greatest(F.lit(1e-12), 1 - F.sum(F.pow(F.lit(10.0), name)))
-        return level.groupBy("context").agg(F.log10(left("own") / left("lower")).alias("backoff"))
-
-    words = counts.select("key", "n", single.log_chance(F.col("n")).alias("own"))
-    pairs = materialize(chances(False, words, words), "lm-pairs")
-    triples = materialize(chances(True, pairs, pairs), "lm-triples")
-    after_word, after_pair = (materialize(backoffs(level), "lm-backoffs") for level in (pairs, triples))
-    later = lambda table: table.select(F.col("context").alias("key"), F.col("backoff").alias("later"))
-    more, gain = F.coalesce("later", F.lit(0.0)), F.col("own") - F.col("lower") - F.col("backoff")
-    row = lambda n, weight: ("key", n.cast("long").alias("n"), F.col("n").alias("seen"), weight.alias("weight"))
-    weights = materialize(words.join(later(after_word), "key", "left").select(*row(F.col("n"), F.col("own") + more - float(np.log10(single.unseen))))
-            .unionByName(pairs.join(after_word, "context").join(later(after_pair), "key", "left").select(*row(F.lit(0), gain + more)))
-            .unionByName(triples.join(after_pair, "context").select(*row(F.lit(0), gain))), "lm-weights")
-    discard(pairs, triples, after_word, after_pair)
-    return weights
-
-
-def _number(known: np.ndarray, found: np.ndarray) -> np.ndarray:
-    """Places of hashes among sorted known ones; their number for any other."""
-    at = np.searchsorted(known, found)
-    return np.where(known[np.minimum(at, len(known) - 1)] == found, at, len(known)) if len(known) else np.zeros(len(found), int)
+    def look(wanted):
+        count, follow = np.zeros(len(wanted)), np.zeros(len(wanted))
+        at = np.flatnonzero(passes(known, wanted))
+        place = np.minimum(np.searchsorted(keys, wanted[at]), len(keys) - 1)
+        hit = keys[place] == wanted[at] if len(keys) else np.zeros(0, bool)
+        count[at[hit]], follow[at[hit]] = n[place[hit]], after[place[hit]]
+        return count, follow
+
+    before, pairs, triples = sequences(words)
+    (one, after_one), (two, after_two), (three, _) = map(look, (words, pairs, triples))
+    three[before == END] = 0
+    start = look(np.array([END]))
+    previous = lambda values, first: np.concatenate((first, values[:-1]))
+    chance = single.chance(one)
+    weights, failures = [np.log10(chance)], []
+    for count, whole, follow in ((two, previous(one, start[0]), previous(after_one, start[1])),
+                                 (three, previous(two, [0.0]), previous(after_two, [0.0]))):
+        left = 1 - follow / np.maximum(whole, 1)
+        chance = np.where(count > 0, (count - DISCOUNT) / np.maximum(whole, 1), 0) + left * chance
+        weights.append(np.where(count > 0, np.log10(chance), np.nan))
+        failures.append(np.log10(left))
+    state = np.where((after_two > 0) & (words != END), 2, np.where(after_one > 0, 1, 0))
+    return one, [*weights, *failures, state]
+
+
+def walk(steps: list[np.ndarray]) -> float:
+    """The log-chance of a text: one pass from left to right that carries the state."""
+    total, state = 0.0, 1
+    for root, from_word, from_pair, fail_word, fail_pair, following in zip(*(s.tolist() for s in steps)):
+        if state == 2:
+            if from_pair == from_pair:
+                total += from_pair
+                state = following
+                continue
+            total += fail_pair
+            state = 1
+        if state == 1:
+            if from_word == from_word:
+                total += from_word
+                state = following
+                continue
+            total += fail_word
+        total += root
+        state = following
+    return total
 
 
 def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_col: str = "text",
-                word_share: float = WORD_SHARE, sequence_share: float = SEQUENCE_SHARE) -> DataFrame:
+                share: float = SHARE, chunk: int = CHUNK) -> DataFrame:
     """Learn from the rows of ``training`` and score every text.
 
     Returns ``doc_id``, ``n_tokens`` (words and one end), ``n_known`` (those
     found in training), ``train_tokens``, ``base_score`` (add-one smoothed single
-    words) and ``score``, the log-chance by backoff; both to base 10.  A null or
+    words) and ``score``, the log-chance by the automaton; both to base 10.  A null or
     empty text is its end alone.  Repeated rows and null ids are scored like
     others, an empty table gives an empty result, and without training texts
     both scores are 0.  Words are told apart by 64-bit hashes.
     """
-    spark = docs.sparkSession
+    context = docs.sparkSession.sparkContext
     text = F.col(text_col).cast("binary").alias("text")
-    learned = docs.where(training).select(text)
-    counts = materialize(count_words(learned), "lm-words")
-    sums = counts.agg(F.sum("n"), F.count("*"), *[F.count(F.when(F.col("n") == k, 1)) for k in (1, 2, 3, 4)]).first()
-    single = Unigrams.of(sums[0] or 0, *sums[1:])
-    found = materialize(count_sequences(learned), "lm-sequences")
-    weights = weigh(counts, found, single)
-    discard(counts, found)
-    share = F.when(F.col("n") > 0, word_share).otherwise(sequence_share)
-    common = weights.where(F.col("seen") >= share * single.total).select("key", "n", "weight").toArrow()
-    keys = common["key"].to_numpy().view(np.uint64)
-    order = np.argsort(keys)
-    known = spark.sparkContext.broadcast(key_filter(weights.select("key")))
-    shared = spark.sparkContext.broadcast((keys[order], np.append(np.log10(common["n"].to_numpy()[order] + 1), 0.0),
-                                           np.append(common["weight"].to_numpy()[order], 0.0)))
-    unseen = float(np.log10(single.unseen))
-    names = {"key": "long", "row": "long", "times": "int", "doc_id": "long", "tokens": "long", "known": "long",
-             "base": "double", "found": "double"}
-
-    def run(batches):
-        from pyspark import TaskContext
-
-        keys, base, weight = shared.value
-        row = TaskContext.get().partitionId() << 40
-        for batch in batches:
-            for at in range(0, batch.num_rows, 512):
-                heads, rare = [], []
-                for doc_id, text in zip(*(c.to_pylist() for c in batch.slice(at, 512).columns)):
-                    words, row = tokens(text), row + 1
-                    found = np.concatenate((words, *sequences(words)[1:]))
-                    place = _number(keys, found)
-                    other = found[place == len(keys)]
-                    other, times = np.unique(other[passes(known.value, other)], return_counts=True)
-                    heads.append((row * 0x9E3779B97F4A7C1 % (1 << 63), row, 0, doc_id, len(words),
-                                  int((place[:len(words)] < len(keys)).sum()), float(base[place].sum()),
-                                  float(weight[place].sum()) + len(words) * unseen))
-                    rare.append((other.view(np.int64), np.full(len(other), row), times))
-                yield dict(zip(names, zip(*heads)))
-                other, rows, times = map(np.concatenate, zip(*rare))
-                none = np.zeros(len(other))
-                yield {"key": other, "row": rows, "times": times.astype(np.int32), "doc_id": [None] * len(other),
-                       "tokens": none.astype(int), "known": none.astype(int), "base": none, "found": none}
-
-    parts = map_batches(docs.select(F.col(id_col).cast("long").alias("doc_id"), text), run, names)
-    count, times = F.coalesce("n", F.lit(0)), F.col("times")
-    rare = lambda value: F.when(times > 0, times * value).otherwise(F.lit(0))
-    return (parts.join(weights.drop("seen"), "key", "left").groupBy("row").agg(
-        F.max("doc_id").alias("doc_id"), F.sum("tokens").alias("n_tokens"),
-        F.sum(F.col("known") + rare((count > 0).cast("long"))).alias("n_known"),
-        F.sum(F.col("base") + rare(F.log10(count + 1))).alias("base"),
-        F.sum(F.col("found") + rare(F.coalesce("weight", F.lit(0.0)))).alias("score"))
-        .select("doc_id", "n_tokens", "n_known", F.lit(single.total).cast("long").alias("train_tokens"),
-                (F.col("base") - F.col("n_tokens") * float(np.log10(single.total + single.kinds + 1))).alias("base_score"),
-                "score"))
+    arcs, single = learn(docs.where(training).select(text))
+    common = collected(arcs.where(F.col("n") >= max(1.0, share * single.total))).sort_by("key")
+    held = context.broadcast([common[c].to_numpy() for c in ("key", "n", "after")])
+    known = context.broadcast(key_filter(arcs.select("key")))
+    rest = arcs.where(F.col("n") < max(1.0, share * single.total))
+    chunks = (docs.agg(F.sum(F.octet_length(text))).first()[0] or 0) // chunk + 1
+    texts = docs.select(F.pmod(F.xxhash64(F.col(id_col), F.col(text_col)), F.lit(chunks)).alias("chunk"),
+                        F.col(id_col).cast("long").alias("doc_id"), text).repartition("chunk")
+    base = float(np.log10(single.total + single.kinds + 1))
+
+    def wanted(key, table):
+        found = []
+        for batch in table.select(["text"]).to_batches(1024):
+            words = tokens(batch.column(0))[0]
+            keys = np.unique(np.concatenate((words, *sequences(words)[1:])))
+            found.append(keys[passes(known.value, keys)])
+        keys = np.setdiff1d(np.concatenate(found).view(np.int64), held.value[0])
+        return pa.table({"chunk": np.full(len(keys), key[0].as_py()), "key": keys})
+
+    def scored(key, table, own):
+        keys, n, after = (np.concatenate((a, own[c].to_numpy())) for a, c in zip(held.value, ("key", "n", "after")))
+        keys = keys.view(np.uint64)
+        order = np.argsort(keys)
+        keys, n, after = keys[order], n[order], after[order]
+        found = []
+        for batch in table.to_batches(1024):
+            words, ends = tokens(batch.column("text"))
+            count, steps = _arcs(known.value, words, keys, n, after, single)
+            starts = np.concatenate(([0], ends[:-1] + 1))
+            found.append(pa.table({
+                "doc_id": batch.column("doc_id"), "n_tokens": ends + 1 - starts,
+                "n_known": np.add.reduceat((count > 0).astype(np.int64), starts),
+                "train_tokens": np.full(len(ends), single.total),
+                "base_score": np.add.reduceat(np.log10(count + 1) - base, starts),
+                "score": [walk([s[a:b + 1] for s in steps]) for a, b in zip(starts, ends)]}))
+        return pa.concat_tables(found)
+
+    asked = texts.groupBy("chunk").applyInArrow(wanted, "chunk long, key long").join(rest, "key")
+    return texts.groupBy("chunk").cogroup(asked.groupBy("chunk")).applyInArrow(
+        scored, "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double")

@@ -8,6 +8,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -177,45 +178,65 @@ def test_single_word_scores(docs, rows, empty):
     assert lm.score_texts(empty, F.lit(True)).count() == 0
 
 
+def chances(texts):
+    """Chance of a word after up to two others by plain counting, from lists of words with an end before and after."""
+    words = Counter(w for t in texts for w in t[1:])
+    pairs, triples = ({k: n for k, n in Counter(s for t in texts for s in zip(*(t[i:] for i in range(size)))).items() if n > 1}
+                      for size in (2, 3))
+    kinds = Counter(words.values())
+    single = lm.Unigrams.of(sum(words.values()), len(words), *(kinds[k] for k in (1, 2, 3, 4)))
+
+    def chance(word, *before):
+        if not before:
+            return float(single.chance(np.array([words[word]]))[0])
+        kept, whole = (pairs, words[before[0]]) if len(before) == 1 else (triples, pairs.get(before, 0))
+        shorter = chance(word, *before[1:])
+        if not whole:
+            return shorter
+        follow = sum(n - lm.DISCOUNT for k, n in kept.items() if k[:-1] == before)
+        return max(0, kept.get((*before, word), 0) - lm.DISCOUNT) / whole + (1 - follow / whole) * shorter
+
+    return chance, words, single
+
+
 def test_chances_after_every_context_sum_to_one():
-    counts = np.array([40, 30, 20, 6])
-    single = lm.Unigrams.of(100, 8, 4, 0, 0, 0)
-    chance = single.chance(counts)
-    pairs, triples = {(0, 1): 12, (1, 2): 10, (0, 0): 5, (2, 0): 8}, {(0, 1, 2): 7, (1, 2, 0): 4, (0, 1, 1): 2}
-    automaton = lm.Automaton.build(counts, chance, pairs, triples)
-    for state in range(len(automaton.failure)):
-        known = sum(10 ** automaton.step(state, w, chance)[0] for w in range(4))
-        others = 10 ** automaton.walk([4], state)[0] * (1 - chance.sum())
-        assert math.isclose(known + others, 1, abs_tol=1e-9)
+    texts = [["\n", *prose(i, 40, "ta re mi").split(), "\n"] for i in range(20)]
+    chance, words, single = chances(texts)
+    unseen = 1 - sum(chance(w) for w in words)
+    for before in {t[i:i + size] for t in map(tuple, texts[:2]) for size in (1, 2) for i in range(len(t) - size)}:
+        others = chance("never seen", *before) / single.unseen * unseen
+        assert math.isclose(sum(chance(w, *before) for w in words) + others, 1, abs_tol=1e-9)
+
+
+def test_word_hashes():
+    """Blocks, borders of texts and long words do not change the hash of a word."""
+    long = "X" * 1_200_000
+    texts = [None, "", "one two", "three ONE", f" two\t{long} one ", "one " * 300_000, "\x1cone\u00a0two", long.lower(), "Élan élan"]
+    found, ends = lm.tokens(pa.array([t and t.encode() for t in texts], pa.binary()))
+    want = [w for t in texts for w in [*re.findall(rb"[^\x20\x09-\x0D]+", (t or "").encode().lower()), b"\n"]]
+    assert len(found) == len(want) and (found[ends] == lm.END).all() and len(ends) == len(texts)
+    assert len(set(zip(found.tolist(), want))) == len(set(found.tolist())) == len(set(want))
 
 
 def test_sequences_raise_the_score_of_familiar_texts(spark):
     phrase = "one two three four five six"
     rows = [(i, f"{phrase} {prose(i, 5)}") for i in range(60)] + [(100, phrase), (101, "six two five one four three")]
     got = {r.doc_id: r.score for r in lm.score_texts(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") < 60,
-                                                     sequence_share=0.01).collect()}
+                                                     share=0.01).collect()}
     assert got[100] > got[101] + 3
 
 
-@pytest.mark.parametrize("share", [2e-6, 0.01, 1.1])
-def test_every_repeated_sequence_counts(spark, share):
-    """Whatever is held in memory, scores equal those of an automaton that has all pairs and triples seen twice."""
+@pytest.mark.parametrize("share, chunk", [(2e-6, lm.CHUNK), (0.01, 2000), (1.1, 500)])
+def test_every_repeated_sequence_counts(spark, share, chunk):
+    """Whatever is held in memory or walked together, scores are those of all pairs and triples seen twice."""
     rows = [(i, prose(i, 150, "ta re mi")) for i in range(40)]
-    got = lm.score_texts(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") < 30,
-                         word_share=share, sequence_share=share).collect()
+    got = lm.score_texts(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") < 30, share=share, chunk=chunk).collect()
     texts = [["\n", *t.lower().split(), "\n"] for _, t in rows]
-    words = Counter(w for t in texts[:30] for w in t[1:])
-    number = {w: i for i, w in enumerate(words)}
-    coded = [[number.get(w, len(number)) for w in t] for t in texts]
-    pairs, triples = ({k: n for k, n in Counter(s for t in coded[:30] for s in zip(*(t[i:] for i in range(size)))).items() if n > 1}
-                      for size in (2, 3))
-    kinds = Counter(words.values())
-    single = lm.Unigrams.of(sum(words.values()), len(words), *(kinds[k] for k in (1, 2, 3, 4)))
-    chance = single.chance(np.array([*words.values(), 0]))
-    automaton = lm.Automaton.build(np.array([*words.values()]), chance, pairs, triples)
+    chance, *_ = chances(texts[:30])
+    assert sorted(r.doc_id for r in got) == list(range(40))
     for r in got:
-        text = coded[r.doc_id]
-        want, _ = automaton.walk(text[1:], automaton.word_state[text[0]], np.log10(chance[text[1:]]).tolist())
+        text = texts[r.doc_id]
+        want = sum(math.log10(chance(text[i], *text[max(0, i - 2):i])) for i in range(1, len(text)))
         assert math.isclose(r.score, want, abs_tol=1e-6)
 
 
