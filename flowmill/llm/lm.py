@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +36,8 @@ LEAST = 2
 DISCOUNT = 0.5
 #: Bytes of text walked together.
 CHUNK = 8 << 20
+#: Turns in which texts are scored, so that only the arcs for one turn are on disk at a time.
+TURNS = 3
 #: Tokens counted together before they are shuffled.
 _HELD = 4_000_000
 #: Bits of a filter.
@@ -132,6 +135,9 @@ def _count_keys(texts: DataFrame, step: Callable[[np.ndarray], dict[str, np.ndar
     """``n`` for all different values of ``key`` that ``step`` finds in the tokens of texts; other columns go with the key."""
     def counted(held):
         whole = {name: np.concatenate([part[name] for part in held]) for name in held[0]}
+        if len(whole) == 1:
+            keys, n = np.unique(whole["key"], return_counts=True)
+            return {"key": keys.view(np.int64), "n": n}
         _, first, n = np.unique(whole["key"], return_index=True, return_counts=True)
         return {**{name: values[first].view(np.int64) for name, values in whole.items()}, "n": n}
 
@@ -200,7 +206,10 @@ def count_sequences(texts: DataFrame) -> list[DataFrame]:
         at = at[passes(again.value, three[at])]
         return {"key": three[at], "context": two[at - 1]}
 
-    return [materialize(_count_keys(texts, step, LEAST), "lm-sequences") for step in (pairs, triples)]
+    tables = [materialize(_count_keys(texts, step, LEAST), "lm-sequences") for step in (pairs, triples)]
+    for table in (twice, again):
+        table.destroy()
+    return tables
 
 
 def learn(texts: DataFrame) -> tuple[DataFrame, Unigrams]:
@@ -296,14 +305,14 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
     rest = arcs.where(F.col("n") < max(1.0, share * single.total))
     chunks = (docs.agg(F.sum(F.octet_length(text))).first()[0] or 0) // chunk + 1
     texts = docs.select(F.pmod(F.xxhash64(F.col(id_col), F.col(text_col)), F.lit(chunks)).alias("chunk"),
-                        F.col(id_col).cast("long").alias("doc_id"), text).repartition("chunk")
+                        F.col(id_col).cast("long").alias("doc_id"), text)
     base = float(np.log10(single.total + single.kinds + 1))
 
     def wanted(key, table):
         found = []
         for batch in table.select(["text"]).to_batches(1024):
             words = tokens(batch.column(0))[0]
-            keys = np.unique(np.concatenate((words, *sequences(words)[1:])))
+            keys = np.concatenate((words, *sequences(words)[1:]))
             found.append(keys[passes(known.value, keys)])
         keys = np.setdiff1d(np.concatenate(found).view(np.int64), held.value[0])
         return pa.table({"chunk": np.full(len(keys), key[0].as_py()), "key": keys})
@@ -326,6 +335,12 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
                 "score": [walk([s[a:b + 1] for s in steps]) for a, b in zip(starts, ends)]}))
         return pa.concat_tables(found)
 
-    asked = texts.groupBy("chunk").applyInArrow(wanted, "chunk long, key long").join(rest, "key")
-    return texts.groupBy("chunk").cogroup(asked.groupBy("chunk")).applyInArrow(
-        scored, "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double")
+    def turn(number):
+        dealt = texts.where(F.col("chunk") % TURNS == number).repartition("chunk")
+        asked = dealt.groupBy("chunk").applyInArrow(wanted, "chunk long, key long").join(rest, "key")
+        return materialize(dealt.groupBy("chunk").cogroup(asked.groupBy("chunk")).applyInArrow(
+            scored, "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double"), "lm-scores")
+
+    found = reduce(DataFrame.unionAll, map(turn, range(min(TURNS, chunks))))
+    discard(arcs)
+    return found
