@@ -45,7 +45,8 @@ _FILTER = 1 << 27
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 END = np.uint64(xxhash.xxh64_intdigest(b"\n"))  # no word holds white space
 
-_BLOCK = 1 << 19
+#: Bytes hashed together; tables of twice this length travel with every task.
+_BLOCK = 1 << 12
 _SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 _LETTERS = np.array([xxhash.xxh64_intdigest(bytes([b]).lower()) for b in range(256)], np.uint64)
 
