@@ -13,7 +13,8 @@ summary table:
 
 The chunk layout is materialised with a reliable checkpoint, so the chunk
 numbers, the summaries and the local scans all come from the same data even
-when tasks are retried.  The summary has at most one row per key and chunk.
+when tasks are retried.  Only the first key of a chunk can have rows in earlier
+chunks, so what is carried over is at most one row per chunk.
 """
 
 from __future__ import annotations
@@ -74,12 +75,12 @@ def keyed_scan(df: DataFrame, keys: list[str], order: list[str], sums: dict[str,
     summary = base.groupBy(*keys, "_bkt").agg(*agg)
     wb = Window.partitionBy(*keys).orderBy("_bkt")
     before = wb.rowsBetween(UNBOUNDED, -1)
-    carry = [F.coalesce(F.sum("_bn").over(before), F.lit(0)).alias("_n_off")]
+    carry = [F.sum("_bn").over(before).alias("_n_off")]
     carry += [F.sum(f"_bt_{n}").over(before).alias(f"_off_{n}") for n in sums]
     carry += [F.max(f"_bm_{n}").over(before).alias(f"_mx_{n}") for n in maxes]
     if lags:
         carry.append(F.lag("_last").over(wb).alias("_prev"))
-    summary = summary.select(*keys, "_bkt", *carry)
+    summary = summary.select(*keys, "_bkt", *carry, F.lag("_bkt").over(wb).alias("_earlier")).where("_earlier is not null").drop("_earlier")
 
     # Null keys are a key of their own: match them null-safely.
     summary = summary.select(*[F.col(k).alias(f"_sk_{k}") for k in keys], F.col("_bkt").alias("_sbkt"),
@@ -87,12 +88,12 @@ def keyed_scan(df: DataFrame, keys: list[str], order: list[str], sums: dict[str,
     cond = F.col("_bkt") == F.col("_sbkt")
     for k in keys:
         cond = cond & F.col(k).eqNullSafe(F.col(f"_sk_{k}"))
-    out = local.join(summary, cond, "left").drop(*[f"_sk_{k}" for k in keys], "_sbkt")
+    out = local.join(F.broadcast(summary), cond, "left").drop(*[f"_sk_{k}" for k in keys], "_sbkt")
     for name in sums:
         here, earlier = F.col(f"_s_{name}"), F.col(f"_off_{name}")  # null until a first value was seen
         out = out.withColumn(name, F.coalesce(here + earlier, here, earlier))
     if number_col:
-        out = out.withColumn(number_col, F.col("_rn") + F.col("_n_off"))
+        out = out.withColumn(number_col, F.col("_rn") + F.coalesce("_n_off", F.lit(0)))
     for name in maxes:
         out = out.withColumn(name, F.greatest(F.col(f"_x_{name}"), F.col(f"_mx_{name}")))
     for name in lags:

@@ -4,7 +4,8 @@ Events are stored by day, with the sums of every key and day beside them.  A
 micro-batch recomputes a key only from the first day on that it touches; what
 lies before enters as one sum.  The scan splits busy keys over tasks.  Only the
 rows of the running total that a job asks for are published, and readers take
-each day of a key as it was last computed.
+each day of a key as it was last computed.  Tables with a row per key are joined
+by sorting, as their size grows with the number of keys.
 """
 
 from __future__ import annotations
@@ -34,13 +35,13 @@ def running_rows_stream(log: DataFrame, key: str, pick: str, out: str, checkpoin
         sums = (stored_rows(spark, f"{out}/sums", "key string, day date, events long, score long, batch_id long")
                 .where(F.col("batch_id") <= batch_id))
         since = (sums.where(F.col("batch_id") == batch_id).groupBy("key").agg(F.min("day").alias("since")))
-        days = sums.join(since, "key")
+        days = sums.join(since.hint("merge"), "key")
         days.where("day >= since").select("key", "day").distinct().write.mode("overwrite").parquet(f"{out}/computed/batch_id={batch_id}")
         before = days.where("day < since").groupBy("key").agg(F.sum("events").alias("n0"), F.sum("score").alias("total0"))
         first = since.agg(F.min("since")).first()[0]
-        again = stored.where((F.col("batch_id") <= batch_id) & (F.col("day") >= F.lit(first))).join(since, "key").where("day >= since")
+        again = stored.where((F.col("batch_id") <= batch_id) & (F.col("day") >= F.lit(first))).join(since.hint("merge"), "key").where("day >= since")
         scanned = keyed_scan(again.drop("since", "batch_id"), ["key"], EVENT_ORDER, sums={"total": F.col("score")}, number_col="n")
-        (scanned.join(before, "key", "left").withColumns({"n": F.col("n") + F.coalesce("n0", F.lit(0)),
+        (scanned.join(before.hint("merge"), "key", "left").withColumns({"n": F.col("n") + F.coalesce("n0", F.lit(0)),
                                                           "total": F.col("total") + F.coalesce("total0", F.lit(0))})
          .where(pick).select("key", "day", "event_ts", "score", "n", "total").write.mode("overwrite").parquet(f"{out}/found/batch_id={batch_id}"))
 
@@ -51,7 +52,7 @@ def running_rows(spark: SparkSession, out: str) -> DataFrame:
     """The published rows of every key and day as last computed."""
     last = stored_rows(spark, f"{out}/computed", "key string, day date, batch_id long").groupBy("key", "day").agg(
         F.max("batch_id").alias("batch_id"))
-    return stored_rows(spark, f"{out}/found", ROWS).join(last, ["key", "day", "batch_id"], "left_semi")
+    return stored_rows(spark, f"{out}/found", ROWS).join(last.hint("merge"), ["key", "day", "batch_id"], "left_semi")
 
 
 def passes(step: int = 5000) -> str:
@@ -80,6 +81,6 @@ def count_groups(spark: SparkSession, out: str, size: int = 100) -> DataFrame:
     """Score of every whole group of ``size`` events of a user."""
     rows = running_rows(spark, out).where(F.col("n") % size == 0)
     before = rows.select("key", (F.col("n") + size).alias("n"), F.col("total").alias("before"))
-    return rows.join(before, ["key", "n"], "left").select(
+    return rows.join(before.hint("merge"), ["key", "n"], "left").select(
         F.col("key").alias("user"), F.expr(f"n div {size}").alias("group_no"), F.col("event_ts").alias("last_event_ts"),
         (F.col("total") - F.coalesce("before", F.lit(0))).alias("group_score"))
