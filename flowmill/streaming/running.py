@@ -73,7 +73,7 @@ def count_windows(spark: SparkSession, out: str, size: int = 250, slide: int = 1
     """Score of the last ``size`` events at every ``slide``-th event of a user: the difference of two running totals."""
     rows = running_rows(spark, out)
     before = rows.select("key", (F.col("n") + size).alias("n"), F.col("total").alias("before"))
-    return rows.where(F.col("n") % slide == 0).join(before, ["key", "n"], "left").select(
+    return rows.where(F.col("n") % slide == 0).join(before.hint("merge"), ["key", "n"], "left").select(
         F.col("key").alias("user"), "n", (F.col("total") - F.coalesce("before", F.lit(0))).alias("window_sum"))
 
 

@@ -22,7 +22,7 @@ def log(spark):
     return path
 
 
-@pytest.mark.parametrize("pick,view", [("n % 100 = 0", running.count_groups)])
+@pytest.mark.parametrize("pick,view", [("n % 100 = 0", running.count_groups), (running.window_ends(), running.count_windows)])
 def test_tables_with_a_row_per_user_are_not_broadcast(spark, log, capsys, pick, view):
     out = scratch_path(spark, "growth-running")
     running.running_rows_stream(read_stream(spark, log, GAME_LOG_SCHEMA), "user", pick, out, f"{out}/checkpoint")
