@@ -7,6 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from flowmill.operators import graph
 from flowmill.session import scratch_path
 from flowmill.streaming import running
 from flowmill.streaming.runner import read_stream
@@ -30,3 +31,24 @@ def test_tables_with_a_row_per_user_are_not_broadcast(spark, log, capsys, pick,
     assert found.count() > 0
     found.explain()
     assert "Broadcast" not in capsys.readouterr().out
+
+
+def test_closure_keeps_reached_vertices_as_bits(spark, capsys):
+    rng = random.Random(2)
+    edges = {(rng.randrange(1500) * 7 - 3000, rng.randrange(1500) * 7 - 3000) for _ in range(1700)} | {(10**12, -3000), (5, 5)}
+    after = {}
+    for a, b in edges:
+        after.setdefault(a, set()).add(b)
+    for max_iter in (2, 10):
+        want = set()
+        for a in after:
+            reached = new = after[a]
+            for _ in range(max_iter):
+                new = {c for b in new for c in after.get(b, ())} - reached
+                reached = reached | new
+            want |= {(a, b) for b in reached}
+        got = graph.transitive_closure(spark.createDataFrame([*edges, *edges], "src long, dst long"), max_iter).frame
+        found = [tuple(r) for r in got.collect()]
+        assert len(found) == len(want) and set(found) == want
+    got.explain()
+    assert "posexplode" in capsys.readouterr().out  # pairs are written out once, at the end
