@@ -111,18 +111,16 @@ def step(state: str, symbol: str) -> str | None:
     return nxt
 
 
-def _chunk_summary(pdf: pd.DataFrame) -> pd.DataFrame:
-    """End state of a chunk for every possible start state."""
-    pdf = pdf.sort_values(["event_ts", "kpartition", "msg_offset"])
-    syms = pdf["symbol"].tolist()
-    ends = []
-    for start in STATES:
-        s = start
-        for sym in syms:
-            s = step(s, sym) or s
-        ends.append(s)
-    return pd.DataFrame({"address": [pdf["address"].iloc[0]], "chunk": [pdf["chunk"].iloc[0]],
-                         "ends": [ends]})
+def _edge_summaries(batches):
+    """End state of a chunk's first and last address for every possible start state."""
+    first = held = None
+    for pdf in batches:
+        for chunk, address, symbol in zip(pdf["chunk"], pdf["address"], pdf["symbol"]):
+            if held is None or held[1] != address:
+                first = first or held
+                held = [chunk, address, STATES]
+            held[2] = [step(s, symbol) or s for s in held[2]]
+    yield pd.DataFrame([r for r in (first, held) if r], columns=["chunk", "address", "ends"])
 
 
 def _chunk_starts(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -136,42 +134,46 @@ def _chunk_starts(pdf: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"address": pdf["address"], "chunk": pdf["chunk"], "start": starts})
 
 
-def _chunk_alerts(pdf: pd.DataFrame) -> pd.DataFrame:
-    pdf = pdf.sort_values(["event_ts", "kpartition", "msg_offset"])
-    s = pdf["start"].iloc[0]
-    out = []
-    for r in pdf.itertuples(index=False):
-        nxt = step(s, r.symbol)
-        if nxt is None:
-            out.append((r.address, r.kpartition, r.msg_offset, r.event_ts, s, r.symbol))
-        else:
-            s = nxt
-    return pd.DataFrame(out, columns=[f.name for f in ALERT_SCHEMA.fields])
+def _chunk_alerts(batches):
+    """Invalid events of a chunk; each address goes on from its start state."""
+    at = state = None
+    for pdf in batches:
+        out = []
+        for address, kpartition, offset, ts, symbol, start in zip(*(pdf[c] for c in (
+                "address", "kpartition", "msg_offset", "event_ts", "symbol", "start"))):
+            if address != at:
+                at, state = address, start
+            after = step(state, symbol)
+            if after is None:
+                out.append((address, kpartition, offset, ts, state, symbol))
+            else:
+                state = after
+        yield pd.DataFrame(out, columns=ALERT_SCHEMA.names)
 
 
 def fsm_alerts_of(events: DataFrame, partitions: int | None = None) -> DataFrame:
     """Alerts for invalid events of each address's sequence.
 
-    The automaton is a monoid of state-to-state maps, so each address is cut
-    into chunks: (1) every chunk is summarised as its end state for each
-    start state, (2) the small per-address list of summaries is folded to get
-    each chunk's start state, (3) chunks are replayed from their start state to
-    emit alerts.  Chunks are the ranges of a range partitioning on the event
-    order, so an address holding a large share of the events is cut into
-    row-balanced chunks; the layout is checkpointed so every step sees the
-    same chunks.  No task ever holds more than one chunk.
+    Events are cut into chunks of similar size, the ranges of a range
+    partitioning on address and event order, so a busy address spans several.
+    Only the first address of a chunk can have begun in an earlier one, and
+    there it came last: (1) these addresses are summed up as the end state for
+    each start state, (2) the summaries, at most two a chunk, are folded to
+    start states, (3) each chunk is read through once, in order, to emit
+    alerts.  The layout is checkpointed so every step sees the same chunks.
     """
     spark = events.sparkSession
     checkpoint_root(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    e = (events.repartitionByRange(n, "address", "event_ts", "kpartition", "msg_offset")
+    order = [F.asc_nulls_last(c) for c in ("address", "event_ts", "kpartition", "msg_offset")]
+    e = (events.repartitionByRange(n, *order).sortWithinPartitions(*order)
          .withColumn("chunk", F.spark_partition_id().cast("long"))
          .checkpoint(eager=True))
-    summary = e.groupBy("address", "chunk").applyInPandas(
-        _chunk_summary, "address int, chunk long, ends array<string>")
+    summary = e.select("chunk", "address", "symbol").mapInPandas(_edge_summaries, "chunk long, address int, ends array<string>")
     starts = summary.groupBy("address").applyInPandas(_chunk_starts, "address int, chunk long, start string")
-    return (e.join(starts, ["address", "chunk"])
-            .groupBy("address", "chunk").applyInPandas(_chunk_alerts, ALERT_SCHEMA))
+    return (e.join(F.broadcast(starts), ["address", "chunk"], "left")
+            .withColumn("start", F.coalesce("start", F.lit("Initial"))).sortWithinPartitions(*order)
+            .mapInPandas(_chunk_alerts, ALERT_SCHEMA))
 
 
 def fsm_alerts(spark: SparkSession, root: str) -> DataFrame:

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import random
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from flowmill.operators import graph
+from flowmill.plans import game, messages
 from flowmill.session import scratch_path
 from flowmill.streaming import running
 from flowmill.streaming.runner import read_stream
@@ -52,3 +54,20 @@ def test_closure_keeps_reached_vertices_as_bits(spark, capsys):
         assert len(found) == len(want) and set(found) == want
     got.explain()
     assert "posexplode" in capsys.readouterr().out  # pairs are written out once, at the end
+
+
+def test_state_machine_sums_up_two_addresses_a_chunk(spark):
+    rng = random.Random(4)
+    rows = [(0 if i % 2 else rng.randrange(40), i % 3, i, i // 5, rng.choice("abcdeg")) for i in range(2000)]
+    chunk = pd.DataFrame([(7, *r) for r in sorted(rows)], columns=["chunk", "address", "kpartition", "msg_offset", "ts", "symbol"])
+    summaries = pd.concat(messages._edge_summaries(iter([chunk[:700], chunk[700:]])))
+    assert summaries.address.tolist() == [0, 39]
+    want, states = [], {}
+    for address, kpartition, offset, _, symbol in sorted(rows, key=lambda r: (r[0], r[3], r[1], r[2])):
+        at = states.get(address, "Initial")
+        states[address] = messages.step(at, symbol) or at
+        if messages.step(at, symbol) is None:
+            want.append((address, kpartition, offset, at, symbol))
+    events = spark.createDataFrame(rows, "address int, kpartition int, msg_offset long, ts long, symbol string").withColumn("event_ts", F.timestamp_seconds("ts"))
+    got = messages.fsm_alerts_of(events, partitions=9).select("address", "kpartition", "msg_offset", "state", "symbol").collect()
+    assert sorted(map(tuple, got)) == sorted(want)
