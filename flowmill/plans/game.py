@@ -225,27 +225,43 @@ FROM events GROUP BY ALL
 """
 
 
-def team_sliding_totals_of(events: DataFrame, size_ms: int = 2500, slide_ms: int = 500) -> DataFrame:
-    """Team score sums in ``size_ms`` windows starting at every multiple of ``slide_ms``.
+def pane_totals(events: DataFrame, slide_ms: int = 500) -> DataFrame:
+    """Score sums per team and pane of ``slide_ms``, panes numbered from the epoch."""
+    pane = F.floor(F.unix_micros("event_ts") / F.lit(slide_ms * 1000))
+    return events.groupBy("team", pane.alias("pane")).agg(F.sum(F.col("score").cast("long")).alias("score"))
+
+
+def windows_of_panes(panes: DataFrame, size_ms: int = 2500, slide_ms: int = 500, span: int = 4096) -> DataFrame:
+    """Team score sums in windows of ``size_ms``, a multiple of ``slide_ms``, from :func:`pane_totals`.
 
-    Events are first summed per team and ``slide_ms`` pane (partial
-    aggregation, one row per event in), and only the pane sums are copied into
-    the ``size_ms / slide_ms`` windows that contain them, so the per-event
-    work does not grow with the overlap.
+    A pane raises the sum of the windows from the first that holds it to the
+    last, so it enters as two changes, however many windows overlap.  The sum
+    is carried along the window starts of a team, in stretches of ``span``
+    starts that are worked out apart, and holds until the next change.
     """
+    first = F.col("pane") - (size_ms // slide_ms - 1)
+    stretch_end = (F.col("stretch") + 1) * span
+    parts = panes.select("team", "pane", "score", first.alias("first"), F.explode(F.sequence(F.floor(first / span), F.floor(F.col("pane") / span))).alias("stretch"))
+    changes = parts.select("team", "stretch", F.inline(F.array(
+        F.struct(F.greatest("first", F.col("stretch") * span).alias("start"), F.col("score").alias("change"), F.lit(1).alias("panes")),
+        F.struct((F.col("pane") + 1).alias("start"), (-F.col("score")).alias("change"), F.lit(-1).alias("panes")))))
+    order = Window.partitionBy("team", "stretch").orderBy("start")
+    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    totals = changes.where(F.col("start") < stretch_end).select(
+        "team", "start", F.coalesce(F.lead("start").over(order), stretch_end).alias("until"), F.sum("change").over(so_far).alias("total_score"),
+        F.sum("panes").over(so_far).alias("panes"))
+    return (totals.where("panes > 0 and until > start").select("team", "total_score", F.explode(F.sequence(F.col("start"), F.col("until") - 1)).alias("start"))
+            .select(F.timestamp_micros(F.col("start") * (slide_ms * 1000)).alias("window_start"), "team", "total_score"))
+
+
+def team_sliding_totals_of(events: DataFrame, size_ms: int = 2500, slide_ms: int = 500) -> DataFrame:
+    """Team score sums in ``size_ms`` windows starting at every multiple of ``slide_ms``."""
     if size_ms % slide_ms:
         return (events.groupBy(F.window("event_ts", f"{size_ms} milliseconds", f"{slide_ms} milliseconds")
                                .alias("w"), "team")
                 .agg(F.sum(F.col("score").cast("long")).alias("total_score"))
                 .select(F.col("w.start").alias("window_start"), "team", "total_score"))
-    per_window = size_ms // slide_ms
-    slide_us = slide_ms * 1000
-    pane = F.floor(F.unix_micros("event_ts") / F.lit(slide_us))
-    panes = events.groupBy("team", pane.alias("_pane")).agg(F.sum(F.col("score").cast("long")).alias("_s"))
-    starts = panes.select("team", "_s", F.explode(F.sequence(F.col("_pane") - (per_window - 1), F.col("_pane")))
-                          .alias("_start"))
-    return (starts.groupBy("_start", "team").agg(F.sum("_s").alias("total_score"))
-            .select(F.timestamp_micros(F.col("_start") * slide_us).alias("window_start"), "team", "total_score"))
+    return windows_of_panes(pane_totals(events, slide_ms), size_ms, slide_ms)
 
 
 def team_sliding_totals(spark: SparkSession, root: str) -> DataFrame:

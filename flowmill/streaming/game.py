@@ -94,11 +94,12 @@ def tumbling_stats(published: DataFrame) -> DataFrame:
 
 
 def sliding_totals_stream(log: DataFrame, out: str, checkpoint: str) -> None:
-    _parts(log, game.team_sliding_totals_of, out, checkpoint)
+    """Score per team and pane; the overlapping windows are made up on reading."""
+    _parts(log, game.pane_totals, out, checkpoint)
 
 
 def sliding_totals(published: DataFrame) -> DataFrame:
-    return add_up(published, ["window_start", "team"], ["total_score"])
+    return game.windows_of_panes(add_up(published, ["team", "pane"], ["score"]))
 
 
 def sessions_stream(log: DataFrame, out: str, checkpoint: str) -> None:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from flowmill.operators import graph
 from flowmill.plans import game, messages
 from flowmill.session import scratch_path
+from flowmill.streaming import game as game_streams
 from flowmill.streaming import running
 from flowmill.streaming.runner import read_stream
 from flowmill.sources.tables import GAME_LOG_SCHEMA
@@ -71,3 +72,15 @@ def test_state_machine_sums_up_two_addresses_a_chunk(spark):
     events = spark.createDataFrame(rows, "address int, kpartition int, msg_offset long, ts long, symbol string").withColumn("event_ts", F.timestamp_seconds("ts"))
     got = messages.fsm_alerts_of(events, partitions=9).select("address", "kpartition", "msg_offset", "state", "symbol").collect()
     assert sorted(map(tuple, got)) == sorted(want)
+
+
+def test_sliding_windows_store_one_row_a_pane(spark, log):
+    out = scratch_path(spark, "growth-sliding")
+    events = game.parse_game_log(spark.read.parquet(log)).where("_good")
+    game_streams.sliding_totals_stream(read_stream(spark, log, GAME_LOG_SCHEMA), out, f"{out}-checkpoint")
+    stored = spark.read.parquet(out)
+    assert stored.count() == events.select("team", F.floor(F.unix_millis("event_ts") / 500)).distinct().count()
+    plain = events.groupBy(F.window("event_ts", "2500 milliseconds", "500 milliseconds").start.alias("window_start"), "team").agg(F.sum("score").alias("total_score"))
+    want = sorted(map(tuple, plain.collect()))
+    for got in (game_streams.sliding_totals(stored), game.windows_of_panes(game.pane_totals(events), span=3)):
+        assert sorted(map(tuple, got.collect())) == want
