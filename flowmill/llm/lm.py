@@ -8,7 +8,9 @@ arc for every word.  The chance on an arc is the discounted share of the sequenc
 plus what the failure arc carries, so the chances after every state sum to one.
 
 Texts are dealt into chunks.  Each chunk asks for the arcs that its own texts need,
-once each, and the texts are then walked from left to right.  Sequences that make
+once each, and the texts are then walked from left to right.  Keys are dealt into
+parts by their first bits, and travel and are kept as sorted arrays, one row for
+each part, so Spark moves few large rows.  Sequences that make
 up a fixed share of the corpus, whose number is bounded, are held in memory.
 Filters of a fixed size keep most sequences that occur once out of the shuffles;
 they let some of them through, but never stop one that is kept.
@@ -21,7 +23,9 @@ from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,8 +44,8 @@ CHUNK = 8 << 20
 TURNS = 3
 #: Tokens counted together before they are shuffled.
 _HELD = 4_000_000
-#: Bits of a filter.
-_FILTER = 1 << 27
+#: Bits of a key that a filter leaves out: it has a bit for each value of the 27 others.
+_FILTER = np.uint64(64 - 27)
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 END = np.uint64(xxhash.xxh64_intdigest(b"\n"))  # no word holds white space
 
@@ -132,106 +136,169 @@ class Unigrams:
         return np.where(count > 0, (count - cut) / max(1, self.total), self.unseen)
 
 
-def _count_keys(texts: DataFrame, step: Callable[[np.ndarray], dict[str, np.ndarray]], least: int = 1) -> DataFrame:
-    """``n`` for all different values of ``key`` that ``step`` finds in the tokens of texts; other columns go with the key."""
-    def counted(held):
-        whole = {name: np.concatenate([part[name] for part in held]) for name in held[0]}
-        if len(whole) == 1:
-            keys, n = np.unique(whole["key"], return_counts=True)
-            return {"key": keys.view(np.int64), "n": n}
-        _, first, n = np.unique(whole["key"], return_index=True, return_counts=True)
-        return {**{name: values[first].view(np.int64) for name, values in whole.items()}, "n": n}
+def _numbers(column: pa.ChunkedArray | pa.Array, kind: type = np.uint64) -> np.ndarray:
+    """The numbers that the rows of a binary column hold, one row after the other."""
+    return np.frombuffer(b"".join(column.to_pylist()), kind)
+
+
+def _binary(values: np.ndarray, cuts: np.ndarray) -> pa.Array:
+    """A binary column whose rows hold the numbers between one cut and the next."""
+    offsets = (cuts * values.itemsize).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(cuts) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(values))])
+
+
+def _dealt(bits: int, **columns: np.ndarray) -> dict[str, np.ndarray | pa.Array]:
+    """One row for each part of the sorted ``key``; keys with the same first ``bits`` bits are a part."""
+    parts = (columns["key"] >> np.uint64(64 - bits)).astype(np.int64)
+    starts = _firsts(parts)
+    cuts = np.append(starts, len(parts))
+    return {"part": parts[starts], **{name: _binary(values, cuts) for name, values in columns.items()}}
+
+
+def _firsts(ordered: np.ndarray) -> np.ndarray:
+    """Where each different value of a sorted array begins."""
+    return np.flatnonzero(np.concatenate(([True], ordered[1:] != ordered[:-1]))[:len(ordered)])
+
+
+def _counted(key: np.ndarray, context: np.ndarray, n: np.ndarray | None = None) -> dict[str, np.ndarray]:
+    """Every different key once, in order, with its context and how often it occurs."""
+    order = np.argsort(key)
+    key = key[order]
+    first = _firsts(key)
+    times = np.diff(np.append(first, len(key))) if n is None else np.add.reduceat(n[order], first)
+    return {"key": key[first], "context": context[order[first]], "n": times}
+
+
+def _count_sequences(texts: DataFrame, bits: int, step: Callable[[np.ndarray], dict[int, tuple[np.ndarray, np.ndarray]]]) -> DataFrame:
+    """A written table of the sequences that ``step`` finds in the tokens of texts, by their length: keys and contexts.
+
+    A row holds a part of the sequences of one ``length``: ``key``, ``context`` and ``n`` are as many
+    numbers each.  Of pairs and triples, those that occur ``LEAST`` times are kept.
+    """
+    def found(held):
+        for length, (key, context) in step(np.concatenate(held)).items():
+            rows = _dealt(bits, **_counted(key, context))
+            yield {"length": np.full(len(rows["part"]), length), **rows}
 
     def run(batches):
         held, size = [], 0
         for batch in batches:
             for at in range(0, batch.num_rows, 1024):
-                held.append(step(tokens(batch.column(0).slice(at, 1024))[0]))
-                size += len(held[-1]["key"])
+                held.append(tokens(batch.column(0).slice(at, 1024))[0])
+                size += len(held[-1])
                 if size > _HELD:
-                    yield counted(held)
+                    yield from found(held)
                     held, size = [], 0
         if held:
-            yield counted(held)
+            yield from found(held)
 
-    names = list(step(np.array([END])))
-    return (map_batches(texts, run, {**dict.fromkeys(names, "long"), "n": "long"})
-            .groupBy(*names).agg(F.sum("n").alias("n")).where(F.col("n") >= least))
+    def whole(group, table):
+        length = group[1].as_py()
+        sums = _counted(_numbers(table["key"]), _numbers(table["context"]), _numbers(table["n"], np.int64))
+        kept = sums["n"] >= (1 if length == 1 else LEAST)
+        cuts = np.array([0, np.count_nonzero(kept)])
+        return pa.table({"part": group[:1], "length": group[1:], **{name: _binary(values[kept], cuts) for name, values in sums.items()}})
+
+    schema = {"part": "long", "length": "long", "key": "binary", "context": "binary", "n": "binary"}
+    return materialize(map_batches(texts, run, schema).groupBy("part", "length").applyInArrow(
+        whole, ", ".join(f"{name} {kind}" for name, kind in schema.items())), "lm-sequences")
 
 
 def key_filter(keys: DataFrame) -> np.ndarray:
-    """One bit for each ``key``, by its last bits, in whole numbers of 64 bits."""
-    bits = keys.selectExpr(f"shiftright(key & {_FILTER - 1}, 6) AS at", "shiftleft(1L, CAST(key & 63 AS INT)) AS bit")
-    found = collected(bits.groupBy("at").agg(F.bit_or("bit").alias("bits")))  # as many rows as the filter has numbers at most
-    table = np.zeros(_FILTER // 64, np.uint64)
-    table[found["at"].to_numpy()] = found["bits"].to_numpy().view(np.uint64)
+    """One bit for each number in the rows of ``key``, by its first bits, in whole numbers of 64 bits."""
+    def run(batches):
+        for batch in batches:
+            for row in range(batch.num_rows):
+                bit = np.sort(_numbers(batch.column(0).slice(row, 1))) >> _FILTER
+                at = bit >> np.uint64(6)
+                first = _firsts(at)
+                yield {"at": at[first].astype(np.int32), "bits": np.bitwise_or.reduceat(np.uint64(1) << (bit & np.uint64(63)), first).view(np.int64)}
+
+    table = np.zeros(1 << (58 - int(_FILTER)), np.uint64)
+    found = collected(map_batches(keys.select("key").where(F.octet_length("key") > 0), run, {"at": "int", "bits": "long"}))
+    for batch in found.to_batches():  # the parts of a table share few numbers, so there are hardly more rows than the filter has
+        np.bitwise_or.at(table, batch.column(0).to_numpy(), batch.column(1).to_numpy().view(np.uint64))
     return table
 
 
 def passes(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """False for keys that are not in a filter; others may pass too."""
-    return (table[(keys & np.uint64(_FILTER - 1)) >> np.uint64(6)] >> (keys & np.uint64(63)) & np.uint64(1)).astype(bool)
+    bit = keys >> _FILTER
+    return (table[bit >> np.uint64(6)] >> (bit & np.uint64(63)) & np.uint64(1)).astype(bool)
 
 
-def count_sequences(texts: DataFrame) -> list[DataFrame]:
-    """Written tables of the pairs and of the triples that occur ``LEAST`` times: ``key``, ``context`` and ``n``.
+def learn(texts: DataFrame, bits: int) -> tuple[DataFrame, Unigrams]:
+    """The automaton as a written table, and the chances of single words.
 
-    The keys alone are counted first, so that contexts travel only with those that may be kept.
+    A row holds the words and sequences whose keys begin with the ``bits`` bits of ``part``, in the
+    order of ``key``.  ``n`` is how often each occurs.  ``after`` is the sum of the discounted
+    counts of the kept sequences that go on from it: above 0, it is a state.
     """
-    share = texts.sparkSession.sparkContext.broadcast
-
-    def pair_keys(words):
-        return {"key": sequences(words)[1]}
-
-    twice = share(key_filter(_count_keys(texts, pair_keys, LEAST)))
+    def short(words):
+        before, pairs, _ = sequences(words)
+        return {1: (words, words), 2: (pairs, before)}
 
-    def pairs(words):
-        before, two, _ = sequences(words)
-        kept = passes(twice.value, two)
-        return {"key": two[kept], "context": before[kept]}
+    counts = _count_sequences(texts, bits, short)
+    twice = texts.sparkSession.sparkContext.broadcast(key_filter(counts.where("length = 2")))
 
-    def maybe(words):
-        before, two, three = sequences(words)
-        kept = passes(twice.value, two)
+    def long(words):
+        before, pairs, triples = sequences(words)
+        kept = passes(twice.value, pairs)  # both pairs of a triple occur as often as it does, or more
         kept[1:] &= kept[:-1]
-        return two, three, np.flatnonzero(kept & (before != END))
+        at = np.flatnonzero(kept & (before != END))
+        return {3: (triples[at], pairs[at - 1])}
 
-    def triple_keys(words):
-        _, three, at = maybe(words)
-        return {"key": three[at]}
+    triples = _count_sequences(texts, bits, long)
+    twice.destroy()
 
-    again = share(key_filter(_count_keys(texts, triple_keys, LEAST)))
+    def kinds(batches):
+        for batch in batches:
+            n = _numbers(batch.column(0), np.int64)
+            yield {"n": [n.sum()], "kinds": [len(n)], **{f"n{k}": [np.count_nonzero(n == k)] for k in (1, 2, 3, 4)}}
 
-    def triples(words):
-        two, three, at = maybe(words)
-        at = at[passes(again.value, three[at])]
-        return {"key": three[at], "context": two[at - 1]}
+    names = ["n", "kinds", "n1", "n2", "n3", "n4"]
+    sums = map_batches(counts.where("length = 1").select("n"), kinds, dict.fromkeys(names, "long")).agg(*map(F.sum, names)).first()
 
-    tables = [materialize(_count_keys(texts, step, LEAST), "lm-sequences") for step in (pairs, triples)]
-    for table in (twice, again):
-        table.destroy()
-    return tables
+    def follow(batches):
+        for batch in batches:
+            for row in range(batch.num_rows):
+                context, n = (_numbers(batch.column(c).slice(row, 1), kind) for c, kind in enumerate((np.uint64, np.int64)))
+                sums = _counted(context, context, n - DISCOUNT)
+                yield _dealt(bits, key=sums["key"], after=sums["n"])
+
+    def whole(group, table, later):
+        parts = _numbers(table["key"]), _numbers(later["key"])
+        key, n, after = np.concatenate(parts), _numbers(table["n"], np.int64), _numbers(later["after"], np.float64)
+        order = np.argsort(key)
+        first = _firsts(key[order])
+        n, after = np.append(n, np.zeros(len(after), np.int64)), np.append(np.zeros(len(n)), after)
+        cuts = np.array([0, len(first)])
+        return pa.table({"part": group, "key": _binary(key[order[first]], cuts), "n": _binary(np.add.reduceat(n[order], first), cuts),
+                         "after": _binary(np.add.reduceat(after[order], first), cuts)})
+
+    every = counts.unionAll(triples)
+    later = map_batches(every.where("length > 1").select("context", "n"), follow, {"part": "long", "key": "binary", "after": "binary"})
+    arcs = materialize(every.select("part", "key", "n").groupBy("part").cogroup(later.groupBy("part"))
+                       .applyInArrow(whole, "part long, key binary, n binary, after binary"), "lm-arcs")
+    discard(counts, triples)
+    return arcs, Unigrams.of(sums[0] or 0, *(v or 0 for v in sums[1:]))
+
+
+def _common(arcs: DataFrame, least: float) -> list[np.ndarray]:
+    """``key``, ``n`` and ``after`` of the words and sequences that occur ``least`` times, in order."""
+    def run(batches):
+        for batch in batches:
+            key, n, after = (_numbers(batch.column(c), kind) for c, kind in enumerate((np.int64, np.int64, np.float64)))
+            kept = n >= least
+            yield {"key": key[kept], "n": n[kept], "after": after[kept]}
 
+    found = collected(map_batches(arcs.select("key", "n", "after"), run, {"key": "long", "n": "long", "after": "double"}))
+    key, n, after = (found[c].to_numpy() for c in ("key", "n", "after"))
+    order = np.argsort(key.view(np.uint64))
+    return [key.view(np.uint64)[order], n[order], after[order]]
 
-def learn(texts: DataFrame) -> tuple[DataFrame, Unigrams]:
-    """The automaton as a written table, and the chances of single words.
 
-    ``n`` is how often the word or sequence ``key`` occurs.  ``after`` is the sum of
-    the discounted counts of the kept sequences that go on from it: above 0, it is a state.
-    """
-    words = materialize(_count_keys(texts, lambda words: {"key": words}), "lm-words")
-    sums = words.agg(F.sum("n"), F.count("*"), *[F.count(F.when(F.col("n") == k, 1)) for k in (1, 2, 3, 4)]).first()
-    pairs, triples = count_sequences(texts)
-    after = lambda table: table.groupBy(F.col("context").alias("key")).agg(F.sum(F.col("n") - DISCOUNT).alias("after"))
-    row = ("key", "n", F.coalesce("after", F.lit(0.0)).alias("after"))
-    arcs = materialize(words.join(after(pairs), "key", "left").select(*row)
-                       .unionByName(pairs.join(after(triples), "key", "left").select(*row))
-                       .unionByName(triples.select("key", "n", F.lit(0.0).alias("after"))), "lm-arcs")
-    discard(words, pairs, triples)
-    return arcs, Unigrams.of(sums[0] or 0, *sums[1:])
-
-
-def _arcs(known: np.ndarray, words: np.ndarray, keys: np.ndarray, n: np.ndarray, after: np.ndarray,
+def _arcs(known: np.ndarray, words: np.ndarray, keys: pd.Index, n: np.ndarray, after: np.ndarray,
           single: Unigrams) -> tuple[np.ndarray, list[np.ndarray]]:
     """How often each word occurs, and what a walk needs at each token.
 
@@ -242,9 +309,9 @@ def _arcs(known: np.ndarray, words: np.ndarray, keys: np.ndarray, n: np.ndarray,
     def look(wanted):
         count, follow = np.zeros(len(wanted)), np.zeros(len(wanted))
         at = np.flatnonzero(passes(known, wanted))
-        place = np.minimum(np.searchsorted(keys, wanted[at]), len(keys) - 1)
-        hit = keys[place] == wanted[at] if len(keys) else np.zeros(0, bool)
-        count[at[hit]], follow[at[hit]] = n[place[hit]], after[place[hit]]
+        place = keys.get_indexer(wanted[at])
+        at, place = at[place >= 0], place[place >= 0]
+        count[at], follow[at] = n[place], after[place]
         return count, follow
 
     before, pairs, triples = sequences(words)
@@ -299,12 +366,11 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
     """
     context = docs.sparkSession.sparkContext
     text = F.col(text_col).cast("binary").alias("text")
-    arcs, single = learn(docs.where(training).select(text))
-    common = collected(arcs.where(F.col("n") >= max(1.0, share * single.total))).sort_by("key")
-    held = context.broadcast([common[c].to_numpy() for c in ("key", "n", "after")])
-    known = context.broadcast(key_filter(arcs.select("key")))
-    rest = arcs.where(F.col("n") < max(1.0, share * single.total))
     chunks = (docs.agg(F.sum(F.octet_length(text))).first()[0] or 0) // chunk + 1
+    bits = chunks.bit_length()  # the keys are dealt into about as many parts as the texts
+    arcs, single = learn(docs.where(training).select(text), bits)
+    held = context.broadcast(_common(arcs, max(1.0, share * single.total)))
+    known = context.broadcast(key_filter(arcs))
     texts = docs.select(F.pmod(F.xxhash64(F.col(id_col), F.col(text_col)), F.lit(chunks)).alias("chunk"),
                         F.col(id_col).cast("long").alias("doc_id"), text)
     base = float(np.log10(single.total + single.kinds + 1))
@@ -315,14 +381,29 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
             words = tokens(batch.column(0))[0]
             keys = np.concatenate((words, *sequences(words)[1:]))
             found.append(keys[passes(known.value, keys)])
-        keys = np.setdiff1d(np.concatenate(found).view(np.int64), held.value[0])
-        return pa.table({"chunk": np.full(len(keys), key[0].as_py()), "key": keys})
+        keys = np.sort(np.concatenate(found))
+        keys = keys[_firsts(keys)]
+        common = held.value[0]
+        if len(common):
+            keys = keys[common[np.minimum(np.searchsorted(common, keys), len(common) - 1)] != keys]
+        rows = _dealt(bits, key=keys)
+        return pa.table({"chunk": np.full(len(rows["part"]), key[0].as_py()), **rows})
+
+    def answered(_, asked, own):
+        keys, wanted = _numbers(own["key"]), _numbers(asked["key"])
+        if not len(keys) or not len(wanted):
+            return pa.table({"chunk": asked["chunk"][:0], **dict.fromkeys(("key", "n", "after"), pa.array([], pa.binary()))})
+        place = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+        hit = keys[place] == wanted
+        ends = np.cumsum(pc.binary_length(asked["key"]).to_numpy() // 8)
+        cuts = np.concatenate(([0], np.cumsum(hit)))[np.concatenate(([0], ends))]
+        place = place[hit]
+        return pa.table({"chunk": asked["chunk"], "key": _binary(wanted[hit], cuts),
+                         "n": _binary(_numbers(own["n"], np.int64)[place], cuts), "after": _binary(_numbers(own["after"], np.float64)[place], cuts)})
 
     def scored(key, table, own):
-        keys, n, after = (np.concatenate((a, own[c].to_numpy())) for a, c in zip(held.value, ("key", "n", "after")))
-        keys = keys.view(np.uint64)
-        order = np.argsort(keys)
-        keys, n, after = keys[order], n[order], after[order]
+        keys, n, after = (np.concatenate((a, _numbers(own[c], a.dtype))) for a, c in zip(held.value, ("key", "n", "after")))
+        keys = pd.Index(keys)
         found = []
         for batch in table.to_batches(1024):
             words, ends = tokens(batch.column("text"))
@@ -338,8 +419,9 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
 
     def turn(number):
         dealt = texts.where(F.col("chunk") % TURNS == number).repartition("chunk")
-        asked = dealt.groupBy("chunk").applyInArrow(wanted, "chunk long, key long").join(rest, "key")
-        return materialize(dealt.groupBy("chunk").cogroup(asked.groupBy("chunk")).applyInArrow(
+        asked = dealt.groupBy("chunk").applyInArrow(wanted, "chunk long, part long, key binary")
+        found = asked.groupBy("part").cogroup(arcs.groupBy("part")).applyInArrow(answered, "chunk long, key binary, n binary, after binary")
+        return materialize(dealt.groupBy("chunk").cogroup(found.groupBy("chunk")).applyInArrow(
             scored, "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double"), "lm-scores")
 
     found = reduce(DataFrame.unionAll, map(turn, range(min(TURNS, chunks))))

@@ -218,6 +218,18 @@ def test_word_hashes():
     assert len(set(zip(found.tolist(), want))) == len(set(found.tolist())) == len(set(want))
 
 
+def test_automaton_has_one_row_a_part(spark):
+    """Words and sequences are kept many to a row, in order, each once."""
+    rows = [(prose(i, 150, "ta re mi").encode(),) for i in range(40)]
+    arcs, _ = lm.learn(spark.createDataFrame(rows, "text binary"), 2)
+    found = {r.part: np.frombuffer(r.key, np.uint64) for r in arcs.collect()}
+    assert arcs.count() == len(found) <= 4
+    assert all((keys[1:] > keys[:-1]).all() and set((keys >> np.uint64(62)).tolist()) <= {part} for part, keys in found.items())
+    texts = [["\n", *t.decode().lower().split(), "\n"] for t, in rows]
+    kept = [{k for k, n in Counter(s for t in texts for s in zip(*(t[i:] for i in range(size)))).items() if n > 1} for size in (2, 3)]
+    assert sum(map(len, found.values())) == len({w for t in texts for w in t}) + sum(map(len, kept))
+
+
 def test_sequences_raise_the_score_of_familiar_texts(spark):
     phrase = "one two three four five six"
     rows = [(i, f"{phrase} {prose(i, 5)}") for i in range(60)] + [(100, phrase), (101, "six two five one four three")]
