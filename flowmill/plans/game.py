@@ -225,19 +225,34 @@ FROM events GROUP BY ALL
 """
 
 
-def pane_totals(events: DataFrame, slide_ms: int = 500) -> DataFrame:
+#: Rows of a log that one task adds up or sorts, so that its memory does not grow with the log.
+TASK_ROWS = 100_000
+
+
+def tasks_for(rows: DataFrame) -> int:
+    """How many tasks share ``rows``, a stored table, whose files know their number of rows."""
+    return rows.count() // TASK_ROWS + 1
+
+
+def pane_totals(events: DataFrame, slide_ms: int = 500, partitions: int | None = None) -> DataFrame:
     """Score sums per team and pane of ``slide_ms``, panes numbered from the epoch."""
     pane = F.floor(F.unix_micros("event_ts") / F.lit(slide_ms * 1000))
-    return events.groupBy("team", pane.alias("pane")).agg(F.sum(F.col("score").cast("long")).alias("score"))
+    scores = events.select("team", pane.alias("pane"), F.col("score").cast("long").alias("score"))
+    if partitions:
+        scores = scores.repartition(partitions, "team", "pane")
+    return scores.groupBy("team", "pane").agg(F.sum("score").alias("score"))
 
 
-def windows_of_panes(panes: DataFrame, size_ms: int = 2500, slide_ms: int = 500, span: int = 4096) -> DataFrame:
+def windows_of_panes(panes: DataFrame, size_ms: int = 2500, slide_ms: int = 500, span: int = 4096,
+                     partitions: int | None = None) -> DataFrame:
     """Team score sums in windows of ``size_ms``, a multiple of ``slide_ms``, from :func:`pane_totals`.
 
     A pane raises the sum of the windows from the first that holds it to the
     last, so it enters as two changes, however many windows overlap.  The sum
     is carried along the window starts of a team, in stretches of ``span``
     starts that are worked out apart, and holds until the next change.
+    ``partitions`` is the number of tasks that share the stretches (default:
+    Spark's choice, by which a task's memory grows with the panes).
     """
     first = F.col("pane") - (size_ms // slide_ms - 1)
     stretch_end = (F.col("stretch") + 1) * span
@@ -245,27 +260,31 @@ def windows_of_panes(panes: DataFrame, size_ms: int = 2500, slide_ms: int = 500,
     changes = parts.select("team", "stretch", F.inline(F.array(
         F.struct(F.greatest("first", F.col("stretch") * span).alias("start"), F.col("score").alias("change"), F.lit(1).alias("panes")),
         F.struct((F.col("pane") + 1).alias("start"), (-F.col("score")).alias("change"), F.lit(-1).alias("panes")))))
+    changes = changes.where(F.col("start") < stretch_end)
+    if partitions:
+        changes = changes.repartition(partitions, "team", "stretch")
     order = Window.partitionBy("team", "stretch").orderBy("start")
     so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    totals = changes.where(F.col("start") < stretch_end).select(
+    totals = changes.select(
         "team", "start", F.coalesce(F.lead("start").over(order), stretch_end).alias("until"), F.sum("change").over(so_far).alias("total_score"),
         F.sum("panes").over(so_far).alias("panes"))
     return (totals.where("panes > 0 and until > start").select("team", "total_score", F.explode(F.sequence(F.col("start"), F.col("until") - 1)).alias("start"))
             .select(F.timestamp_micros(F.col("start") * (slide_ms * 1000)).alias("window_start"), "team", "total_score"))
 
 
-def team_sliding_totals_of(events: DataFrame, size_ms: int = 2500, slide_ms: int = 500) -> DataFrame:
+def team_sliding_totals_of(events: DataFrame, size_ms: int = 2500, slide_ms: int = 500, partitions: int | None = None) -> DataFrame:
     """Team score sums in ``size_ms`` windows starting at every multiple of ``slide_ms``."""
     if size_ms % slide_ms:
         return (events.groupBy(F.window("event_ts", f"{size_ms} milliseconds", f"{slide_ms} milliseconds")
                                .alias("w"), "team")
                 .agg(F.sum(F.col("score").cast("long")).alias("total_score"))
                 .select(F.col("w.start").alias("window_start"), "team", "total_score"))
-    return windows_of_panes(pane_totals(events, slide_ms), size_ms, slide_ms)
+    return windows_of_panes(pane_totals(events, slide_ms, partitions), size_ms, slide_ms, partitions=partitions)
 
 
 def team_sliding_totals(spark: SparkSession, root: str) -> DataFrame:
-    return team_sliding_totals_of(game_events(spark, root))
+    log = load(spark, root, "game_log")
+    return team_sliding_totals_of(good_events(log), partitions=tasks_for(log))
 
 
 TEAM_SLIDING_TOTALS_SQL = GAME_EVENTS_CTE + """,

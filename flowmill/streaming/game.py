@@ -99,7 +99,8 @@ def sliding_totals_stream(log: DataFrame, out: str, checkpoint: str) -> None:
 
 
 def sliding_totals(published: DataFrame) -> DataFrame:
-    return game.windows_of_panes(add_up(published, ["team", "pane"], ["score"]))
+    tasks = game.tasks_for(published)
+    return game.windows_of_panes(add_up(published.repartition(tasks, "team", "pane"), ["team", "pane"], ["score"]), partitions=tasks)
 
 
 def sessions_stream(log: DataFrame, out: str, checkpoint: str) -> None:

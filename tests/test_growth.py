@@ -84,3 +84,13 @@ def test_sliding_windows_store_one_row_a_pane(spark, log):
     want = sorted(map(tuple, plain.collect()))
     for got in (game_streams.sliding_totals(stored), game.windows_of_panes(game.pane_totals(events), span=3)):
         assert sorted(map(tuple, got.collect())) == want
+
+
+def test_sliding_windows_spread_over_more_tasks_as_the_log_grows(spark, log, monkeypatch):
+    root = scratch_path(spark, "growth-tasks")
+    spark.read.parquet(log).write.parquet(f"{root}/game_log.parquet")
+    want = sorted(map(tuple, game.team_sliding_totals(spark, root).collect()))
+    monkeypatch.setattr(game, "TASK_ROWS", 10)
+    for got in (game.team_sliding_totals(spark, root), game_streams.sliding_totals(game.pane_totals(game.game_events(spark, root)))):
+        assert got.rdd.getNumPartitions() > 20  # more than the session's shuffle partitions
+        assert sorted(map(tuple, got.collect())) == want
