@@ -8,12 +8,13 @@ arc for every word.  The chance on an arc is the discounted share of the sequenc
 plus what the failure arc carries, so the chances after every state sum to one.
 
 Texts are dealt into chunks.  Each chunk asks for the arcs that its own texts need,
-once each, and the texts are then walked from left to right.  Keys are dealt into
-parts by their first bits, and travel and are kept as sorted arrays, one row for
-each part, so Spark moves few large rows.  Sequences that make
-up a fixed share of the corpus, whose number is bounded, are held in memory.
-Filters of a fixed size keep most sequences that occur once out of the shuffles;
-they let some of them through, but never stop one that is kept.
+once each, and the texts are then walked from left to right.  Answers come in the
+order of the keys asked for, which a chunk finds again in its texts, so those keys
+travel one way only.  Keys are dealt into parts by their first bits, and travel and
+are kept as sorted arrays, one row for each part, so Spark moves few large rows.
+Sequences that make up a fixed share of the corpus, whose number is bounded, are
+held in memory.  Filters of a fixed size keep most sequences that occur once out of
+the shuffles; they let some of them through, but never stop one that is kept.
 """
 
 from __future__ import annotations
@@ -236,7 +237,7 @@ def learn(texts: DataFrame, bits: int) -> tuple[DataFrame, Unigrams]:
     """
     def short(words):
         before, pairs, _ = sequences(words)
-        return {1: (words, words), 2: (pairs, before)}
+        return {1: (words, np.zeros_like(words)), 2: (pairs, before)}  # a word has no context
 
     counts = _count_sequences(texts, bits, short)
     twice = texts.sparkSession.sparkContext.broadcast(key_filter(counts.where("length = 2")))
@@ -375,10 +376,10 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
                         F.col(id_col).cast("long").alias("doc_id"), text)
     base = float(np.log10(single.total + single.kinds + 1))
 
-    def wanted(key, table):
+    def needed(texts):
+        """Keys that the tokens of some texts need and that are not held in memory, each once and in order."""
         found = []
-        for batch in table.select(["text"]).to_batches(1024):
-            words = tokens(batch.column(0))[0]
+        for words in texts:
             keys = np.concatenate((words, *sequences(words)[1:]))
             found.append(keys[passes(known.value, keys)])
         keys = np.sort(np.concatenate(found))
@@ -386,27 +387,32 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
         common = held.value[0]
         if len(common):
             keys = keys[common[np.minimum(np.searchsorted(common, keys), len(common) - 1)] != keys]
-        rows = _dealt(bits, key=keys)
+        return keys
+
+    def wanted(key, table):
+        rows = _dealt(bits, key=needed([tokens(batch.column(0))[0] for batch in table.select(["text"]).to_batches(1024)]))
         return pa.table({"chunk": np.full(len(rows["part"]), key[0].as_py()), **rows})
 
     def answered(_, asked, own):
         keys, wanted = _numbers(own["key"]), _numbers(asked["key"])
-        if not len(keys) or not len(wanted):
-            return pa.table({"chunk": asked["chunk"][:0], **dict.fromkeys(("key", "n", "after"), pa.array([], pa.binary()))})
-        place = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-        hit = keys[place] == wanted
-        ends = np.cumsum(pc.binary_length(asked["key"]).to_numpy() // 8)
-        cuts = np.concatenate(([0], np.cumsum(hit)))[np.concatenate(([0], ends))]
+        place = np.searchsorted(keys, wanted)
+        hit = place < len(keys)
+        hit[hit] = keys[place[hit]] == wanted[hit]
+        ends = np.concatenate(([0], np.cumsum(pc.binary_length(asked["key"]).to_numpy() // 8)))
+        cuts = np.concatenate(([0], np.cumsum(hit)))[ends]
         place = place[hit]
-        return pa.table({"chunk": asked["chunk"], "key": _binary(wanted[hit], cuts),
+        return pa.table({"chunk": asked["chunk"], "part": asked["part"], "hit": _binary(hit, ends),
                          "n": _binary(_numbers(own["n"], np.int64)[place], cuts), "after": _binary(_numbers(own["after"], np.float64)[place], cuts)})
 
     def scored(key, table, own):
-        keys, n, after = (np.concatenate((a, _numbers(own[c], a.dtype))) for a, c in zip(held.value, ("key", "n", "after")))
+        batches = table.to_batches(1024)
+        read = [tokens(batch.column("text")) for batch in batches]
+        own = own.sort_by("part")
+        asked = needed([words for words, _ in read])[_numbers(own["hit"], bool)]
+        keys, n, after = (np.concatenate(pair) for pair in zip(held.value, (asked, _numbers(own["n"], np.int64), _numbers(own["after"], np.float64))))
         keys = pd.Index(keys)
         found = []
-        for batch in table.to_batches(1024):
-            words, ends = tokens(batch.column("text"))
+        for batch, (words, ends) in zip(batches, read):
             count, steps = _arcs(known.value, words, keys, n, after, single)
             starts = np.concatenate(([0], ends[:-1] + 1))
             found.append(pa.table({
@@ -420,7 +426,8 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
     def turn(number):
         dealt = texts.where(F.col("chunk") % TURNS == number).repartition("chunk")
         asked = dealt.groupBy("chunk").applyInArrow(wanted, "chunk long, part long, key binary")
-        found = asked.groupBy("part").cogroup(arcs.groupBy("part")).applyInArrow(answered, "chunk long, key binary, n binary, after binary")
+        found = asked.groupBy("part").cogroup(arcs.groupBy("part")).applyInArrow(
+            answered, "chunk long, part long, hit binary, n binary, after binary")
         return materialize(dealt.groupBy("chunk").cogroup(found.groupBy("chunk")).applyInArrow(
             scored, "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double"), "lm-scores")
 

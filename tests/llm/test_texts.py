@@ -252,6 +252,17 @@ def test_every_repeated_sequence_counts(spark, share, chunk):
         assert math.isclose(r.score, want, abs_tol=1e-6)
 
 
+def test_answers_name_no_keys(spark, docs, monkeypatch):
+    """A chunk finds the keys it asked for again, so they travel one way; odd texts score the same in one chunk or many."""
+    plans = []
+    written = lm.materialize
+    monkeypatch.setattr(lm, "materialize", lambda df, name: plans.append(df._jdf.queryExecution().optimizedPlan().toString()) or written(df, name))
+    scores = lambda chunk: Counter((r.doc_id, r.n_tokens, r.n_known, round(r.score, 6)) for r in lm.score_texts(docs, F.lit(True), share=0.01, chunk=chunk).collect())
+    assert scores(lm.CHUNK) == scores(2000)
+    answers = [line for plan in plans for line in plan.splitlines() if "CoGroups" in line and "answered(" in line]
+    assert answers and not any("key" in line.rsplit("[", 1)[1] for line in answers)
+
+
 def test_license_notices(spark, docs, empty):
     rows = [(1, f"{prose(1, 50)}\nLicensed under the Apache License, Version 2.0.\nAll rights reserved."),
             (2, dict(licenses.TEMPLATES)["MIT"]), (3, "the license of this text is unknown"), (4, "RELEASED under the MIT licence")]
