@@ -641,8 +641,11 @@ def load_new_keys(log: DataFrame, stored: DataFrame | None = None) -> tuple[Data
     key = ["user", "event_ts"]
     good = parse_game_log(log).where("_good")
     columns = ["team", "score", "received_at"]
-    first = (good.groupBy(*key).agg(F.min_by(F.struct(*columns, "line"), F.struct("received_at", "line")).alias("r"))
-             .select(*key, "r.*"))
+    own = [f"_{c}" for c in key]
+    first = (good.groupBy(*[F.col(c).alias(o) for c, o in zip(key, own)])
+             .agg(F.min(F.struct("received_at", "line")).alias("r")).select(*own, "r.*"))
+    # only the line is shuffled; team and score are read again from those that are first
+    first = parse_game_log(first).select(*[F.col(o).alias(c) for c, o in zip(key, own)], *columns, "line")
     added = first if stored is None else first.join(stored.select(*key), key, "left_anti")
     kept = added.select(*key, "received_at", "line", F.lit(1).alias("_kept"))
     again = good.groupBy(*key, "received_at", "line").agg(F.count("*").alias("copies")).join(

@@ -94,3 +94,18 @@ def test_sliding_windows_spread_over_more_tasks_as_the_log_grows(spark, log, mon
     for got in (game.team_sliding_totals(spark, root), game_streams.sliding_totals(game.pane_totals(game.game_events(spark, root)))):
         assert got.rdd.getNumPartitions() > 20  # more than the session's shuffle partitions
         assert sorted(map(tuple, got.collect())) == want
+
+
+def test_keyed_load_shuffles_a_line_once(spark, capsys):
+    """The first line of a key is found by arrival and text; team and score are read from it afterwards."""
+    lines = [("u,a,1,1000", 5), ("u, b,2,1000", 5), (" u ,c,3,1000", 9), ("u,a,1,1000", 5), (",,4,2000", 1),
+             ("v,e,6,3000", 0), ("v,d,5,3000", None), ("v,f,x,3000", 0), (None, 0), ("", None)]
+    log = spark.createDataFrame(lines, "line string, at long").select("line", F.timestamp_seconds("at").alias("received_at"))
+    added = game.load_new_keys(log)[0]
+    assert added.columns == ["user", "event_ts", "team", "score", "received_at"]
+    found = added.select("user", F.unix_seconds("event_ts"), "team", "score", F.unix_seconds("received_at")).collect()
+    assert sorted(map(tuple, found)) == [("", 2, "", 4, 1), ("u", 1, "b", 2, 5), ("v", 3, "d", 5, None)]
+    capsys.readouterr()
+    added.explain()
+    shuffled = [line for line in capsys.readouterr().out.splitlines() if "partial_" in line]
+    assert shuffled and not any("team" in line or "score" in line for line in shuffled)
