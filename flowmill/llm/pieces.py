op5_sentencepiece: the new words of a text are encoded in one call

Symptom: encoding 0.10 GB of documents took 2007 task seconds a GB, 1005 of them CPU seconds in Python.
Evidence: new words went to the encoder as a list, for which it sets up threads in every call and encodes each word by itself; this was the largest item in a profile of the workers.
Fix: new words with one leading mark are encoded as one text and cut at the marks, which no piece reaches over; other words go as a list as before.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 547 -> 570 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 52 -> 44 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 6366 -> 3854 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 216 -> 105 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 383 -> 210 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 42 -> 16 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -27,6 +27,8 @@ MARK = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
 #: Words remembered by a Python worker before it starts afresh.
 WORDS_KEPT = 500_000
+#: New words encoded as one text.
+WORDS_TOGETHER = 4096
 _NORMAL, _UNKNOWN, _CONTROL, _USER, _BYTE = 1, 2, 3, 4, 6
 
 
@@ -135,11 +137,25 @@ class PieceCodec:
         return result, np.append(np.repeat(source, widths), at)
 
     def _learn(self, words: list[str]) -> None:
-        """Encode words together and remember each one's packed ids."""
-        found = self.inner.encode(words, num_threads=1)
-        packed = np.fromiter(chain.from_iterable(found), "<u4").tobytes()
-        ends = list(accumulate(map(len, found)))
-        for word, start, end in zip(words, [0, *ends], ends):
+        """Encode words together and remember each one's packed ids.
+
+        No piece reaches over a following mark.  So words whose only mark is their first
+        letter are encoded as one text, and every marked piece begins a word.
+        """
+        plain = [w for w in words if w.rfind(MARK) == 0]
+        for at in range(0, len(plain), WORDS_TOGETHER):
+            some = plain[at:at + WORDS_TOGETHER]
+            ids = np.array(self.inner.encode("".join(some)), "<u4")
+            starts = np.flatnonzero(self.marked[ids]).tolist()
+            if len(starts) == len(some):
+                self._remember(some, ids, [*starts, len(ids)])
+        if rest := [w for w in words if w not in self.words]:
+            found = self.inner.encode(rest, num_threads=1)
+            self._remember(rest, np.fromiter(chain.from_iterable(found), "<u4"), [0, *accumulate(map(len, found))])
+
+    def _remember(self, words: list[str], ids: np.ndarray, cuts: list[int]) -> None:
+        packed = ids.tobytes()
+        for word, start, end in zip(words, cuts, cuts[1:]):
             self.words[word] = packed[4 * start:4 * end]
 
     def _sizes(self, ids: np.ndarray, words: list[str]) -> np.ndarray:

@@ -6,6 +6,7 @@ import hashlib
 import math
 import re
 from collections import Counter, defaultdict
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -52,6 +53,21 @@ def test_spans_point_into_the_text(models):
     assert codec.surfaces[ids[-3]] == data[first[-3]:last[-3]]
 
 
+@pytest.mark.parametrize("together", [1, 7, pieces.WORDS_TOGETHER])
+def test_new_words_are_encoded_as_one_text(models, monkeypatch, together):
+    """Words keep the ids that each has alone, and a text costs few calls however many new words it has."""
+    monkeypatch.setattr(pieces, "WORDS_TOGETHER", together)
+    codec, asked = pieces.PieceCodec(models[0]), []
+    codec.normalize("")
+    whole = codec.inner
+    codec.inner = SimpleNamespace(encode=lambda given, **how: asked.append(given) or whole.encode(given, **how))
+    codec.encode(prose(3, 400))
+    assert 0 < len(asked) <= 400 // together + 1 and all(isinstance(given, str) for given in asked)
+    for text in [*ODD_TEXTS, "☃ ☃☃ a☃", "\0 a\0 b"]:
+        codec.encode(text)
+    assert all(np.frombuffer(ids, "<u4").tolist() == whole.encode(word) for word, ids in codec.words.items())
+
+
 def test_encode_documents(docs, rows, empty):
     got = pieces.encode_documents(docs, columns=("ids", "ends", "packed", "decoded")).collect()
     assert Counter((r.doc_id, r.decoded) for r in got) == Counter((r[0], r[1] or "") for r in rows)
